@@ -21,7 +21,6 @@ from formbook.models.stacking import (
     with_stacker_inputs,
 )
 from formbook.operators.joins import latest_per_key, not_matching, union_all
-from formbook.plans.evaluation import read_forecasts_and_results
 from formbook.racing.forecasts import (
     FORECAST_KEY,
     FORECAST_RACE,
@@ -29,6 +28,7 @@ from formbook.racing.forecasts import (
     Forecasts,
     current_forecasts,
     for_each_forecaster,
+    read_forecasts_and_results,
     whole_race,
     with_results,
 )

@@ -19,7 +19,7 @@ from formbook.features.runner import (
 from formbook.operators.groups import Grouping, Step, per_group
 from formbook.racing.history import labelled
 from formbook.schema import ROW_KEYS
-from formbook.sources.tables import Data, read_cards, read_pre_race, read_results
+from formbook.sources.tables import Data, read_cards, read_history, read_pre_race, read_results
 from formbook.sources.versions import load_table, output_folder, publish, save_table
 
 
@@ -116,7 +116,7 @@ def training_table(
     Writes ``training_table``, and ``going_factors`` for scoring.
     """
     folder = output_folder(spark, output)
-    runners = labelled(read_pre_race(spark, data, "finish_position"))
+    runners = labelled(read_history(spark, data))
     sets.check_features(features, [*runners.columns, *sets.FULL_FEATURES])
     factors = fit_going_factors(runners)
     publish(factors, f"{folder}/going_factors")

@@ -9,7 +9,7 @@ from formbook.racing.result_store import MESSAGE_HEADER, ProfileStore, ResultSto
 from formbook.schema import RUNNER_FIELDS, RUNNER_KEY
 from formbook.sources.deliveries import Deliveries
 from formbook.sources.runner_csv import LEGACY_HEADERS
-from formbook.sources.tables import Data, read_pre_race, read_results, read_table
+from formbook.sources.tables import Data, read_history, read_results, read_table
 from formbook.sources.text_files import read_lines
 from formbook.sources.versions import output_folder, save_table
 
@@ -45,7 +45,7 @@ def validate_races(spark: SparkSession, data: Data, *, output: str | None = None
 
 def clean_labelled_rows(spark: SparkSession, data: Data) -> DataFrame:
     """Label the winners, leave out the columns that give the result away, and keep complete rows."""
-    return history.complete_labelled_rows(read_pre_race(spark, data, "finish_position"))
+    return history.complete_labelled_rows(read_history(spark, data))
 
 
 def form_leakage_audit(spark: SparkSession, data: Data) -> DataFrame:

@@ -31,7 +31,7 @@ from formbook.schema import NUMERIC_INPUTS, ROW_KEYS, RUNNER_KEY_FIELDS
 from formbook.sources.predictions_csv import read_predictions, write_predictions
 from formbook.sources.run_records import METRIC_FIELDS, PARAMETER_PREFIX, read_records, write_records
 from formbook.sources.small import small_table
-from formbook.sources.tables import Data, read_cards, read_pre_race
+from formbook.sources.tables import Data, read_cards, read_history, read_pre_race
 from formbook.sources.versions import output_folder, publish, save_table
 from formbook.sources.workspace import materialize
 
@@ -255,11 +255,6 @@ def score_with_saved_model(
     return predictions
 
 
-def read_history(spark: SparkSession, data: Data, priced: bool = False) -> DataFrame:
-    """What training needs: the pre-race columns, the result and, to compare with the market, the price."""
-    return read_pre_race(spark, data, "finish_position", *(["starting_price"] if priced else []))
-
-
 def _score_history(spark: SparkSession, data: Data, recipe: Recipe) -> DataFrame:
     table = ModelTable.build(read_history(spark, data), recipe)
     scored = table.predict(Classifier.fit(table.training, recipe))

@@ -73,6 +73,7 @@ RUNNER_KEY_FIELDS = {name: RUNNER_FIELDS[name] for name in RUNNER_KEY}
 ROW_KEYS = ("row_id", *RUNNER_KEY)
 ID_COLUMNS = ("row_id", "race_id")
 NUMERIC_INPUTS = tuple(name for name, kind in PRE_RACE_FIELDS.items() if kind != "string" and name != "race_id")
+TEXT_INPUTS = tuple(name for name, kind in PRE_RACE_FIELDS.items() if kind == "string")
 
 _INTEGER_TYPES = {"tinyint", "smallint", "int", "bigint"}
 _NUMERIC_TYPES = _INTEGER_TYPES | {"float", "double", "decimal"}
