@@ -14,7 +14,7 @@ from formbook.concurrency import map_concurrently
 from formbook.functions.numeric import clip
 from formbook.functions.probability import LOSS_FLOOR, clip_probability
 from formbook.models.calibration import CALIBRATORS, Calibrator
-from formbook.models.examples import FEATURES, as_vector, fits_at_once
+from formbook.models.examples import FEATURES, Layout, fits_at_once
 from formbook.models.folds import TrainingSet, race_folds, whole_set
 from formbook.models.learners import Params, win_probability
 from formbook.models.preparation import Preparation
@@ -31,7 +31,7 @@ class Member:
     """
 
     preparation: Preparation
-    single_precision: bool
+    layout: Layout
     base_rate: float
     model: Transformer | None
     calibrator: Calibrator | None = None
@@ -41,7 +41,7 @@ class Member:
         if self.model is None:
             scored = rows.withColumn(name, F.lit(self.base_rate))
         else:
-            prepared = rows.withColumn(FEATURES, as_vector(self.preparation.slots(), self.single_precision))
+            prepared = rows.withColumn(FEATURES, self.layout.vector(self.preparation.slots()))
             scored = win_probability(self.model, prepared, name).drop(FEATURES)
         if self.calibrator is None:
             return scored.withColumn(name, clip(name, LOSS_FLOOR, 1 - LOSS_FLOOR))
@@ -53,7 +53,7 @@ class Member:
             PipelineModel([self.model]).save(f"{path}/model")
         return {
             "preparation": self.preparation.to_document(),
-            "single_precision": self.single_precision,
+            "layout": self.layout,
             "base_rate": self.base_rate,
             "has_model": self.model is not None,
             "calibrator": self.calibrator and self.calibrator.save(f"{path}/calibrator"),
@@ -64,7 +64,7 @@ class Member:
         calibrator = document["calibrator"]
         return cls(
             Preparation.from_document(document["preparation"]),
-            document["single_precision"],
+            Layout(document["layout"]),
             document["base_rate"],
             PipelineModel.load(f"{path}/model").stages[0] if document["has_model"] else None,
             calibrator and CALIBRATORS[calibrator["method"]].load(f"{path}/calibrator", calibrator),
@@ -91,7 +91,7 @@ class Classifier:
         def fit_member(training: TrainingSet) -> Member:
             examples = training.examples
             model = recipe.learner.fit(examples, params, recipe.seed) if examples.has_both_labels else None
-            member = Member(training.preparation, recipe.learner.single_precision, examples.smoothed_win_rate, model)
+            member = Member(training.preparation, recipe.learner.layout, examples.smoothed_win_rate, model)
             if recipe.calibration is None:
                 return member
             unseen = member.score(training.left_out, "_score")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from enum import StrEnum
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formbook.sources.workspace import checkpoint
 
@@ -18,6 +20,23 @@ _MOST_ROWS_PER_TASK = 1_000_000
 _MOST_FITS_AT_ONCE = 20
 
 
+class Layout(StrEnum):
+    """How prepared values become a model's vector."""
+
+    PLAIN = "plain"
+    SINGLE_PRECISION = "single_precision"
+    """For trees, which must not split between values that differ only in their last bits."""
+    WITH_CONSTANT = "with_constant"
+    """Ends in a 1, whose weight is the intercept."""
+
+    def vector(self, slots: Column) -> Column:
+        if self is Layout.SINGLE_PRECISION:
+            slots = slots.cast("array<float>")
+        elif self is Layout.WITH_CONSTANT:
+            slots = F.array_append(slots, 1.0)
+        return array_to_vector(slots)
+
+
 @dataclass(frozen=True)
 class Examples:
     """Feature vectors and labels, with their number and the number of wins among them."""
@@ -46,11 +65,6 @@ class Examples:
         return (self.wins + 1) / (self.count + 2)
 
 
-def as_vector(slots: Column, single_precision: bool) -> Column:
-    """Single precision suits trees: values that differ only in their last bits cannot be split apart."""
-    return array_to_vector(slots.cast("array<float>") if single_precision else slots)
-
-
 def task_count(spark: SparkSession, rows: int) -> int:
     """Tasks per pass: one per core, but none too small to be worth launching or too large to cache."""
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _FEWEST_ROWS_PER_TASK))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.concurrency import map_concurrently
-from formbook.models.examples import LABEL, Examples, as_vector
+from formbook.models.examples import LABEL, Examples
 from formbook.models.preparation import Preparation
 from formbook.models.recipe import Recipe
 from formbook.operators.splits import fold_of
@@ -44,7 +44,7 @@ def _training_sets(rows: DataFrame, recipe: Recipe, subsets: Sequence[Column]) -
     sizes = rows.agg(*(F.array(F.count_if(subset), F.count_if(subset & won)) for subset in subsets)).first()
 
     def build(place: int) -> TrainingSet:
-        vector = as_vector(preparations[place].slots(), recipe.learner.single_precision)
+        vector = recipe.learner.layout.vector(preparations[place].slots())
         examples = Examples.of(rows.where(subsets[place]), vector, "row_id", *sizes[place])
         return TrainingSet(preparations[place], examples, rows.where(~subsets[place]))
 

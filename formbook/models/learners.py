@@ -9,13 +9,15 @@ from dataclasses import dataclass
 from typing import Any, ClassVar
 
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.probability import log_loss
-from formbook.models.examples import FEATURES, LABEL, Examples
+from formbook.models.examples import FEATURES, LABEL, Examples, Layout
 from formbook.sources.workspace import checkpoint
 
 Params = Mapping[str, Any]
@@ -25,17 +27,18 @@ _PROBABILITY = "_probability"
 _DEEPEST_TREE = 30
 # A tree has at most 10,000 leaves however many rows there are, so a model's size is bounded.
 _SMALLEST_LEAF_SHARE = 1e-4
+_PRIOR_INPUT = 1e-4
 
 
 class Learner(ABC):
     defaults: ClassVar[Params] = {}
-    single_precision: ClassVar[bool] = False
+    layout: ClassVar[Layout] = Layout.PLAIN
     size_parameter: ClassVar[str | None] = None
     """A parameter whose smaller values come for free with a fit at a larger one."""
 
     @abstractmethod
-    def estimator(self, params: Params, rows: int, seed: int) -> Estimator:
-        """An unfitted classifier for complete ``params`` and a training set of ``rows`` rows."""
+    def fit(self, examples: Examples, params: Params, seed: int) -> Transformer:
+        """A model for :func:`win_probability` to apply."""
 
     def complete(self, params: Params) -> dict[str, Any]:
         """``params`` with the defaults filled in. An unknown name is an error, not ignored."""
@@ -44,17 +47,6 @@ class Learner(ABC):
             raise ValueError(f"unknown parameter(s) {', '.join(unknown)}; choose from {', '.join(self.defaults)}")
         return {**self.defaults, **params}
 
-    def fit(self, examples: Examples, params: Params, seed: int) -> Transformer:
-        estimator = self.estimator(self.complete(params), examples.count, seed)
-        columns = {
-            "featuresCol": FEATURES,
-            "labelCol": LABEL,
-            "probabilityCol": _PROBABILITY,
-            "rawPredictionCol": "_margin",
-            "predictionCol": "_class",
-        }
-        return estimator.fit(examples.rows, {estimator.getParam(name): value for name, value in columns.items()})
-
     def validation_losses(
         self, examples: Examples, validation: DataFrame, points: Sequence[Params], seed: int
     ) -> list[float]:
@@ -75,11 +67,12 @@ class BoostedTrees(Learner):
         "min_leaf_rows": 20,
         "min_gain": 0.0,
     }
-    single_precision = True
+    layout = Layout.SINGLE_PRECISION
     size_parameter = "trees"
 
-    def estimator(self, params, rows, seed):
-        return GBTClassifier(
+    def fit(self, examples, params, seed):
+        params = self.complete(params)
+        booster = GBTClassifier(
             maxIter=params["trees"],
             maxDepth=params["max_depth"],
             stepSize=params["learning_rate"],
@@ -89,6 +82,7 @@ class BoostedTrees(Learner):
             minInfoGain=params["min_gain"],
             seed=seed,
         )
+        return _fit_classifier(booster, examples)
 
     def validation_losses(self, examples, validation, points, seed):
         """One fit and one scan serve all sizes, as a shorter model is the start of a longer one."""
@@ -101,11 +95,12 @@ class RandomForest(Learner):
     """A random forest. A ``max_depth`` of None means as deep as MLlib can grow."""
 
     defaults = {"trees": 100, "max_depth": 8, "min_split_rows": 2}
-    single_precision = True
+    layout = Layout.SINGLE_PRECISION
     size_parameter = "trees"
 
-    def estimator(self, params, rows, seed):
-        return RandomForestClassifier(
+    def fit(self, examples, params, seed):
+        params = self.complete(params)
+        forest = RandomForestClassifier(
             numTrees=params["trees"],
             maxDepth=min(params["max_depth"] or _DEEPEST_TREE, _DEEPEST_TREE),
             minInstancesPerNode=math.ceil(params["min_split_rows"] / 2),
@@ -114,6 +109,7 @@ class RandomForest(Learner):
             cacheNodeIds=True,
             seed=seed,
         )
+        return _fit_classifier(forest, examples)
 
     def validation_losses(self, examples, validation, points, seed):
         """Trees are independent, so each size only adds trees to the votes of the size before."""
@@ -129,17 +125,35 @@ class RandomForest(Learner):
 
 
 class Logistic(Learner):
-    """Minimises ``inverse_penalty`` times the summed log loss, plus half the sum of squared weights."""
-
-    defaults = {"inverse_penalty": 1.0, "max_iterations": 1000}
-
-    def estimator(self, params, rows, seed):
-        return LogisticRegression(
-            regParam=1 / (params["inverse_penalty"] * rows),
+    """Minimises ``inverse_penalty`` times the summed log loss, plus half the sum of squared weights.
+
+    MLlib's generalised linear model reaches that optimum in about seven passes, where its
+    ``LogisticRegression`` takes dozens and stops at six digits. The model's own penalty is scaled
+    differently, so ours enters as one prior row per weight (Greenland's data augmentation): even
+    odds at a tiny input ``e``, with weight ``4 / e^2``, cost half the squared weight.
+    """
+
+    defaults = {"inverse_penalty": 1.0, "max_iterations": 100}
+    layout = Layout.WITH_CONSTANT
+
+    def fit(self, examples, params, seed):
+        params = self.complete(params)
+        width = len(examples.rows.first()[FEATURES])
+        one_input = F.expr(f"TRANSFORM(SEQUENCE(0, {width - 1}), slot -> IF(slot = id, DOUBLE({_PRIOR_INPUT}), 0))")
+        priors = examples.rows.sparkSession.range(width - 1, numPartitions=1).select(
+            array_to_vector(one_input), F.lit(0.5), F.lit(4 / _PRIOR_INPUT**2 / params["inverse_penalty"])
+        )
+        regression = GeneralizedLinearRegression(
+            family="binomial",
+            featuresCol=FEATURES,
+            labelCol=LABEL,
+            weightCol="_weight",
+            predictionCol=_PROBABILITY,
+            fitIntercept=False,
             maxIter=params["max_iterations"],
-            standardization=False,
-            tol=1e-14,
+            tol=1e-7,
         )
+        return regression.fit(examples.rows.select(FEATURES, LABEL, F.lit(1.0).alias("_weight")).union(priors))
 
 
 @dataclass(frozen=True)
@@ -154,8 +168,8 @@ class CustomClassifier(Learner):
             raise ValueError(f"{type(self.template).__name__} has no parameter(s) {', '.join(unknown)}")
         return dict(params)
 
-    def estimator(self, params, rows, seed):
-        return self.template.copy({self.template.getParam(name): value for name, value in params.items()})
+    def fit(self, examples, params, seed):
+        return _fit_classifier(self.template, examples, **params)
 
 
 LEARNERS: Mapping[str, Learner] = {"logistic": Logistic(), "forest": RandomForest(), "boosted": BoostedTrees()}
@@ -163,4 +177,19 @@ LEARNERS: Mapping[str, Learner] = {"logistic": Logistic(), "forest": RandomFores
 
 def win_probability(model: Transformer, rows: DataFrame, name: str) -> DataFrame:
     """Add a fitted classifier's probability of a win to rows that carry the feature vector."""
-    return model.transform(rows).select(*rows.columns, vector_to_array(_PROBABILITY)[1].alias(name))
+    scored = model.transform(rows)
+    per_class = isinstance(scored.schema[_PROBABILITY].dataType, VectorUDT)
+    probability = vector_to_array(_PROBABILITY)[1] if per_class else F.col(_PROBABILITY)
+    return scored.select(*rows.columns, probability.alias(name))
+
+
+def _fit_classifier(classifier: Estimator, examples: Examples, **params: Any) -> Transformer:
+    columns = {
+        "featuresCol": FEATURES,
+        "labelCol": LABEL,
+        "probabilityCol": _PROBABILITY,
+        "rawPredictionCol": "_margin",
+        "predictionCol": "_class",
+    }
+    settings = {classifier.getParam(name): value for name, value in (params | columns).items()}
+    return classifier.fit(examples.rows, settings)

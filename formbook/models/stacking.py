@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from formbook.concurrency import map_concurrently
 from formbook.features.sets import check_features
 from formbook.functions.probability import clip_probability, guarded_log
-from formbook.models.examples import FEATURES, LABEL, Examples, as_vector
+from formbook.models.examples import FEATURES, LABEL, Examples, Layout
 from formbook.operators.groups import Groups
 from formbook.operators.joins import union_all
 from formbook.operators.metrics import forecast_metrics, top_flag_is_right
@@ -118,4 +118,4 @@ def stacking_metrics(stacked: DataFrame, tie_break: str, by: Sequence[str] = ())
 
 def _inputs(extra_fills: Mapping[str, float]) -> Column:
     extras = (F.coalesce(F.col(name).cast("double"), F.lit(fill)) for name, fill in extra_fills.items())
-    return as_vector(F.array(*STACKER_INPUTS, *extras), single_precision=True)
+    return Layout.SINGLE_PRECISION.vector(F.array(*STACKER_INPUTS, *extras))

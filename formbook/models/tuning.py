@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from formbook.concurrency import map_concurrently
 from formbook.functions.probability import log_loss
-from formbook.models.examples import FEATURES, LABEL, as_vector, fits_at_once, task_count
+from formbook.models.examples import FEATURES, LABEL, fits_at_once, task_count
 from formbook.models.folds import TrainingSet, race_folds
 from formbook.models.learners import Grid, Params
 from formbook.models.recipe import Recipe
@@ -50,7 +50,7 @@ def search_grid(rows: DataFrame, recipe: Recipe) -> list[Trial]:
     folds = [fold for fold in race_folds(rows, recipe, "tuning", recipe.tuning_folds) if fold.examples.count < total]
 
     def prepare_left_out(fold: TrainingSet) -> DataFrame:
-        vector = as_vector(fold.preparation.slots(), learner.single_precision)
+        vector = learner.layout.vector(fold.preparation.slots())
         tasks = task_count(spark, total - fold.examples.count)
         return checkpoint(fold.left_out.select(vector.alias(FEATURES), LABEL).coalesce(tasks))
 

@@ -90,7 +90,7 @@ def running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[Value], s
             .withColumns({name: F.col(name) + F.col(total) for name, total in carried.items()})
             .drop(*carried.values())
         )
-    return result
+    return result.drop(_SLICE)
 
 
 def rank_rows(rows: DataFrame, value: str, name: str) -> DataFrame:

@@ -6,7 +6,6 @@ import re
 import tempfile
 import threading
 import uuid
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,14 +21,11 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _folder_lock:
-        named = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        current = context.getCheckpointDir()
-        if named and not (current and urlparse(named).path.rstrip("/") in current):
-            context.setCheckpointDir(named)
-        elif not current:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.getCheckpointDir():
+            named = spark.conf.get(SHARED_FOLDER_SETTING, None)
+            if not named and not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="formbook-"))
+            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="formbook-"))
         return context.getCheckpointDir()
 
 
