@@ -7,21 +7,21 @@ scaler divides by the sample deviation.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import product
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.operators.profile import commonest_values
-from formbook.operators.quantiles import exact_medians
-from formbook.operators.reshape import long_numbers, long_texts
+from formbook.operators.quantiles import exact_medians, quantiles_by_index
+from formbook.operators.reshape import typed_array, unstack
 from formbook.sources.small import collect_at_most
 
-MAX_INDICATORS = 20_000
+MAX_INDICATORS = 100_000
 
 Fills = Mapping[str, float | str | None]
 
@@ -64,13 +64,16 @@ class Preparation:
         fill_text: bool = False,
     ) -> list[Preparation]:
         """One preparation per subset of the rows, such as each fold's, all in the same scans."""
-        marks = {f"_subset_{place}": subset for place, subset in enumerate(subsets)}
-        marked = rows.withColumns(marks)
-        numbers = iter(_number_rules(marked, list(product(marks, numeric))))
-        categories = iter(_category_rules(marked, list(product(marks, categorical)), fill_text))
+        marked = rows.withColumn("_subsets", F.array(*subsets))
+        numbers = _number_rules(_per_subset(marked, numeric, "double")) if numeric else {}
+        categories = _category_rules(_per_subset(marked, categorical, "string"), fill_text) if categorical else {}
+        never_seen = CategoryRule([], None)
         return [
-            cls({name: next(numbers) for name in numeric}, {name: next(categories) for name in categorical})
-            for _ in subsets
+            cls(
+                {name: numbers.get(i) for i, name in enumerate(numeric, place * len(numeric))},
+                {name: categories.get(i, never_seen) for i, name in enumerate(categorical, place * len(categorical))},
+            )
+            for place in range(len(subsets))
         ]
 
     @property
@@ -110,54 +113,47 @@ def fill_missing(rows: DataFrame, fills: Mapping[str, object]) -> DataFrame:
     return rows.withColumns({name: F.coalesce(name, F.lit(fill)) for name, fill in fills.items()})
 
 
-def _number_rules(rows: DataFrame, wanted: Sequence[tuple[str, str]]) -> list[NumberRule | None]:
-    """A rule for each pair of a subset's mark and a column."""
-    if not wanted:
-        return []
-    medians = exact_medians(rows, [F.expr(f"IF({mark}, DOUBLE(`{name}`), NULL)") for mark, name in wanted])
-    filled = [
-        F.expr(f"IF({mark}, COALESCE(DOUBLE(`{name}`), {_literal(median)}), NULL)")
-        for (mark, name), median in zip(wanted, medians)
-    ]
-    moments = (
-        long_numbers(rows, filled)
-        .groupBy("index")
-        .agg(F.avg("value"), F.stddev_pop("value"), F.min("value") == F.max("value"))
+def _per_subset(marked: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
+    """``(index, value)`` per row, subset that holds it and column; the index runs through the subsets."""
+    arrays = marked.select(typed_array(columns, kind).alias("values"), "_subsets")
+    members = unstack(arrays, "_subsets", "values", place="subset", value="is_member").where("is_member")
+    return unstack(members, "values", "subset").selectExpr(f"subset * {len(columns)} + index AS index", "value")
+
+
+def _number_rules(cells: DataFrame) -> dict[int, NumberRule]:
+    medians = quantiles_by_index(cells.where(F.isnotnull("value")), [0.5])
+    moments = cells.groupBy("index").agg(
+        F.count("value") / F.count("*"), F.avg("value"), F.var_pop("value"), F.min("value") == F.max("value")
     )
-    rules: list[NumberRule | None] = [None] * len(wanted)
-    for index, mean, deviation, is_constant in moments.collect():
-        median = medians[index]
-        rules[index] = NumberRule(median, median, 1.0) if is_constant else NumberRule(median, mean, deviation or 1.0)
-    return rules
-
-
-def _category_rules(rows: DataFrame, wanted: Sequence[tuple[str, str]], fill_text: bool) -> list[CategoryRule]:
-    if not wanted:
-        return []
-    values = [F.expr(f"IF({mark}, STRING(`{name}`), NULL)") for mark, name in wanted]
-    counted = long_texts(rows, values).groupBy("index", "value").count()
-    counts: dict[int, dict[str, int]] = defaultdict(dict)
-    for index, value, count in collect_at_most(counted, MAX_INDICATORS * len(values), "values to make indicators of"):
-        counts[index][value] = count
 
-    def rule(seen: Mapping[str, int]) -> CategoryRule:
-        ordered = sorted(seen)
-        return CategoryRule(ordered, max(ordered, key=seen.get, default=None) if fill_text else None)
+    def rule(median: float, known_share: float, mean: float, variance: float, is_constant: bool) -> NumberRule:
+        """The filled column is a mixture of the known values and copies of their median."""
+        if is_constant:
+            return NumberRule(median, median, 1.0)
+        shift = (1 - known_share) * (median - mean)
+        deviation = math.sqrt(known_share * (variance + shift * (median - mean)))
+        return NumberRule(median, mean + shift, deviation or 1.0)
+
+    return {index: rule(*medians[index], *found) for index, *found in moments.collect() if index in medians}
 
-    return [rule(counts[index]) for index in range(len(values))]
+
+def _category_rules(cells: DataFrame, fill_text: bool) -> dict[int, CategoryRule]:
+    counted = cells.where(F.isnotnull("value")).groupBy("index", "value").count()
+    counts: dict[int, dict[str, int]] = defaultdict(dict)
+    for index, value, count in sorted(collect_at_most(counted, MAX_INDICATORS, "values to make indicators of")):
+        counts[index][value] = count
+    return {
+        index: CategoryRule(list(seen), max(seen, key=seen.get) if fill_text else None) for index, seen in counts.items()
+    }
 
 
 def _standardize(name: str, rule: NumberRule | None) -> Column:
     if rule is None:
         return F.lit(0.0)
-    fill, centre, scale = map(_literal, rule)
+    fill, centre, scale = (f"DOUBLE('{number!r}')" for number in rule)
     return F.expr(f"(COALESCE(DOUBLE(`{name}`), {fill}) - {centre}) / {scale}")
 
 
 def _indicators(name: str, rule: CategoryRule) -> Column:
     value = F.coalesce(F.col(name).cast("string"), F.lit(rule.fill))
     return F.transform(F.lit(rule.values).cast("array<string>"), lambda known: known.eqNullSafe(value).cast("double"))
-
-
-def _literal(number: float | None) -> str:
-    return "NULL" if number is None else f"DOUBLE('{number!r}')"

@@ -27,6 +27,7 @@ from formbook.functions.numeric import Value, column
 from formbook.operators import ordering
 from formbook.operators.joins import lookup
 from formbook.operators.ordering import Measures, by_context
+from formbook.operators.reshape import typed_array, unstack
 from formbook.sources.small import broadcast_if_small
 from formbook.sources.workspace import checkpoint
 
@@ -178,8 +179,8 @@ class SplitGroups(Groups):
     def _ladder(self, rows: DataFrame, values: Sequence[Value]) -> DataFrame:
         """Each group's distinct values, with how many tie with, reach up to and exist beside them."""
         group = [*self.keys, "_index"]
-        as_rows = F.posexplode(F.array(*(column(value).cast("double") for value in values))).alias("_index", "_value")
-        present = rows.select(*self.keys, as_rows).where(F.col("_value").isNotNull())
+        cells = unstack(rows, typed_array(values, "double"), *self.keys, place="_index", value="_value")
+        present = cells.where(F.isnotnull("_value"))
         counts = present.groupBy(*group, "_value").agg(F.count("*").alias("_tied"))
         sizes = present.groupBy(*group).agg(F.count("*").alias("_present"))
         ladder = ordering.running_sums(counts, group, ["_value"], {"_at_most": F.col("_tied")})

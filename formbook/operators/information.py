@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.functions.numeric import Value
 from formbook.operators.joins import union_all
 from formbook.operators.ordering import rank_report
 from formbook.operators.quantiles import order_statistics
-from formbook.operators.reshape import long_numbers, long_texts, name_at
+from formbook.operators.reshape import long_numbers, long_texts, name_at, typed_array, unstack
 from formbook.sources.small import small_table
 
 NUMERIC_BINS = 10
@@ -24,7 +22,8 @@ def feature_information(rows: DataFrame, label: str, numeric: Sequence[str], tex
     Numbers fall into equal-count bins, with ties kept together; each distinct text is a bin. A
     row counts only for the features that it has a value for.
     """
-    parts = [_information(_numeric_bins(rows, label, numeric)).withColumn("feature", name_at(numeric))]
+    bins = _numeric_bins(long_numbers(rows, numeric, label), label)
+    parts = [_information(bins).withColumn("feature", name_at(numeric))]
     if text:
         bins = _count_labels(long_texts(rows, text, label), F.col("value"), label)
         parts.append(_information(bins).withColumn("feature", name_at(text)))
@@ -33,30 +32,39 @@ def feature_information(rows: DataFrame, label: str, numeric: Sequence[str], tex
 
 def product_information(rows: DataFrame, label: str, columns: Sequence[str]) -> DataFrame:
     """Rank the products of two of ``columns``, squares included. The products are never stored."""
-    pairs = list(combinations_with_replacement(columns, 2))
-    products = [F.expr(f"DOUBLE(`{left}`) * DOUBLE(`{right}`)") for left, right in pairs]
-    lefts, rights = zip(*pairs)
-    scores = _information(_numeric_bins(rows, label, products)).select(
-        name_at(lefts).alias("left_feature"), name_at(rights).alias("right_feature"), "information"
+    width = len(columns)
+    # Two short loops: with one expression per product, the generated method grows too long for the
+    # JVM to compile, and runs dozens of times slower.
+    factors = rows.select(label, typed_array(columns, "double").alias("factors"))
+    lefts = unstack(factors, "factors", label, "factors", place="left", value="left_factor")
+    products = (
+        unstack(lefts, "factors", label, "left", "left_factor", place="right", value="right_factor")
+        .where("left <= right AND left_factor IS NOT NULL AND right_factor IS NOT NULL")
+        .selectExpr(f"`{label}`", f"left * {width} + right AS index", "left_factor * right_factor AS value")
+    )
+    scores = _information(_numeric_bins(products, label)).select(
+        name_at(columns, F.floor(F.col("index") / width)).alias("left_feature"),
+        name_at(columns, F.col("index") % width).alias("right_feature"),
+        "information",
     )
     return _ranked(scores, "left_feature", "right_feature")
 
 
-def _numeric_bins(rows: DataFrame, label: str, values: Sequence[Value]) -> DataFrame:
+def _numeric_bins(numbers: DataFrame, label: str) -> DataFrame:
     """Label counts per bin, where a value with k of n values below it is in bin ``10k // n``.
 
     It reaches bin j exactly if it exceeds the value at place ``ceil(jn / 10) - 1``, so nine order
     statistics stand in for a rank of every row.
     """
     cuts = range(1, NUMERIC_BINS)
-    edges = order_statistics(rows, values, lambda count: [F.ceil(count * cut / NUMERIC_BINS) - 1 for cut in cuts])
+    edges = order_statistics(numbers, lambda count: [F.ceil(count * cut / NUMERIC_BINS) - 1 for cut in cuts])
     edge_table = small_table(
-        rows.sparkSession,
-        [(index, *found.values) for index, found in enumerate(edges) if found.count],
+        numbers.sparkSession,
+        [(index, *found.values) for index, found in edges.items()],
         "index int, " + ", ".join(f"edge_{cut} double" for cut in cuts),
     )
     edges_passed = sum((F.col("value") > F.col(f"edge_{cut}")).cast("int") for cut in cuts)
-    return _count_labels(long_numbers(rows, values, label).join(F.broadcast(edge_table), "index"), edges_passed, label)
+    return _count_labels(numbers.join(F.broadcast(edge_table), "index"), edges_passed, label)
 
 
 def _count_labels(cells: DataFrame, bin_of_value: Column, label: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from formbook.functions.numeric import Value, column
 from formbook.operators.quantiles import exact_quantiles
-from formbook.operators.reshape import long_numbers, long_texts, name_at
+from formbook.operators.reshape import long_cells, long_numbers, long_texts, name_at
 from formbook.sources.small import small_table
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -35,7 +35,7 @@ def numeric_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         [(index, name, types[name], *quartiles[index]) for index, name in enumerate(columns)],
         "index int, column_name string, data_type string, q25 double, q50 double, q75 double",
     )
-    cells = rows.select(F.posexplode(F.array(*columns).cast("array<double>")).alias("index", "value"))
+    cells = long_cells(rows, columns, "double")
     moments = cells.groupBy("index").agg(
         F.count("value").alias("value_count"),
         F.count_if(F.isnull("value")).alias("null_count"),
@@ -71,7 +71,7 @@ def approximate_quartiles(rows: DataFrame, columns: Sequence[str], rank_error: f
 
 def text_summary(rows: DataFrame, values: Sequence[Value]) -> DataFrame:
     """Counts and the commonest value (the lowest, if tied) for each text, by its ``index``."""
-    cells = rows.select(F.posexplode(F.array(*values).cast("array<string>")).alias("index", "value"))
+    cells = long_cells(rows, values, "string")
     present, count = F.isnotnull("value"), F.col("count")
     summary = cells.groupBy("index", "value").count().groupBy("index").agg(
         F.sum(F.when(present, count)).alias("value_count"),

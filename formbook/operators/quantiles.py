@@ -10,6 +10,7 @@ passes are usual, and a double has too few bits to need more than five.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -26,47 +27,48 @@ _CELL_SCHEMA = "index int, count bigint, places array<bigint>, below bigint, siz
 
 
 class OrderStatistics(NamedTuple):
-    """A column's number of non-null values, and those at the wanted places (none if it is empty)."""
+    """A column's number of values, and those at the wanted places."""
 
     count: int
     values: list[float]
 
 
-def order_statistics(
-    rows: DataFrame, values: Sequence[Value], places: Callable[[Column], Sequence[Column]]
-) -> list[OrderStatistics]:
-    """For each of ``values``, the numbers at given places of its sorted order.
+def order_statistics(numbers: DataFrame, places: Callable[[Column], Sequence[Column]]) -> dict[int, OrderStatistics]:
+    """For each ``index`` of a long table, the values at given places of their sorted order.
 
-    ``places`` maps the count of non-null numbers to the wanted places, counted from 0.
+    ``places`` maps the number of values to the wanted places, counted from 0.
     """
-    numbers = long_numbers(rows, values)
-    cells = _first_cells(numbers, places)
-    settled: dict[int, list[Row]] = {index: [] for index in range(len(values))}
+    cells = _first_cells(numbers.where(~F.isnan("value")), places)
+    settled: dict[int, list[Row]] = defaultdict(list)
     while cells:
         for cell in cells:
             if cell.low == cell.high:
                 settled[cell["index"]].append(cell)
         mixed = [cell for cell in cells if cell.low != cell.high]
         cells = _divide_cells(numbers, mixed) if mixed else []
-    return [_read_off(found) for found in settled.values()]
+    return {index: _read_off(found) for index, found in settled.items()}
 
 
-def exact_quantiles(rows: DataFrame, values: Sequence[Value], shares: Sequence[float]) -> list[list[float | None]]:
-    """For each of ``values``, its quantiles, interpolated linearly; nulls for an empty column."""
+def quantiles_by_index(numbers: DataFrame, shares: Sequence[float]) -> dict[int, list[float]]:
+    """For each ``index`` of a long table, its quantiles, interpolated linearly."""
 
     def neighbours(count: Column) -> list[Column]:
         return [edge((count - 1) * share) for share in shares for edge in (F.floor, F.ceil)]
 
-    def interpolate(found: OrderStatistics) -> list[float | None]:
-        if not found.count:
-            return [None] * len(shares)
+    def interpolate(found: OrderStatistics) -> list[float]:
         weights = (math.modf((found.count - 1) * share)[0] for share in shares)
         return [
             low if low == high else low * (1 - weight) + high * weight
             for weight, low, high in zip(weights, found.values[::2], found.values[1::2])
         ]
 
-    return [interpolate(found) for found in order_statistics(rows, values, neighbours)]
+    return {index: interpolate(found) for index, found in order_statistics(numbers, neighbours).items()}
+
+
+def exact_quantiles(rows: DataFrame, values: Sequence[Value], shares: Sequence[float]) -> list[list[float | None]]:
+    """The quantiles of each of ``values``; None for a column without any."""
+    found = quantiles_by_index(long_numbers(rows, values), shares)
+    return [found.get(index, [None] * len(shares)) for index in range(len(values))]
 
 
 def exact_medians(rows: DataFrame, values: Sequence[Value]) -> list[float | None]:
@@ -118,8 +120,6 @@ def _wanted_cells(cells: DataFrame) -> list[Row]:
 
 
 def _read_off(cells: list[Row]) -> OrderStatistics:
-    if not cells:
-        return OrderStatistics(0, [])
     values = [
         next(cell.low for cell in cells if cell.below <= place < cell.below + cell.size) for place in cells[0].places
     ]

@@ -1,4 +1,4 @@
-"""Many columns as one long column, so that a single aggregate covers them all."""
+"""Shaping tables; above all, many columns as one long column, so that one aggregate covers them."""
 
 from __future__ import annotations
 
@@ -7,29 +7,47 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.functions.numeric import Value
+from formbook.functions.numeric import Value, column
+
+
+def unstack(rows: DataFrame, array: Value, *keep: str, place: str = "index", value: str = "value") -> DataFrame:
+    """One row per element of a non-empty ``array``, with its place and the ``keep`` columns.
+
+    The separate projection gives the loop a generated method of its own, short enough for the JVM
+    to compile, and the outer form stops Spark from building the array again to test it for emptiness.
+    """
+    arrays = rows.select(*keep, column(array).alias("_array"))
+    return arrays.select(*keep, F.posexplode_outer("_array").alias(place, value))
+
+
+def long_cells(rows: DataFrame, values: Iterable[Value], kind: str, *keep: str) -> DataFrame:
+    """One ``(index, value)`` row per cell, cast to ``kind``; ``index`` is its place among ``values``."""
+    return unstack(rows, typed_array(values, kind), *keep)
 
 
 def long_numbers(rows: DataFrame, values: Iterable[Value], *keep: str) -> DataFrame:
-    """One ``(index, value)`` row per non-null number; ``index`` is its place among ``values``."""
-    return _long(rows, F.array(*values).cast("array<double>"), keep)
+    return long_cells(rows, values, "double", *keep).where(F.isnotnull("value"))
 
 
 def long_texts(rows: DataFrame, values: Iterable[Value], *keep: str) -> DataFrame:
-    """One ``(index, value)`` row per non-null text; ``index`` is its place among ``values``."""
-    return _long(rows, F.array(*values).cast("array<string>"), keep)
+    return long_cells(rows, values, "string", *keep).where(F.isnotnull("value"))
+
 
+def typed_array(values: Iterable[Value], kind: str) -> Column:
+    return F.array(*(column(value).cast(kind) for value in values))
 
-def name_at(names: Sequence[str], index: str = "index") -> Column:
+
+def name_at(names: Sequence[str], index: Value = "index") -> Column:
     """The name that an index stands for. Add it after aggregating; numbers shuffle more cheaply."""
-    return F.get(F.lit(list(names)).cast("array<string>"), index)
+    return F.get(F.lit(list(names)).cast("array<string>"), column(index).cast("int"))
+
+
+def without_nulls(rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+    """The rows with a value in all ``columns``. Unlike ``dropna``, these conditions reach the scan."""
+    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns or rows.columns))
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Share a few large files among all cores, ahead of work that costs far more than the scan."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-
-
-def _long(rows: DataFrame, values: Column, keep: Sequence[str]) -> DataFrame:
-    return rows.select(*keep, F.posexplode(values).alias("index", "value")).where(F.col("value").isNotNull())

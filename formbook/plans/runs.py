@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formbook.operators.ordering import rank_rows
+from formbook.operators.reshape import spread
 from formbook.sources.run_records import parse_records, read_record_files
 from formbook.sources.tables import Data, read_table
 from formbook.sources.workspace import checkpoint
@@ -68,4 +69,4 @@ def feature_worth_across_runs(spark: SparkSession, data: Data, *, records_folder
 
 def _runs(spark: SparkSession, data: Data, records_folder: str | None) -> DataFrame:
     records = read_record_files(spark, records_folder) if records_folder else read_table(spark, data, "run_records")
-    return parse_records(records)
+    return parse_records(spread(records))

@@ -14,6 +14,7 @@ from formbook.functions.probability import usable_odds, win_label
 from formbook.operators.groups import Grouping, Groups
 from formbook.operators.joins import latest_per_key
 from formbook.operators.ordering import number_rows
+from formbook.operators.reshape import without_nulls
 from formbook.schema import OUTCOME_FIELDS, RUNNER_FIELDS, RUNNER_KEY
 
 _RACE_DETAILS = ("race_time", "course", "going", "distance_yards")
@@ -33,7 +34,7 @@ def labelled(results: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def complete_labelled_rows(results: DataFrame) -> DataFrame:
     """The labelled rows of finishers for which every pre-race value is known."""
-    return labelled(results, keep=["finish_position"]).dropna()
+    return without_nulls(labelled(results, keep=["finish_position"]))
 
 
 def race_faults(results: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from formbook.functions.csv_text import null_if_missing, parse_number, split_fields
 from formbook.operators.joins import lookup
+from formbook.operators.reshape import spread
 from formbook.schema import RUNNER_FIELDS
 from formbook.sources.small import broadcast_if_small
 from formbook.sources.text_files import read_lines
@@ -63,7 +64,7 @@ def parse_lines(lines: DataFrame, aliases: Mapping[str, str] | None = None) -> D
     to column names.
     """
     body = (
-        lookup(lines, broadcast_if_small(_headers(lines, aliases or {})), ["file_name"])
+        lookup(spread(lines), broadcast_if_small(_headers(lines, aliases or {})), ["file_name"])
         .where(~F.col("line_id").eqNullSafe(F.col("header_id")))
         .withColumn("fields", split_fields("line_text"))
         .withColumn("cells", F.transform("places", lambda place: null_if_missing(F.get("fields", place))))
