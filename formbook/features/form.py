@@ -99,7 +99,7 @@ def with_connections_form(runners: DataFrame) -> DataFrame:
 
     trainers, jockeys = Grouping.of(runners, "trainer"), Grouping.of(runners, "jockey")
     by_trainer = trainers.apply(with_race_time(runners), to_date("trainer", {"pair_runs": ("jockey",)}))
-    return jockeys.apply(by_trainer, to_date("jockey", {}))
+    return jockeys.apply(by_trainer, to_date("jockey", {}), costly=True)
 
 
 def _form_to_date(
@@ -116,7 +116,8 @@ def _form_to_date(
         return _if_known([*needed, *context], F.when(F.isnull("race_time_parsed"), alone).otherwise(to_date))
 
     features = {name: feature(context, F.lit(1), F.col(f"_runs_{name}")) for name, context in counts.items()}
-    features |= {name: feature(context, form, ratio(f"_sum_{name}", f"_rated_{name}")) for name, context in means.items()}
+    for name, context in means.items():
+        features[name] = feature(context, form, ratio(f"_sum_{name}", f"_rated_{name}"))
     return accumulate(sums).withColumns(features).drop(*sums)
 
 

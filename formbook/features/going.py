@@ -19,8 +19,8 @@ def fit_going_factors(runners: DataFrame) -> DataFrame:
 
     A handful of goings share all the rows, so this is an aggregate and a lookup, not a window.
     """
-    factors = runners.where(F.isnotnull("going")).groupBy("going").agg(finite(F.avg(recent_speed())).alias("going_factor"))
-    return broadcast_if_small(factors)
+    factor = finite(F.avg(recent_speed())).alias("going_factor")
+    return broadcast_if_small(runners.where(F.isnotnull("going")).groupBy("going").agg(factor))
 
 
 def with_going_adjustment(runners: DataFrame, factors: DataFrame) -> DataFrame:

@@ -134,9 +134,20 @@ class FeatureSet:
         require_columns(runners, self.inputs, f"the input of the {self.name} features")
         featured = self._with_horse_features(runners, history) if self.horse_steps else runners
         if self.race_steps:
-            featured = (races or Grouping.of(runners, "race_id")).apply(featured, *self.race_steps)
+            races = races or Grouping.of(runners, "race_id")
+            featured = races.apply(featured, *self.race_steps, costly=bool(self.horse_steps))
         return self.transform(featured)
 
+    def limited_to(self, features: Sequence[str]) -> FeatureSet:
+        """A built-in set without the steps whose only feature is not among ``features``."""
+        if self not in FEATURE_SETS.values():
+            return self
+
+        def needed(steps: Sequence[Step]) -> list[Step]:
+            return [step for step in steps if step not in _SOLE_FEATURE or _SOLE_FEATURE[step] in features]
+
+        return replace(self, horse_steps=needed(self.horse_steps), race_steps=needed(self.race_steps))
+
     def _with_horse_features(self, runners: DataFrame, history: DataFrame | None) -> DataFrame:
         if history is None:
             return Grouping.of(runners, "horse").apply(form.with_form_keys(runners), *self.horse_steps)
@@ -172,7 +183,11 @@ def check_features(features: Sequence[str], available: Sequence[str]) -> None:
 
 def _basic_row_features(runners: DataFrame) -> DataFrame:
     return runners.withColumns(
-        {"prize_per_runner": ratio("prize", "runners"), "odds_trend": difference(*PAST_ODDS), "speed_delta": speed_momentum()}
+        {
+            "prize_per_runner": ratio("prize", "runners"),
+            "odds_trend": difference(*PAST_ODDS),
+            "speed_delta": speed_momentum(),
+        }
     )
 
 
@@ -190,6 +205,11 @@ def _exploratory_row_features(runners: DataFrame) -> DataFrame:
     )
 
 
+_SOLE_FEATURE = {
+    form.form_trend: "nmfplto_trend",
+    form.form_trend_as_of: "nmfplto_trend",
+    field.compare_with_median: "speed_vs_median",
+}
 _ALL_RACE_STEPS = (
     field.rank_connections,
     field.rank_recent_form,

@@ -87,24 +87,34 @@ class Classifier:
         folds, and its calibrator on the scores that the model gives to this one.
         """
         params = choose_params(rows, recipe)
+        if recipe.calibration is None:
+            return cls.fit_members([whole_set(rows, recipe)], recipe, params)
+        folds = race_folds(rows, recipe, "calibration", recipe.calibration_folds)
+        return cls.fit_members(folds, recipe, params).calibrated(folds, recipe.calibration)
+
+    @classmethod
+    def fit_members(cls, sets: Sequence[TrainingSet], recipe: Recipe, params: Params) -> Classifier:
+        """One uncalibrated member for each training set."""
 
         def fit_member(training: TrainingSet) -> Member:
             examples = training.examples
             model = recipe.learner.fit(examples, params, recipe.seed) if examples.has_both_labels else None
-            member = Member(training.preparation, recipe.learner.layout, examples.smoothed_win_rate, model)
-            if recipe.calibration is None:
-                return member
-            unseen = member.score(training.left_out, "_score")
-            return replace(member, calibrator=CALIBRATORS[recipe.calibration].fit(unseen, "_score"))
+            return Member(training.preparation, recipe.learner.layout, examples.smoothed_win_rate, model)
 
-        if recipe.calibration is None:
-            sets = [whole_set(rows, recipe)]
-        else:
-            sets = race_folds(rows, recipe, "calibration", recipe.calibration_folds)
-        spark = rows.sparkSession
+        spark = sets[0].left_out.sparkSession
         members = map_concurrently(spark, fit_member, sets, fits_at_once(spark, sets[0].examples.count))
         return cls(tuple(recipe.features), params, members)
 
+    def calibrated(self, sets: Sequence[TrainingSet], method: str) -> Classifier:
+        """Give each member a calibrator, fitted on the rows that its training set left out."""
+
+        def calibrate(place: int) -> Member:
+            member = replace(self.members[place], calibrator=None)
+            unseen = member.score(sets[place].left_out, "_score")
+            return replace(member, calibrator=CALIBRATORS[method].fit(unseen, "_score"))
+
+        return replace(self, members=map_concurrently(sets[0].left_out.sparkSession, calibrate, range(len(sets))))
+
     @property
     def member_columns(self) -> list[str]:
         return [f"fold_prob_{number}" for number in range(1, len(self.members) + 1)]

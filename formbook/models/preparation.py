@@ -142,9 +142,7 @@ def _category_rules(cells: DataFrame, fill_text: bool) -> dict[int, CategoryRule
     counts: dict[int, dict[str, int]] = defaultdict(dict)
     for index, value, count in sorted(collect_at_most(counted, MAX_INDICATORS, "values to make indicators of")):
         counts[index][value] = count
-    return {
-        index: CategoryRule(list(seen), max(seen, key=seen.get) if fill_text else None) for index, seen in counts.items()
-    }
+    return {i: CategoryRule(list(seen), max(seen, key=seen.get) if fill_text else None) for i, seen in counts.items()}
 
 
 def _standardize(name: str, rule: NumberRule | None) -> Column:

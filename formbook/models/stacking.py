@@ -70,11 +70,12 @@ class Stacker:
         return cls(regressor.fit(Examples.of(rows, _inputs(fills), key, count, wins).rows), fills)
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add ``meta_prob``. A regression can leave 0..1, so it is clipped."""
+        """Add ``meta_prob``, null without a market. A regression can leave 0..1, so it is clipped."""
         if self.model is None:
             return rows.withColumn("meta_prob", clip_probability("market_prob"))
         blended = self.model.transform(rows.withColumn(FEATURES, _inputs(self.extra_fills)))
-        return blended.select(*rows.columns, clip_probability("_blend").alias("meta_prob"))
+        meta_prob = F.when(F.isnotnull("market_prob"), clip_probability("_blend"))
+        return blended.select(*rows.columns, meta_prob.alias("meta_prob"))
 
     def save(self, spark: SparkSession, folder: str) -> str:
         path = new_version_path(spark, folder)
@@ -92,7 +93,7 @@ class Stacker:
 
 
 def cross_fit(rows: DataFrame, key: str, extra_features: Sequence[str] = (), seed: int = 19) -> DataFrame:
-    """Add ``meta_prob`` from a stacker that never saw the row's race, so that it can be judged fairly."""
+    """Add ``meta_prob`` from a stacker that never saw the row's race, so that it can be assessed fairly."""
     fold = fold_of("race_id", "stacking", STACKING_FOLDS, seed)
 
     def blend(left_out: int) -> DataFrame:
@@ -117,5 +118,5 @@ def stacking_metrics(stacked: DataFrame, tie_break: str, by: Sequence[str] = ())
 
 
 def _inputs(extra_fills: Mapping[str, float]) -> Column:
-    extras = (F.coalesce(F.col(name).cast("double"), F.lit(fill)) for name, fill in extra_fills.items())
-    return Layout.SINGLE_PRECISION.vector(F.array(*STACKER_INPUTS, *extras))
+    fills = {**dict.fromkeys(STACKER_INPUTS, 0.0), **extra_fills}
+    return Layout.SINGLE_PRECISION.vector(F.array(*(F.coalesce(name, F.lit(fill)) for name, fill in fills.items())))

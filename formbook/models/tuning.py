@@ -1,4 +1,4 @@
-"""Random search over a parameter grid, judged by cross-validated log loss on whole races."""
+"""Random search over a parameter grid, ranked by cross-validated log loss on whole races."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ from formbook.sources.workspace import checkpoint
 
 
 class Trial(NamedTuple):
-    """A grid point and its mean loss over the folds, which is None if there was nothing to judge by."""
+    """A grid point and its mean loss over the folds, which is None if there was nothing to validate on."""
 
     params: Params
     cv_log_loss: float | None

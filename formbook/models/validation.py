@@ -1,4 +1,4 @@
-"""Judging a classifier on held-out races, beside the market and stacked with it."""
+"""Assessing a classifier on held-out races, beside the market and stacked with it."""
 
 from __future__ import annotations
 
@@ -18,9 +18,8 @@ from formbook.models.stacking import (
     with_stacker_inputs,
 )
 from formbook.models.win_model import ModelTable, scale_per_race
-from formbook.operators.groups import Groups
 from formbook.operators.metrics import forecast_metrics
-from formbook.racing.market import remove_margin
+from formbook.racing.market import whole_race_market
 from formbook.schema import ROW_KEYS
 from formbook.sources.workspace import checkpoint
 
@@ -33,9 +32,7 @@ class Validation:
 
     @classmethod
     def run(cls, table: ModelTable, classifier: Classifier, seed: int) -> Validation:
-        scored = classifier.score(table.holdout).select(*ROW_KEYS, LABEL, "starting_price", "raw_prob")
-        compared = table.races.apply(scored, scale_per_race, whole_race_market, with_stacker_inputs)
-        compared = checkpoint(compared.select(*ROW_KEYS, LABEL, "is_priced", "predicted_probability", *STACKER_INPUTS))
+        compared = beside_market(table, classifier)
         blended = cross_fit(compared.where("is_priced"), "row_id", seed=seed)
         stacked = table.races.apply(blended, scale_stacked, judge_stacked)
         return cls(checkpoint(stacked.unionByName(compared.where("NOT is_priced"), allowMissingColumns=True)))
@@ -50,10 +47,11 @@ class Validation:
         return stacking_metrics(self.priced, "row_id").withColumn("unpriced_races", F.lit(unpriced).cast("bigint"))
 
 
-def whole_race_market(runners: DataFrame, race: Groups) -> DataFrame:
-    """A step that adds ``market_prob``, but only where every runner of the race has a usable price."""
-    priced = remove_margin("starting_price")(runners, race)
-    return priced.withColumn("market_prob", F.when(F.col("is_priced"), F.col("market_prob")))
+def beside_market(table: ModelTable, classifier: Classifier) -> DataFrame:
+    """The hold-out with the classifier's and the market's probabilities, and the stacker's other inputs."""
+    scored = classifier.score(table.holdout).select(*ROW_KEYS, LABEL, "starting_price", "raw_prob")
+    compared = table.races.apply(scored, scale_per_race, whole_race_market("starting_price"), with_stacker_inputs)
+    return checkpoint(compared.select(*ROW_KEYS, LABEL, "is_priced", "predicted_probability", *STACKER_INPUTS))
 
 
 def holdout_metrics(table: ModelTable, classifier: Classifier) -> DataFrame:

@@ -48,7 +48,7 @@ class ModelTable:
         runners = labelled(history, keep=["starting_price"])
         factors = fit_going_factors(runners.where(~held_out)) if set(GOING_FEATURES) & set(recipe.features) else None
         races = Grouping.of(history, "race_id")
-        featured = _adjusted(recipe.feature_set.build(runners, races=races), factors)
+        featured = _adjusted(recipe.feature_set.limited_to(recipe.features).build(runners, races=races), factors)
         check_features(recipe.features, featured.columns)
         price = [name for name in runners.columns if name in OUTCOME_FIELDS]
         kept = featured.select(*ROW_KEYS, LABEL, *price, held_out.alias("is_holdout"), *recipe.features)
@@ -86,7 +86,8 @@ class WinModel:
 
     def card_features(self, cards: DataFrame, history: DataFrame | None, races: Grouping) -> DataFrame:
         """The cards' keys and model inputs; ``history`` lets horses continue their careers."""
-        featured = _adjusted(self.feature_set.build(cards.drop(*OUTCOME_FIELDS), history, races), self.going_factors)
+        derived = self.feature_set.limited_to(self.features).build(cards.drop(*OUTCOME_FIELDS), history, races)
+        featured = _adjusted(derived, self.going_factors)
         require_columns(featured, [*ROW_KEYS, *self.features], "the table of cards")
         return featured.select(*ROW_KEYS, *self.features)
 

@@ -23,13 +23,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formbook.concurrency import map_concurrently
 from formbook.functions.numeric import Value, column
 from formbook.operators import ordering
 from formbook.operators.joins import lookup
 from formbook.operators.ordering import Measures, by_context
 from formbook.operators.reshape import typed_array, unstack
 from formbook.sources.small import broadcast_if_small
-from formbook.sources.workspace import checkpoint
+from formbook.sources.workspace import checkpoint, materialize
 
 HOT_GROUP_SETTING = "spark.formbook.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000
@@ -122,49 +123,44 @@ class WholeGroups(Groups):
 class SplitGroups(Groups):
     """Aggregates, joins and ordered slices: no task ever sees a whole group.
 
-    Each method reads its input more than once, so it checkpoints it first.
+    Each method reads its input more than once, so whatever has passed a shuffle is stored.
     """
 
     def totals(self, rows, aggregates):
-        result = rows = checkpoint(rows)
+        tables = []
         for context, measures in by_context(aggregates).items():
             group = [*self.keys, *context]
-            totals = rows.groupBy(*group).agg(*(aggregate.alias(name) for name, aggregate in measures.items()))
-            result = lookup(result, broadcast_if_small(totals), group)
-        return result
+            named = (aggregate.alias(name) for name, aggregate in measures.items())
+            tables.append((rows.groupBy(*group).agg(*named), group))
+        return _attach(rows, tables)
 
     def percentiles(self, rows, values):
-        result = rows = checkpoint(rows)
         ladder = checkpoint(self._ladder(rows, list(values.values())))
         percentile = (2 * F.col("_at_most") - F.col("_tied") + 1) / 2 / F.col("_present")
-        for index, (name, value) in enumerate(values.items()):
-            rungs = ladder.where(F.col("_index") == index).select(*self.keys, "_value", percentile.alias(name))
-            keyed = result.withColumn("_value", column(value).cast("double"))
-            result = lookup(keyed, broadcast_if_small(rungs), [*self.keys, "_value"]).drop("_value")
-        return result
+        ranked = {f"_value_of_{name}": column(value).cast("double") for name, value in values.items()}
+        tables = []
+        for index, (name, value) in enumerate(zip(values, ranked)):
+            rungs = ladder.where(F.col("_index") == index).withColumnRenamed("_value", value)
+            tables.append((rungs.select(*self.keys, value, percentile.alias(name)), [*self.keys, value]))
+        return _attach(rows.withColumns(ranked), tables).drop(*ranked)
 
     def median(self, rows, value, name):
-        rows = checkpoint(rows)
         half = F.col("_present") / 2
         in_the_middle = (F.col("_at_most") >= half) & (F.col("_at_most") - F.col("_tied") <= half)
         medians = self._ladder(rows, [value]).where(in_the_middle).groupBy(*self.keys).agg(F.avg("_value").alias(name))
-        return lookup(rows, broadcast_if_small(medians), self.keys)
+        return _attach(rows, [(medians, self.keys)])
 
     def numbered(self, rows, order, name):
-        return ordering.number_rows(checkpoint(rows), self.keys, order, name)
+        return ordering.number_rows(rows, self.keys, order, name)
 
     def previous(self, rows, order, value, names):
-        result = numbered = self.numbered(rows, order, "_place")
-        for back, name in enumerate(names, 1):
-            earlier = numbered.select(*self.keys, (F.col("_place") + back).alias("_place"), column(value).alias(name))
-            result = lookup(result, earlier, [*self.keys, "_place"])
-        return result.drop("_place")
+        return materialize(ordering.previous_values(rows, self.keys, order, value, names), "hot-groups")
 
     def running_sums(self, rows, order, sums):
-        return ordering.running_sums(checkpoint(rows), self.keys, order, sums)
+        return materialize(ordering.running_sums(rows, self.keys, order, sums), "hot-groups")
 
     def sums_to_date(self, rows, time, sums):
-        result = rows = checkpoint(rows)
+        tables = []
         for context, measures in by_context(sums).items():
             group = [*self.keys, *context]
             steps = rows.groupBy(*group, time).agg(
@@ -173,8 +169,8 @@ class SplitGroups(Groups):
             to_date = ordering.running_sums(
                 steps, group, [F.asc_nulls_last(time)], {name: F.col(f"_step_{name}") for name in measures}
             )
-            result = lookup(result, to_date.select(*group, time, *measures), [*group, time])
-        return result
+            tables.append((to_date.select(*group, time, *measures), [*group, time]))
+        return _attach(rows, tables)
 
     def _ladder(self, rows: DataFrame, values: Sequence[Value]) -> DataFrame:
         """Each group's distinct values, with how many tie with, reach up to and exist beside them."""
@@ -211,13 +207,19 @@ class Grouping:
         largest = sizes.where(F.col("count") > limit * share).orderBy(F.desc("count")).limit(_MAX_HOT_GROUPS)
         return cls(keys, tuple(row.fingerprint for row in largest.collect()))
 
-    def apply(self, rows: DataFrame, *steps: Step) -> DataFrame:
-        """Run the steps, in order, over every group of ``rows``."""
+    def apply(self, rows: DataFrame, *steps: Step, costly: bool = False) -> DataFrame:
+        """Run the steps, in order, over every group of ``rows``.
+
+        With hot groups ``rows`` is read twice; say that it is ``costly`` to have it stored first.
+        """
         if not self.hot:
             return _run(steps, rows.repartition(*self.keys), WholeGroups(self.keys))
+        if costly:
+            rows = materialize(rows, "groups")
         is_hot = F.xxhash64(*self.keys).isin(*self.hot)
         ordinary = _run(steps, rows.where(~is_hot).repartition(*self.keys), WholeGroups(self.keys))
-        return ordinary.unionByName(_run(steps, rows.where(is_hot), SplitGroups(self.keys)))
+        split = _run(steps, materialize(rows.where(is_hot), "hot-groups"), SplitGroups(self.keys))
+        return ordinary.unionByName(split)
 
 
 def per_group(rows: DataFrame, keys: Sequence[str], *steps: Step) -> DataFrame:
@@ -229,3 +231,12 @@ def _run(steps: Sequence[Step], rows: DataFrame, groups: Groups) -> DataFrame:
     for step in steps:
         rows = step(rows, groups)
     return rows
+
+
+def _attach(rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """Look up each table by its keys, and store the result if one was too large to broadcast."""
+    sized = map_concurrently(rows.sparkSession, broadcast_if_small, [table for table, _ in tables])
+    for table, (_, keys) in zip(sized, tables):
+        rows = lookup(rows, table, keys)
+    shuffled = any(table is original for table, (original, _) in zip(sized, tables))
+    return materialize(rows, "hot-groups") if shuffled else rows

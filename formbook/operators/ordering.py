@@ -21,6 +21,7 @@ from formbook.sources.small import broadcast_if_small
 from formbook.sources.workspace import checkpoint
 
 _SLICE = "_slice"
+_STRETCH_ROWS = 1_000
 
 
 class Within(NamedTuple):
@@ -60,11 +61,33 @@ def number_rows(
             *keys,
             _SLICE,
             (_sum_of_earlier_slices("_rows", keys) - F.col("_first") + 1).alias("_shift"),
-            F.sum("_rows").over(Window.partitionBy(*keys)).alias(size or "_size"),
+            F.sum("_rows").over(Window.partitionBy(*keys)).alias(size or "_group_rows"),
         )
     )
-    numbered = lookup(sliced, broadcast_if_small(shifts), [*keys, _SLICE])
-    return numbered.withColumn(name, F.col("_position") + F.col("_shift")).drop(_SLICE, "_position", "_shift", "_size")
+    return (
+        lookup(sliced, broadcast_if_small(shifts), [*keys, _SLICE])
+        .withColumn(name, F.col("_position") + F.col("_shift"))
+        .select(*rows.columns, name, *([size] if size else []))
+    )
+
+
+def previous_values(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Value], value: Value, names: Sequence[str]
+) -> DataFrame:
+    """``value`` in the group's row before this one, the row before that, and so on, one per name.
+
+    The numbered rows are dealt into stretches, each led by copies of the few rows just before it.
+    """
+    stretch = F.floor(F.col("_row") / _STRETCH_ROWS)
+    last_served = F.floor((F.col("_row") + len(names)) / _STRETCH_ROWS)
+    in_stretch = Window.partitionBy(*keys, "_stretch").orderBy("_row")
+    return (
+        number_rows(rows, keys, order, "_row")
+        .withColumn("_stretch", F.explode(F.sequence(stretch, last_served)))
+        .withColumns({name: F.lag(value, back).over(in_stretch) for back, name in enumerate(names, 1)})
+        .where(F.col("_stretch") == stretch)
+        .drop("_row", "_stretch")
+    )
 
 
 def running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[Value], sums: Measures) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.functions.numeric import Value, column
+from formbook.functions.numeric import Value
 from formbook.operators.quantiles import exact_quantiles
 from formbook.operators.reshape import long_cells, long_numbers, long_texts, name_at
 from formbook.sources.small import small_table
@@ -141,8 +141,8 @@ def equal_width_histograms(rows: DataFrame, columns: Sequence[str], bins: int =
     """Counts in ``bins`` equal bins between each column's extremes, empty bins included."""
     numbers = long_numbers(rows, columns)
     margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
-    ranges = numbers.groupBy("index").agg((F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high"))
-    ranges = _fixed(ranges, "index int, low double, high double")
+    extremes = numbers.groupBy("index").agg(F.min("value") - margin, F.max("value") + margin)
+    ranges = _fixed(extremes, "index int, low double, high double")
     low, width, number = F.col("low"), F.col("high") - F.col("low"), F.col("bin_number")
     # The small addend sends a value on an edge up, even if the division falls just short.
     bin_of_value = F.least(F.floor(F.try_divide(bins * (F.col("value") - low), width) + 1e-9), F.lit(bins - 1))

@@ -28,12 +28,14 @@ FROM race_results"""
 
 ONE_HOT_ENCODE = f"""
 SELECT row_id, (goings + courses)::INT AS width, going_code::INT AS going_slot,
-       (goings + course_code)::INT AS course_slot, (going_code IS NOT NULL)::INT + (course_code IS NOT NULL)::INT AS ones
+       (goings + course_code)::INT AS course_slot,
+       (going_code IS NOT NULL)::INT + (course_code IS NOT NULL)::INT AS ones
 FROM race_cards {each(f"LEFT JOIN {_SORTED_CODES} USING ({{0}})", ["going", "course"], " ")},
      (SELECT count(DISTINCT going) AS goings, count(DISTINCT course) AS courses FROM race_results)"""
 
 IMPUTE_MISSING = f"""
-SELECT row_id, {each(f"coalesce({{0}}, {_COMMONEST}) AS {{0}}", FILLED_TEXT)}, {each(_FILLED + " AS {0}", NUMERIC_INPUTS)}
+SELECT row_id, {each(f"coalesce({{0}}, {_COMMONEST}) AS {{0}}", FILLED_TEXT)},
+       {each(_FILLED + " AS {0}", NUMERIC_INPUTS)}
 FROM {CARDS}, {_MEDIANS}"""
 
 STANDARDIZE_FEATURES = f"""

@@ -1,4 +1,4 @@
-"""What the jobs that judge forecasters return, as DuckDB SQL."""
+"""What the jobs that score forecasters return, as DuckDB SQL."""
 
 from formbook.plans.shared_sql import COMPARABLE_FORECASTS, MATCHED_FORECASTS, log_loss
 
@@ -53,7 +53,8 @@ GROUP BY 1, 2, 3"""
 
 COMPARE_NORMALIZERS = f"""
 WITH scaled AS (
-    SELECT *, clipped / sum(clipped) OVER race AS by_clipping, exp(raw_prob) / sum(exp(raw_prob)) OVER race AS by_softmax
+    SELECT *, clipped / sum(clipped) OVER race AS by_clipping,
+           exp(raw_prob) / sum(exp(raw_prob)) OVER race AS by_softmax
     FROM (SELECT *, least(greatest(raw_prob, 1e-6), 1 - 1e-6) AS clipped FROM {MATCHED_FORECASTS} WHERE is_settled)
     WINDOW race AS (PARTITION BY forecaster, race_id))
 SELECT forecaster, normalizer, count(*) AS runner_count, avg({log_loss("probability")}) AS log_loss,

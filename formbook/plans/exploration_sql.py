@@ -45,7 +45,8 @@ PROFILE_TEXT_COLUMNS = stacked(
 
 HISTOGRAMS = f"""
 WITH history AS {RESULTS},
-numbers AS ({stacked("SELECT '{0}' AS column_name, {0}::DOUBLE AS x FROM history WHERE {0} IS NOT NULL", NUMERIC_INPUTS)}),
+numbers AS (
+    {stacked("SELECT '{0}' AS column_name, {0}::DOUBLE AS x FROM history WHERE {0} IS NOT NULL", NUMERIC_INPUTS)}),
 ranges AS (
     SELECT column_name, min(x) - (min(x) = max(x))::INT / 2 AS lo, max(x) + (min(x) = max(x))::INT / 2 AS hi
     FROM numbers GROUP BY 1),

@@ -17,6 +17,7 @@ from formbook.features.runner import (
     with_runner_features,
 )
 from formbook.operators.groups import Grouping, Step, per_group
+from formbook.operators.joins import matching
 from formbook.racing.history import labelled
 from formbook.schema import ROW_KEYS
 from formbook.sources.tables import Data, read_cards, read_history, read_pre_race, read_results
@@ -63,7 +64,7 @@ def distance_form_in_race(spark: SparkSession, data: Data) -> DataFrame:
     with_form = _per_horse(runners, form.whole_file_form).select(
         "row_id", "race_id", "avg_nmfplto_in_type", "distance_specialization"
     )
-    compared = Grouping.of(runners, "race_id").apply(with_form, field.compare_distance_form)
+    compared = Grouping.of(runners, "race_id").apply(with_form, field.compare_distance_form, costly=True)
     return compared.select("row_id", *field.DISTANCE_FORM_FEATURES)
 
 
@@ -120,14 +121,15 @@ def training_table(
     sets.check_features(features, [*runners.columns, *sets.FULL_FEATURES])
     factors = fit_going_factors(runners)
     publish(factors, f"{folder}/going_factors")
-    featured = with_going_adjustment(sets.POINT_IN_TIME.build(runners), factors)
+    featured = with_going_adjustment(sets.POINT_IN_TIME.limited_to(features).build(runners), factors)
     return save_table(featured.select(*ROW_KEYS, "target", *features), f"{folder}/training_table")
 
 
 def card_features_with_history(spark: SparkSession, data: Data) -> DataFrame:
     """Build the production features for new cards, continuing each horse's career from the results."""
     history = read_results(spark, data, *form.FORM_INPUTS, *GOING_INPUTS)
-    featured = sets.POINT_IN_TIME.build(read_cards(spark, data, *sets.POINT_IN_TIME.inputs), history.drop(*SPEEDS))
+    production = sets.POINT_IN_TIME.limited_to(sets.PRODUCTION_FEATURES)
+    featured = production.build(read_cards(spark, data, *production.inputs), history.drop(*SPEEDS))
     return with_going_adjustment(featured, fit_going_factors(history)).select(*ROW_KEYS, *sets.PRODUCTION_FEATURES)
 
 
@@ -145,11 +147,11 @@ def attach_profiles_to_cards(spark: SparkSession, data: Data, *, profiles: str |
 
     ``profiles`` is a table written by :func:`horse_profiles`; without it they come from the history.
     """
+    cards = read_cards(spark, data, *CONTEXT_INPUTS)
     if profiles:
-        known = load_table(spark, profiles)
-    else:
-        known = build_profiles(read_results(spark, data, *CONTEXT_INPUTS, "nmfplto"))
-    return look_up_profiles(read_cards(spark, data, *CONTEXT_INPUTS), known)
+        return look_up_profiles(cards, load_table(spark, profiles))
+    careers = matching(read_results(spark, data, *CONTEXT_INPUTS, "nmfplto"), cards.select("horse").distinct())
+    return look_up_profiles(cards, build_profiles(careers))
 
 
 def _form_rows(spark: SparkSession, data: Data) -> DataFrame:

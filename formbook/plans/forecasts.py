@@ -59,9 +59,10 @@ def top_picks(spark: SparkSession, data: Data) -> DataFrame:
     per_score = scored.groupBy(*FORECAST_RACE, "raw_prob").agg(
         F.min_by("horse", "forecast_id").alias("horse"), F.count("*").alias("tied_runners")
     )
+    total = F.sum(F.col("raw_prob") * F.col("tied_runners"))
     races = per_score.groupBy(*FORECAST_RACE).agg(
         F.max_by(F.struct("horse", "raw_prob", "tied_runners"), "raw_prob").alias("pick"),
-        F.try_divide(F.max("raw_prob"), F.sum(F.col("raw_prob") * F.col("tied_runners"))).alias("predicted_probability"),
+        F.try_divide(F.max("raw_prob"), total).alias("predicted_probability"),
     )
     return races.select(*FORECAST_RACE, "pick.*", "predicted_probability")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.racing import history
-from formbook.racing.result_store import MESSAGE_HEADER, ProfileStore, ResultStore, arrival_batches
+from formbook.racing.result_store import MESSAGE_HEADER, PROFILE_INPUTS, ProfileStore, ResultStore, arrival_batches
 from formbook.schema import RUNNER_FIELDS, RUNNER_KEY
 from formbook.sources.deliveries import Deliveries
 from formbook.sources.runner_csv import LEGACY_HEADERS
@@ -80,8 +80,7 @@ def upsert_results(
 
 def refresh_horse_profiles(spark: SparkSession, data: Data, *, output: str | None = None) -> DataFrame:
     """Bring the stored distance profiles up to date with the feed, for the horses that it names."""
-    columns = (*RUNNER_KEY, "distance_yards", "nmfplto")
     store = ProfileStore(spark, output_folder(spark, output))
-    store.load_history(read_results(spark, data, *columns))
-    store.apply(read_table(spark, data, "result_feed", (*MESSAGE_HEADER, *columns)))
+    store.load_history(read_results(spark, data, *PROFILE_INPUTS))
+    store.apply(read_table(spark, data, "result_feed", (*MESSAGE_HEADER, *PROFILE_INPUTS)))
     return store.profiles()

@@ -1,4 +1,4 @@
-"""Jobs that train win models, judge them on held-out races and score new cards.
+"""Jobs that train win models, assess them on held-out races and score new cards.
 
 Each takes a :class:`~formbook.models.recipe.Recipe`, through which the features, the feature
 transform, the classifier, the grid, the calibration and the seed can all be changed.
@@ -21,17 +21,19 @@ from formbook.models.examples import LABEL
 from formbook.models.importance import linear_weights, permutation_losses
 from formbook.models.learners import Logistic, RandomForest
 from formbook.models.recipe import PRODUCTION, PRODUCTION_GRID, Recipe
-from formbook.models.stacking import Stacker
+from formbook.models.stacking import Stacker, scale_stacked, with_stacker_inputs
 from formbook.models.tuning import best_trial, search_grid
-from formbook.models.validation import Validation, whole_race_market
+from formbook.models.validation import Validation, beside_market
 from formbook.models.win_model import ModelTable, WinModel, scale_per_race
 from formbook.operators.groups import Grouping
 from formbook.operators.ordering import rank_report
-from formbook.schema import NUMERIC_INPUTS, ROW_KEYS, RUNNER_KEY_FIELDS
+from formbook.racing.history import current_runners
+from formbook.racing.market import last_quotes_before_start, whole_race_market
+from formbook.schema import NUMERIC_INPUTS, ROW_KEYS, RUNNER_KEY, RUNNER_KEY_FIELDS
 from formbook.sources.predictions_csv import read_predictions, write_predictions
 from formbook.sources.run_records import METRIC_FIELDS, PARAMETER_PREFIX, read_records, write_records
 from formbook.sources.small import small_table
-from formbook.sources.tables import Data, read_cards, read_history, read_pre_race
+from formbook.sources.tables import Data, read_cards, read_history, read_pre_race, read_table
 from formbook.sources.versions import output_folder, publish, save_table
 from formbook.sources.workspace import materialize
 
@@ -64,7 +66,7 @@ def train_and_score(
 
     This is the main job: tune, calibrate, validate, stack and predict. Writes ``predictions`` as
     CSV, ``model``, ``stacker``, ``holdout`` and ``holdout_metrics``. The stacker needs prices, so it
-    is not applied to the cards.
+    is not applied to the cards here; see :func:`score_cards_with_market`.
     """
     folder = output_folder(spark, output)
     history, cards = read_history(spark, data, priced=True), read_cards(spark, data)
@@ -95,12 +97,54 @@ def validate_against_market(
     held_out = validation.rows.select(
         *ROW_KEYS, LABEL, F.lit(True).alias("is_holdout"), *_PROBABILITIES, "market_prob", "stacked_probability"
     )
-    trained_on = table.races.apply(table.training.drop(*recipe.features), whole_race_market)
+    trained_on = table.races.apply(table.training.drop(*recipe.features), whole_race_market("starting_price"))
     return held_out.unionByName(
         trained_on.select(*ROW_KEYS, LABEL, "is_holdout", "market_prob"), allowMissingColumns=True
     )
 
 
+def compare_calibration_sources(
+    spark: SparkSession, data: Data, *, recipe: Recipe = CALIBRATED, race_id: int | None = None
+) -> DataFrame:
+    """List each held-out race, or just ``race_id``, best first, with raw, stacked and market chances."""
+    table = ModelTable.build(read_history(spark, data, priced=True), recipe)
+    rows = Validation.run(table, Classifier.fit(table.training, recipe), recipe.seed).rows
+    if race_id is not None:
+        rows = rows.where(F.col("race_id") == race_id)
+    best_first = [F.desc("meta_prob"), F.desc("raw_prob"), "row_id"]
+    listed = table.races.apply(rows, lambda runners, race: race.numbered(runners, best_first, "list_place"))
+    return listed.select(*ROW_KEYS, "list_place", *_PROBABILITIES, "stacked_probability", "market_prob", LABEL)
+
+
+def score_cards_with_market(
+    spark: SparkSession, data: Data, *, trained: str | None = None, recipe: Recipe = CALIBRATED
+) -> DataFrame:
+    """Score each entered runner, and blend that with the last odds quoted before its start.
+
+    Uses the model and stacker in ``trained``, an output folder of :func:`train_and_score`, or else
+    fits both by the recipe. A race is blended only if all its runners have usable odds.
+    """
+    if trained:
+        model = WinModel.load(spark, f"{trained}/model", recipe.feature_set)
+        stacker = Stacker.load(spark, f"{trained}/stacker")
+    else:
+        table = ModelTable.build(read_history(spark, data, priced=True), recipe)
+        model = WinModel.train(table, recipe)
+        stacker = Stacker.fit(beside_market(table, model.classifier).where("is_priced"), "row_id", seed=recipe.seed)
+    cards = read_cards(spark, data)
+    odds = last_quotes_before_start(cards, read_table(spark, data, "price_quotes")).select(*RUNNER_KEY, "odds")
+    scored = model.predict(materialize(current_runners(cards), "cards"), read_pre_race(spark, data))
+    blended = Grouping.of(cards, "race_id").apply(
+        scored.join(odds, list(RUNNER_KEY)),
+        whole_race_market("odds"),
+        with_stacker_inputs,
+        lambda runners, _: stacker.apply(runners),
+        scale_stacked,
+        costly=True,
+    )
+    return blended.select(*ROW_KEYS, *_PROBABILITIES, "market_prob", "stacked_probability")
+
+
 def record_experiment(
     spark: SparkSession, data: Data, *, recipe: Recipe = EXPERIMENT, output: str | None = None
 ) -> DataFrame:

@@ -45,6 +45,16 @@ def remove_margin(odds: str) -> Step:
     return step
 
 
+def whole_race_market(odds: str) -> Step:
+    """As :func:`remove_margin`, but ``market_prob`` is null unless every runner has a usable price."""
+
+    def step(runners: DataFrame, race: Groups) -> DataFrame:
+        priced = remove_margin(odds)(runners, race)
+        return priced.withColumn("market_prob", F.when(F.col("is_priced"), F.col("market_prob")))
+
+    return step
+
+
 def fair_prices(results: DataFrame, odds: str = "starting_price") -> DataFrame:
     """Each runner's margin-free probability and odds, and each race's favourite, in one shuffle."""
 
@@ -84,15 +94,19 @@ def market_accuracy_by_year(results: DataFrame) -> DataFrame:
     return forecast_metrics(priced, {"market_": "market_prob"}, tie_break="row_id", by=["year_label"])
 
 
-def market_at_the_start(cards: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Each entered runner's last quote at or before its start, and the market that those imply.
+def last_quotes_before_start(cards: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each entered runner with its last quote at or before its start, or nulls if there is none.
 
     A runner has one start time, so this as-of join is an equi-join followed by an aggregate.
     """
     runners = current_runners(cards.select(*ROW_KEYS, parse_race_time().alias("start"))).drop("row_id")
     in_time = lookup(quotes, runners, RUNNER_KEY).where(F.col("quoted_at") <= F.col("start")).drop("start")
-    quoted = runners.join(latest_per_key(in_time, RUNNER_KEY, *QUOTE_ORDER), list(RUNNER_KEY), "left")
-    market = Grouping.of(cards, "race_id").apply(quoted, remove_margin("odds"))
+    return runners.join(latest_per_key(in_time, RUNNER_KEY, *QUOTE_ORDER), list(RUNNER_KEY), "left")
+
+
+def market_at_the_start(cards: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The margin-free market that the runners' last quotes before the start imply."""
+    market = Grouping.of(cards, "race_id").apply(last_quotes_before_start(cards, quotes), remove_margin("odds"))
     return market.select(*RUNNER_KEY, "quote_id", "quoted_at", usable_odds("odds").alias("odds"), "market_prob")
 
 

@@ -77,7 +77,12 @@ TEXT_INPUTS = tuple(name for name, kind in PRE_RACE_FIELDS.items() if kind == "s
 
 _INTEGER_TYPES = {"tinyint", "smallint", "int", "bigint"}
 _NUMERIC_TYPES = _INTEGER_TYPES | {"float", "double", "decimal"}
-_ALSO_ACCEPTED = {"int": _INTEGER_TYPES, "bigint": _INTEGER_TYPES, "double": _NUMERIC_TYPES}
+_ALSO_ACCEPTED = {
+    "int": _INTEGER_TYPES,
+    "bigint": _INTEGER_TYPES,
+    "double": _NUMERIC_TYPES,
+    "timestamp_ntz": {"timestamp"},
+}
 
 
 class SchemaError(ValueError):

@@ -15,7 +15,13 @@ from formbook.sources.small import broadcast_if_small, small_table
 from formbook.sources.versions import complete_versions, mark_complete, new_version_path
 
 _FILE_FIELDS = {"file_name": "string"}
-_LINE_FIELDS = {"line_id": "bigint", **_FILE_FIELDS, "reject_reason": "string", "rejected_text": "string", **RUNNER_FIELDS}
+_LINE_FIELDS = {
+    "line_id": "bigint",
+    **_FILE_FIELDS,
+    "reject_reason": "string",
+    "rejected_text": "string",
+    **RUNNER_FIELDS,
+}
 
 
 @dataclass(frozen=True)
@@ -34,7 +40,8 @@ class Deliveries:
         new_lines = not_matching(lines, broadcast_if_small(self.files()))
         path = new_version_path(self.spark, self.folder, kind="load")
         status = F.when(F.isnull("reject_reason"), "accepted").otherwise("rejected")
-        parse_lines(new_lines, aliases).withColumn("status", status).write.parquet(f"{path}/lines", partitionBy="status")
+        parsed = parse_lines(new_lines, aliases).withColumn("status", status)
+        parsed.write.parquet(f"{path}/lines", partitionBy="status")
         new_lines.select("file_name").distinct().write.parquet(f"{path}/files")
         mark_complete(self.spark, path)
 

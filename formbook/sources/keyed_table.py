@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from formbook.operators.joins import latest_per_key, matching, not_matching
 from formbook.schema import Fields, ddl
-from formbook.sources.small import small_table
-from formbook.sources.versions import FULL, Version, complete_versions, next_number, publish
+from formbook.sources.small import MAX_BROADCAST_ROWS, small_table
+from formbook.sources.versions import FULL, Version, complete_versions, next_number, publish, size_in_bytes
 
 # Sorts before FULL, so a full version follows the changes of the same batch that it absorbed.
 _CHANGES = "changes"
@@ -19,11 +19,12 @@ _CHANGES = "changes"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A full version plus the changes since, merged when read.
+    """A full version, sorted by key, plus the changes since; the two are merged when read.
 
-    A batch writes only the rows that it changes, so its cost follows the batch and not the table.
-    After ``max_changes`` batches the changes are folded into a new full version; versions before
-    that one are no longer read once the next batch is done, and may be removed by their owner.
+    A batch writes only the rows that it changes, and reads only those parts of a large full version
+    that hold its values of the first key. After ``max_changes`` batches the changes are folded into
+    a new full version. Older versions are not read once the next batch is done, and their owner may
+    then remove them.
     """
 
     spark: SparkSession
@@ -31,17 +32,24 @@ class KeyedTable:
     fields: Fields
     keys: Sequence[str]
     max_changes: int = 64
+    worth_skipping_bytes: int = 2**30
 
     def read(self, only: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or those from ``before`` a batch; ``only`` lists wanted key values."""
-        versions = self._live_versions(before)
-        if not versions:
-            return small_table(self.spark, [], ddl(self.fields))
-        rows = self._scan(versions[:1], only)
-        if len(versions) > 1:
-            changes = latest_per_key(self._scan(versions[1:], only), self.keys, "_batch")
-            rows = not_matching(rows, changes.select(*self.keys)).unionByName(changes)
-        return rows.where(~F.col("_deleted")).select(*self.fields)
+        full, changes = self._live_versions(before)
+        rows = self._scan(changes, only)
+        if len(changes) > 1:
+            rows = latest_per_key(rows, self.keys, "_batch")
+        if full:
+            stored = self._scan([full], only).where(self._skipping(full, only))
+            rows = not_matching(stored, self._scan(changes).select(*self.keys)).unionByName(rows) if changes else stored
+        return self._present(rows)
+
+    def load(self, rows: DataFrame) -> DataFrame:
+        """Start the table with ``rows`` as batch 0, unless that was done before; return them as stored."""
+        if not self._written_by(0):
+            self._write_full(rows, 0)
+        return self.rows_of(0)
 
     def commit(self, batch: int, rows: DataFrame, delete_if: Column | None = None) -> DataFrame:
         """Insert or replace ``rows`` and return them as stored; those meeting ``delete_if`` are deleted.
@@ -50,13 +58,11 @@ class KeyedTable:
         job that stopped half-way through a batch can simply repeat it.
         """
         if not self._written_by(batch):
-            changes = rows.withColumn("_deleted", F.lit(False) if delete_if is None else delete_if.eqNullSafe(True))
-            earlier = self._live_versions()
-            if earlier and earlier[-1].number > batch:
+            if batch < self.next_batch():
                 raise ValueError(f"{self.folder} is already past batch {batch}")
-            self._write(changes, batch, _CHANGES if earlier else FULL)
-            if len(earlier) >= self.max_changes:
-                self._write(self.read().withColumn("_deleted", F.lit(False)), batch, FULL)
+            self._write(rows, batch, _CHANGES, F.lit(False) if delete_if is None else delete_if.eqNullSafe(True))
+            if len(self._live_versions()[1]) >= self.max_changes:
+                self._write_full(self.read(), batch)
         return self.rows_of(batch)
 
     def keep_latest(self, batch: int, rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -71,7 +77,7 @@ class KeyedTable:
 
     def rows_of(self, batch: int) -> DataFrame:
         """The rows that a committed batch inserted or replaced."""
-        return self._scan(self._written_by(batch)[:1]).where(~F.col("_deleted")).select(*self.fields)
+        return self._present(self._scan(self._written_by(batch)[:1]))
 
     def next_batch(self) -> int:
         return next_number(self.spark, self.folder)
@@ -79,17 +85,36 @@ class KeyedTable:
     def _written_by(self, batch: int) -> list[Version]:
         return [version for version in complete_versions(self.spark, self.folder) if version.number == batch]
 
-    def _live_versions(self, before: int | None = None) -> list[Version]:
-        versions = [v for v in complete_versions(self.spark, self.folder) if before is None or v.number < before]
-        newest_full = max((index for index, version in enumerate(versions) if version.kind == FULL), default=0)
-        return versions[newest_full:]
+    def _live_versions(self, before: int | None = None) -> tuple[Version | None, list[Version]]:
+        """The newest full version, and the changes after it."""
+        full, changes = None, []
+        for version in complete_versions(self.spark, self.folder):
+            if before is None or version.number < before:
+                full, changes = (version, []) if version.kind == FULL else (full, [*changes, version])
+        return full, changes
+
+    def _skipping(self, full: Version, only: DataFrame | None) -> Column:
+        """A filter on the first key, by which Parquet's statistics rule out most of a sorted version."""
+        key = self.keys[0]
+        if only is None or key not in only.columns or size_in_bytes(self.spark, full.path) < self.worth_skipping_bytes:
+            return F.lit(True)
+        wanted = [value for (value,) in only.select(key).distinct().take(MAX_BROADCAST_ROWS + 1)]
+        return F.col(key).isin(wanted) if len(wanted) <= MAX_BROADCAST_ROWS and None not in wanted else F.lit(True)
 
     def _scan(self, versions: Sequence[Version], only: DataFrame | None = None) -> DataFrame:
         schema = ddl({**self.fields, "_deleted": "boolean", "_batch": "bigint"})
+        if not versions:
+            return small_table(self.spark, [], schema)
         rows = self.spark.read.schema(schema).parquet(*(version.path for version in versions))
         return rows if only is None else matching(rows, only.distinct())
 
-    def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("_deleted")).drop("_deleted", "_batch")
+
+    def _write_full(self, rows: DataFrame, batch: int) -> None:
+        self._write(rows.select(*self.fields).orderBy(*self.keys), batch, FULL, F.lit(False))
+
+    def _write(self, rows: DataFrame, batch: int, kind: str, deleted: Column) -> None:
         typed = [f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in self.fields.items()]
-        stored = rows.selectExpr(*typed, "_deleted", f"CAST({batch} AS bigint) AS _batch")
+        stored = rows.withColumn("_deleted", deleted).selectExpr(*typed, "_deleted", f"BIGINT({batch}) AS _batch")
         publish(stored, self.folder, number=batch, kind=kind)

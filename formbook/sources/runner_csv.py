@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from formbook.functions.csv_text import null_if_missing, parse_number, split_fields
 from formbook.operators.joins import lookup
-from formbook.operators.reshape import spread
+from formbook.operators.reshape import name_at, spread, unstack
 from formbook.schema import RUNNER_FIELDS
 from formbook.sources.small import broadcast_if_small
 from formbook.sources.text_files import read_lines
@@ -70,14 +70,12 @@ def parse_lines(lines: DataFrame, aliases: Mapping[str, str] | None = None) -> D
         .withColumn("cells", F.transform("places", lambda place: null_if_missing(F.get("fields", place))))
     )
     cell = {name: F.col("cells")[index] for index, name in enumerate(RUNNER_FIELDS)}
-    typed = body.withColumns(
-        {name: cell[name] if kind == "string" else parse_number(cell[name], kind) for name, kind in RUNNER_FIELDS.items()}
-    )
+    typed = body.withColumns(cell | {name: parse_number(cell[name], kind) for name, kind in _NUMERIC_FIELDS.items()})
     unparsed = F.array(*(cell[name].isNotNull() & F.isnull(name) for name in _NUMERIC_FIELDS))
     reason = (
         F.when(F.col("line_text") == F.col("header_text"), "header")
         .when(~F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False)), "field_count")
-        .when(F.array_contains(unparsed, True), "bad_number")
+        .when(F.exists(unparsed, lambda is_bad: is_bad), "bad_number")
         .when(F.isnull("race_id") | F.isnull("horse"), "missing_key")
     )
     accepted = F.isnull("reject_reason")
@@ -112,9 +110,9 @@ def read_runner_csv(spark: SparkSession, location: str) -> DataFrame:
     fault = rejected_lines(parsed).first()
     if fault:
         raise ValueError(f"{fault.file_name} has a faulty line ({fault.reject_reason}): {fault.line_text}")
-    places = _headers(lines, LEGACY_HEADERS).select(F.posexplode("places").alias("index", "place"))
-    present = {row["index"] for row in places.where(F.col("place") >= 0).select("index").distinct().collect()}
-    return accepted_rows(parsed).select("row_id", *(name for index, name in enumerate(RUNNER_FIELDS) if index in present))
+    found = unstack(_headers(lines, LEGACY_HEADERS), "places").where(F.col("value") >= 0)
+    present = [name for (name,) in found.select(name_at(list(RUNNER_FIELDS))).distinct().collect()]
+    return accepted_rows(parsed).select("row_id", *present)
 
 
 def _headers(lines: DataFrame, aliases: Mapping[str, str]) -> DataFrame:

@@ -97,6 +97,11 @@ def load_document(spark: SparkSession, folder: str) -> Any:
     return json.loads(spark.read.text(latest_path(spark, folder)).first().value)
 
 
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def absolute_path(spark: SparkSession, location: str) -> str:
     """The location's path from the root of its file system, without scheme or host."""
     file_system, path = _resolve(spark, location)

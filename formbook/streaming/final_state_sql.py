@@ -5,7 +5,8 @@ from formbook.plans.shared_sql import DECIDING_MESSAGES, QUOTES, RESULTS, SCALED
 STREAM_LATEST_RESULTS = f"""
 SELECT race_id, horse, message_id, sent_at, finish_position, starting_price, versions
 FROM {DECIDING_MESSAGES}
-JOIN (SELECT race_id, horse, count(DISTINCT message_id) AS versions FROM result_feed GROUP BY ALL) USING (race_id, horse)
+JOIN (SELECT race_id, horse, count(DISTINCT message_id) AS versions
+      FROM result_feed GROUP BY ALL) USING (race_id, horse)
 WHERE NOT withdrawn"""
 
 STREAM_FORECAST_MONITOR = f"""

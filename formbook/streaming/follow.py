@@ -8,11 +8,20 @@ from pyspark.sql import DataFrame
 
 FILES_PER_BATCH = 10_000
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def follow(stream: DataFrame, apply: Callable[[DataFrame, int], None], folder: str, every: str | None = None) -> None:
     """Hand each micro-batch and its number to ``apply``, recording progress under ``folder``."""
+    adaptive = stream.sparkSession.conf.get(_ADAPTIVE)
+
+    def run_batch(rows: DataFrame, batch: int) -> None:
+        # Spark turns this off in the stream's own session, but batches rely on it to split skewed joins.
+        rows.sparkSession.conf.set(_ADAPTIVE, adaptive)
+        apply(rows, batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{folder}/progress")
+    writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", f"{folder}/progress")
     query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()

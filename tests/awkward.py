@@ -12,9 +12,12 @@ from datetime import datetime, timedelta
 
 from formbook.schema import PRE_RACE_FIELDS
 
-NAMES = ["", " ", "nan", "Unknown", "Rosé", "Rosé", "rose", "Rose ", 'Say "Go", Jo', "￮", "🐎", "a|b", "x\\y"]
-TIMES = [None, "", "TBA", "31/02/2024 10:00", "02/13/2024 10:00", " 1/2/2024 10:00", "1/2/2024 24:00", "1/2/2024 9:05:60"]
+NAMES = ["", " ", "nan", "Unknown", "Ros\u00e9", "Rose\u0301", "rose", "Rose ", 'Say "Go", Jo']
+NAMES += ["\uffee", "\N{HORSE}", "a|b", "x\\y"]
+TIMES = [None, "", "TBA", "31/02/2024 10:00", "02/13/2024 10:00", " 1/2/2024 10:00"]
+TIMES += ["1/2/2024 24:00", "1/2/2024 9:05:60"]
 MISSING = [None, math.nan, math.inf, -math.inf]
+BAD_PRICES = [0.0, -1.0, *MISSING]
 BIG_RACE = 2**40
 
 
@@ -75,7 +78,7 @@ def _runners(chance: random.Random, races: range, year: int) -> list[dict]:
                 "damsire_rating": number(-2, -1e-7, 0, 3),
                 "mean_runners": number(8, 9.5),
                 "finish_position": sometimes(place, [None, 1], 0.08),
-                "starting_price": sometimes(chance.choice([1.5, 3.0, 3.0, 11.0]), [0.0, -1.0, *MISSING], 0.3 / size**1.5),
+                "starting_price": sometimes(chance.choice([1.5, 3.0, 3.0, 11.0]), BAD_PRICES, 0.3 / size**1.5),
                 "time_secs": number(60, 61.25),
                 "pds_beaten": None,
                 "nmfp": sometimes(round(1 - place / size, 4), [0.2, 0.3, *MISSING], 0.2),
@@ -104,11 +107,12 @@ def _forecasts(chance: random.Random, runners: list[dict]) -> list[dict]:
     def score(forecaster: str) -> float | None:
         if forecaster == "wild" and chance.random() < 0.15:
             return chance.choice([-0.01, 1.25, 900.0, -900.0, *MISSING])
-        return {"silent": 0.0, "flat": 0.25, "": chance.random()}.get(forecaster, chance.choice([0.0, 0.2, 0.2, 0.5, 1.0]))
+        habits = {"silent": 0.0, "flat": 0.25, "": chance.random(), "wild": chance.choice([0.0, 0.2, 0.2, 0.5, 1.0])}
+        return habits[forecaster]
 
     forecasts = [
-        {"forecaster": forecaster, "race_id": runner["race_id"], "horse": runner["horse"], "raw_prob": score(forecaster)}
-        for forecaster in ("", "wild", "flat", "silent")
+        {"forecaster": name, "race_id": runner["race_id"], "horse": runner["horse"], "raw_prob": score(name)}
+        for name in ("", "wild", "flat", "silent")
         for runner in runners
         if chance.random() < 0.9
     ]
@@ -123,7 +127,7 @@ def _quotes(chance: random.Random, runners: list[dict]) -> list[dict]:
         {
             "race_id": runner["race_id"],
             "horse": runner["horse"],
-            "odds": chance.choice([0.0, -1.0, *MISSING]) if chance.random() < 0.05 else chance.choice([2.0, 4.5, 9.0]),
+            "odds": chance.choice(BAD_PRICES) if chance.random() < 0.05 else chance.choice([2.0, 4.5, 9.0]),
             "quoted_at": chance.choice(times),
         }
         for runner in chance.choices(runners, k=3 * len(runners))

@@ -60,7 +60,8 @@ def newton_logistic(inputs, targets):
 
 
 def test_the_sigmoid_minimises_cross_entropy_against_soft_targets(spark, data, matched, tmp_path):
-    found, scores = frame(calibration.calibrate_sigmoid(spark, data, output=tmp_path)), matched.dropna(subset="raw_prob")
+    found = frame(calibration.calibrate_sigmoid(spark, data, output=tmp_path))
+    scores = matched.dropna(subset="raw_prob")
     assert len(found) == len(scores)
     assert load_table(spark, f"{tmp_path}/sigmoids").count() == scores.dropna(subset="target").forecaster.nunique()
     for _, own in scores.merge(found).groupby("forecaster"):
@@ -75,12 +76,14 @@ def test_the_sigmoid_minimises_cross_entropy_against_soft_targets(spark, data, m
         slope = tilt[0] / spread if tilt else 0.0
         np.testing.assert_allclose(own.slope, slope, rtol=1e-12, atol=1e-7)
         np.testing.assert_allclose(own.intercept, level - slope * centre, rtol=1e-12, atol=1e-7)
-        np.testing.assert_allclose(own.calibrated_prob, 1 / (1 + np.exp(-level - slope * (own.raw_prob - centre))), atol=1e-8)
+        expected = 1 / (1 + np.exp(-level - slope * (own.raw_prob - centre)))
+        np.testing.assert_allclose(own.calibrated_prob, expected, atol=1e-8)
 
 
 def test_the_isotonic_map_equals_the_min_max_formula(spark, data, matched):
     found = frame(calibration.calibrate_isotonic(spark, data)).sort_values(["forecaster", "raw_prob"])
-    tallies = matched.dropna(subset=["raw_prob", "target"]).groupby(["forecaster", "raw_prob"]).target.agg(["size", "sum"])
+    used = matched.dropna(subset=["raw_prob", "target"])
+    tallies = used.groupby(["forecaster", "raw_prob"]).target.agg(["size", "sum"])
     assert found[["runner_count", "wins"]].values.tolist() == tallies.values.tolist()
     for _, own in found.groupby("forecaster"):
         runs, wins = (np.concatenate([[0], own[name].cumsum()]) for name in ("runner_count", "wins"))
@@ -115,7 +118,8 @@ def test_stacking_stays_close_to_a_true_market(spark, tmp_path):
     for _ in range(2000):
         truth = np.exp(chance.normal(0, 1, chance.integers(5, 15)))
         truth /= truth.sum()
-        winner, guesses = chance.choice(len(truth), p=truth), np.minimum(truth * chance.lognormal(0, 0.7, len(truth)), 1)
+        winner = chance.choice(len(truth), p=truth)
+        guesses = np.minimum(truth * chance.lognormal(0, 0.7, len(truth)), 1)
         races.append(("noisy", [(guesses[n], 1 if n == winner else 2, 0.85 / truth[n]) for n in range(len(truth))]))
     stacked = frame(calibration.stack_with_market(spark, forecast_tables(tmp_path / "in", races), output=tmp_path))
 

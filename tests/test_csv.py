@@ -81,7 +81,7 @@ def test_delivered_lines_parse_as_with_the_csv_module(spark, medium_data):
     for line in sorted(read_rows(medium_data, "csv_lines"), key=lambda row: row["line_id"]):
         if line["file_name"] in headers:
             reason, row = parse_by_hand(headers[line["file_name"]], line["line_text"])
-            expected.append({"line_id": line["line_id"], "file_name": line["file_name"], "reject_reason": reason, **row})
+            expected.append(dict(line_id=line["line_id"], file_name=line["file_name"], reject_reason=reason, **row))
         headers.setdefault(line["file_name"], line["line_text"])
     assert ingest_runner_csv(spark, medium_data).orderBy("line_id").toArrow().to_pylist() == expected
 
@@ -113,7 +113,8 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
         broken=['race_id,"horse', "1,A"],
         empty=["race_id,horse"],
     )
-    loaded = {row.file_name: (row.reject_reason, row.race_id, row.horse, row.age) for row in ingest_runner_csv(spark, data).collect()}
+    rows = ingest_runner_csv(spark, data).collect()
+    loaded = {row.file_name: (row.reject_reason, row.race_id, row.horse, row.age) for row in rows}
     assert loaded == {"plain": (None, 1, "A", 3), "shuffled": (None, 1, "A", 3), "broken": ("field_count", *[None] * 3)}
 
 
@@ -173,7 +174,8 @@ def test_a_job_refuses_csv_that_it_cannot_read_whole(spark, tmp_path):
 
 
 def test_exported_names_return_exactly_and_a_rerun_replaces_them(spark, tmp_path):
-    names = ["", " ", '"', '""', "a,b", " a ", "a\nb", "a\r\nb", "a\r", "\\", '\\"', "#x", "null", "﻿a", "a\0", "🐎"]
+    names = ["", " ", '"', '""', "a,b", " a ", "a\nb", "a\r\nb", "a\r", "\\", '\\"', "#x", "null"]
+    names += ["\ufeffa", "a\0", "\N{HORSE}"]
 
     def export(folder, horses):
         rows = [{"forecaster": horse, "race_id": 1, "horse": horse, "raw_prob": 0.1} for horse in horses]

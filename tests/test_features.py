@@ -29,7 +29,7 @@ def plan_of(rows, capsys):
 def test_a_career_worked_by_hand(spark, tmp_path):
     runs = [("A", 0.25), ("A", 0.75), ("A", None), ("A", 0.5), ("B", 1.0), ("B", 0.0)]
     rows = [
-        {"row_id": day, "race_id": -day, "race_time": f"{day}/1/2024 12:00", "horse": horse, "course": "C", "nmfplto": form}
+        dict(row_id=day, race_id=-day, race_time=f"{day}/1/2024 12:00", horse=horse, course="C", nmfplto=form)
         for day, (horse, form) in enumerate(runs, 1)
     ]
     data = write_tables(tmp_path, race_results=reversed(rows))
@@ -55,8 +55,8 @@ def test_later_races_change_no_point_in_time_feature(spark, small_data):
 
 
 def test_the_named_lists_have_their_sizes():
-    lists = (sets.BASIC_FEATURES, sets.EXPLORATORY_FEATURES, sets.FULL_FEATURES, sets.PRODUCTION_FEATURES, sets.SEARCH_POOL)
-    assert [len(set(names)) for names in lists] == [7, 18, 40, 18, 39]
+    derived = (sets.BASIC_FEATURES, sets.EXPLORATORY_FEATURES, sets.FULL_FEATURES)
+    assert [len(set(names)) for names in (*derived, sets.PRODUCTION_FEATURES, sets.SEARCH_POOL)] == [7, 18, 40, 18, 39]
 
 
 @pytest.mark.parametrize("name", ["race_id", "horse", "target", "starting_price", "nmfp", "no_such_feature", "age"])
@@ -103,7 +103,8 @@ def test_stored_dictionaries_code_new_rows(spark, tmp_path):
 
 
 def test_a_stored_preparation_scales_new_rows_by_the_population_deviation(spark, tmp_path):
-    data = write_tables(tmp_path / "in", race_results=[{"race_id": 1, "horse": "A", "age": age} for age in (1, 2, 3, 10)])
+    history = [{"race_id": 1, "horse": "A", "age": age} for age in (1, 2, 3, 10)]
+    data = write_tables(tmp_path / "in", race_results=history)
     encoding.standardize_features(spark, data, output=tmp_path)
     preparation = Preparation.from_document(load_document(spark, f"{tmp_path}/preparation"))
     scaled = small_table(spark, zip([4, 11, None]), "age int").select(preparation.standardized()["age"].alias("age"))
@@ -111,7 +112,8 @@ def test_a_stored_preparation_scales_new_rows_by_the_population_deviation(spark,
 
 
 def test_each_fold_is_prepared_from_its_own_rows(spark):
-    rows = small_table(spark, [(0, 1.0, "b"), (0, 3.0, "a"), (0, None, None), (1, 50.0, "z")], "fold int, x double, t string")
+    values = [(0, 1.0, "b"), (0, 3.0, "a"), (0, None, None), (1, 50.0, "z")]
+    rows = small_table(spark, values, "fold int, x double, t string")
     first, second = Preparation.fit_each(rows, [F.col("fold") == 0, F.col("fold") == 1], ["x"], ["t"], fill_text=True)
     assert (first.numbers["x"].fill, first.slot_names) == (2.0, ["x", "t=a", "t=b"])
     assert (second.numbers["x"].fill, second.slot_names) == (50.0, ["x", "t=z"])

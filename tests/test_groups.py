@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from formbook.operators.groups import HOT_GROUP_SETTING, Grouping, SplitGroups, WholeGroups, per_group
 from formbook.operators.ordering import Within, number_rows, rank_rows
-from formbook.sources.small import small_table
+from formbook.sources.small import MAX_BROADCAST_ROWS, small_table
 from tests.support import frame, settings
 
 
@@ -50,12 +50,14 @@ def check(result, **expected):
 
 def test_totals(rows, groups, source):
     result = groups.totals(rows, {"mean": F.avg("value"), "most": Within(F.max("value"), ("context",))})
-    check(result, mean=by(source, "key").value.transform("mean"), most=by(source, "key", "context").value.transform("max"))
+    check(result, mean=by(source, "key").value.transform("mean"))
+    check(result, most=by(source, "key", "context").value.transform("max"))
 
 
 def test_percentiles(rows, groups, source):
     result = groups.percentiles(rows, {"up": "value", "down": F.negative("time")})
-    check(result, up=by(source, "key").value.rank(pct=True), down=by(source, "key").time.rank(pct=True, ascending=False))
+    check(result, up=by(source, "key").value.rank(pct=True))
+    check(result, down=by(source, "key").time.rank(pct=True, ascending=False))
 
 
 def test_median(rows, groups, source):
@@ -109,5 +111,18 @@ def test_one_long_sequence_is_numbered_by_many_tasks(rows, source):
     assert frame(numbered.select(F.spark_partition_id().alias("task"))).task.value_counts().max() < len(source) / 4
 
 
+def test_previous_values_cross_the_stretches_of_a_long_group(spark):
+    rows = spark.range(3500).withColumn("key", F.lit(1))
+    earlier = SplitGroups(("key",)).previous(rows, ["id"], "id", ["one", "two"])
+    assert earlier.count() == 3500
+    assert earlier.where("one = id - 1 AND two = id - 2").count() == 3498
+
+
+def test_statistics_too_many_to_broadcast_are_joined(spark):
+    rows = spark.range(MAX_BROADCAST_ROWS + 10).withColumn("key", F.lit(1))
+    ranked = SplitGroups(("key",)).percentiles(rows, {"rank": "id"})
+    check(ranked, rank=np.arange(1, MAX_BROADCAST_ROWS + 11) / (MAX_BROADCAST_ROWS + 10))
+
+
 def test_equal_values_share_the_lowest_rank(rows, source):
     check(rank_rows(rows, "value", "rank"), rank=source.value.rank(method="min"))

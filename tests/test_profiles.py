@@ -1,7 +1,6 @@
 """Exact quantiles, and the error bounds of the approximate profiles."""
 
 import numpy as np
-import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -58,7 +57,8 @@ def test_estimated_quartiles_are_within_their_rank_error(spark, request, tables)
 def test_distinct_counts_are_within_five_percent(spark, request, tables):
     data = request.getfixturevalue(tables)
     history = read_frame(data, "race_results").merge(run_sql(data, CALENDAR_FEATURES).to_pandas())
-    parts = {"All": history, **dict(list(history.groupby(history.race_time_parsed.dt.strftime("%Y").fillna("Unknown"))))}
+    years = history.race_time_parsed.dt.strftime("%Y").fillna("Unknown")
+    parts = {"All": history, **dict(list(history.groupby(years)))}
     found = frame(exploration.approx_distinct_counts(spark, data)).set_index("year_label")
     assert set(found.index) == set(parts)
     for label, part in parts.items():
@@ -68,7 +68,7 @@ def test_distinct_counts_are_within_five_percent(spark, request, tables):
 
 
 def test_an_empty_history_has_only_a_total_of_zeros(spark, empty_data):
-    assert [tuple(row) for row in exploration.approx_distinct_counts(spark, empty_data).collect()] == [("All", *[0] * 5)]
+    assert exploration.approx_distinct_counts(spark, empty_data).collect() == [("All", 0, 0, 0, 0, 0)]
     assert exploration.approx_frequent_values(spark, empty_data).isEmpty()
     assert exploration.density_curves(spark, empty_data).isEmpty()
 
@@ -115,6 +115,6 @@ def test_the_report_stores_and_lists_every_section(spark, small_data, tmp_path):
     for section, findings in report.groupby("section"):
         assert findings.subject.nunique() == load_table(spark, f"{tmp_path}/{section}").count()
     numbers = report.set_index(["section", "subject", "measure"]).number_value
-    history: pd.DataFrame = read_frame(small_data, "race_results")
+    history = read_frame(small_data, "race_results")
     assert numbers["cleaning_summary", "all_rows", "row_count"] == len(history)
     assert numbers["profile_numeric_columns", "prize", "q50"] == history.prize.median()

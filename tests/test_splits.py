@@ -6,12 +6,13 @@ import random
 import numpy as np
 import pytest
 
+from formbook.operators.groups import HOT_GROUP_SETTING
 from formbook.plans import splits
 from formbook.plans.forecasts import sample_one_race
 from formbook.plans.forecasts_sql import EXPORT_PREDICTIONS_CSV
 from formbook.sources.tables import read_results
 from formbook.sources.versions import load_table
-from tests.support import assert_same_rows, frame, read_frame, read_rows, run_sql, write_tables
+from tests.support import assert_same_rows, frame, read_frame, read_rows, run_sql, settings, write_tables
 
 
 def assert_about_a_fifth(held_out):
@@ -41,6 +42,12 @@ def test_every_race_gives_a_fifth_of_its_runners(spark, medium_data):
     assert_about_a_fifth(rows.sort_values("row_id").groupby("race_id").is_holdout.first())
 
 
+def test_an_oversized_race_gives_the_same_runners(spark, awkward_data):
+    whole = splits.split_within_races(spark, awkward_data)
+    with settings(spark, {HOT_GROUP_SETTING: 40}):
+        assert_same_rows(splits.split_within_races(spark, awkward_data), whole)
+
+
 def test_folds_are_independent_of_each_other(spark, medium_data):
     races = frame(splits.assign_race_folds(spark, medium_data))
     assert races.race_id.is_unique
@@ -73,7 +80,13 @@ def test_one_whole_race_is_drawn_per_forecaster(spark, awkward_data):
 
 @pytest.mark.parametrize(
     "job",
-    [splits.split_by_race, splits.split_by_row, splits.split_within_races, splits.assign_race_folds, splits.sample_runners],
+    [
+        splits.split_by_race,
+        splits.split_by_row,
+        splits.split_within_races,
+        splits.assign_race_folds,
+        splits.sample_runners,
+    ],
 )
 def test_a_choice_follows_the_seed_and_not_the_storage(spark, small_data, tmp_path, job):
     rows = read_rows(small_data, "race_results")

@@ -52,7 +52,7 @@ def test_a_failed_write_leaves_the_last_version_readable(spark, tmp_path):
     publish(spark.range(1), folder)
     publish(spark.range(2), folder)
     with pytest.raises(Exception, match="stopped"):
-        publish(spark.range(9).select(F.when(F.col("id") < 8, 0).otherwise(F.raise_error("stopped")).alias("id")), folder)
+        publish(spark.range(9).selectExpr("IF(id < 8, id, RAISE_ERROR('stopped')) AS id"), folder)
     assert load_table(spark, folder).count() == 2
 
 
@@ -79,6 +79,16 @@ def test_a_keyed_table_folds_its_changes_without_changing_its_rows(spark, tmp_pa
     assert sum(version.kind == FULL for version in complete_versions(spark, str(tmp_path))) > 1
 
 
+def test_a_large_keyed_table_pushes_the_wanted_keys_into_its_scan(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), FIELDS, ["key"], worth_skipping_bytes=0)
+    table.load(pairs(spark, ("c", 1), ("a", 1), ("b", 1)))
+    table.commit(1, pairs(spark, ("b", 2)))
+    wanted = table.read(only=pairs(spark, ("a", 0), ("b", 0)).select("key"))
+    wanted.explain("formatted")
+    assert "In(key, [a,b])" in capsys.readouterr().out
+    assert contents(wanted) == [("a", 1), ("b", 2)]
+
+
 def test_applying_the_feed_again_in_other_batches_changes_nothing(spark, awkward_data, tmp_path):
     expected = run_sql(awkward_data, history_sql.UPSERT_RESULTS)
     for batches in (4, 1):

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from formbook.features import sets
 from formbook.models.classifier import Classifier
 from formbook.models.learners import CustomClassifier
-from formbook.models.recipe import PRODUCTION, PRODUCTION_GRID, Recipe
-from formbook.models.stacking import Stacker
+from formbook.models.recipe import PRODUCTION, PRODUCTION_GRID, WIDE_GRID, Recipe
 from formbook.models.tuning import draw_points
 from formbook.models.win_model import ModelTable, WinModel
 from formbook.operators.groups import HOT_GROUP_SETTING
 from formbook.operators.splits import fold_of
 from formbook.plans import training
+from formbook.plans.market_sql import PRE_RACE_MARKET
 from formbook.plans.runs import run_leaderboard
 from formbook.schema import NUMERIC_INPUTS, SchemaError
 from formbook.sources.tables import read_cards, read_history
@@ -29,6 +29,7 @@ from tests.support import (
     mean_log_loss,
     read_frame,
     read_rows,
+    run_sql,
     settings,
     uniform_log_loss,
     write_tables,
@@ -122,6 +123,7 @@ def test_draws_are_distinct_repeatable_points_of_the_grid():
 
     assert len(set(drawn(PRODUCTION_GRID, 30, 1))) == 30
     assert len(set(drawn(PRODUCTION_GRID, 10, 1))) == 10
+    assert len(set(drawn(Recipe(grid=WIDE_GRID).grid, 30, 1))) == 30
     assert len(drawn(SMALL_GRID, 30, 1)) == 4
     assert drawn(PRODUCTION_GRID, 30, 1) == drawn(PRODUCTION_GRID, 30, 1) != drawn(PRODUCTION_GRID, 30, 2)
     assert len({point for seed in range(200) for point in drawn(PRODUCTION_GRID, 30, seed)}) == 3**5
@@ -134,10 +136,11 @@ def test_a_shared_fit_gives_the_loss_of_a_separate_one(spark, medium_data, tmp_p
     assert best.cv_log_loss == draws.cv_log_loss.min() < best.constant_log_loss
     assert WinModel.load(spark, f"{tmp_path}/model").classifier.members[0].model.getNumTrees == best.trees
 
-    rows, fold = ModelTable.build(read_history(spark, medium_data), recipe).training, fold_of("race_id", "tuning", 2, 19)
+    rows = ModelTable.build(read_history(spark, medium_data), recipe).training
+    fold = fold_of("race_id", "tuning", 2, recipe.seed)
     short = Recipe(params={"trees": 2, "max_depth": 2, "learning_rate": 0.3})
-    judged = [frame(Classifier.fit(rows.where(fold != n), short).score(rows.where(fold == n))) for n in range(2)]
-    expected = fmean(mean_log_loss(part.raw_prob, part.target) for part in judged)
+    assessed = [frame(Classifier.fit(rows.where(fold != n), short).score(rows.where(fold == n))) for n in range(2)]
+    expected = fmean(mean_log_loss(part.raw_prob, part.target) for part in assessed)
     assert draws.query("trees == 2 and max_depth == 2").cv_log_loss.item() == pytest.approx(expected, abs=1e-12)
 
 
@@ -152,7 +155,29 @@ def test_the_main_job_scores_every_card_and_reports_on_the_hold_out(spark, mediu
 
     report = read_report(spark, tmp_path / "holdout_metrics")
     assert max(report.log_loss, report.market_log_loss, report.stacked_log_loss) < report.uniform_log_loss
-    assert Stacker.load(spark, f"{tmp_path}/stacker").model is not None
+
+    blended = frame(training.score_cards_with_market(spark, medium_data, trained=str(tmp_path)))
+    assert len(blended) == len(cards.drop_duplicates(["race_id", "horse"]))
+    agreement = blended.corr(numeric_only=True).market_prob
+    assert agreement.stacked_probability > agreement.predicted_probability
+
+
+def test_cards_are_blended_only_where_the_whole_race_is_quoted(spark, small_data):
+    blended = frame(training.score_cards_with_market(spark, small_data, recipe=Recipe(params=FEW_TREES)))
+    rows = run_sql(small_data, PRE_RACE_MARKET).to_pandas().merge(blended, on=["race_id", "horse"], how="left")
+    quoted = rows.odds.notna().groupby(rows.race_id).transform("all")
+    assert 0 < quoted.mean() < 1 and rows.predicted_probability.notna().all()
+    np.testing.assert_allclose(rows.market_prob_y, rows.market_prob_x.where(quoted))
+    assert (rows.stacked_probability.notna() == quoted).all()
+    assert_sums_to_one(rows, "stacked_probability")
+
+
+def test_held_out_races_are_listed_best_first(spark, small_data):
+    listed = frame(training.compare_calibration_sources(spark, small_data, recipe=Recipe(params=FEW_TREES)))
+    sizes = read_frame(small_data, "race_results").race_id.value_counts()
+    for race_id, race in listed.sort_values("list_place").groupby("race_id"):
+        assert list(race.list_place) == list(range(1, sizes[race_id] + 1))
+        assert race.stacked_probability.fillna(race.predicted_probability).is_monotonic_decreasing
 
 
 def test_validation_compares_like_with_like_also_in_oversized_races(spark, awkward_data, tmp_path):
@@ -162,16 +187,17 @@ def test_validation_compares_like_with_like_also_in_oversized_races(spark, awkwa
     rows = read_frame(awkward_data, "race_results").merge(found, on=["row_id", "race_id", "horse"], validate="1:1")
     assert len(rows) == len(found)
     priced, implied = (rows.starting_price > 0).groupby(rows.race_id).transform("all"), 1 / rows.starting_price
-    np.testing.assert_allclose(rows.market_prob, (implied / implied.groupby(rows.race_id).transform("sum")).where(priced))
+    book = implied.groupby(rows.race_id).transform("sum")
+    np.testing.assert_allclose(rows.market_prob, (implied / book).where(priced))
     assert (rows.predicted_probability.notna() == rows.is_holdout).all()
     assert (rows.stacked_probability.notna() == (rows.is_holdout & priced)).all()
     assert_sums_to_one(rows)
     assert_sums_to_one(rows, "stacked_probability")
 
-    report, judged = read_report(spark, tmp_path / "holdout_metrics"), rows[rows.is_holdout & priced]
+    report, assessed = read_report(spark, tmp_path / "holdout_metrics"), rows[rows.is_holdout & priced]
     assert report.unpriced_races == rows.race_id[rows.is_holdout & ~priced].nunique()
-    assert report.log_loss == pytest.approx(mean_log_loss(judged.predicted_probability, judged.target))
-    assert report.mean_gap == pytest.approx((judged.predicted_probability - judged.market_prob).abs().mean())
+    assert report.log_loss == pytest.approx(mean_log_loss(assessed.predicted_probability, assessed.target))
+    assert report.mean_gap == pytest.approx((assessed.predicted_probability - assessed.market_prob).abs().mean())
 
 
 def test_an_experiment_is_recorded_for_the_leaderboard(spark, medium_data, tmp_path):
@@ -196,9 +222,10 @@ def test_a_saved_model_scores_alike_in_a_new_session(spark, awkward_data, tmp_pa
 
 
 def test_own_features_classifier_and_grid(spark, small_data, tmp_path):
-    own = sets.FeatureSet("own", lambda rows: rows.withColumn("pedigree", F.col("sire_rating") + F.col("damsire_rating")))
+    own = sets.FeatureSet("own", lambda rows: rows.withColumn("pedigree", F.expr("sire_rating + damsire_rating")))
     learner = CustomClassifier(DecisionTreeClassifier())
-    recipe = Recipe(["pedigree", "age", "speed_previous_run"], own, ["age"], learner=learner, grid={"maxDepth": (1, 12)})
+    features = ["pedigree", "age", "speed_previous_run"]
+    recipe = Recipe(features, own, categorical=["age"], learner=learner, grid={"maxDepth": (1, 12)})
     model = training.train_model(spark, small_data, recipe=recipe, output=tmp_path)
     assert model.classifier.params == {"maxDepth": 1}
     assert "age=3" in model.classifier.members[0].preparation.slot_names
