@@ -1,4 +1,4 @@
-"""Finding the jobs by name, for the command line and for tests that cover all of them."""
+"""Finding the jobs by name."""
 
 from __future__ import annotations
 
@@ -15,23 +15,15 @@ def jobs() -> dict[str, Callable]:
     """Every public function of a job module that takes a session first."""
     return {
         name: function
-        for module in _modules(sql=False)
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
+        for module in job_modules()
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
         and not name.startswith("_")
         and next(iter(inspect.signature(function).parameters)) == "spark"
     }
 
 
-def sql_statements() -> dict[str, str]:
-    """For each job that SQL can state, the DuckDB statement that gives the same rows."""
-    constants = {name: text for module in _modules(sql=True) for name, text in vars(module).items()}
-    return {name: constants[name.upper()] for name in jobs() if name.upper() in constants}
-
-
-def _modules(sql: bool) -> Iterator[ModuleType]:
+def job_modules() -> Iterator[ModuleType]:
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__):
-            if found.name.endswith("_sql") == sql:
-                yield importlib.import_module(f"{package.__name__}.{found.name}")
+            yield importlib.import_module(f"{package.__name__}.{found.name}")

@@ -46,13 +46,13 @@ class Examples:
     wins: int
 
     @classmethod
-    def of(cls, rows: DataFrame, vector: Column, key: str, count: int, wins: int) -> Examples:
-        """Store the vectors in a layout fixed by ``key``.
+    def of(cls, rows: DataFrame, vector: Column, key: str, count: int, wins: int, effort: int = 1) -> Examples:
+        """Store the vectors in a layout fixed by ``key``, in more parts the more ``effort`` a row takes.
 
         MLlib draws its samples partition by partition, so only a fixed layout gives the same model
         for the same seed. The checkpoint also keeps the feature plan out of each of its tasks.
         """
-        laid_out = rows.repartition(task_count(rows.sparkSession, count), key).sortWithinPartitions(key)
+        laid_out = rows.repartition(task_count(rows.sparkSession, count * effort), key).sortWithinPartitions(key)
         return cls(checkpoint(laid_out.select(vector.alias(FEATURES), LABEL)), count, wins)
 
     @property

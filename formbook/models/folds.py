@@ -45,7 +45,7 @@ def _training_sets(rows: DataFrame, recipe: Recipe, subsets: Sequence[Column]) -
 
     def build(place: int) -> TrainingSet:
         vector = recipe.learner.layout.vector(preparations[place].slots())
-        examples = Examples.of(rows.where(subsets[place]), vector, "row_id", *sizes[place])
+        examples = Examples.of(rows.where(subsets[place]), vector, "row_id", *sizes[place], recipe.learner.effort)
         return TrainingSet(preparations[place], examples, rows.where(~subsets[place]))
 
     return map_concurrently(rows.sparkSession, build, range(len(subsets)))

@@ -33,6 +33,8 @@ _PRIOR_INPUT = 1e-4
 class Learner(ABC):
     defaults: ClassVar[Params] = {}
     layout: ClassVar[Layout] = Layout.PLAIN
+    effort: ClassVar[int] = 1
+    """The work per row and pass, which decides how finely the rows are divided among tasks."""
     size_parameter: ClassVar[str | None] = None
     """A parameter whose smaller values come for free with a fit at a larger one."""
 
@@ -95,6 +97,7 @@ class RandomForest(Learner):
     """A random forest. A ``max_depth`` of None means as deep as MLlib can grow."""
 
     defaults = {"trees": 100, "max_depth": 8, "min_split_rows": 2}
+    effort = 4
     layout = Layout.SINGLE_PRECISION
     size_parameter = "trees"
 

@@ -15,6 +15,7 @@ from formbook.models.examples import LABEL
 from formbook.models.recipe import Recipe
 from formbook.operators.groups import Grouping
 from formbook.operators.normalize import shares
+from formbook.operators.reshape import spread
 from formbook.operators.splits import is_holdout
 from formbook.racing.history import labelled
 from formbook.schema import OUTCOME_FIELDS, ROW_KEYS, require_columns
@@ -64,7 +65,7 @@ class ModelTable:
 
     def predict(self, classifier: Classifier, holdout_only: bool = False) -> DataFrame:
         """The rows with their members' scores, ``raw_prob`` and ``predicted_probability``."""
-        scored = classifier.score(self.holdout if holdout_only else self.rows, keep_members=True)
+        scored = classifier.score(spread(self.holdout if holdout_only else self.rows), keep_members=True)
         return self.races.apply(scored.drop(*classifier.features), scale_per_race)
 
 

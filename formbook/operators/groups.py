@@ -38,6 +38,7 @@ DEFAULT_HOT_GROUP_ROWS = 100_000
 # The largest groups are split first, so one that misses this list holds under 0.01% of the rows.
 _MAX_HOT_GROUPS = 10_000
 _PROBED_ROWS_PER_HOT_GROUP = 100
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
@@ -79,8 +80,11 @@ class WholeGroups(Groups):
     """Window functions: each group passes through one task."""
 
     def totals(self, rows, aggregates):
-        for context, measures in by_context(aggregates).items():
-            group = Window.partitionBy(*self.keys, *context)
+        contexts = by_context(aggregates)
+        for context, measures in contexts.items():
+            # Ordering by the rest of a longer context lets both windows share one sort.
+            longest = max((other for other in contexts if other[: len(context)] == context), key=len)
+            group = self._in_order(longest[len(context) :], context).rowsBetween(*_ALL_ROWS)
             rows = rows.withColumns({name: aggregate.over(group) for name, aggregate in measures.items()})
         return rows
 
@@ -116,7 +120,7 @@ class WholeGroups(Groups):
         ascending = self._in_order([value.asc_nulls_last()])
         first_place = F.rank().over(ascending)
         last_place = F.count(value).over(ascending.rangeBetween(Window.unboundedPreceding, 0))
-        present = F.count(value).over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        present = F.count(value).over(ascending.rowsBetween(*_ALL_ROWS))
         return F.when(value.isNotNull(), (first_place + last_place) / 2 / present)
 
 

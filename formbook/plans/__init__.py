@@ -1,5 +1,6 @@
 """Batch jobs. Each is a function of a session and its input locations that returns a DataFrame.
 
-``data`` is a folder holding ``<table>.parquet``, or a mapping from table names to locations. A job
-that stores something takes ``output``, and writes each part as a versioned folder below it.
+``data`` is a folder holding ``<table>.parquet``, or a mapping from table names to locations or
+DataFrames. A job that stores something takes ``output``, and writes each part as a versioned folder
+below it.
 """

@@ -26,12 +26,16 @@ def ingest_runner_csv(
 ) -> DataFrame:
     """Load delivered CSV into a typed runner table, and quarantine bad lines with their reason.
 
-    Reads the ``csv_lines`` table, or the files in ``csv_folder``. Files that ``output`` already
-    holds are skipped, so a rerun loads no line twice. Returns every line loaded so far.
+    Reads the ``csv_lines`` table, or the files in ``csv_folder``, into ``deliveries``, which other
+    jobs accept as their history or cards. Files that it already holds are skipped, so a rerun loads
+    no line twice. Returns every line loaded so far.
     """
-    lines = read_lines(spark, csv_folder) if csv_folder else read_table(spark, data, "csv_lines")
     deliveries = Deliveries(spark, f"{output_folder(spark, output)}/deliveries")
-    deliveries.load(lines, LEGACY_HEADERS if legacy_headers else None)
+    aliases = LEGACY_HEADERS if legacy_headers else None
+    if csv_folder:
+        deliveries.load_after_the_rest(read_lines(spark, csv_folder), aliases)
+    else:
+        deliveries.load(read_table(spark, data, "csv_lines"), aliases)
     return deliveries.lines().select("line_id", "file_name", "reject_reason", *RUNNER_FIELDS)
 
 
@@ -70,6 +74,7 @@ def upsert_results(
     """Merge the feed's results, corrections and withdrawals into the stored history.
 
     Keeps ``results``, with one current row per runner; the history is loaded only the first time.
+    To train on it, pass ``ResultStore.as_history()`` as a job's ``race_results``.
     """
     store = ResultStore(spark, f"{output_folder(spark, output)}/results")
     store.load_history(read_results(spark, data))

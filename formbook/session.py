@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop its own checkpoint files once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One feature job alone generates more than the default 100 classes; repeated plans should reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

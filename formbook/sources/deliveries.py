@@ -14,10 +14,12 @@ from formbook.sources.runner_csv import REJECT_REASONS, parse_lines
 from formbook.sources.small import broadcast_if_small, small_table
 from formbook.sources.versions import complete_versions, mark_complete, new_version_path
 
-_FILE_FIELDS = {"file_name": "string"}
+LOAD = "load"
+
+_FILE_FIELDS = {"file_name": "string", "last_line_id": "bigint"}
 _LINE_FIELDS = {
     "line_id": "bigint",
-    **_FILE_FIELDS,
+    "file_name": "string",
     "reject_reason": "string",
     "rejected_text": "string",
     **RUNNER_FIELDS,
@@ -38,15 +40,20 @@ class Deliveries:
     def load(self, lines: DataFrame, aliases: Mapping[str, str] | None = None) -> None:
         """Parse and store whole files, given as ``(line_id, file_name, line_text)``."""
         new_lines = not_matching(lines, broadcast_if_small(self.files()))
-        path = new_version_path(self.spark, self.folder, kind="load")
+        path = new_version_path(self.spark, self.folder, kind=LOAD)
         status = F.when(F.isnull("reject_reason"), "accepted").otherwise("rejected")
         parsed = parse_lines(new_lines, aliases).withColumn("status", status)
         parsed.write.parquet(f"{path}/lines", partitionBy="status")
-        new_lines.select("file_name").distinct().write.parquet(f"{path}/files")
+        new_lines.groupBy("file_name").agg(F.max("line_id").alias("last_line_id")).write.parquet(f"{path}/files")
         mark_complete(self.spark, path)
 
+    def load_after_the_rest(self, lines: DataFrame, aliases: Mapping[str, str] | None = None) -> None:
+        """Load lines that are numbered from 1, giving them ids above all that are stored."""
+        (highest,) = self._read("files", _FILE_FIELDS).agg(F.max("last_line_id")).first()
+        self.load(lines.withColumn("line_id", F.col("line_id") + (highest or 0)), aliases)
+
     def files(self) -> DataFrame:
-        return self._read("files", _FILE_FIELDS)
+        return self._read("files", _FILE_FIELDS).select("file_name")
 
     def lines(self) -> DataFrame:
         """Every line after a header; see ``accepted_rows`` and ``rejected_lines`` for the two parts."""

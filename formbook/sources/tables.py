@@ -8,26 +8,27 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.schema import OUTCOME_FIELDS, TABLE_FIELDS, Fields, conform, ddl
-from formbook.sources.runner_csv import read_runner_csv
+from formbook.sources.deliveries import LOAD, Deliveries
+from formbook.sources.runner_csv import accepted_rows, read_runner_csv
 from formbook.sources.text_files import file_stream
+from formbook.sources.versions import complete_versions, load_table
 
-Data = str | os.PathLike | Mapping[str, str]
-"""Where a job's inputs are: a folder holding ``<table>.parquet``, or a location for each table."""
+Data = str | os.PathLike | Mapping[str, str | os.PathLike | DataFrame]
+"""A job's inputs: a folder holding ``<table>.parquet``, or a location or DataFrame for each table."""
 
 
-def locate(data: Data, table: str) -> str:
+def locate(data: Data, table: str) -> str | DataFrame:
     if not isinstance(data, Mapping):
         return f"{str(data).rstrip('/')}/{table}.parquet"
     if table not in data:
         raise ValueError(f"this job needs the location of {table}")
-    return str(data[table]).rstrip("/")
+    return data[table] if isinstance(data[table], DataFrame) else str(data[table]).rstrip("/")
 
 
 def read_fields(spark: SparkSession, data: Data, table: str, fields: Fields) -> DataFrame:
-    """The given fields of a table. A location ending in ``.csv`` is read as runner CSV."""
-    location = locate(data, table)
-    stored = read_runner_csv(spark, location) if location.endswith(".csv") else spark.read.parquet(location)
-    return conform(stored, fields, table)
+    """The given fields of a table, which may be Parquet, runner CSV or another job's output."""
+    source = locate(data, table)
+    return conform(source if isinstance(source, DataFrame) else _open(spark, source), fields, table)
 
 
 def read_table(spark: SparkSession, data: Data, table: str, columns: Iterable[str] | None = None) -> DataFrame:
@@ -59,12 +60,24 @@ def read_cards(spark: SparkSession, data: Data, *columns: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data: Data, table: str, files_per_batch: int, columns: Iterable[str] | None = None
 ) -> DataFrame:
-    """A table's Parquet files as a stream; files added to its folder later are picked up."""
-    fields = _declared(table, columns)
-    parent, separator, name = locate(data, table).rpartition("/")
-    # Given a plain path, the file source insists on a folder; a pattern may also match one file.
-    pattern = f"{parent}{separator}{{{name}}}"
-    return conform(file_stream(spark, files_per_batch).schema(ddl(fields)).parquet(pattern), fields, table)
+    """A table's Parquet files as a stream that picks up later ones, or the stream given for the table."""
+    fields, source = _declared(table, columns), locate(data, table)
+    if isinstance(source, str):
+        parent, separator, name = source.rpartition("/")
+        # Given a plain path, the file source insists on a folder; a pattern may also match one file.
+        source = file_stream(spark, files_per_batch).schema(ddl(fields)).parquet(f"{parent}{separator}{{{name}}}")
+    return conform(source, fields, table)
+
+
+def _open(spark: SparkSession, location: str) -> DataFrame:
+    if location.endswith(".csv"):
+        return read_runner_csv(spark, location)
+    versions = [] if location.endswith(".parquet") else complete_versions(spark, location)
+    if not versions:
+        return spark.read.parquet(location)
+    if versions[-1].kind == LOAD:
+        return accepted_rows(Deliveries(spark, location).lines())
+    return load_table(spark, location)
 
 
 def _declared(table: str, columns: Iterable[str] | None) -> Fields:

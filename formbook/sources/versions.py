@@ -85,6 +85,9 @@ def save_table(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def load_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest version of a table that is written whole each time."""
+    if any(version.kind != FULL for version in complete_versions(spark, folder)):
+        raise ValueError(f"{folder} is written in parts, so its newest version is not the whole table")
     return spark.read.parquet(latest_path(spark, folder))
 
 

@@ -25,5 +25,5 @@ def watch_csv_folder(
     folder = output_folder(spark, output)
     deliveries = Deliveries(spark, f"{folder}/deliveries")
     blocks = stream_blocks(spark, str(inbox), files_per_batch)
-    follow(blocks, lambda batch, _: deliveries.load(number_lines(batch)), folder, every)
+    follow(blocks, lambda batch, _: deliveries.load_after_the_rest(number_lines(batch)), folder, every)
     return deliveries.counts()

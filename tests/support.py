@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from formbook.catalog import job_modules, jobs
 from formbook.schema import TABLE_FIELDS
 
 _ARROW_TYPES = {
@@ -52,6 +53,13 @@ def frame(result: DataFrame) -> pd.DataFrame:
     return result.toArrow().to_pandas()
 
 
+def sql_statements() -> dict[str, str]:
+    """For each job that SQL can state, the constant of the same name in a ``*_sql`` module."""
+    modules = (module for module in job_modules() if module.__name__.endswith("_sql"))
+    constants = {name: text for module in modules for name, text in vars(module).items()}
+    return {name: constants[name.upper()] for name in jobs() if name.upper() in constants}
+
+
 def run_sql(data: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLE_FIELDS:

@@ -156,6 +156,16 @@ def test_a_watched_folder_is_loaded_across_restarts(spark, tmp_path):
     ]
 
 
+def test_a_later_delivery_corrects_an_earlier_one_for_other_jobs(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, lines in (("z.csv", "1,B,4\n1,A,2\n"), ("a.csv", "1,A,12\n")):
+        (inbox / name).write_text("race_id,horse,starting_price\n" + lines)
+        ingest_runner_csv(spark, {}, csv_folder=str(inbox), output=tmp_path)
+    priced = fair_odds(spark, {"race_results": tmp_path / "deliveries"}).orderBy("horse").collect()
+    assert [row.market_prob for row in priced] == pytest.approx([0.25, 0.75])
+
+
 def test_a_job_reads_csv_with_the_older_headers(spark, tmp_path):
     history = tmp_path / "history.csv"
     history.write_text(",Horse,Race_ID,betfairSP\n0,A,1,2.0\n1,B,1,2.5\n\n2,C,1,5.0\n")

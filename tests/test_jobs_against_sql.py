@@ -2,9 +2,9 @@
 
 import pytest
 
-from formbook.catalog import jobs, sql_statements
+from formbook.catalog import jobs
 from formbook.operators.groups import HOT_GROUP_SETTING
-from tests.support import assert_same_rows, run_sql, settings
+from tests.support import assert_same_rows, run_sql, settings, sql_statements
 
 JOBS = jobs()
 STATEMENTS = sql_statements()
@@ -31,8 +31,8 @@ SPLITTING_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("tables", ["small_data", "awkward_data", "empty_data"])
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_job_matches_its_statement(spark, request, tables, name):
     data = request.getfixturevalue(tables)
     assert_same_rows(JOBS[name](spark, data), run_sql(data, STATEMENTS[name]))

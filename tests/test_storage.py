@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formbook.plans import features, history, history_sql
+from formbook.racing.result_store import ResultStore
 from formbook.schema import OUTCOME_FIELDS, SchemaError, conform
 from formbook.sources.keyed_table import KeyedTable
 from formbook.sources.small import MAX_BROADCAST_ROWS, broadcast_if_small, collect_at_most, small_table
@@ -93,6 +94,10 @@ def test_applying_the_feed_again_in_other_batches_changes_nothing(spark, awkward
     expected = run_sql(awkward_data, history_sql.UPSERT_RESULTS)
     for batches in (4, 1):
         assert_same_rows(history.upsert_results(spark, awkward_data, batches=batches, output=tmp_path), expected)
+    merged = {"race_results": ResultStore(spark, f"{tmp_path}/results").as_history()}
+    assert features.form_trend(spark, merged).select("row_id").distinct().count() == expected.num_rows
+    with pytest.raises(ValueError, match="written in parts"):
+        load_table(spark, f"{tmp_path}/results")
 
 
 def test_profiles_recover_from_a_stop_between_their_two_writes(spark, awkward_data, tmp_path):

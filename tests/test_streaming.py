@@ -8,14 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from formbook.catalog import jobs, sql_statements
+from formbook.catalog import jobs
 from formbook.models.win_model import WinModel
 from formbook.racing.history import current_runners
 from formbook.sources.keyed_table import KeyedTable
 from formbook.sources.tables import read_cards
 from formbook.sources.versions import complete_versions
 from formbook.streaming.scoring import LIVE, stream_score_cards
-from tests.support import arrow_table, assert_same_rows, read_rows, run_sql
+from tests.support import arrow_table, assert_same_rows, read_rows, run_sql, sql_statements
 
 PIECES = 3
 
