@@ -15,7 +15,7 @@ from formbook.functions.numeric import clip
 from formbook.functions.probability import LOSS_FLOOR, clip_probability
 from formbook.models.calibration import CALIBRATORS, Calibrator
 from formbook.models.examples import FEATURES, Layout, fits_at_once
-from formbook.models.folds import TrainingSet, race_folds, whole_set
+from formbook.models.folds import TrainingRaces, TrainingSet
 from formbook.models.learners import Params, win_probability
 from formbook.models.preparation import Preparation
 from formbook.models.recipe import Recipe
@@ -80,16 +80,16 @@ class Classifier:
     members: Sequence[Member]
 
     @classmethod
-    def fit(cls, rows: DataFrame, recipe: Recipe) -> Classifier:
-        """Search the recipe's grid, then fit on all ``rows``.
+    def fit(cls, training: TrainingRaces, recipe: Recipe) -> Classifier:
+        """Search the recipe's grid, then fit on all the training races.
 
         With calibration there is one member per fold of races: its model is fitted on the other
         folds, and its calibrator on the scores that the model gives to this one.
         """
-        params = choose_params(rows, recipe)
+        params = choose_params(training, recipe)
         if recipe.calibration is None:
-            return cls.fit_members([whole_set(rows, recipe)], recipe, params)
-        folds = race_folds(rows, recipe, "calibration", recipe.calibration_folds)
+            return cls.fit_members([training.whole(recipe)], recipe, params)
+        folds = training.folds(recipe, "calibration", recipe.calibration_folds)
         return cls.fit_members(folds, recipe, params).calibrated(folds, recipe.calibration)
 
     @classmethod

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from formbook.concurrency import map_concurrently
@@ -25,27 +26,46 @@ class TrainingSet:
     left_out: DataFrame
 
 
-def whole_set(rows: DataFrame, recipe: Recipe) -> TrainingSet:
-    return _training_sets(rows, recipe, [F.lit(True)])[0]
+class TrainingRaces:
+    """The rows to learn from, prepared as ``recipe`` says.
 
+    Each way of dividing them is prepared only once. Recipes that differ from this one only in their
+    learner, or in using fewer of its features, then share those scans.
+    """
 
-def race_folds(rows: DataFrame, recipe: Recipe, purpose: str, count: int) -> list[TrainingSet]:
-    """``count`` training sets, each leaving out another fold of whole races."""
-    fold = fold_of("race_id", purpose, count, recipe.seed)
-    return _training_sets(rows, recipe, [fold != left_out for left_out in range(count)])
+    def __init__(self, rows: DataFrame, recipe: Recipe):
+        self.rows = rows
+        self._recipe = recipe
+        self._fitted: dict[Hashable, tuple[list[Preparation], Row]] = {}
+        self._lock = threading.Lock()
 
+    def whole(self, recipe: Recipe) -> TrainingSet:
+        return self._sets(recipe, "whole", [F.lit(True)])[0]
 
-def _training_sets(rows: DataFrame, recipe: Recipe, subsets: Sequence[Column]) -> list[TrainingSet]:
-    as_categories = {*text_columns(rows), *recipe.categorical}
-    numeric = [name for name in recipe.features if name not in as_categories]
-    categorical = [name for name in recipe.features if name in as_categories]
-    preparations = Preparation.fit_each(rows, subsets, numeric, categorical, recipe.fill_text)
-    won = F.col(LABEL) == 1
-    sizes = rows.agg(*(F.array(F.count_if(subset), F.count_if(subset & won)) for subset in subsets)).first()
+    def folds(self, recipe: Recipe, purpose: str, count: int) -> list[TrainingSet]:
+        """``count`` training sets, each leaving out another fold of whole races."""
+        fold = fold_of("race_id", purpose, count, recipe.seed)
+        return self._sets(recipe, (purpose, count, recipe.seed), [fold != left_out for left_out in range(count)])
 
-    def build(place: int) -> TrainingSet:
-        vector = recipe.learner.layout.vector(preparations[place].slots())
-        examples = Examples.of(rows.where(subsets[place]), vector, "row_id", *sizes[place], recipe.learner.effort)
-        return TrainingSet(preparations[place], examples, rows.where(~subsets[place]))
+    def _sets(self, recipe: Recipe, division: Hashable, subsets: Sequence[Column]) -> list[TrainingSet]:
+        with self._lock:
+            if division not in self._fitted:
+                self._fitted[division] = self._fit(subsets)
+        preparations, sizes = self._fitted[division]
 
-    return map_concurrently(rows.sparkSession, build, range(len(subsets)))
+        def build(place: int) -> TrainingSet:
+            preparation, learner = preparations[place].limited_to(recipe.features), recipe.learner
+            vector = learner.layout.vector(preparation.slots())
+            examples = Examples.of(self.rows.where(subsets[place]), vector, "row_id", *sizes[place], learner.effort)
+            return TrainingSet(preparation, examples, self.rows.where(~subsets[place]))
+
+        return map_concurrently(self.rows.sparkSession, build, range(len(subsets)))
+
+    def _fit(self, subsets: Sequence[Column]) -> tuple[list[Preparation], Row]:
+        """Each subset's preparation, and its numbers of rows and wins."""
+        recipe, won = self._recipe, F.col(LABEL) == 1
+        as_categories = {*text_columns(self.rows), *recipe.categorical}
+        numeric = [name for name in recipe.features if name not in as_categories]
+        categorical = [name for name in recipe.features if name in as_categories]
+        sizes = self.rows.agg(*(F.array(F.count_if(subset), F.count_if(subset & won)) for subset in subsets))
+        return Preparation.fit_each(self.rows, subsets, numeric, categorical, recipe.fill_text), sizes.first()

@@ -76,6 +76,13 @@ class Preparation:
             for place in range(len(subsets))
         ]
 
+    def limited_to(self, columns: Sequence[str]) -> Preparation:
+        """The preparation of just ``columns``, all of which must have been fitted."""
+        return Preparation(
+            {name: self.numbers[name] for name in columns if name not in self.categories},
+            {name: self.categories[name] for name in columns if name in self.categories},
+        )
+
     @property
     def slot_names(self) -> list[str]:
         indicators = (f"{name}={value}" for name, rule in self.categories.items() for value in rule.values)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from formbook.concurrency import map_concurrently
 from formbook.functions.probability import log_loss
 from formbook.models.examples import FEATURES, LABEL, fits_at_once, task_count
-from formbook.models.folds import TrainingSet, race_folds
+from formbook.models.folds import TrainingRaces, TrainingSet
 from formbook.models.learners import Grid, Params
 from formbook.models.recipe import Recipe
 from formbook.sources.workspace import checkpoint
@@ -42,12 +42,12 @@ def draw_points(grid: Grid, draws: int, seed: int, size_parameter: str | None =
     ]
 
 
-def search_grid(rows: DataFrame, recipe: Recipe) -> list[Trial]:
+def search_grid(training: TrainingRaces, recipe: Recipe) -> list[Trial]:
     """Evaluate the recipe's draws, in the order drawn. All of them share the same prepared folds."""
-    spark, learner = rows.sparkSession, recipe.learner
+    spark, learner = training.rows.sparkSession, recipe.learner
     runs = draw_points(recipe.grid, recipe.draws, recipe.seed, learner.size_parameter)
-    total = rows.count()
-    folds = [fold for fold in race_folds(rows, recipe, "tuning", recipe.tuning_folds) if fold.examples.count < total]
+    total = training.rows.count()
+    folds = [fold for fold in training.folds(recipe, "tuning", recipe.tuning_folds) if fold.examples.count < total]
 
     def prepare_left_out(fold: TrainingSet) -> DataFrame:
         vector = learner.layout.vector(fold.preparation.slots())
@@ -66,7 +66,8 @@ def search_grid(rows: DataFrame, recipe: Recipe) -> list[Trial]:
 
     jobs = list(product(range(len(runs)), range(len(folds))))
     largest_fold = max((fold.examples.count for fold in folds), default=0)
-    losses = dict(zip(jobs, map_concurrently(spark, evaluate, jobs, fits_at_once(spark, largest_fold))))
+    at_once = max(1, fits_at_once(spark, largest_fold) // learner.effort)
+    losses = dict(zip(jobs, map_concurrently(spark, evaluate, jobs, at_once)))
     return [
         Trial(point, fmean(losses[run, fold][place] for fold in range(len(folds))) if folds else None)
         for run, points in enumerate(runs)
@@ -79,8 +80,8 @@ def best_trial(trials: list[Trial]) -> Trial:
     return min(trials, key=lambda trial: trial.cv_log_loss or 0.0)
 
 
-def choose_params(rows: DataFrame, recipe: Recipe) -> Params:
+def choose_params(training: TrainingRaces, recipe: Recipe) -> Params:
     """The recipe's fixed parameters and its best grid point. A single point needs no search."""
     points = [point for run in draw_points(recipe.grid, recipe.draws, recipe.seed) for point in run]
-    chosen = points[0] if len(points) == 1 else best_trial(search_grid(rows, recipe)).params
+    chosen = points[0] if len(points) == 1 else best_trial(search_grid(training, recipe)).params
     return {**recipe.params, **chosen}

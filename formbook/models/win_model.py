@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from formbook.features.going import GOING_FEATURES, GOING_INPUTS, fit_going_fact
 from formbook.features.sets import FEATURE_SETS, FeatureSet, check_features
 from formbook.models.classifier import Classifier
 from formbook.models.examples import LABEL
+from formbook.models.folds import TrainingRaces
 from formbook.models.recipe import Recipe
 from formbook.operators.groups import Grouping
 from formbook.operators.normalize import shares
@@ -39,6 +41,7 @@ class ModelTable:
     """The history's keys, label, price, ``is_holdout`` and features, computed once and stored."""
 
     rows: DataFrame
+    recipe: Recipe
     races: Grouping
     going_factors: DataFrame | None = None
 
@@ -53,11 +56,11 @@ class ModelTable:
         check_features(recipe.features, featured.columns)
         price = [name for name in runners.columns if name in OUTCOME_FIELDS]
         kept = featured.select(*ROW_KEYS, LABEL, *price, held_out.alias("is_holdout"), *recipe.features)
-        return cls(materialize(kept, "model-table"), races, factors)
+        return cls(materialize(kept, "model-table"), recipe, races, factors)
 
-    @property
-    def training(self) -> DataFrame:
-        return self.rows.where(~F.col("is_holdout"))
+    @cached_property
+    def training(self) -> TrainingRaces:
+        return TrainingRaces(self.rows.where(~F.col("is_holdout")), self.recipe)
 
     @property
     def holdout(self) -> DataFrame:

@@ -97,7 +97,7 @@ def validate_against_market(
     held_out = validation.rows.select(
         *ROW_KEYS, LABEL, F.lit(True).alias("is_holdout"), *_PROBABILITIES, "market_prob", "stacked_probability"
     )
-    trained_on = table.races.apply(table.training.drop(*recipe.features), whole_race_market("starting_price"))
+    trained_on = table.races.apply(table.training.rows.drop(*recipe.features), whole_race_market("starting_price"))
     return held_out.unionByName(
         trained_on.select(*ROW_KEYS, LABEL, "is_holdout", "market_prob"), allowMissingColumns=True
     )
@@ -244,7 +244,7 @@ def tune_boosted_trees(
 
     rate = F.avg(LABEL)
     loss_of_rate = rate * log_loss(rate, F.lit(1)) + (1 - rate) * log_loss(rate, F.lit(0))
-    (constant_loss,) = table.training.agg(loss_of_rate).first()
+    (constant_loss,) = table.training.rows.agg(loss_of_rate).first()
     settings = (recipe.learner.complete({**recipe.params, **trial.params}) for trial in trials)
     return small_table(
         spark,

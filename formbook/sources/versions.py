@@ -3,7 +3,7 @@
 A write never touches what is already there: it adds ``<folder>/v<number>-<kind>-<attempt>``, which
 counts only once Spark's ``_SUCCESS`` marker is in it. Readers take the newest such version. A rerun
 thus replaces the earlier output, a run that stops half-way leaves it readable, and nothing is ever
-deleted from a caller's folder.
+deleted from a caller's folder. A folder takes one writing job at a time.
 """
 
 from __future__ import annotations

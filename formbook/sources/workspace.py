@@ -6,6 +6,7 @@ import re
 import tempfile
 import threading
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,8 @@ _folder_lock = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder that
+    lasts until the process ends.
     """
     context = spark.sparkContext
     with _folder_lock:
@@ -25,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
             named = spark.conf.get(SHARED_FOLDER_SETTING, None)
             if not named and not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-            context.setCheckpointDir(named or tempfile.mkdtemp(prefix="formbook-"))
+            context.setCheckpointDir(named or _temporary_folder().name)
         return context.getCheckpointDir()
 
 
@@ -46,3 +48,8 @@ def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
     path = scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="formbook-", ignore_cleanup_errors=True)

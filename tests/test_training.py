@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from formbook.features import sets
 from formbook.models.classifier import Classifier
+from formbook.models.folds import TrainingRaces
 from formbook.models.learners import CustomClassifier
 from formbook.models.recipe import PRODUCTION, PRODUCTION_GRID, WIDE_GRID, Recipe
 from formbook.models.tuning import draw_points
@@ -136,10 +137,11 @@ def test_a_shared_fit_gives_the_loss_of_a_separate_one(spark, medium_data, tmp_p
     assert best.cv_log_loss == draws.cv_log_loss.min() < best.constant_log_loss
     assert WinModel.load(spark, f"{tmp_path}/model").classifier.members[0].model.getNumTrees == best.trees
 
-    rows = ModelTable.build(read_history(spark, medium_data), recipe).training
+    rows = ModelTable.build(read_history(spark, medium_data), recipe).training.rows
     fold = fold_of("race_id", "tuning", 2, recipe.seed)
     short = Recipe(params={"trees": 2, "max_depth": 2, "learning_rate": 0.3})
-    assessed = [frame(Classifier.fit(rows.where(fold != n), short).score(rows.where(fold == n))) for n in range(2)]
+    separate = [Classifier.fit(TrainingRaces(rows.where(fold != n), short), short) for n in range(2)]
+    assessed = [frame(classifier.score(rows.where(fold == n))) for n, classifier in enumerate(separate)]
     expected = fmean(mean_log_loss(part.raw_prob, part.target) for part in assessed)
     assert draws.query("trees == 2 and max_depth == 2").cv_log_loss.item() == pytest.approx(expected, abs=1e-12)
 
