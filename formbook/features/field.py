@@ -86,10 +86,9 @@ def compare_with_median(runners: DataFrame, race: Groups) -> DataFrame:
 
 def compare_distance_form(runners: DataFrame, race: Groups) -> DataFrame:
     """The horse's form at this distance, and its liking for it, against its rivals'."""
-    evened = {
-        "_form": F.round("avg_nmfplto_in_type", _TIE_DECIMALS),
-        "_liking": F.round("distance_specialization", _TIE_DECIMALS),
-    }
+    at_distance = F.round("avg_nmfplto_in_type", _TIE_DECIMALS)
+    overall = F.round(F.col("avg_nmfplto_in_type") - F.col("distance_specialization"), _TIE_DECIMALS)
+    evened = {"_form": at_distance, "_liking": at_distance - overall}
     totals = {
         "_mean_rank": F.avg("distance_form_rank"),
         "_rank_spread": F.stddev_samp("distance_form_rank"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.probability import sigmoid
-from formbook.models.examples import LABEL
+from formbook.models.examples import LABEL, task_count
 from formbook.sources.workspace import checkpoint
 
 
@@ -69,7 +69,9 @@ class Isotonic:
     @classmethod
     def fit_tallies(cls, tallies: DataFrame, score: str) -> Isotonic:
         """Fit to one weighted row per distinct score, so that a common score crowds no task."""
-        points = tallies.withColumn("win_rate", F.col("wins") / F.col("runner_count"))
+        # MLlib sorts each partition in memory, and keeps as many partitions as it is given.
+        tasks = task_count(tallies.sparkSession, tallies.count())
+        points = tallies.withColumn("win_rate", F.col("wins") / F.col("runner_count")).repartition(tasks)
         return cls(IsotonicRegression(featuresCol=score, labelCol="win_rate", weightCol="runner_count").fit(points))
 
     def apply(self, rows: DataFrame, score: str, name: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import zip_longest
 from typing import Any
 
 from pyspark.ml import PipelineModel, Transformer
@@ -36,13 +37,13 @@ class Member:
     model: Transformer | None
     calibrator: Calibrator | None = None
 
-    def score(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the win score, strictly between 0 and 1."""
+    def score(self, rows: DataFrame, name: str, slots: Column | None = None) -> DataFrame:
+        """Add the win score, strictly between 0 and 1. ``slots`` stands in for the prepared values."""
         if self.model is None:
             scored = rows.withColumn(name, F.lit(self.base_rate))
         else:
-            prepared = rows.withColumn(FEATURES, self.layout.vector(self.preparation.slots()))
-            scored = win_probability(self.model, prepared, name).drop(FEATURES)
+            vector = self.layout.vector(self.preparation.slots() if slots is None else slots)
+            scored = win_probability(self.model, rows.withColumn(FEATURES, vector), name).drop(FEATURES)
         if self.calibrator is None:
             return scored.withColumn(name, clip(name, LOSS_FLOOR, 1 - LOSS_FLOOR))
         return self.calibrator.apply(scored, name, name).withColumn(name, clip_probability(name))
@@ -119,10 +120,15 @@ class Classifier:
     def member_columns(self) -> list[str]:
         return [f"fold_prob_{number}" for number in range(1, len(self.members) + 1)]
 
-    def score(self, rows: DataFrame, name: str = "raw_prob", keep_members: bool = False) -> DataFrame:
-        """Add the members' mean score, and with ``keep_members`` their own too. Needs no shuffle."""
-        for member, column in zip(self.members, self.member_columns):
-            rows = member.score(rows, column)
+    def score(
+        self, rows: DataFrame, name: str = "raw_prob", keep_members: bool = False, slots: Sequence[Column] = ()
+    ) -> DataFrame:
+        """Add the members' mean score, and with ``keep_members`` their own too. Needs no shuffle.
+
+        ``slots`` gives each member prepared values to use in place of the rows' own.
+        """
+        for member, column, prepared in zip_longest(self.members, self.member_columns, slots):
+            rows = member.score(rows, column, prepared)
         scored = rows.withColumn(name, sum(map(F.col, self.member_columns)) / len(self.members))
         return scored if keep_members else scored.drop(*self.member_columns)
 

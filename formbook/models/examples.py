@@ -52,7 +52,7 @@ class Examples:
         MLlib draws its samples partition by partition, so only a fixed layout gives the same model
         for the same seed. The checkpoint also keeps the feature plan out of each of its tasks.
         """
-        laid_out = rows.repartition(task_count(rows.sparkSession, count * effort), key).sortWithinPartitions(key)
+        laid_out = rows.repartition(task_count(rows.sparkSession, count, effort), key).sortWithinPartitions(key)
         return cls(checkpoint(laid_out.select(vector.alias(FEATURES), LABEL)), count, wins)
 
     @property
@@ -65,9 +65,9 @@ class Examples:
         return (self.wins + 1) / (self.count + 2)
 
 
-def task_count(spark: SparkSession, rows: int) -> int:
+def task_count(spark: SparkSession, rows: int, effort: int = 1) -> int:
     """Tasks per pass: one per core, but none too small to be worth launching or too large to cache."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _FEWEST_ROWS_PER_TASK))
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows * effort / _FEWEST_ROWS_PER_TASK))
     return max(1, worthwhile, math.ceil(rows / _MOST_ROWS_PER_TASK))
 
 

@@ -11,6 +11,7 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from formbook.operators.profile import commonest_values
 from formbook.operators.quantiles import exact_medians, quantiles_by_index
-from formbook.operators.reshape import typed_array, unstack
+from formbook.operators.reshape import built_apart, typed_array, unstack
 from formbook.sources.small import collect_at_most
 
 MAX_INDICATORS = 100_000
@@ -88,12 +89,18 @@ class Preparation:
         indicators = (f"{name}={value}" for name, rule in self.categories.items() for value in rule.values)
         return [*self.numbers, *indicators]
 
+    @property
+    def slot_spans(self) -> dict[str, tuple[int, int]]:
+        """Each column's first slot, counted from 0, and its number of slots."""
+        widths = dict.fromkeys(self.numbers, 1) | {name: len(rule.values) for name, rule in self.categories.items()}
+        return dict(zip(widths, zip(accumulate(widths.values(), initial=0), widths.values())))
+
     def standardized(self) -> dict[str, Column]:
         return {name: _standardize(name, rule) for name, rule in self.numbers.items()}
 
     def slots(self) -> Column:
         """The prepared values as an array of doubles, in the order of :attr:`slot_names`."""
-        numbers = F.array(*self.standardized().values()).cast("array<double>")
+        numbers = built_apart(F.array(*self.standardized().values()).cast("array<double>"))
         return F.concat(numbers, *(_indicators(name, rule) for name, rule in self.categories.items()))
 
     def to_document(self) -> dict[str, Any]:

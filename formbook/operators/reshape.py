@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from formbook.functions.numeric import Value, column
 
+_WIDEST_COMPILED_ARRAY = 24
+
 
 def unstack(rows: DataFrame, array: Value, *keep: str, place: str = "index", value: str = "value") -> DataFrame:
     """One row per element of a non-empty ``array``, with its place and the ``keep`` columns.
@@ -34,7 +36,16 @@ def long_texts(rows: DataFrame, values: Iterable[Value], *keep: str) -> DataFram
 
 
 def typed_array(values: Iterable[Value], kind: str) -> Column:
-    return F.array(*(column(value).cast(kind) for value in values))
+    elements = [column(value).cast(kind) for value in values]
+    return built_apart(F.array(*elements)) if len(elements) > _WIDEST_COMPILED_ARRAY else F.array(*elements)
+
+
+def built_apart(array: Column) -> Column:
+    """The same array. Its lambda keeps the projection that holds it out of the stage's generated method.
+
+    The JVM never compiles a method of over 8,000 bytes, so one wide projection can slow a stage tenfold.
+    """
+    return F.transform(array, lambda value: value)
 
 
 def name_at(names: Sequence[str], index: Value = "index") -> Column:
@@ -50,4 +61,4 @@ def without_nulls(rows: DataFrame, columns: Iterable[str] | None = None) -> Data
 def spread(rows: DataFrame) -> DataFrame:
     """Share a few large files among all cores, ahead of work that costs far more than the scan."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows

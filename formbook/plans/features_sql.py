@@ -84,7 +84,7 @@ def _distance_form(rows: str, form: str) -> str:
            {_z_score("liking")} AS distance_specialization_z, form - max(form) OVER race AS distance_form_vs_top
     FROM (SELECT *, {percentile("form")} AS distance_form_rank
           FROM (SELECT row_id, race_id, round(avg_nmfplto_in_type, 12) AS form,
-                       round(distance_specialization, 12) AS liking
+                       form - round(avg_nmfplto_in_type - distance_specialization, 12) AS liking
                 FROM {rows} JOIN ({form}) USING (row_id))) {_RACE}"""
 
 

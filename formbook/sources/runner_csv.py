@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from formbook.functions.csv_text import null_if_missing, parse_number, split_fields
 from formbook.operators.joins import lookup
-from formbook.operators.reshape import name_at, spread, unstack
+from formbook.operators.reshape import built_apart, name_at, spread, unstack
 from formbook.schema import RUNNER_FIELDS
 from formbook.sources.small import broadcast_if_small
 from formbook.sources.text_files import read_lines
@@ -70,7 +70,8 @@ def parse_lines(lines: DataFrame, aliases: Mapping[str, str] | None = None) -> D
         .withColumn("cells", F.transform("places", lambda place: null_if_missing(F.get("fields", place))))
     )
     cell = {name: F.col("cells")[index] for index, name in enumerate(RUNNER_FIELDS)}
-    typed = body.withColumns(cell | {name: parse_number(cell[name], kind) for name, kind in _NUMERIC_FIELDS.items()})
+    numbers = {name: parse_number(cell[name], kind) for name, kind in _NUMERIC_FIELDS.items()}
+    typed = body.withColumns({**cell, **numbers, "cells": built_apart(F.col("cells"))})
     unparsed = F.array(*(cell[name].isNotNull() & F.isnull(name) for name in _NUMERIC_FIELDS))
     reason = (
         F.when(F.col("line_text") == F.col("header_text"), "header")

@@ -78,10 +78,10 @@ def test_every_frequent_value_is_found_and_counted(spark, request, tables):
     data = request.getfixturevalue(tables)
     history = read_frame(data, "race_results")
     expected = {
-        (name, value, count, history[name].count())
-        for name in TEXT_INPUTS
+        (name, value, count, present)
+        for name, present in history[list(TEXT_INPUTS)].count().items()
         for value, count in history[name].value_counts().items()
-        if 200 * count >= history[name].count()
+        if 200 * count >= present
     }
     assert {tuple(row) for row in exploration.approx_frequent_values(spark, data).collect()} == expected
 
