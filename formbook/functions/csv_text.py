@@ -33,11 +33,13 @@ def null_if_missing(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_MARKERS), field)
 
 
-def parse_number(field: Value, kind: str) -> Column:
+def parse_number(field: Value, kind: str, point_zero: bool = False) -> Column:
     """The field as a finite number of type ``kind``, or null if it is anything else."""
     field = column(field)
     if kind == "double":
         return F.when(field.rlike(_DECIMAL), finite(field.try_cast(kind)))
+    if point_zero:
+        field = F.regexp_replace(field, r"\.0+\z", "")
     return F.when(field.rlike(_INTEGER), field.try_cast(kind))
 
 

@@ -11,6 +11,9 @@ PROBABILITY_FLOOR = 1e-6
 LOG_GUARD = 1e-8
 LOSS_FLOOR = 2.0**-52
 
+# The reciprocals of still shorter prices would overflow a race's sum.
+_SHORTEST_ODDS = 1e-290
+
 
 def win_label(position: Value = "finish_position") -> Column:
     """1 for a winner, dead heats included; 0 for every other runner, finisher or not."""
@@ -24,7 +27,7 @@ def usable_odds(odds: Value) -> Column:
 
 def implied_probability(odds: Value) -> Column:
     """The chance that a price stands for, with the bookmaker's margin still in it."""
-    return 1 / usable_odds(odds)
+    return F.when(column(odds) > 0, 1 / F.greatest(odds, F.lit(_SHORTEST_ODDS)))
 
 
 def valid_probability(score: Value) -> Column:
@@ -44,11 +47,15 @@ def sigmoid(value: Column) -> Column:
     return 1 / (1 + F.exp(-value))
 
 
+def surprise(chance: Column) -> Column:
+    """Minus the log of a chance; large but finite for a chance of 0."""
+    return -F.log(F.when(chance < LOSS_FLOOR, LOSS_FLOOR).otherwise(chance))
+
+
 def log_loss(probability: Value, target: Value = "target") -> Column:
-    """Minus the log of the chance given to what happened; large but finite for a chance of 0."""
+    """The surprise at what happened, given the ``probability`` of a win."""
     probability = column(probability)
-    given = F.when(column(target) == 1, probability).otherwise(1 - probability)
-    return -F.log(F.when(given < LOSS_FLOOR, LOSS_FLOOR).otherwise(given))
+    return surprise(F.when(column(target) == 1, probability).otherwise(1 - probability))
 
 
 def squared_error(probability: Value, target: Value = "target") -> Column:

@@ -17,13 +17,18 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formbook.functions.numeric import clip
 from formbook.operators.profile import commonest_values
 from formbook.operators.quantiles import exact_medians, quantiles_by_index
-from formbook.operators.reshape import built_apart, typed_array, unstack
+from formbook.operators.reshape import typed_array, unstack
 from formbook.sources.small import collect_at_most
 
 MAX_INDICATORS = 100_000
 
+# One absurd cell must not overflow a column's variance, or a model's single-precision input.
+_LARGEST_INPUT = 1e140
+_LARGEST_SLOT = 1e38
+
 Fills = Mapping[str, float | str | None]
 
 
@@ -100,7 +105,9 @@ class Preparation:
 
     def slots(self) -> Column:
         """The prepared values as an array of doubles, in the order of :attr:`slot_names`."""
-        numbers = built_apart(F.array(*self.standardized().values()).cast("array<double>"))
+        standardized = F.array(*self.standardized().values()).cast("array<double>")
+        # The lambda also keeps a wide model's slots out of the stage's generated method; see built_apart.
+        numbers = F.transform(standardized, lambda value: clip(value, -_LARGEST_SLOT, _LARGEST_SLOT))
         return F.concat(numbers, *(_indicators(name, rule) for name, rule in self.categories.items()))
 
     def to_document(self) -> dict[str, Any]:
@@ -135,6 +142,7 @@ def _per_subset(marked: DataFrame, columns: Sequence[str], kind: str) -> DataFra
 
 
 def _number_rules(cells: DataFrame) -> dict[int, NumberRule]:
+    cells = cells.withColumn("value", clip("value", -_LARGEST_INPUT, _LARGEST_INPUT))
     medians = quantiles_by_index(cells.where(F.isnotnull("value")), [0.5])
     moments = cells.groupBy("index").agg(
         F.count("value") / F.count("*"), F.avg("value"), F.var_pop("value"), F.min("value") == F.max("value")
@@ -163,7 +171,8 @@ def _standardize(name: str, rule: NumberRule | None) -> Column:
     if rule is None:
         return F.lit(0.0)
     fill, centre, scale = (f"DOUBLE('{number!r}')" for number in rule)
-    return F.expr(f"(COALESCE(DOUBLE(`{name}`), {fill}) - {centre}) / {scale}")
+    filled = f"COALESCE(DOUBLE(`{name}`), {fill})"
+    return F.expr(f"(LEAST(GREATEST({filled}, {-_LARGEST_INPUT}), {_LARGEST_INPUT}) - {centre}) / {scale}")
 
 
 def _indicators(name: str, rule: CategoryRule) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.numeric import Value, flag
-from formbook.functions.probability import log_loss, squared_error
+from formbook.functions.probability import log_loss, squared_error, surprise
 from formbook.operators.groups import Groups, Step
 
 
@@ -43,7 +43,7 @@ def forecast_metrics(
         *(pick.alias(name) for name, pick in picks.items()),
     )
     size, winners = F.col("size"), F.col("winners")
-    uniform_loss = winners * log_loss(1 / size, F.lit(1)) + (size - winners) * log_loss(1 / size, F.lit(0))
+    uniform_loss = winners * surprise(1 / size) + (size - winners) * surprise(1 - 1 / size)
     return groups.groupBy(*by).agg(
         F.count("*").alias("races"),
         F.zeroifnull(F.sum(size)).alias("runner_count"),

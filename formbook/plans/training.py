@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from formbook.concurrency import map_concurrently
 from formbook.features import sets
 from formbook.functions.numeric import percent_text
-from formbook.functions.probability import log_loss
+from formbook.functions.probability import surprise
 from formbook.models.classifier import Classifier
 from formbook.models.examples import LABEL
 from formbook.models.importance import linear_weights, permutation_losses
@@ -243,8 +243,7 @@ def tune_boosted_trees(
     refitted.save(spark, f"{output_folder(spark, output)}/model")
 
     rate = F.avg(LABEL)
-    loss_of_rate = rate * log_loss(rate, F.lit(1)) + (1 - rate) * log_loss(rate, F.lit(0))
-    (constant_loss,) = table.training.rows.agg(loss_of_rate).first()
+    (constant_loss,) = table.training.rows.agg(rate * surprise(rate) + (1 - rate) * surprise(1 - rate)).first()
     settings = (recipe.learner.complete({**recipe.params, **trial.params}) for trial in trials)
     return small_table(
         spark,

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.calendar import month_label, or_unknown, parse_race_time, year_label
-from formbook.functions.numeric import Value
+from formbook.functions.numeric import Value, product
 from formbook.functions.probability import implied_probability, usable_odds, win_label
 from formbook.operators.groups import Grouping, Groups, Step, per_group
 from formbook.operators.joins import latest_per_key, lookup
@@ -38,7 +38,7 @@ def remove_margin(odds: str) -> Step:
         margin_free = {
             "overround": book - 1,
             "market_prob": implied_probability(odds) / book,
-            "fair_odds": usable_odds(odds) * book,
+            "fair_odds": product(usable_odds(odds), book),
         }
         return totals.withColumns(margin_free).drop("_book")
 

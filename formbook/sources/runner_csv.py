@@ -56,12 +56,13 @@ LEGACY_HEADERS = {
 _NUMERIC_FIELDS = {name: kind for name, kind in RUNNER_FIELDS.items() if kind != "string"}
 
 
-def parse_lines(lines: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:
+def parse_lines(lines: DataFrame, aliases: Mapping[str, str] | None = None, point_zero: bool = False) -> DataFrame:
     """Type each line after its file's first, which is the header.
 
     The result has ``line_id``, ``file_name``, ``reject_reason``, ``rejected_text`` and the runner
     columns, which are null throughout a rejected line. ``aliases`` maps further header spellings
-    to column names.
+    to column names. ``point_zero`` lets ``7.0`` stand for an integer, as pandas writes one in a
+    column with gaps.
     """
     body = (
         lookup(spread(lines), broadcast_if_small(_headers(lines, aliases or {})), ["file_name"])
@@ -70,7 +71,7 @@ def parse_lines(lines: DataFrame, aliases: Mapping[str, str] | None = None) -> D
         .withColumn("cells", F.transform("places", lambda place: null_if_missing(F.get("fields", place))))
     )
     cell = {name: F.col("cells")[index] for index, name in enumerate(RUNNER_FIELDS)}
-    numbers = {name: parse_number(cell[name], kind) for name, kind in _NUMERIC_FIELDS.items()}
+    numbers = {name: parse_number(cell[name], kind, point_zero) for name, kind in _NUMERIC_FIELDS.items()}
     typed = body.withColumns({**cell, **numbers, "cells": built_apart(F.col("cells"))})
     unparsed = F.array(*(cell[name].isNotNull() & F.isnull(name) for name in _NUMERIC_FIELDS))
     reason = (
@@ -107,7 +108,7 @@ def read_runner_csv(spark: SparkSession, location: str) -> DataFrame:
     through the ingest job, which quarantines them. Columns that no file has are left out.
     """
     lines = read_lines(spark, location).where(F.col("line_text") != "")
-    parsed = materialize(parse_lines(lines, LEGACY_HEADERS), "runner-csv")
+    parsed = materialize(parse_lines(lines, LEGACY_HEADERS, point_zero=True), "runner-csv")
     fault = rejected_lines(parsed).first()
     if fault:
         raise ValueError(f"{fault.file_name} has a faulty line ({fault.reject_reason}): {fault.line_text}")

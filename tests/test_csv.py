@@ -168,7 +168,7 @@ def test_a_later_delivery_corrects_an_earlier_one_for_other_jobs(spark, tmp_path
 
 def test_a_job_reads_csv_with_the_older_headers(spark, tmp_path):
     history = tmp_path / "history.csv"
-    history.write_text(",Horse,Race_ID,betfairSP\n0,A,1,2.0\n1,B,1,2.5\n\n2,C,1,5.0\n")
+    history.write_text(",Horse,Race_ID,betfairSP\n0,A,1,2.0\n1,B,1.0,2.5\n\n2,C,1,5.0\n")
     priced = fair_odds(spark, {"race_results": history}).orderBy("horse").collect()
     assert [row.fair_odds for row in priced] == pytest.approx([2.2, 2.75, 5.5])
     assert [row.is_favourite for row in priced] == [True, False, False]

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from itertools import cycle
 from statistics import fmean
 
 import numpy as np
@@ -241,3 +242,14 @@ def test_a_history_with_nothing_to_learn_gives_equal_chances(spark, tmp_path, hi
     data = write_tables(tmp_path, race_results=history, race_cards=[{"race_id": 1, "horse": name} for name in "AB"])
     assert [row.predicted_probability for row in training.train_and_score(spark, data).collect()] == [0.5, 0.5]
     assert [row.raw_prob for row in training.train_logistic(spark, data).collect()] == [None] * len(history)
+
+
+def test_absurd_cells_do_not_stop_training(spark, small_data, tmp_path):
+    rows = read_rows(small_data, "race_results")
+    for row, absurd in zip(rows[::50], cycle([1.7e308, -1.7e308, 5e-324])):
+        row |= {"days_since_last_run": absurd, "starting_price": absurd}
+    data = write_tables(tmp_path, race_results=rows)
+    found = frame(training.validate_against_market(spark, data, recipe=Recipe(grid=SMALL_GRID)).where("is_holdout"))
+    assert found.raw_prob.between(0, 1, inclusive="neither").all()
+    assert_sums_to_one(found, "market_prob")
+    assert_sums_to_one(found, "stacked_probability")
