@@ -12,10 +12,13 @@ from formbook import plans, streaming
 
 
 def jobs() -> dict[str, Callable]:
-    """Every public function of a job module that takes a session first."""
+    return {name: job for module in job_modules() for name, job in jobs_in(module).items()}
+
+
+def jobs_in(module: ModuleType) -> dict[str, Callable]:
+    """Every public function of the module that takes a session first."""
     return {
         name: function
-        for module in job_modules()
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import fields, replace
 from typing import Any
 
@@ -23,13 +23,16 @@ from formbook.sources.versions import save_table
 _NAMED_PARTS = {"feature_set": FEATURE_SETS, "learner": LEARNERS}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    known = jobs()
+def main(
+    argv: Sequence[str] | None = None, known: Mapping[str, Callable] | None = None, tables: Iterable[str] = TABLE_FIELDS
+) -> None:
+    """Run one of the ``known`` jobs, by default the racing jobs, on the ``tables`` that they may read."""
+    known = known or jobs()
     parser = _parser(known)
     arguments = parser.parse_args(argv)
     job = known[arguments.job]
     try:
-        options = _options(job, arguments)
+        options = _options(job, arguments, tables)
     except (TypeError, ValueError) as error:
         parser.error(f"{arguments.job}: {error}")
 
@@ -60,7 +63,7 @@ def _parser(known: Mapping[str, Callable]) -> argparse.ArgumentParser:
     return parser
 
 
-def _options(job: Callable, arguments: argparse.Namespace) -> dict[str, Any]:
+def _options(job: Callable, arguments: argparse.Namespace, tables: Iterable[str]) -> dict[str, Any]:
     """The job's keyword arguments, checked before a session is started."""
     signature = inspect.signature(job)
     options = {name: _json_or_text(value) for name, value in arguments.set}
@@ -68,7 +71,7 @@ def _options(job: Callable, arguments: argparse.Namespace) -> dict[str, Any]:
         changes = {field.name: options.pop(field.name) for field in fields(Recipe) if field.name in options}
         options["recipe"] = replace(signature.parameters["recipe"].default, **_with_named_parts(changes))
     if "data" in signature.parameters:
-        in_folder = {table: locate(arguments.data, table) for table in TABLE_FIELDS} if arguments.data else {}
+        in_folder = {table: locate(arguments.data, table) for table in tables} if arguments.data else {}
         options["data"] = in_folder | dict(arguments.table)
     if "output" in signature.parameters and arguments.output:
         options["output"] = arguments.output
