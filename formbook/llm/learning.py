@@ -12,6 +12,7 @@ from formbook.llm.frames import store, valid_text
 
 _CALIBRATION_SHARE = 4
 _MOST_NEWTON_STEPS = 100
+_PRIOR_PRECISION = 0.1
 
 
 def labelled_sample(
@@ -20,8 +21,8 @@ def labelled_sample(
     """A stored table of at most ``max_rows`` labelled texts: ``doc``, ``text``, ``label`` and ``calibrates``.
 
     Ids are drawn by hash, so the sample does not depend on how the tables are laid out. Labels other than
-    0 and 1, and ids with both, are left out; a repeated id counts once. ``calibrates`` sets a quarter of
-    the texts aside, all copies of a text on the same side.
+    0 and 1, and ids with both, are left out; a repeated id or text counts once. ``calibrates`` sets a
+    quarter of the texts aside.
     """
     doc, label = F.col(id_column).alias("doc"), F.col(label_column).cast("double").alias("label")
     drawn = (
@@ -39,6 +40,8 @@ def labelled_sample(
         .join(F.broadcast(drawn), "doc")
         .groupBy("doc", "label")
         .agg(F.max(valid_text("text")).alias("text"))
+        .groupBy("text", "label")
+        .agg(F.min("doc").alias("doc"))
         .withColumn("calibrates", F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_SHARE)) == 0)
     )
     return store(sample, "labelled-sample")
@@ -52,21 +55,25 @@ def fit_calibration(inputs: np.ndarray, labels: np.ndarray, prior: np.ndarray) -
     """Platt scaling: logistic weights for the columns of ``inputs``, then an intercept.
 
     Smoothed targets and a pull towards ``prior`` keep it sensible with few or separable rows, or none.
+    The inputs are centred for the fit, so that one which never varies keeps its prior weight.
     """
-    inputs = np.column_stack([inputs, np.ones(len(labels))])
+    centre = inputs.sum(axis=0) / max(1, len(labels))
+    inputs = np.column_stack([inputs - centre, np.ones(len(labels))])
+    prior = np.append(prior[:-1], prior[-1] + prior[:-1] @ centre)
     positives = labels.sum()
     targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
 
     def loss(weights: np.ndarray) -> float:
         logits = inputs @ weights
-        return np.sum(np.logaddexp(0, logits) - targets * logits) + np.sum((weights - prior) ** 2) / 2
+        return np.sum(np.logaddexp(0, logits) - targets * logits) + _PRIOR_PRECISION * np.sum((weights - prior) ** 2) / 2
 
     def newton_step(weights: np.ndarray) -> np.ndarray:
         chances = sigmoid(inputs @ weights)
-        curvature = (inputs.T * chances * (1 - chances)) @ inputs + np.eye(len(weights))
-        return np.linalg.solve(curvature, inputs.T @ (chances - targets) + weights - prior)
+        curvature = (inputs.T * chances * (1 - chances)) @ inputs + _PRIOR_PRECISION * np.eye(len(weights))
+        return np.linalg.solve(curvature, inputs.T @ (chances - targets) + _PRIOR_PRECISION * (weights - prior))
 
-    return minimize(loss, newton_step, prior)
+    weights = minimize(loss, newton_step, prior)
+    return np.append(weights[:-1], weights[-1] - weights[:-1] @ centre)
 
 
 def calibrated(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -35,8 +35,10 @@ _FEWEST_SPACED_LETTERS = 4
 _STEM_LENGTHS = (5, 6, 7, 8, 9, 40)
 _STEMS_PER_LANDMARK = 16
 _RELABELLINGS = 3
-# Weights of the highest margin, the second highest and the log of the sentence count, and an intercept.
-_PRIOR_CALIBRATION = np.array([3.0, 0.0, 0.0, 0.0])
+_SURE_MARGIN = 1.5
+# What a text's score rests on: its three highest margins and the log of its number of sentences.
+_EVIDENCE = ("highest", "second", "third", "size")
+_PRIOR_CALIBRATION = np.array([3.0, 0.0, 0.0, 0.0, 0.0])
 
 
 class Sentences(NamedTuple):
@@ -84,8 +86,8 @@ class ToxicityModel(NamedTuple):
     def evidence(self, sentences: Sentences, margins: np.ndarray) -> np.ndarray:
         """What a text's score is calibrated on. A sentence that it lacks counts as one without words."""
         counts, ranked = np.diff(sentences.by_text), np.append(margins[sentences.ranked(margins)], self.bias)
-        highest = [ranked[np.where(counts > place, sentences.by_text[:-1] + place, -1)] for place in range(2)]
-        return np.column_stack([*np.minimum(highest, 1.5), np.log1p(counts)])
+        highest = [ranked[np.where(counts > place, sentences.by_text[:-1] + place, -1)] for place in range(3)]
+        return np.column_stack([*np.minimum(highest, _SURE_MARGIN), np.log1p(counts)])
 
 
 def train_toxicity_model(
@@ -109,7 +111,7 @@ def train_toxicity_model(
     fitting = sample.where("NOT calibrates")
     rows, toxic = fitting.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if not 0 < toxic < rows:
-        constant = np.array([0.0, 0.0, 0.0, math.log((toxic + 1) / (rows - toxic + 1))])
+        constant = np.append(np.zeros(len(_EVIDENCE)), math.log((toxic + 1) / (rows - toxic + 1)))
         return ToxicityModel(Landmarks([], kernel), np.zeros(0), 0.0, constant)
 
     suspects, lookalikes = _choose_landmarks(fitting, landmarks // 2, kernel)
@@ -165,7 +167,7 @@ def _choose_landmarks(sample: DataFrame, count: int, kernel: SubsequenceKernel)
     """Words and word beginnings that are typical of toxic texts, and the clean words most like them."""
     stems = map_blocks(sample, _count_stems, "stem string, toxic long, clean long", MEMO_BLOCK_BYTES)
     stems = store(stems.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "stems")
-    typical = stems.where("toxic > clean").orderBy(F.expr("toxic / (clean + 2)").desc(), -F.length("stem"), "stem")
+    typical = stems.where("toxic > clean").orderBy(F.expr("SQRT(toxic) * LOG((toxic + 1) / (clean + 1))").desc(), -F.length("stem"), "stem")
     suspects: list[str] = []
     for (stem,) in typical.select("stem").limit(_STEMS_PER_LANDMARK * count).collect():
         if len(suspects) < count and not stem.startswith(tuple(suspects)):
@@ -241,12 +243,10 @@ def _fit_svm(toxic: np.ndarray, clean: Collection[np.ndarray], cost: float) -> n
 
 
 def _calibrate(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
-    names = ("highest", "second", "size")
-
     def work(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for _, sentences, margins in model.read(blocks):
-            yield dict(zip(names, model.evidence(sentences, margins).T))
+            yield dict(zip(_EVIDENCE, model.evidence(sentences, margins).T))
 
-    unseen = annotate(sample, work, "highest double, second double, size double", text=F.col("text"))
-    *evidence, outcomes = numbers(unseen.select(*names, "label").toArrow(), *names, "label")
+    unseen = annotate(sample, work, ", ".join(f"{name} double" for name in _EVIDENCE), text=F.col("text"))
+    *evidence, outcomes = numbers(unseen.select(*_EVIDENCE, "label").toArrow(), *_EVIDENCE, "label")
     return model._replace(calibration=fit_calibration(np.column_stack(evidence), outcomes, _PRIOR_CALIBRATION))
