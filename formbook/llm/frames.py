@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
@@ -23,6 +25,7 @@ Work = Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]]
 DOCUMENT_KEY = ("doc", "tag")
 
 _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SPLIT_BYTES = 4 * 2**20
 _SMALLEST_TASK_BYTES = 2**18
 _ROWS_PER_SALT = 1_000
@@ -37,10 +40,12 @@ def annotate(rows: DataFrame, work: Work, added: str, block_bytes: int = BLOCK_B
     """
     fields = StructType.fromDDL(added)
     schema, result = to_arrow_schema(fields), unused_name()
+    _prefer_small_batches(rows)
 
     def annotate_blocks(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for columns in work(_blocks(map(pa.RecordBatch.from_struct_array, structs), block_bytes)):
             yield to_batch(columns, schema).to_struct_array()
+        _return_free_memory()
 
     # Declared non-deterministic only so that a filter on the result does not compute it a second time.
     function = F.arrow_udf(annotate_blocks, fields).asNondeterministic()
@@ -52,10 +57,12 @@ def map_blocks(rows: DataFrame, work: Work, result: str | StructType, block_byte
     """A new table with the schema ``result``, of whatever ``work`` yields for each partition."""
     fields = StructType.fromDDL(result) if isinstance(result, str) else result
     schema = to_arrow_schema(fields)
+    _prefer_small_batches(rows)
 
     def map_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(_blocks(batches, block_bytes)):
             yield to_batch(columns, schema)
+        _return_free_memory()
 
     return rows.mapInArrow(map_partition, fields)
 
@@ -155,6 +162,20 @@ def _document_key(id_column: str, text_column: str) -> tuple[Column, Column]:
     return F.col(id_column).cast("long"), F.hash(utf8(text_column))
 
 
+def _prefer_small_batches(rows: DataFrame) -> None:
+    """A task holds several copies of a batch outside the JVM's heap. A size that the session names is kept."""
+    conf = rows.sparkSession.conf
+    if conf.get(_ARROW_BATCH_BYTES, None) is None:
+        conf.set(_ARROW_BATCH_BYTES, "8000000")
+
+
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and would otherwise each keep the most memory that they ever used."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if "text" in batch.schema.names:
