@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,26 +38,19 @@ def exchange(
     send: Work,
     record: str,
     partitions: int,
-    receive: Work,
-    result: str,
     arrange: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None,
-) -> DataFrame:
-    """Shuffle the records that ``send`` makes from ``rows``, and return what ``receive`` makes of them.
+) -> Shuffled:
+    """Shuffle the records that ``send`` makes from ``rows``.
 
     ``record`` is their DDL schema, of integer and binary columns without nulls. ``send`` also yields
-    ``route``, the number of the partition to go to. ``receive`` reads all the records of one partition,
-    pack by pack. ``arrange`` may reorder the records that a task has buffered; packs keep that order.
+    ``route``, the number of the partition to go to. ``arrange`` may reorder the records that a task has
+    buffered; packs keep that order.
     """
     schema = to_arrow_schema(StructType.fromDDL(f"{ROUTE} int, {record}"), prefers_large_types=True)
     strides = [1]
     while strides[0] * MOST_DESTINATIONS < partitions:
         strides.insert(0, strides[0] * MOST_DESTINATIONS)
 
-    def unpack(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            for count, pack in zip(block["records"].to_pylist(), block["pack"]):
-                yield _unpack(pack.as_buffer(), count, schema)
-
     def hop(source: Work, stride: int) -> Work:
         def pack_by_destination(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for records in buffered(to_batch(columns, schema) for columns in source(blocks)):
@@ -64,10 +58,25 @@ def exchange(
 
         return pack_by_destination
 
-    for source, stride in zip([send, *[unpack] * len(strides)], strides):
-        packs = map_blocks(rows, hop(source, stride), _PACKS)
-        rows = packs.repartitionById(math.ceil(partitions / stride), "destination")
-    return map_blocks(rows, lambda blocks: receive(unpack(blocks)), result)
+    for stride in strides:
+        packs = map_blocks(rows, hop(send, stride), _PACKS)
+        rows, send = packs.repartitionById(math.ceil(partitions / stride), "destination"), _on_records(iter, schema)
+    return Shuffled(rows, schema, partitions)
+
+
+class Shuffled(NamedTuple):
+    """Records at their destinations. ``work`` reads all those of one partition, pack by pack."""
+
+    packs: DataFrame
+    schema: pa.Schema
+    partitions: int
+
+    def map(self, work: Work, result: str) -> DataFrame:
+        return map_blocks(self.packs, _on_records(work, self.schema), result)
+
+    def forward(self, work: Work, record: str) -> Shuffled:
+        """Shuffle the records that ``work`` makes in turn, without their passing through the JVM as rows."""
+        return exchange(self.packs, _on_records(work, self.schema), record, self.partitions)
 
 
 def buffered(batches: Iterator[pa.RecordBatch], size: int = _BUFFER_BYTES) -> Iterator[pa.RecordBatch]:
@@ -92,6 +101,15 @@ def gather(batches: Iterator[pa.RecordBatch], *names: str) -> list[np.ndarray]:
     return [np.concatenate(parts.pop(0) or [np.zeros(0, np.int64)]) for _ in names]
 
 
+def _on_records(work: Work, schema: pa.Schema) -> Work:
+    def unpack(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            for count, pack in zip(block["records"].to_pylist(), block["pack"]):
+                yield _unpack(pack.as_buffer(), count, schema)
+
+    return lambda blocks: work(unpack(blocks))
+
+
 def _packs(records: pa.RecordBatch, stride: int) -> Columns:
     destinations = records[ROUTE].to_numpy() // stride
     # A task's destinations are few and consecutive, and 16-bit keys get NumPy's radix sort.

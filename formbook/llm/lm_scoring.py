@@ -208,7 +208,7 @@ def _predictor_table(grams: DataFrame, distinct_grams: int, table_bits: int) ->
     def receive(packs: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield dict(zip(("slot", "entry"), table_entries(*_sum_by_key(*gather(packs, *names)))))
 
-    entries = exchange(grams, send, "key long, zeros long, ones long", partitions, receive, "slot int, entry long")
+    entries = exchange(grams, send, "key long, zeros long, ones long", partitions).map(receive, "slot int, entry long")
     table = np.zeros(1 << table_bits, np.int64)
     for part in entries.toArrow().to_batches():
         table[part["slot"].to_numpy()] = part["entry"].to_numpy()

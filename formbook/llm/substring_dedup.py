@@ -115,12 +115,12 @@ def _walks(texts: DataFrame, width: int) -> DataFrame:
             coordinates = {name: edges[name].take(rows) for name in (*DOCUMENT_KEY, "position")}
             yield {ROUTE: mix(hashes) % partitions, "key": hashes >> 64 - key_bits, **coordinates}
 
-    def send_to_document(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for steps in blocks:
-            yield {ROUTE: mix(steps["doc"].to_numpy()) % partitions, **dict(zip(steps.schema.names, steps.columns))}
+    def send_steps(edges: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        steps = _steps_to_sources(edges)
+        yield {ROUTE: mix(steps["doc"]) % partitions, **steps}
 
-    steps = exchange(texts, send_edges, _EDGE, partitions, _steps_to_sources, _STEP)
-    return exchange(steps, send_to_document, _STEP, partitions, _chain_steps, f"{_STEP}, edges int")
+    steps = exchange(texts, send_edges, _EDGE, partitions).forward(send_steps, _STEP)
+    return steps.map(_chain_steps, f"{_STEP}, edges int")
 
 
 def _edges(block: pa.RecordBatch, width: int) -> pa.RecordBatch:
@@ -165,7 +165,7 @@ def _rows_with_equals(keys: np.ndarray) -> np.ndarray:
     return np.sort(order[~(heads & np.append(heads[1:], True)[: len(heads)])])
 
 
-def _steps_to_sources(packs: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _steps_to_sources(packs: Iterator[pa.RecordBatch]) -> Columns:
     """Point every later occurrence of an edge at its first."""
     columns = gather(packs, "key", "doc", "tag", "position")
     shared = _rows_with_equals(columns[0])
@@ -175,7 +175,7 @@ def _steps_to_sources(packs: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     later, source = order[ranges(starts + 1, sizes - 1)], np.repeat(order[starts], sizes - 1)
     by_document = np.lexsort((positions[later], docs[later]))
     later, source = later[by_document], source[by_document]
-    yield {
+    return {
         "doc": docs[later],
         "tag": tags[later],
         "position": positions[later],

@@ -130,7 +130,8 @@ def find_repeated_bytes(
     def merge(pieces: pa.RecordBatch) -> pa.RecordBatch:
         return pieces.take(merge_sorted_runs(_anchor_bytes(pieces, min_bytes)))
 
-    return exchange(texts, send, _PIECE, partitions, lambda packs: _repeats_across_shards(packs, min_bytes), _SPAN, merge)
+    shuffled = exchange(texts, send, _PIECE, partitions, merge)
+    return shuffled.map(lambda packs: _repeats_across_shards(packs, min_bytes), _SPAN)
 
 
 def _shards(blocks: Iterator[pa.RecordBatch], width: int) -> Iterator[_Shard]:

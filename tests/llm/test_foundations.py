@@ -69,7 +69,7 @@ def test_exchange_delivers_every_record_in_one_hop_or_several(spark, monkeypatch
             yield {ROUTE: ids % 11, "value": (ids - 500) << 54, "body": pa.array([b"x" * (id % 5) for id in ids])}
 
     fields = "value long, body binary"
-    result = exchange(spark.range(1000, numPartitions=3), send, fields, 11, lambda packs: packs, fields)
+    result = exchange(spark.range(1000, numPartitions=3), send, fields, 11).map(lambda packs: packs, fields)
     rows = result.withColumn("partition", F.spark_partition_id()).collect()
     assert sorted(map(tuple, rows)) == [((id - 500) << 54, b"x" * (id % 5), id % 11) for id in range(1000)]
 
