@@ -25,8 +25,9 @@ ORDERS = 6
 END = ord("\n")
 CHECK_BITS = 10
 
-_COUNT_BITS = 27
-_MOST_COUNT = 2**_COUNT_BITS - 1
+_COUNT_BITS = 11
+# What the codes of a counter stand for: small counts exactly, and larger ones in steps of 1.5%.
+_COUNTS = np.append(np.arange(66), 66 * 1.015 ** np.arange(2**_COUNT_BITS - 66)).astype(np.float32)
 _PSEUDO_COUNT = np.float32(0.2)
 _CONFIDENCE_STEPS = (2, 4, 16, 128)
 _GATES = (ORDERS + 1) * (len(_CONFIDENCE_STEPS) + 1) * 8
@@ -62,9 +63,9 @@ def table_entries(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> tupl
     """Slots and their packed entries, from distinct keys. The most frequent context gets a contested slot."""
     order = np.lexsort((keys, -(zeros + ones), keys >> CHECK_BITS))
     winners = order[runs(keys[order] >> CHECK_BITS)[0]]
-    keys, zeros, ones = keys[winners], zeros[winners], ones[winners]
-    scale = 1 + np.maximum(zeros, ones) // (_MOST_COUNT + 1)
-    return keys >> CHECK_BITS, keys << 2 * _COUNT_BITS | zeros // scale << _COUNT_BITS | ones // scale
+    zeros, ones = (np.searchsorted(_COUNTS, counts[winners], "right") - 1 for counts in (zeros, ones))
+    entries = keys[winners] << 2 * _COUNT_BITS | zeros << _COUNT_BITS | ones
+    return keys[winners] >> CHECK_BITS, entries.astype(np.int32)
 
 
 class Evidence(NamedTuple):
@@ -102,9 +103,8 @@ class ContextMixer(NamedTuple):
         """With ``counted``, each bit's own occurrence is taken out of the counts, as if it were yet to be seen."""
         keys, so_far, bits = context_keys(grams, len(self.table).bit_length() - 1)
         entries = self.table[keys >> CHECK_BITS]
-        entries *= (entries ^ keys << 2 * _COUNT_BITS) >> 2 * _COUNT_BITS == 0
-        zeros = (entries >> _COUNT_BITS & _MOST_COUNT).astype(np.float32)
-        ones = (entries & _MOST_COUNT).astype(np.float32)
+        entries *= (entries ^ keys.astype(np.int32) << 2 * _COUNT_BITS) >> 2 * _COUNT_BITS == 0
+        zeros, ones = (_COUNTS.take(entries >> shift & len(_COUNTS) - 1) for shift in (_COUNT_BITS, 0))
         if counted:
             zeros, ones = np.maximum(zeros - (bits == 0), 0), np.maximum(ones - (bits == 1), 0)
         seen = zeros + ones

@@ -41,7 +41,7 @@ _LONGEST_FREQUENT_WORD = 64
 _BLOCK_BYTES = 2 * 2**20
 _GRAMS_PER_LEARNER = 100_000
 _GRAMS_PER_PARTITION = 100_000
-_SLOTS_PER_GRAM = 16
+_SLOTS_PER_GRAM = 8
 _COST_CACHE_BITS = 21
 
 
@@ -54,7 +54,7 @@ class LanguageModel(NamedTuple):
 
 
 def train_language_model(docs: DataFrame, max_table_bits: int = 22, text_column: str = "text") -> LanguageModel:
-    """Learn from every text. The predictors' table has at most ``2 ** max_table_bits`` slots of 8 bytes.
+    """Learn from every text. The predictors' table has at most ``2 ** max_table_bits`` slots of 4 bytes.
 
     A null text is empty, and repeated rows count each time. Without any rows, the mixer gives every byte
     the same chance. The model does not depend on how the input is partitioned.
@@ -208,8 +208,8 @@ def _predictor_table(grams: DataFrame, distinct_grams: int, table_bits: int) ->
     def receive(packs: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield dict(zip(("slot", "entry"), table_entries(*_sum_by_key(*gather(packs, *names)))))
 
-    entries = exchange(grams, send, "key long, zeros long, ones long", partitions).map(receive, "slot int, entry long")
-    table = np.zeros(1 << table_bits, np.int64)
+    entries = exchange(grams, send, "key long, zeros long, ones long", partitions).map(receive, "slot int, entry int")
+    table = np.zeros(1 << table_bits, np.int32)
     for part in entries.toArrow().to_batches():
         table[part["slot"].to_numpy()] = part["entry"].to_numpy()
     return table
