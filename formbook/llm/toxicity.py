@@ -97,7 +97,7 @@ def train_toxicity_model(
     max_rows: int = 12_000,
     landmarks: int = 320,
     kernel: SubsequenceKernel = SubsequenceKernel(),
-    cost: float = 2.0,
+    cost: float = 0.5,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
@@ -114,7 +114,8 @@ def train_toxicity_model(
         constant = np.append(np.zeros(len(_EVIDENCE)), math.log((toxic + 1) / (rows - toxic + 1)))
         return ToxicityModel(Landmarks([], kernel), np.zeros(0), 0.0, constant)
 
-    suspects, lookalikes = _choose_landmarks(fitting, landmarks // 2, kernel)
+    # With few toxic texts, further suspects would only be words that these share by chance.
+    suspects, lookalikes = _choose_landmarks(fitting, min(landmarks // 2, 2 * toxic), kernel)
     chosen = Landmarks(suspects + lookalikes, kernel)
     whitening = chosen.whitening()
     # The first guess scores the suspect landmarks 1 and their harmless lookalikes 0.
