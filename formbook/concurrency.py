@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,7 +24,11 @@ def map_concurrently(
     """
     pool = ThreadPoolExecutor(max_workers=at_once)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def run_concurrently(spark: SparkSession, *parts: Callable[[], Result]) -> list[Result]:
+    return map_concurrently(spark, lambda part: part(), parts)

@@ -75,6 +75,10 @@ class Groups(ABC):
     def sums_to_date(self, rows: DataFrame, time: str, sums: Measures) -> DataFrame:
         """Sums over all rows whose ``time`` is not later than this row's. Null times come last."""
 
+    @abstractmethod
+    def max_before(self, rows: DataFrame, time: str, values: Mapping[str, Column]) -> DataFrame:
+        """Maxima over the rows whose integer ``time`` is less than this row's. Null times take no part."""
+
 
 class WholeGroups(Groups):
     """Window functions: each group passes through one task."""
@@ -113,6 +117,11 @@ class WholeGroups(Groups):
             rows = rows.withColumns({name: F.zeroifnull(F.sum(value).over(so_far)) for name, value in measures.items()})
         return rows
 
+    def max_before(self, rows, time, values):
+        earlier = self._in_order([time]).rangeBetween(Window.unboundedPreceding, -1)
+        dated = F.isnotnull(time)
+        return rows.withColumns({name: F.max(F.when(dated, value)).over(earlier) for name, value in values.items()})
+
     def _in_order(self, order: Sequence[Value], context: Sequence[str] = ()):
         return Window.partitionBy(*self.keys, *context).orderBy(*order)
 
@@ -176,6 +185,11 @@ class SplitGroups(Groups):
             tables.append((to_date.select(*group, time, *measures), [*group, time]))
         return _attach(rows, tables)
 
+    def max_before(self, rows, time, values):
+        maxima = (F.max(value).alias(name) for name, value in values.items())
+        steps = rows.where(F.isnotnull(time)).groupBy(*self.keys, time).agg(*maxima)
+        return _attach(rows, [(ordering.earlier_maxima(steps, self.keys, time, list(values)), [*self.keys, time])])
+
     def _ladder(self, rows: DataFrame, values: Sequence[Value]) -> DataFrame:
         """Each group's distinct values, with how many tie with, reach up to and exist beside them."""
         group = [*self.keys, "_index"]

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formbook.sources.small import broadcast_if_small
+
+_ROWS_PER_SALT = 1_000
+_MOST_HOT_KEYS = 1_000
+_HOT_KEY_SAMPLE = 0.02
 _FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "double", "date", "timestamp_ntz"}
 
 
@@ -21,6 +27,25 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _null_safe_join(rows, table, keys, "left")
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column) -> DataFrame:
+    """As :func:`lookup`, but dealing the rows of frequent keys over many tasks, by a column that varies among them.
+
+    A sample finds the frequent keys, so ``rows`` is read twice. It shapes only the plan, and a key that misses
+    the list holds under a thousandth of the rows.
+    """
+    salts, salt = (f"_{name}_{uuid.uuid4().hex}" for name in ("salts", "salt"))
+    needed = F.ceil(F.count("*") / (_HOT_KEY_SAMPLE * _ROWS_PER_SALT))
+    counted = rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*keys).agg(needed.alias(salts))
+    hot = broadcast_if_small(counted.where(F.col(salts) > 1).orderBy(F.desc(salts), *keys).limit(_MOST_HOT_KEYS))
+    if hot.isEmpty():
+        return lookup(rows, table, keys)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = F.least(F.coalesce(salts, F.lit(1)), F.lit(tasks))
+    dealt = lookup(rows, hot, keys).withColumn(salt, F.pmod(F.xxhash64(spread_by), ways))
+    copied = lookup(table, hot, keys).withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return lookup(dealt.drop(salts), copied.drop(salts), [*keys, salt]).drop(salt)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
     """Keep each key's row that comes last by ``order``; rows that tie must be copies.
 

@@ -12,11 +12,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from formbook.functions.numeric import Value
-from formbook.operators.joins import lookup
+from formbook.operators.joins import lookup, salted_lookup
 from formbook.sources.small import broadcast_if_small
 from formbook.sources.workspace import checkpoint
 
@@ -116,11 +116,29 @@ def running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[Value], s
     return result.drop(_SLICE)
 
 
+def earlier_maxima(rows: DataFrame, keys: Sequence[str], order: str, names: Sequence[str]) -> DataFrame:
+    """Replace each named column by its maximum over the group's rows before this one."""
+    sliced = checkpoint(rows.repartitionByRange(*keys, order).withColumn(_SLICE, F.spark_partition_id()))
+    earlier_rows = Window.partitionBy(_SLICE, *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    carried = {name: f"_carried_{name}" for name in names}
+    carry = (
+        sliced.groupBy(*keys, _SLICE)
+        .agg(*(F.max(name).alias(name) for name in names))
+        .select(*keys, _SLICE, *(F.max(name).over(_earlier_slices(keys)).alias(carried[name]) for name in names))
+    )
+    within = sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), _SLICE).withColumns(
+        {name: F.max(name).over(earlier_rows) for name in names}
+    )
+    combined = lookup(within, broadcast_if_small(carry), [*keys, _SLICE])
+    return combined.withColumns({name: F.greatest(name, carried[name]) for name in names}).select(*rows.columns)
+
+
 def rank_rows(rows: DataFrame, value: str, name: str) -> DataFrame:
     """1 plus the number of rows in the whole table with a lower ``value``; null for a null."""
     counts = rows.where(F.col(value).isNotNull()).groupBy(value).agg(F.count("*").alias("_tied"))
     ladder = running_sums(counts, [], [value], {"_at_most": F.col("_tied")})
-    return lookup(rows, ladder.select(value, (F.col("_at_most") - F.col("_tied") + 1).alias(name)), [value])
+    ranks = ladder.select(value, (F.col("_at_most") - F.col("_tied") + 1).alias(name))
+    return salted_lookup(rows, ranks, [value], F.col(rows.columns[0]))
 
 
 def rank_report(report: DataFrame, name: str, *order: Value) -> DataFrame:
@@ -129,5 +147,8 @@ def rank_report(report: DataFrame, name: str, *order: Value) -> DataFrame:
 
 
 def _sum_of_earlier_slices(total: str, group: Sequence[str]) -> Column:
-    earlier = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    return F.zeroifnull(F.sum(total).over(earlier))
+    return F.zeroifnull(F.sum(total).over(_earlier_slices(group)))
+
+
+def _earlier_slices(group: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)

@@ -2,29 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formbook.operators.joins import latest_per_key, matching, not_matching
+from formbook.operators.joins import latest_per_key, matching, not_matching, salted_lookup
 from formbook.schema import Fields, ddl
-from formbook.sources.small import MAX_BROADCAST_ROWS, small_table
-from formbook.sources.versions import FULL, Version, complete_versions, next_number, publish, size_in_bytes
+from formbook.sources.key_ranges import KeyRange, measure_ranges, touched_ranges, write_ranges
+from formbook.sources.small import MAX_BROADCAST_ROWS, broadcast_if_small, small_table
+from formbook.sources.versions import (
+    FULL,
+    Version,
+    complete_versions,
+    load_document,
+    mark_complete,
+    new_version_path,
+    next_number,
+    publish,
+    save_document,
+    size_in_bytes,
+)
 
 # Sorts before FULL, so a full version follows the changes of the same batch that it absorbed.
 _CHANGES = "changes"
+_RANGES = "_ranges"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A full version, sorted by key, plus the changes since; the two are merged when read.
 
-    A batch writes only the rows that it changes, and reads only those parts of a large full version
-    that hold its values of the first key. After ``max_changes`` batches the changes are folded into
-    a new full version. Older versions are not read once the next batch is done, and their owner may
-    then remove them.
+    A batch writes only the rows that it changes. A full version of over ``worth_skipping_bytes`` lists its
+    files by their range of the first key, an integer or text, and a batch reads only the ranges that it
+    touches. After ``max_changes`` batches the changes are folded into a new full version, which rewrites
+    the ranges that they touch and lists the others where they are.
     """
 
     spark: SparkSession
@@ -33,16 +46,17 @@ class KeyedTable:
     keys: Sequence[str]
     max_changes: int = 64
     worth_skipping_bytes: int = 2**30
+    rows_per_range: int = 2_000_000
 
     def read(self, only: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current rows, or those from ``before`` a batch; ``only`` lists wanted key values."""
         full, changes = self._live_versions(before)
-        rows = self._scan(changes, only)
-        if len(changes) > 1:
-            rows = latest_per_key(rows, self.keys, "_batch")
+        rows = self._scan([version.path for version in changes])
+        changed_keys, wanted = rows.select(*self.keys), self._filter_for(only)
+        rows = latest_per_key(wanted(rows), self.keys, "_batch") if len(changes) > 1 else wanted(rows)
         if full:
-            stored = self._scan([full], only).where(self._skipping(full, only))
-            rows = not_matching(stored, self._scan(changes).select(*self.keys)).unionByName(rows) if changes else stored
+            stored = wanted(self._scan_full(full, only))
+            rows = not_matching(stored, changed_keys).unionByName(rows) if changes else stored
         return self._present(rows)
 
     def load(self, rows: DataFrame) -> DataFrame:
@@ -60,9 +74,8 @@ class KeyedTable:
         if not self._written_by(batch):
             if batch < self.next_batch():
                 raise ValueError(f"{self.folder} is already past batch {batch}")
-            self._write(rows, batch, _CHANGES, F.lit(False) if delete_if is None else delete_if.eqNullSafe(True))
-            if len(self._live_versions()[1]) >= self.max_changes:
-                self._write_full(self.read(), batch)
+            publish(self._as_stored(rows, batch, delete_if), self.folder, number=batch, kind=_CHANGES)
+            self._fold_changes(batch)
         return self.rows_of(batch)
 
     def keep_latest(self, batch: int, rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -77,7 +90,7 @@ class KeyedTable:
 
     def rows_of(self, batch: int) -> DataFrame:
         """The rows that a committed batch inserted or replaced."""
-        return self._present(self._scan(self._written_by(batch)[:1]))
+        return self._present(self._scan([version.path for version in self._written_by(batch)[:1]]))
 
     def next_batch(self) -> int:
         return next_number(self.spark, self.folder)
@@ -93,28 +106,71 @@ class KeyedTable:
                 full, changes = (version, []) if version.kind == FULL else (full, [*changes, version])
         return full, changes
 
-    def _skipping(self, full: Version, only: DataFrame | None) -> Column:
-        """A filter on the first key, by which Parquet's statistics rule out most of a sorted version."""
-        key = self.keys[0]
-        if only is None or key not in only.columns or size_in_bytes(self.spark, full.path) < self.worth_skipping_bytes:
-            return F.lit(True)
-        wanted = [value for (value,) in only.select(key).distinct().take(MAX_BROADCAST_ROWS + 1)]
-        return F.col(key).isin(wanted) if len(wanted) <= MAX_BROADCAST_ROWS and None not in wanted else F.lit(True)
-
-    def _scan(self, versions: Sequence[Version], only: DataFrame | None = None) -> DataFrame:
+    def _filter_for(self, only: DataFrame | None) -> Callable[[DataFrame], DataFrame]:
+        """Part of a key, such as a race, may be shared by very many rows, so that join is broadcast or salted."""
+        if only is None:
+            return lambda rows: rows
+        wanted = only.distinct()
+        if set(only.columns) == set(self.keys):
+            return lambda rows: matching(rows, wanted)
+        if (few := broadcast_if_small(wanted)) is not wanted:
+            return lambda rows: matching(rows, few)
+        marked, whole_key = wanted.withColumn("_wanted", F.lit(True)), F.struct(*self.keys)
+        return lambda rows: salted_lookup(rows, marked, only.columns, whole_key).where("_wanted").drop("_wanted")
+
+    def _scan_full(self, full: Version, only: DataFrame | None) -> DataFrame:
+        key, ranges = self.keys[0], self._ranges(full)
+        if ranges is None:
+            return self._scan([full.path])
+        if only is None or key not in only.columns:
+            return self._scan_ranges(ranges)
+        rows = self._scan_ranges(touched_ranges(ranges, only, key))
+        # A short list of values also lets Parquet skip pages within the touched files.
+        values = [value for (value,) in only.select(key).distinct().take(MAX_BROADCAST_ROWS + 1)]
+        return rows.where(F.col(key).isin(values)) if len(values) <= MAX_BROADCAST_ROWS and None not in values else rows
+
+    def _ranges(self, full: Version | None) -> list[KeyRange] | None:
+        """A large full version's files, with paths from the table's folder; None for a small one."""
+        if full is None or not complete_versions(self.spark, f"{full.path}/{_RANGES}"):
+            return None
+        return [KeyRange(*listed) for listed in load_document(self.spark, f"{full.path}/{_RANGES}")]
+
+    def _scan_ranges(self, ranges: Sequence[KeyRange]) -> DataFrame:
+        return self._scan([f"{self.folder}/{found.path}" for found in ranges])
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
         schema = ddl({**self.fields, "_deleted": "boolean", "_batch": "bigint"})
-        if not versions:
+        if not paths:
             return small_table(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).parquet(*(version.path for version in versions))
-        return rows if only is None else matching(rows, only.distinct())
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _present(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("_deleted")).drop("_deleted", "_batch")
 
-    def _write_full(self, rows: DataFrame, batch: int) -> None:
-        self._write(rows.select(*self.fields).orderBy(*self.keys), batch, FULL, F.lit(False))
-
-    def _write(self, rows: DataFrame, batch: int, kind: str, deleted: Column) -> None:
+    def _fold_changes(self, batch: int) -> None:
+        full, changes = self._live_versions()
+        if len(changes) < self.max_changes:
+            return
+        ranges = self._ranges(full)
+        if ranges is None:
+            self._write_full(self.read(), batch)
+            return
+        changed = self._scan([version.path for version in changes])
+        touched = touched_ranges(ranges, changed, self.keys[0])
+        unchanged = not_matching(self._scan_ranges(touched), changed.select(*self.keys))
+        merged = self._present(unchanged.unionByName(latest_per_key(changed, self.keys, "_batch")))
+        self._write_full(merged, batch, untouched=list(set(ranges) - set(touched)))
+
+    def _write_full(self, rows: DataFrame, batch: int, untouched: Sequence[KeyRange] = ()) -> None:
+        path = new_version_path(self.spark, self.folder, batch)
+        write_ranges(self._as_stored(rows, batch), self.keys, f"{path}/rows", self.rows_per_range, untouched)
+        if untouched or size_in_bytes(self.spark, path) >= self.worth_skipping_bytes:
+            name, written = path.rpartition("/")[2], measure_ranges(self._scan([path]), self.keys[0])
+            own = (found._replace(path=found.path[found.path.rindex(name) :]) for found in written)
+            save_document(self.spark, [*untouched, *own], f"{path}/{_RANGES}")
+        mark_complete(self.spark, path)
+
+    def _as_stored(self, rows: DataFrame, batch: int, delete_if: Column | None = None) -> DataFrame:
         typed = [f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in self.fields.items()]
-        stored = rows.withColumn("_deleted", deleted).selectExpr(*typed, "_deleted", f"BIGINT({batch}) AS _batch")
-        publish(stored, self.folder, number=batch, kind=kind)
+        deleted = F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)
+        return rows.withColumn("_deleted", deleted).selectExpr(*typed, "_deleted", f"BIGINT({batch}) AS _batch")

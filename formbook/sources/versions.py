@@ -11,19 +11,19 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.sources.small import small_table
-from formbook.sources.workspace import scratch_path
+from formbook.sources.workspace import resolve, scratch_path
 
 FULL = "full"
 
 _MARKER = "_SUCCESS"
 _WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-_VERSION_NAME = re.compile(r"v(\d+)-([a-z]+)-[0-9a-f]+")
+_VERSION_NAME = re.compile(rf"(?<=/)v(\d+)-([a-z]+)-[0-9a-f]+(?=/{_MARKER})")
 
 
 class Version(NamedTuple):
@@ -34,9 +34,10 @@ class Version(NamedTuple):
 
 def complete_versions(spark: SparkSession, folder: str) -> list[Version]:
     """The finished versions in ``folder``, oldest first."""
-    file_system, markers = _resolve(spark, f"{folder}/v*/{_MARKER}")
-    names = (status.getPath().getParent().getName() for status in file_system.globStatus(markers) or [])
-    matches = filter(None, map(_VERSION_NAME.fullmatch, names))
+    file_system, markers = resolve(spark, f"{folder}/v*/{_MARKER}")
+    # One string for all paths, since every call into the JVM is a round trip.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(markers))
+    matches = _VERSION_NAME.finditer(spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths))
     return sorted(Version(int(match[1]), match[2], f"{folder}/{match[0]}") for match in matches)
 
 
@@ -59,7 +60,7 @@ def new_version_path(spark: SparkSession, folder: str, number: int | None = None
 
 def mark_complete(spark: SparkSession, path: str) -> None:
     """Finish a version that was assembled from several writes."""
-    file_system, marker = _resolve(spark, f"{path}/{_MARKER}")
+    file_system, marker = resolve(spark, f"{path}/{_MARKER}")
     file_system.createNewFile(marker)
 
 
@@ -100,22 +101,26 @@ def load_document(spark: SparkSession, folder: str) -> Any:
     return json.loads(spark.read.text(latest_path(spark, folder)).first().value)
 
 
+def remembered(spark: SparkSession, folder: str, compute: Callable[[], Any]) -> Any:
+    """The document in ``folder``; if there is none yet, ``compute`` it and save it there."""
+    if complete_versions(spark, folder):
+        return load_document(spark, folder)
+    content = compute()
+    save_document(spark, content, folder)
+    return content
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.getContentSummary(path).getLength()
 
 
 def absolute_path(spark: SparkSession, location: str) -> str:
     """The location's path from the root of its file system, without scheme or host."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).toUri().getPath()
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """Where a job writes: the caller's folder, or else a new one in the shared folder."""
     return str(output).rstrip("/") if output else scratch_path(spark, "output")
-
-
-def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -6,6 +6,9 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _folder_lock = threading.Lock()
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,14 +46,34 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, label: str = "table") -> DataFrame:
+def materialize(rows: DataFrame, label: str = "table", partition_by: Sequence[str] | None = None) -> DataFrame:
     """Compute ``rows`` now as Parquet, so that later readers can prune columns and know the size."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    _short_lived.get([]).append(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the tables that :func:`materialize` wrote within it."""
+    paths: list[str] = []
+    outer = _short_lived.set(paths)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for file_system, path in (resolve(spark, location) for location in paths):
+            file_system.delete(path, True)
+
+
+def resolve(spark: SparkSession, location: str):
+    """A location's Hadoop file system and path."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 @cache
 def _temporary_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="formbook-", ignore_cleanup_errors=True)

@@ -6,13 +6,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from formbook.sources.workspace import short_lived_tables
+
 FILES_PER_BATCH = 10_000
 
 
 def follow(stream: DataFrame, apply: Callable[[DataFrame, int], None], folder: str, every: str | None = None) -> None:
     """Hand each micro-batch and its number to ``apply``, recording progress under ``folder``."""
+
+    def apply_and_release(rows: DataFrame, batch: int) -> None:
+        with short_lived_tables(rows.sparkSession):
+            apply(rows, batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{folder}/progress")
+    writer = stream.writeStream.foreachBatch(apply_and_release).option("checkpointLocation", f"{folder}/progress")
     query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from formbook.functions.probability import log_loss, squared_error, win_label
 from formbook.operators.joins import lookup
-from formbook.racing.forecasts import FORECAST_KEY, Forecasts, scale_scores
+from formbook.racing.forecasts import Forecasts, scale_scores
 from formbook.racing.result_store import MESSAGE_HEADER, ResultStore
 from formbook.schema import RUNNER_KEY, RUNNER_KEY_FIELDS
 from formbook.sources.keyed_table import KeyedTable
@@ -78,15 +78,15 @@ def stream_forecast_monitor(
     deciding = ResultStore(spark, f"{folder}/deciding_messages", columns)
     days = KeyedTable(spark, f"{folder}/daily_losses", {**_DAY_KEY, **_DAY_SUMS}, list(_DAY_KEY))
     scaled = Forecasts.of(read_table(spark, data, "forecasts")).per_race(scale_scores)
-    forecasts = KeyedTable(spark, f"{folder}/forecasts", _FORECAST_FIELDS, FORECAST_KEY).commit(
-        0, scaled.where(F.isnotnull("predicted_probability"))
-    )
+    forecasts = KeyedTable(spark, f"{folder}/forecasts", _FORECAST_FIELDS, (*RUNNER_KEY, "forecaster"))
+    forecasts.load(scaled.where(F.isnotnull("predicted_probability")))
 
     def apply(messages: DataFrame, batch: int) -> None:
         new = deciding.apply(messages, batch)
         replaced = deciding.table.read(only=new.select(*RUNNER_KEY), before=batch)
         signed = new.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
-        changes = _daily_changes(signed.where(~F.col("withdrawn")).join(forecasts, list(RUNNER_KEY)))
+        settled = signed.where(~F.col("withdrawn")).join(forecasts.read(only=new.select(*RUNNER_KEY)), list(RUNNER_KEY))
+        changes = _daily_changes(settled)
         updated = lookup(changes, days.read(before=batch), list(_DAY_KEY)).withColumns(
             {name: F.zeroifnull(name) + F.col(f"{name}_change") for name in _DAY_SUMS}
         )

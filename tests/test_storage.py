@@ -7,13 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from formbook.concurrency import run_concurrently
+from formbook.operators.joins import salted_lookup
 from formbook.plans import features, history, history_sql
 from formbook.racing.result_store import ResultStore
 from formbook.schema import OUTCOME_FIELDS, SchemaError, conform
 from formbook.sources.keyed_table import KeyedTable
 from formbook.sources.small import MAX_BROADCAST_ROWS, broadcast_if_small, collect_at_most, small_table
 from formbook.sources.versions import FULL, complete_versions, latest_path, load_table, publish
-from formbook.sources.workspace import SHARED_FOLDER_SETTING, checkpoint, materialize, shared_folder
+from formbook.sources.workspace import SHARED_FOLDER_SETTING, checkpoint, materialize, shared_folder, short_lived_tables
 from tests.support import assert_same_rows, run_sql, settings
 
 FIELDS = {"key": "string", "value": "int"}
@@ -68,8 +70,9 @@ def test_a_keyed_table_updates_deletes_and_ignores_a_repeated_batch(spark, tmp_p
     assert contents(table.read(only=pairs(spark, ("b", 0), ("c", 0), ("c", 0)).select("key"))) == [("c", 1)]
 
 
-def test_a_keyed_table_folds_its_changes_without_changing_its_rows(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), FIELDS, ["key"], max_changes=2)
+@pytest.mark.parametrize("worth_skipping_bytes", [0, 2**30])
+def test_a_keyed_table_folds_its_changes_without_changing_its_rows(spark, tmp_path, worth_skipping_bytes):
+    table = KeyedTable(spark, str(tmp_path), FIELDS, ["key"], 2, worth_skipping_bytes, rows_per_range=1)
     expected = {}
     for batch in range(7):
         changes = {f"k{batch}": batch, f"k{batch - 1}": None, f"k{batch - 3}": batch}
@@ -90,6 +93,53 @@ def test_a_large_keyed_table_pushes_the_wanted_keys_into_its_scan(spark, tmp_pat
     assert contents(wanted) == [("a", 1), ("b", 2)]
 
 
+@pytest.fixture
+def ranged_table(spark, tmp_path):
+    """100,000 races of two runners, in ten ranges or a few more."""
+    fields = {"race_id": "bigint", "horse": "bigint", "value": "int"}
+    table = KeyedTable(spark, str(tmp_path / "a table"), fields, ["race_id", "horse"], 2, 0, rows_per_range=20_001)
+    table.load(spark.range(200_000).selectExpr("id DIV 2 AS race_id", "id % 2 AS horse", "0 AS value"))
+    return table
+
+
+def test_a_batch_of_many_races_reads_only_their_ranges(spark, ranged_table):
+    races = spark.range(35_000, 35_001 + MAX_BROADCAST_ROWS).toDF("race_id")
+    wanted = ranged_table.read(only=races)
+    assert wanted.count() == 2 * races.count()
+    assert len(wanted.inputFiles()) <= 4 < 10 <= len(ranged_table.read().inputFiles())
+
+
+def test_folding_rewrites_only_the_touched_ranges(spark, ranged_table):
+    before = set(ranged_table.read().inputFiles())
+    for batch, rows in enumerate([[(5, 0, 1), (5, 1, None), (None, 0, 1)], [(99_999, 2, 1), (10**6, 0, 1)]], 1):
+        ranged_table.commit(batch, small_table(spark, rows, "race_id long, horse long, value int"), F.isnull("value"))
+    folded = ranged_table.read()
+    assert not any("changes" in path for path in folded.inputFiles())
+    assert len(before - set(folded.inputFiles())) == 2
+    assert tuple(folded.agg(F.count("*"), F.sum("value")).first()) == (200_002, 4)
+    races = small_table(spark, [[5], [10_000], [50_000], [10**6], [None]], "race_id long")
+    assert ranged_table.read(only=races).count() == 7
+
+
+def test_a_salted_lookup_spreads_hot_keys_and_loses_no_row(spark):
+    rows = spark.range(60_000).withColumn("key", F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END"))
+    table = spark.range(30_000).selectExpr("id AS key", "id + 1 AS value")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}):
+        joined = salted_lookup(rows, table, ["key"], F.col("id"))
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 20_000
+    assert joined.where("NOT value <=> IF(key < 30000, key + 1, NULL)").isEmpty()
+
+
+def test_short_lived_tables_are_removed_and_no_others(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_tables(spark):
+        (passing,) = run_concurrently(spark, lambda: materialize(lasting))
+        files = [Path(name.removeprefix("file://")) for name in passing.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files) and lasting.count() == 3
+
+
 def test_applying_the_feed_again_in_other_batches_changes_nothing(spark, awkward_data, tmp_path):
     expected = run_sql(awkward_data, history_sql.UPSERT_RESULTS)
     for batches in (4, 1):
