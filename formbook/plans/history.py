@@ -10,7 +10,7 @@ from formbook.schema import RUNNER_FIELDS, RUNNER_KEY
 from formbook.sources.deliveries import Deliveries
 from formbook.sources.runner_csv import LEGACY_HEADERS
 from formbook.sources.tables import Data, read_history, read_results, read_table
-from formbook.sources.text_files import read_lines
+from formbook.sources.text_files import read_lines, without_byte_order_marks
 from formbook.sources.versions import output_folder, save_table
 
 FEED_BATCHES = 3
@@ -22,20 +22,21 @@ def ingest_runner_csv(
     *,
     csv_folder: str | None = None,
     legacy_headers: bool = False,
+    strip_marks: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Load delivered CSV into a typed runner table, and quarantine bad lines with their reason.
 
     Reads the ``csv_lines`` table, or the files in ``csv_folder``, into ``deliveries``, which other
-    jobs accept as their history or cards. Files that it already holds are skipped, so a rerun loads
-    no line twice. Returns every line loaded so far.
+    jobs accept as their history or cards. Lines that it already holds are skipped, so a rerun loads
+    only what files have gained. Header names must be exact; ``strip_marks`` forgives a byte-order mark
+    before the first. Returns every line loaded so far.
     """
     deliveries = Deliveries(spark, f"{output_folder(spark, output)}/deliveries")
     aliases = LEGACY_HEADERS if legacy_headers else None
-    if csv_folder:
-        deliveries.load_after_the_rest(read_lines(spark, csv_folder), aliases)
-    else:
-        deliveries.load(read_table(spark, data, "csv_lines"), aliases)
+    lines = read_lines(spark, csv_folder) if csv_folder else read_table(spark, data, "csv_lines")
+    load = deliveries.load_after_the_rest if csv_folder else deliveries.load
+    load(without_byte_order_marks(lines) if strip_marks else lines, aliases)
     return deliveries.lines().select("line_id", "file_name", "reject_reason", *RUNNER_FIELDS)
 
 

@@ -111,7 +111,7 @@ def conform(table: DataFrame, fields: Fields, what: str = "the input") -> DataFr
     wrong = [
         f"{name} is {found[name]}, not {kind}"
         for name, kind in fields.items()
-        if found[name] not in {kind, "void", *_ALSO_ACCEPTED.get(kind, ())}
+        if found[name] not in {kind.partition("(")[0], "void", *_ALSO_ACCEPTED.get(kind, ())}
     ]
     if wrong:
         raise SchemaError(f"in {what}, {'; '.join(wrong)}")

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formbook.operators.joins import not_matching
+from formbook.operators.joins import lookup
+from formbook.operators.ordering import number_rows
 from formbook.schema import RUNNER_FIELDS, Fields, ddl
 from formbook.sources.runner_csv import REJECT_REASONS, parse_lines
 from formbook.sources.small import broadcast_if_small, small_table
@@ -16,7 +17,13 @@ from formbook.sources.versions import complete_versions, mark_complete, new_vers
 
 LOAD = "load"
 
-_FILE_FIELDS = {"file_name": "string", "last_line_id": "bigint"}
+_FILE_FIELDS = {
+    "file_name": "string",
+    "last_line_id": "bigint",
+    "file_size": "bigint",
+    "added_lines": "bigint",
+    "added_digest": "decimal(30,0)",
+}
 _LINE_FIELDS = {
     "line_id": "bigint",
     "file_name": "string",
@@ -30,21 +37,25 @@ _LINE_FIELDS = {
 class Deliveries:
     """Each load adds one version, holding ``lines/status=accepted``, ``lines/status=rejected`` and ``files``.
 
-    A load counts only once all of it is written, and a file name is loaded only once. Repeating a
-    load, whether or not the first try finished, therefore neither loses nor doubles a line.
+    A load counts only once all of it is written, and takes from each file only the lines beyond those
+    already stored. Repeating a load, whether or not the first try finished, therefore neither loses nor
+    doubles a line, and a file may grow. A file whose stored lines have changed is an error.
     """
 
     spark: SparkSession
     folder: str
 
     def load(self, lines: DataFrame, aliases: Mapping[str, str] | None = None) -> None:
-        """Parse and store whole files, given as ``(line_id, file_name, line_text)``."""
-        new_lines = not_matching(lines, broadcast_if_small(self.files()))
+        """Parse and store whole files, given as ``(line_id, file_name, line_text)`` and perhaps ``file_size``."""
+        lines = lines if "file_size" in lines.columns else lines.withColumn("file_size", F.lit(None).cast("bigint"))
+        unloaded = self._unloaded(lines)
         path = new_version_path(self.spark, self.folder, kind=LOAD)
         status = F.when(F.isnull("reject_reason"), "accepted").otherwise("rejected")
-        parsed = parse_lines(new_lines, aliases).withColumn("status", status)
+        parsed = parse_lines(unloaded, aliases).withColumn("status", status)
         parsed.write.parquet(f"{path}/lines", partitionBy="status")
-        new_lines.groupBy("file_name").agg(F.max("line_id").alias("last_line_id")).write.parquet(f"{path}/files")
+        added = _summary(F.col("is_new"))
+        summaries = unloaded.groupBy("file_name").agg(F.max("line_id"), F.max("file_size"), *added)
+        summaries.toDF(*_FILE_FIELDS).write.parquet(f"{path}/files")
         mark_complete(self.spark, path)
 
     def load_after_the_rest(self, lines: DataFrame, aliases: Mapping[str, str] | None = None) -> None:
@@ -53,7 +64,16 @@ class Deliveries:
         self.load(lines.withColumn("line_id", F.col("line_id") + (highest or 0)), aliases)
 
     def files(self) -> DataFrame:
-        return self._read("files", _FILE_FIELDS).select("file_name")
+        """Per file: its size when last read, and the number and digest of its stored lines, the header included."""
+        return (
+            self._read("files", _FILE_FIELDS)
+            .groupBy("file_name")
+            .agg(
+                F.max_by("file_size", "last_line_id").alias("stored_size"),
+                F.sum("added_lines").alias("stored_lines"),
+                F.sum("added_digest").alias("stored_digest"),
+            )
+        )
 
     def lines(self) -> DataFrame:
         """Every line after a header; see ``accepted_rows`` and ``rejected_lines`` for the two parts."""
@@ -68,10 +88,30 @@ class Deliveries:
         )
         accepted, *rejects = (F.sum(name).alias(name) for name in counted)
         per_file = per_race.groupBy("file_name").agg(accepted, F.count("race_id").alias("races"), *rejects)
-        return self.files().join(per_file, "file_name", "left").fillna(0)
+        return self.files().select("file_name").join(per_file, "file_name", "left").fillna(0)
+
+    def _unloaded(self, lines: DataFrame) -> DataFrame:
+        """The lines that are not yet stored, marked ``is_new``, and the headers of the files seen before."""
+        if not complete_versions(self.spark, self.folder):
+            return lines.withColumn("is_new", F.lit(True))
+        compared = lookup(lines, broadcast_if_small(self.files()), ["file_name"])
+        known = number_rows(compared.where(F.isnotnull("stored_lines")), ["file_name"], ["line_id"], "place")
+        known = known.withColumn("is_new", F.col("place") > F.col("stored_lines"))
+        count, digest = _summary(~F.col("is_new"))
+        is_intact = (count == F.max("stored_lines")) & (digest == F.max("stored_digest"))
+        changed = known.groupBy("file_name").agg(is_intact.alias("is_intact")).where("NOT is_intact").first()
+        if changed:
+            raise ValueError(f"{changed.file_name} has changed since it was loaded; deliver it under a new name")
+        unknown = compared.where(F.isnull("stored_lines")).withColumn("is_new", F.lit(True))
+        return unknown.unionByName(known.where("is_new OR place = 1").drop("place")).select(*lines.columns, "is_new")
 
     def _read(self, part: str, fields: Fields) -> DataFrame:
         paths = [f"{version.path}/{part}" for version in complete_versions(self.spark, self.folder)]
         if not paths:
             return small_table(self.spark, [], ddl(fields))
         return self.spark.read.schema(ddl(fields)).parquet(*paths, recursiveFileLookup=True)
+
+
+def _summary(counted: Column) -> tuple[Column, Column]:
+    """Aggregates: the number of the ``counted`` lines, and a digest that adds up over loads."""
+    return F.count_if(counted), F.sum(F.when(counted, F.xxhash64("line_text")).otherwise(0).cast("decimal(20,0)"))

@@ -6,17 +6,17 @@ header of its own file. A line that cannot be trusted is kept, with the reason.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.functions.csv_text import null_if_missing, parse_number, split_fields
 from formbook.operators.joins import lookup
-from formbook.operators.reshape import built_apart, name_at, spread, unstack
+from formbook.operators.reshape import built_apart, spread
 from formbook.schema import RUNNER_FIELDS
-from formbook.sources.small import broadcast_if_small
-from formbook.sources.text_files import read_lines
+from formbook.sources.small import broadcast_if_small, collect_at_most
+from formbook.sources.text_files import read_lines, without_byte_order_marks
 from formbook.sources.workspace import materialize
 
 REJECT_REASONS = ("header", "field_count", "bad_number", "missing_key")
@@ -53,19 +53,22 @@ LEGACY_HEADERS = {
     "NMFP": "nmfp",
 }
 
+_MAX_COLUMNS = 10_000
 _NUMERIC_FIELDS = {name: kind for name, kind in RUNNER_FIELDS.items() if kind != "string"}
 
 
-def parse_lines(lines: DataFrame, aliases: Mapping[str, str] | None = None, point_zero: bool = False) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, aliases: Mapping[str, str] | None = None, point_zero: bool = False, further: Sequence[str] = ()
+) -> DataFrame:
     """Type each line after its file's first, which is the header.
 
     The result has ``line_id``, ``file_name``, ``reject_reason``, ``rejected_text`` and the runner
     columns, which are null throughout a rejected line. ``aliases`` maps further header spellings
     to column names. ``point_zero`` lets ``7.0`` stand for an integer, as pandas writes one in a
-    column with gaps.
+    column with gaps. The text of any ``further`` columns goes into an array of that name.
     """
     body = (
-        lookup(spread(lines), broadcast_if_small(_headers(lines, aliases or {})), ["file_name"])
+        lookup(spread(lines), broadcast_if_small(_headers(lines, aliases or {}, further)), ["file_name"])
         .where(~F.col("line_id").eqNullSafe(F.col("header_id")))
         .withColumn("fields", split_fields("line_text"))
         .withColumn("cells", F.transform("places", lambda place: null_if_missing(F.get("fields", place))))
@@ -76,7 +79,7 @@ def parse_lines(lines: DataFrame, aliases: Mapping[str, str] | None = None, poin
     unparsed = F.array(*(cell[name].isNotNull() & F.isnull(name) for name in _NUMERIC_FIELDS))
     reason = (
         F.when(F.col("line_text") == F.col("header_text"), "header")
-        .when(~F.coalesce(F.array_size("fields") == F.col("width"), F.lit(False)), "field_count")
+        .when(~F.coalesce(F.array_size("fields") == F.array_size("names"), F.lit(False)), "field_count")
         .when(F.exists(unparsed, lambda is_bad: is_bad), "bad_number")
         .when(F.isnull("race_id") | F.isnull("horse"), "missing_key")
     )
@@ -87,6 +90,7 @@ def parse_lines(lines: DataFrame, aliases: Mapping[str, str] | None = None, poin
         "reject_reason",
         F.when(~accepted, F.col("line_text")).alias("rejected_text"),
         *(F.when(accepted, F.col(name)).alias(name) for name in RUNNER_FIELDS),
+        *([F.slice("cells", len(RUNNER_FIELDS) + 1, len(further)).alias("further")] if further else []),
     )
 
 
@@ -105,28 +109,37 @@ def read_runner_csv(spark: SparkSession, location: str) -> DataFrame:
     """A runner table straight from clean CSV, in either header spelling.
 
     A faulty line is an error here, because a job must not lose rows quietly; load such files
-    through the ingest job, which quarantines them. Columns that no file has are left out.
+    through the ingest job, which quarantines them. Columns that no file has are left out. An undeclared
+    column is kept: as doubles if all its values are numbers, and else as text.
     """
-    lines = read_lines(spark, location).where(F.col("line_text") != "")
-    parsed = materialize(parse_lines(lines, LEGACY_HEADERS, point_zero=True), "runner-csv")
+    lines = without_byte_order_marks(read_lines(spark, location)).where(F.col("line_text") != "")
+    names = _headers(lines, LEGACY_HEADERS).select(F.explode("names")).distinct()
+    present = {name for (name,) in collect_at_most(names, _MAX_COLUMNS, "columns")}
+    further = sorted(present - {*RUNNER_FIELDS, "row_id", ""})
+    parsed = materialize(parse_lines(lines, LEGACY_HEADERS, point_zero=True, further=further), "runner-csv")
     fault = rejected_lines(parsed).first()
     if fault:
         raise ValueError(f"{fault.file_name} has a faulty line ({fault.reject_reason}): {fault.line_text}")
-    found = unstack(_headers(lines, LEGACY_HEADERS), "places").where(F.col("value") >= 0)
-    present = [name for (name,) in found.select(name_at(list(RUNNER_FIELDS))).distinct().collect()]
-    return accepted_rows(parsed).select("row_id", *present)
 
+    texts = [F.col("further")[place] for place in range(len(further))]
+    counts = (F.count(text) == F.count(parse_number(text, "double")) for text in texts)
+    is_numeric = parsed.agg(*counts).first() if further else []
+    own = (parse_number(text, "double") if numeric else text for text, numeric in zip(texts, is_numeric))
+    declared = [name for name in RUNNER_FIELDS if name in present]
+    return parsed.select("line_id", *declared, *own).toDF("row_id", *declared, *further)
 
-def _headers(lines: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
-    """Per file: its header line, its number of fields, and each runner column's place (-1 if absent)."""
+
+def _headers(lines: DataFrame, aliases: Mapping[str, str], further: Sequence[str] = ()) -> DataFrame:
+    """Per file: its header line and names, and the place of each runner or ``further`` column (-1 if absent)."""
     names = split_fields("header_text")
     if aliases:
         spelling = F.map_from_arrays(F.lit(list(aliases)), F.lit(list(aliases.values())))
         names = F.transform(names, lambda name: F.coalesce(F.try_element_at(spelling, name), name))
-    places = F.transform(F.lit(list(RUNNER_FIELDS)), lambda name: (F.array_position("names", name) - 1).cast("int"))
+    wanted = F.lit([*RUNNER_FIELDS, *further])
+    places = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
     return (
         lines.groupBy("file_name")
         .agg(F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("header_text"))
         .withColumn("names", names)
-        .select("file_name", "header_id", "header_text", F.array_size("names").alias("width"), places.alias("places"))
+        .select("file_name", "header_id", "header_text", "names", places.alias("places"))
     )

@@ -7,7 +7,16 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formbook.schema import OUTCOME_FIELDS, TABLE_FIELDS, Fields, conform, ddl
+from formbook.schema import (
+    OUTCOME_FIELDS,
+    RUNNER_KEY,
+    TABLE_FIELDS,
+    Fields,
+    conform,
+    ddl,
+    numeric_columns,
+    require_columns,
+)
 from formbook.sources.deliveries import LOAD, Deliveries
 from formbook.sources.runner_csv import accepted_rows, read_runner_csv
 from formbook.sources.text_files import file_stream
@@ -57,6 +66,15 @@ def read_cards(spark: SparkSession, data: Data, *columns: str) -> DataFrame:
     return read_table(spark, data, "race_cards", ("row_id", *columns) if columns else None)
 
 
+def read_runners(spark: SparkSession, data: Data, table: str, *needed: str) -> DataFrame:
+    """Whatever columns a runner table has, undeclared ones too. Only its keys and ``needed`` must be there."""
+    source, declared = locate(data, table), TABLE_FIELDS[table]
+    rows = source if isinstance(source, DataFrame) else _open(spark, source)
+    require_columns(rows, [next(iter(declared)), *RUNNER_KEY, *needed], table)
+    found = dict(rows.dtypes) | dict.fromkeys(numeric_columns(rows), "double")
+    return conform(rows, {name: declared.get(name, kind) for name, kind in found.items()}, table)
+
+
 def stream_table(
     spark: SparkSession, data: Data, table: str, files_per_batch: int, columns: Iterable[str] | None = None
 ) -> DataFrame:

@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from formbook.operators.joins import lookup
 from formbook.operators.ordering import number_rows
+from formbook.sources.small import broadcast_if_small
 from formbook.sources.versions import absolute_path
 from formbook.sources.workspace import checkpoint
 
+BYTE_ORDER_MARK = "\ufeff"
+
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file under ``folder``, as ``(line_id, file_name, line_text)``."""
-    return number_lines(_in_blocks(spark.read.text(folder, **_TEXT_OPTIONS), folder))
+def read_lines(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
+    """The lines of all files under ``folder``, or of those named, as :func:`number_lines` gives them."""
+    text = spark.read.text(folder, **_TEXT_OPTIONS)
+    return number_lines(_in_blocks(text if only is None else text.where(name_within(spark, folder).isin(only)), folder))
+
+
+def file_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and ``file_size`` of the files under ``folder``, without reading them."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return files.select(name_within(spark, folder).alias("file_name"), F.col("length").alias("file_size"))
 
 
 def stream_blocks(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -24,10 +37,26 @@ def stream_blocks(spark: SparkSession, folder: str, files_per_batch: int) -> Dat
 
 
 def number_lines(blocks: DataFrame) -> DataFrame:
-    """Number freshly read lines in file order, however large files were split among tasks."""
+    """``line_id``, ``file_name``, ``line_text`` and ``file_size``, in file order however files were split.
+
+    The text reader swallows a leading byte-order mark. It is put back wherever the lines do not add up to
+    the file's size, so that a file and a table of its lines hold the same text.
+    """
     as_read = checkpoint(blocks.withColumn("place", F.monotonically_increasing_id()))
     numbered = number_rows(as_read, [], ["file_name", "block_start", "place"], "line_id")
-    return numbered.select("line_id", "file_name", "line_text")
+    marked = (
+        numbered.groupBy("file_name")
+        .agg(F.min("line_id").alias("line_id"), (F.sum("line_bytes") < F.max("file_size")).alias("has_mark"))
+        .where("has_mark")
+        .select("line_id", F.lit(BYTE_ORDER_MARK).alias("mark"))
+    )
+    restored = lookup(numbered, broadcast_if_small(marked), ["line_id"])
+    return restored.select("line_id", "file_name", F.concat_ws("", "mark", "line_text").alias("line_text"), "file_size")
+
+
+def without_byte_order_marks(lines: DataFrame) -> DataFrame:
+    """Spreadsheets start their exports with a mark, which would hide the first header name."""
+    return lines.withColumn("line_text", F.regexp_replace("line_text", rf"\A{BYTE_ORDER_MARK}", ""))
 
 
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
@@ -45,5 +74,7 @@ def _in_blocks(text: DataFrame, folder: str) -> DataFrame:
     return text.select(
         name_within(text.sparkSession, folder).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("_metadata.file_size").alias("file_size"),
+        (F.octet_length("value") + 1).alias("line_bytes"),
         F.regexp_replace("value", r"\r\z", "").alias("line_text"),
     )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.sources.deliveries import Deliveries
-from formbook.sources.text_files import number_lines, stream_blocks
-from formbook.sources.versions import output_folder
+from formbook.sources.runner_csv import LEGACY_HEADERS
+from formbook.sources.text_files import file_sizes, number_lines, read_lines, stream_blocks, without_byte_order_marks
+from formbook.sources.versions import complete_versions, output_folder
 from formbook.streaming.follow import FILES_PER_BATCH, follow
 
 
@@ -14,16 +15,37 @@ def watch_csv_folder(
     spark: SparkSession,
     inbox: str,
     *,
+    legacy_headers: bool = False,
+    strip_marks: bool = False,
     output: str | None = None,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Load the runner files that appear under ``inbox``, and quarantine their bad lines.
 
-    Keeps ``deliveries``. Returns each file's counts, taken from what was written.
+    Lines are judged as by ``ingest_runner_csv``. A file stream sees each file once, so files that have
+    grown since are looked for at every start and before every batch. Keeps ``deliveries``. Returns each
+    file's counts, taken from what was written.
     """
-    folder = output_folder(spark, output)
+    folder, inbox = output_folder(spark, output), str(inbox)
     deliveries = Deliveries(spark, f"{folder}/deliveries")
-    blocks = stream_blocks(spark, str(inbox), files_per_batch)
-    follow(blocks, lambda batch, _: deliveries.load_after_the_rest(number_lines(batch)), folder, every)
+
+    def load(lines: DataFrame) -> None:
+        cleaned = without_byte_order_marks(lines) if strip_marks else lines
+        deliveries.load_after_the_rest(cleaned, LEGACY_HEADERS if legacy_headers else None)
+
+    def load_grown_files() -> None:
+        while complete_versions(spark, deliveries.folder):
+            resized = file_sizes(spark, inbox).join(deliveries.files(), "file_name").where("file_size != stored_size")
+            names = [row.file_name for row in resized.take(files_per_batch)]
+            if not names:
+                return
+            load(read_lines(spark, inbox, only=names))
+
+    def apply(blocks: DataFrame, batch: int) -> None:
+        load_grown_files()
+        load(number_lines(blocks))
+
+    load_grown_files()
+    follow(stream_blocks(spark, inbox, files_per_batch), apply, folder, every)
     return deliveries.counts()

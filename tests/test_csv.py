@@ -156,6 +156,36 @@ def test_a_watched_folder_is_loaded_across_restarts(spark, tmp_path):
     ]
 
 
+def load_file(spark, folder, way, text, **options):
+    """Deliver ``text`` as the file a.csv in one of the three ways, and return every stored line."""
+    inbox, output = folder / "inbox", folder / "out"
+    inbox.mkdir(exist_ok=True)
+    (inbox / "a.csv").write_text(text, encoding="utf-8")
+    if way == "table":
+        ingest_runner_csv(spark, lines_table(folder / str(hash(text)), a=text.splitlines()), output=output, **options)
+    elif way == "folder":
+        ingest_runner_csv(spark, {}, csv_folder=str(inbox), output=output, **options)
+    else:
+        watch_csv_folder(spark, inbox, output=output, **options)
+    stored = Deliveries(spark, f"{output}/deliveries").lines().orderBy("line_id")
+    return [row.reject_reason or row.horse for row in stored.collect()]
+
+
+@pytest.mark.parametrize("way", ["table", "folder", "stream"])
+def test_a_file_may_grow_but_not_change(spark, tmp_path, way):
+    assert load_file(spark, tmp_path, way, "race_id,horse\n1,A\n") == ["A"]
+    for _ in range(2):
+        assert load_file(spark, tmp_path, way, "race_id,horse\n1,A\n1,A\n2\n") == ["A", "A", "field_count"]
+    with pytest.raises(ValueError, match="has changed"):
+        load_file(spark, tmp_path, way, "race_id,horse\n1,B\n1,A\n2\n3,C\n")
+
+
+@pytest.mark.parametrize(("strip_marks", "expected"), [(False, ["missing_key"] * 2), (True, ["A", "B"])])
+@pytest.mark.parametrize("way", ["table", "folder", "stream"])
+def test_a_byte_order_mark_means_the_same_on_every_path(spark, tmp_path, way, strip_marks, expected):
+    assert load_file(spark, tmp_path, way, "\ufeffrace_id,horse\r\n1,A\r\n1,B", strip_marks=strip_marks) == expected
+
+
 def test_a_later_delivery_corrects_an_earlier_one_for_other_jobs(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
