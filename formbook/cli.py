@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame
 from formbook.catalog import jobs
 from formbook.features.sets import FEATURE_SETS
 from formbook.models.learners import LEARNERS
-from formbook.models.recipe import Recipe
+from formbook.models.recipe import GRIDS, Recipe
+from formbook.models.stacking import StackerSettings
 from formbook.schema import TABLE_FIELDS
 from formbook.session import build_session
 from formbook.sources.tables import locate
 from formbook.sources.versions import save_table
 
-_NAMED_PARTS = {"feature_set": FEATURE_SETS, "learner": LEARNERS}
+_NAMED_PARTS = {"feature_set": FEATURE_SETS, "learner": LEARNERS, "grid": GRIDS}
 
 
 def main(
@@ -67,6 +68,8 @@ def _options(job: Callable, arguments: argparse.Namespace, tables: Iterable[str]
     """The job's keyword arguments, checked before a session is started."""
     signature = inspect.signature(job)
     options = {name: _json_or_text(value) for name, value in arguments.set}
+    if "stacking" in options:
+        options["stacking"] = StackerSettings(**options["stacking"])
     if "recipe" in signature.parameters:
         changes = {field.name: options.pop(field.name) for field in fields(Recipe) if field.name in options}
         options["recipe"] = replace(signature.parameters["recipe"].default, **_with_named_parts(changes))
@@ -81,7 +84,7 @@ def _options(job: Callable, arguments: argparse.Namespace, tables: Iterable[str]
 
 def _with_named_parts(changes: dict[str, Any]) -> dict[str, Any]:
     for field, choices in _NAMED_PARTS.items():
-        if field in changes:
+        if isinstance(changes.get(field), str):
             if changes[field] not in choices:
                 raise ValueError(f"{field} must be one of {', '.join(choices)}")
             changes[field] = choices[changes[field]]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from formbook.features.runner import SPEEDS, recent_speed
 from formbook.functions.numeric import finite, ratio
 from formbook.operators.joins import lookup
+from formbook.schema import require_columns
 from formbook.sources.small import broadcast_if_small
 
 GOING_INPUTS = ("going", *SPEEDS)
@@ -19,6 +20,7 @@ def fit_going_factors(runners: DataFrame) -> DataFrame:
 
     A handful of goings share all the rows, so this is an aggregate and a lookup, not a window.
     """
+    require_columns(runners, GOING_INPUTS, "the input of the going factors")
     factor = finite(F.avg(recent_speed())).alias("going_factor")
     return broadcast_if_small(runners.where(F.isnotnull("going")).groupBy("going").agg(factor))
 

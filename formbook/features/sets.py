@@ -104,6 +104,9 @@ SEARCH_POOL = (
     "damsire_rating",
 )
 
+# The features that a subset trial turns into indicators wherever it draws them.
+SEARCH_INDICATORS = ("going", "distance_category", "going_factor")
+
 _NEVER_FEATURES = {*ROW_KEYS, "target", "is_holdout", *OUTCOME_FIELDS}
 _BASIC_INPUTS = ("race_id", *SPEEDS, *PAST_ODDS, "trainer_rating", "jockey_rating", "prize", "runners")
 _EXPLORATORY_INPUTS = (*_BASIC_INPUTS, "race_time", "distance_yards", "age", "days_since_last_run")

@@ -7,12 +7,12 @@ from typing import Any
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.functions.probability import sigmoid
 from formbook.models.examples import LABEL, task_count
-from formbook.sources.workspace import checkpoint
+from formbook.sources.workspace import checkpoint, scratch_path
 
 
 @dataclass(frozen=True)
@@ -64,13 +64,14 @@ class Isotonic:
     @classmethod
     def fit(cls, scored: DataFrame, score: str) -> Isotonic | None:
         tallies = checkpoint(tally_scores(scored, score))
-        return None if tallies.isEmpty() else cls.fit_tallies(tallies, score)
+        count = tallies.count()
+        return cls.fit_tallies(tallies, score, count) if count else None
 
     @classmethod
-    def fit_tallies(cls, tallies: DataFrame, score: str) -> Isotonic:
-        """Fit to one weighted row per distinct score, so that a common score crowds no task."""
+    def fit_tallies(cls, tallies: DataFrame, score: str, count: int) -> Isotonic:
+        """Fit to ``count`` weighted rows, one per distinct score, so that a common score crowds no task."""
         # MLlib sorts each partition in memory, and keeps as many partitions as it is given.
-        tasks = task_count(tallies.sparkSession, tallies.count())
+        tasks = task_count(count)
         points = tallies.withColumn("win_rate", F.col("wins") / F.col("runner_count")).repartition(tasks)
         return cls(IsotonicRegression(featuresCol=score, labelCol="win_rate", weightCol="runner_count").fit(points))
 
@@ -78,9 +79,11 @@ class Isotonic:
         mapped = self.model.transform(rows, {self.model.featuresCol: score, self.model.predictionCol: "_mapped"})
         return mapped.withColumn(name, F.col("_mapped")).drop("_mapped")
 
-    def steps(self) -> list[tuple[float, float]]:
-        """The map's corners as ``(score, probability)``."""
-        return list(zip(self.model.boundaries.tolist(), self.model.predictions.tolist()))
+    def corners(self, spark: SparkSession) -> DataFrame:
+        """The map's ``boundaries`` and ``predictions``, read from its saved form rather than through Python."""
+        path = scratch_path(spark, "isotonic")
+        self.model.save(path)
+        return spark.read.parquet(f"{path}/data").select(F.inline(F.arrays_zip("boundaries", "predictions")))
 
     def save(self, path: str) -> dict[str, Any]:
         self.model.save(path)

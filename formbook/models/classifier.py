@@ -8,7 +8,7 @@ from itertools import zip_longest
 from typing import Any
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.concurrency import map_concurrently
@@ -28,24 +28,25 @@ class Member:
     """One model with its own preparation and, optionally, a calibrator.
 
     ``model`` is None if the training rows did not hold both winners and losers; every row then
-    scores ``base_rate``.
+    scores ``base_rate``. Unless it ``may_be_certain``, a score that rounds to 0 or 1 is moved just inside.
     """
 
     preparation: Preparation
     layout: Layout
     base_rate: float
     model: Transformer | None
+    may_be_certain: bool = False
     calibrator: Calibrator | None = None
 
     def score(self, rows: DataFrame, name: str, slots: Column | None = None) -> DataFrame:
-        """Add the win score, strictly between 0 and 1. ``slots`` stands in for the prepared values."""
+        """Add the win score. ``slots`` stands in for the prepared values."""
         if self.model is None:
             scored = rows.withColumn(name, F.lit(self.base_rate))
         else:
             vector = self.layout.vector(self.preparation.slots() if slots is None else slots)
             scored = win_probability(self.model, rows.withColumn(FEATURES, vector), name).drop(FEATURES)
         if self.calibrator is None:
-            return scored.withColumn(name, clip(name, LOSS_FLOOR, 1 - LOSS_FLOOR))
+            return scored if self.may_be_certain else scored.withColumn(name, clip(name, LOSS_FLOOR, 1 - LOSS_FLOOR))
         return self.calibrator.apply(scored, name, name).withColumn(name, clip_probability(name))
 
     def save(self, path: str) -> dict[str, Any]:
@@ -57,6 +58,7 @@ class Member:
             "layout": self.layout,
             "base_rate": self.base_rate,
             "has_model": self.model is not None,
+            "may_be_certain": self.may_be_certain,
             "calibrator": self.calibrator and self.calibrator.save(f"{path}/calibrator"),
         }
 
@@ -68,6 +70,7 @@ class Member:
             Layout(document["layout"]),
             document["base_rate"],
             PipelineModel.load(f"{path}/model").stages[0] if document["has_model"] else None,
+            document.get("may_be_certain", False),
             calibrator and CALIBRATORS[calibrator["method"]].load(f"{path}/calibrator", calibrator),
         )
 
@@ -98,9 +101,10 @@ class Classifier:
         """One uncalibrated member for each training set."""
 
         def fit_member(training: TrainingSet) -> Member:
-            examples = training.examples
-            model = recipe.learner.fit(examples, params, recipe.seed) if examples.has_both_labels else None
-            return Member(training.preparation, recipe.learner.layout, examples.smoothed_win_rate, model)
+            examples, learner = training.examples, recipe.learner
+            model = learner.fit(examples, params, recipe.seed) if examples.has_both_labels else None
+            rate = examples.wins / max(1, examples.count) if learner.may_be_certain else examples.smoothed_win_rate
+            return Member(training.preparation, learner.layout, rate, model, learner.may_be_certain)
 
         spark = sets[0].left_out.sparkSession
         members = map_concurrently(spark, fit_member, sets, fits_at_once(spark, sets[0].examples.count))

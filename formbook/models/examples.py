@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formbook.functions.numeric import clip
 from formbook.sources.workspace import checkpoint
 
 FEATURES = "_features"
@@ -17,7 +18,9 @@ LABEL = "target"
 
 _FEWEST_ROWS_PER_TASK = 40_000
 _MOST_ROWS_PER_TASK = 1_000_000
+_MOST_SMALL_TASKS = 16
 _MOST_FITS_AT_ONCE = 20
+_LARGEST_FLOAT = 3.4e38
 
 
 class Layout(StrEnum):
@@ -31,7 +34,8 @@ class Layout(StrEnum):
 
     def vector(self, slots: Column) -> Column:
         if self is Layout.SINGLE_PRECISION:
-            slots = slots.cast("array<float>")
+            # Standardised training values, and so all splits, lie far inside this range.
+            slots = F.transform(slots, lambda slot: clip(slot, -_LARGEST_FLOAT, _LARGEST_FLOAT).cast("float"))
         elif self is Layout.WITH_CONSTANT:
             slots = F.array_append(slots, 1.0)
         return array_to_vector(slots)
@@ -45,16 +49,6 @@ class Examples:
     count: int
     wins: int
 
-    @classmethod
-    def of(cls, rows: DataFrame, vector: Column, key: str, count: int, wins: int, effort: int = 1) -> Examples:
-        """Store the vectors in a layout fixed by ``key``, in more parts the more ``effort`` a row takes.
-
-        MLlib draws its samples partition by partition, so only a fixed layout gives the same model
-        for the same seed. The checkpoint also keeps the feature plan out of each of its tasks.
-        """
-        laid_out = rows.repartition(task_count(rows.sparkSession, count, effort), key).sortWithinPartitions(key)
-        return cls(checkpoint(laid_out.select(vector.alias(FEATURES), LABEL)), count, wins)
-
     @property
     def has_both_labels(self) -> bool:
         return 0 < self.wins < self.count
@@ -65,12 +59,24 @@ class Examples:
         return (self.wins + 1) / (self.count + 2)
 
 
-def task_count(spark: SparkSession, rows: int, effort: int = 1) -> int:
-    """Tasks per pass: one per core, but none too small to be worth launching or too large to cache."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows * effort / _FEWEST_ROWS_PER_TASK))
+def lay_out(rows: DataFrame, vector: Column, key: str, tasks: int) -> DataFrame:
+    """Store vectors and labels in a layout fixed by ``key``.
+
+    MLlib draws its samples partition by partition, so only a fixed layout gives the same model
+    for the same seed. The checkpoint also keeps the feature plan out of each of its tasks.
+    """
+    return checkpoint(rows.repartition(tasks, key).sortWithinPartitions(key).select(vector.alias(FEATURES), LABEL))
+
+
+def task_count(rows: int, effort: int = 1) -> int:
+    """Tasks per pass: none too small to be worth launching or too large to cache.
+
+    The number of cores plays no part, so a seed gives the same model on any cluster.
+    """
+    worthwhile = min(_MOST_SMALL_TASKS, math.ceil(rows * effort / _FEWEST_ROWS_PER_TASK))
     return max(1, worthwhile, math.ceil(rows / _MOST_ROWS_PER_TASK))
 
 
 def fits_at_once(spark: SparkSession, rows: int) -> int:
     """How many fits to overlap. Each caches its own copy of the rows, so large ones run alone."""
-    return max(1, min(_MOST_FITS_AT_ONCE, 4 * spark.sparkContext.defaultParallelism // task_count(spark, rows)))
+    return max(1, min(_MOST_FITS_AT_ONCE, 2 * spark.sparkContext.defaultParallelism // task_count(rows)))

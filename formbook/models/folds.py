@@ -5,17 +5,22 @@ from __future__ import annotations
 import threading
 from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from formbook.concurrency import map_concurrently
-from formbook.models.examples import LABEL, Examples
+from formbook.functions.draws import random_share
+from formbook.models.examples import LABEL, Examples, lay_out, task_count
 from formbook.models.preparation import Preparation
 from formbook.models.recipe import Recipe
 from formbook.operators.splits import fold_of
 from formbook.schema import text_columns
 
+INPUT_DIGEST = "_input_digest"
+"""A column of the rows to learn from: a hash of the cells that the row had in the history."""
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -37,8 +42,20 @@ class TrainingRaces:
         self.rows = rows
         self._recipe = recipe
         self._fitted: dict[Hashable, tuple[list[Preparation], Row]] = {}
+        self._samples: dict[int, TrainingRaces] = {}
         self._lock = threading.Lock()
 
+    @cached_property
+    def count(self) -> int:
+        return self.rows.count()
+
+    def at_most(self, rows: int | None) -> TrainingRaces:
+        """Random whole races with about that many rows together, or all races if they have no more."""
+        if rows is None or self.count <= rows:
+            return self
+        drawn = self.rows.where(random_share("tuning sample", self._recipe.seed, "race_id") < rows / self.count)
+        return self._samples.setdefault(rows, TrainingRaces(drawn, self._recipe))
+
     def whole(self, recipe: Recipe) -> TrainingSet:
         return self._sets(recipe, "whole", [F.lit(True)])[0]
 
@@ -56,8 +73,9 @@ class TrainingRaces:
         def build(place: int) -> TrainingSet:
             preparation, learner = preparations[place].limited_to(recipe.features), recipe.learner
             vector = learner.layout.vector(preparation.slots())
-            examples = Examples.of(self.rows.where(subsets[place]), vector, "row_id", *sizes[place], learner.effort)
-            return TrainingSet(preparation, examples, self.rows.where(~subsets[place]))
+            count, wins = sizes[place]
+            laid_out = lay_out(self.rows.where(subsets[place]), vector, "row_id", task_count(count, learner.effort))
+            return TrainingSet(preparation, Examples(laid_out, count, wins), self.rows.where(~subsets[place]))
 
         return map_concurrently(self.rows.sparkSession, build, range(len(subsets)))
 

@@ -25,8 +25,6 @@ Grid = Mapping[str, Sequence[Any]]
 
 _PROBABILITY = "_probability"
 _DEEPEST_TREE = 30
-# A tree has at most 10,000 leaves however many rows there are, so a model's size is bounded.
-_SMALLEST_LEAF_SHARE = 1e-4
 _PRIOR_INPUT = 1e-4
 
 
@@ -37,6 +35,8 @@ class Learner(ABC):
     """The work per row and pass, which decides how finely the rows are divided among tasks."""
     size_parameter: ClassVar[str | None] = None
     """A parameter whose smaller values come for free with a fit at a larger one."""
+    may_be_certain: ClassVar[bool] = False
+    """Whether a score of exactly 0 or 1 is meant, as a share of votes is, and not the result of rounding."""
 
     @abstractmethod
     def fit(self, examples: Examples, params: Params, seed: int) -> Transformer:
@@ -49,6 +49,13 @@ class Learner(ABC):
             raise ValueError(f"unknown parameter(s) {', '.join(unknown)}; choose from {', '.join(self.defaults)}")
         return {**self.defaults, **params}
 
+    def describe(self) -> str:
+        return type(self).__name__
+
+    def passes(self, params: Params) -> int:
+        """Roughly how long a fit takes beside others of this learner, so that the longest can start first."""
+        return 1
+
     def validation_losses(
         self, examples: Examples, validation: DataFrame, points: Sequence[Params], seed: int
     ) -> list[float]:
@@ -57,7 +64,18 @@ class Learner(ABC):
         return [rows.agg(F.avg(log_loss("score", LABEL))).first()[0] for rows in scored]
 
 
-class BoostedTrees(Learner):
+class _Trees(Learner):
+    """``max_bins`` is the number of quantile bins of a feature, between which a tree may split."""
+
+    layout = Layout.SINGLE_PRECISION
+    size_parameter = "trees"
+
+    def passes(self, params):
+        params = self.complete(params)
+        return params["trees"] * params["max_depth"]
+
+
+class BoostedTrees(_Trees):
     """Gradient-boosted trees. ``row_share`` is drawn per tree and ``feature_share`` per split."""
 
     defaults = {
@@ -68,9 +86,8 @@ class BoostedTrees(Learner):
         "feature_share": 1.0,
         "min_leaf_rows": 20,
         "min_gain": 0.0,
+        "max_bins": 32,
     }
-    layout = Layout.SINGLE_PRECISION
-    size_parameter = "trees"
 
     def fit(self, examples, params, seed):
         params = self.complete(params)
@@ -82,6 +99,7 @@ class BoostedTrees(Learner):
             featureSubsetStrategy="all" if params["feature_share"] >= 1 else str(params["feature_share"]),
             minInstancesPerNode=params["min_leaf_rows"],
             minInfoGain=params["min_gain"],
+            maxBins=params["max_bins"],
             seed=seed,
         )
         return _fit_classifier(booster, examples)
@@ -93,21 +111,28 @@ class BoostedTrees(Learner):
         return [deviances[size - 1] / 2 for size in sizes]
 
 
-class RandomForest(Learner):
-    """A random forest. A ``max_depth`` of None means as deep as MLlib can grow."""
+class RandomForest(_Trees):
+    """A random forest. A ``max_depth`` of None means 30, the deepest that MLlib can grow.
+
+    Deep trees grow with the data. A ``min_leaf_share`` of 1e-4, say, limits each to 10,000 leaves.
+    """
 
-    defaults = {"trees": 100, "max_depth": 8, "min_split_rows": 2}
+    defaults = {"trees": 100, "max_depth": 8, "min_split_rows": 2, "min_leaf_share": 0.0, "max_bins": 32}
     effort = 4
-    layout = Layout.SINGLE_PRECISION
-    size_parameter = "trees"
+    may_be_certain = True
+
+    def complete(self, params):
+        params = super().complete(params)
+        return {**params, "max_depth": params["max_depth"] or _DEEPEST_TREE}
 
     def fit(self, examples, params, seed):
         params = self.complete(params)
         forest = RandomForestClassifier(
             numTrees=params["trees"],
-            maxDepth=min(params["max_depth"] or _DEEPEST_TREE, _DEEPEST_TREE),
+            maxDepth=params["max_depth"],
             minInstancesPerNode=math.ceil(params["min_split_rows"] / 2),
-            minWeightFractionPerNode=_SMALLEST_LEAF_SHARE,
+            minWeightFractionPerNode=params["min_leaf_share"],
+            maxBins=params["max_bins"],
             # Otherwise every task is sent the whole growing forest at every level.
             cacheNodeIds=True,
             seed=seed,
@@ -171,6 +196,11 @@ class CustomClassifier(Learner):
             raise ValueError(f"{type(self.template).__name__} has no parameter(s) {', '.join(unknown)}")
         return dict(params)
 
+    def describe(self):
+        chosen = filter(self.template.isSet, self.template.params)
+        settings = {param.name: self.template.getOrDefault(param) for param in chosen}
+        return f"{type(self.template).__name__}{sorted(settings.items())}"
+
     def fit(self, examples, params, seed):
         return _fit_classifier(self.template, examples, **params)
 

@@ -8,6 +8,8 @@ scaler divides by the sample deviation.
 from __future__ import annotations
 
 import math
+import sys
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -25,9 +27,9 @@ from formbook.sources.small import collect_at_most
 
 MAX_INDICATORS = 100_000
 
-# One absurd cell must not overflow a column's variance, or a model's single-precision input.
-_LARGEST_INPUT = 1e140
-_LARGEST_SLOT = 1e38
+# Squares of magnitudes outside this range overflow or vanish, so such columns are measured in another unit.
+_SQUARABLE = (1e-140, 1e140)
+_UNITS = (2.0**-600, 1.0, 2.0**600)
 
 Fills = Mapping[str, float | str | None]
 
@@ -106,8 +108,8 @@ class Preparation:
     def slots(self) -> Column:
         """The prepared values as an array of doubles, in the order of :attr:`slot_names`."""
         standardized = F.array(*self.standardized().values()).cast("array<double>")
-        # The lambda also keeps a wide model's slots out of the stage's generated method; see built_apart.
-        numbers = F.transform(standardized, lambda value: clip(value, -_LARGEST_SLOT, _LARGEST_SLOT))
+        # Only an infinite result changes here. The lambda also has the effect of built_apart.
+        numbers = F.transform(standardized, lambda value: clip(value, -sys.float_info.max, sys.float_info.max))
         return F.concat(numbers, *(_indicators(name, rule) for name, rule in self.categories.items()))
 
     def to_document(self) -> dict[str, Any]:
@@ -142,21 +144,26 @@ def _per_subset(marked: DataFrame, columns: Sequence[str], kind: str) -> DataFra
 
 
 def _number_rules(cells: DataFrame) -> dict[int, NumberRule]:
-    cells = cells.withColumn("value", clip("value", -_LARGEST_INPUT, _LARGEST_INPUT))
     medians = quantiles_by_index(cells.where(F.isnotnull("value")), [0.5])
-    moments = cells.groupBy("index").agg(
-        F.count("value") / F.count("*"), F.avg("value"), F.var_pop("value"), F.min("value") == F.max("value")
+    in_units = (F.col("value") * (1 / unit) for unit in _UNITS)
+    summaries = cells.groupBy("index").agg(
+        F.count("value") / F.count("*"),
+        F.min("value"),
+        F.max("value"),
+        F.array(*(F.array(F.avg(value), F.var_pop(value)) for value in in_units)),
     )
 
-    def rule(median: float, known_share: float, mean: float, variance: float, is_constant: bool) -> NumberRule:
+    def rule(median: float, known_share: float, low: float, high: float, moments: list[list[float]]) -> NumberRule:
         """The filled column is a mixture of the known values and copies of their median."""
-        if is_constant:
+        if low == high:
             return NumberRule(median, median, 1.0)
-        shift = (1 - known_share) * (median - mean)
-        deviation = math.sqrt(known_share * (variance + shift * (median - mean)))
-        return NumberRule(median, mean + shift, deviation or 1.0)
+        fitting = bisect(_SQUARABLE, max(-low, high))
+        unit, (mean, variance) = _UNITS[fitting], moments[fitting]
+        shift = (1 - known_share) * (median / unit - mean)
+        deviation = math.sqrt(known_share * (variance + shift * (median / unit - mean)))
+        return NumberRule(median, (mean + shift) * unit, deviation * unit or 1.0)
 
-    return {index: rule(*medians[index], *found) for index, *found in moments.collect() if index in medians}
+    return {index: rule(*medians[index], *found) for index, *found in summaries.collect() if index in medians}
 
 
 def _category_rules(cells: DataFrame, fill_text: bool) -> dict[int, CategoryRule]:
@@ -170,9 +177,11 @@ def _category_rules(cells: DataFrame, fill_text: bool) -> dict[int, CategoryRule
 def _standardize(name: str, rule: NumberRule | None) -> Column:
     if rule is None:
         return F.lit(0.0)
-    fill, centre, scale = (f"DOUBLE('{number!r}')" for number in rule)
-    filled = f"COALESCE(DOUBLE(`{name}`), {fill})"
-    return F.expr(f"(LEAST(GREATEST({filled}, {-_LARGEST_INPUT}), {_LARGEST_INPUT}) - {centre}) / {scale}")
+    # Halving first keeps the difference of two huge values finite.
+    factor = 0.5 if rule.scale > 1 else 1.0
+    constants = (rule.fill, factor, rule.centre * factor, rule.scale * factor)
+    fill, factor, centre, scale = (f"DOUBLE('{number!r}')" for number in constants)
+    return F.expr(f"(COALESCE(DOUBLE(`{name}`), {fill}) * {factor} - {centre}) / {scale}")
 
 
 def _indicators(name: str, rule: CategoryRule) -> Column:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from formbook.features.sets import POINT_IN_TIME, PRODUCTION_FEATURES, FeatureSet
 from formbook.models.calibration import CALIBRATORS
 from formbook.models.learners import BoostedTrees, Grid, Learner, Params
+from formbook.models.stacking import StackerSettings
 from formbook.operators.splits import HOLDOUT_SHARE
 
-# The settings searched for the production model, and a wider range for longer searches.
+# The settings searched for the production model, a few for a first look, and many for longer searches.
 PRODUCTION_GRID: Grid = {
     "trees": (50, 100, 200),
     "max_depth": (3, 5, 7),
@@ -18,6 +20,7 @@ PRODUCTION_GRID: Grid = {
     "row_share": (0.6, 0.8, 1.0),
     "feature_share": (0.6, 0.8, 1.0),
 }
+BRIEF_GRID: Grid = {"trees": (20, 40), "max_depth": (2, 3), "learning_rate": (0.1, 0.2)}
 WIDE_GRID: Grid = {
     "trees": (100, 300, 500),
     "max_depth": (3, 5, 7, 9),
@@ -26,6 +29,7 @@ WIDE_GRID: Grid = {
     "feature_share": (0.6, 0.8, 1.0),
     "min_leaf_rows": (5, 20, 100),
 }
+GRIDS = {"production": PRODUCTION_GRID, "brief": BRIEF_GRID, "wide": WIDE_GRID}
 
 
 @dataclass(frozen=True)
@@ -45,11 +49,19 @@ class Recipe:
     grid: Grid = field(default_factory=dict)
     draws: int = 30
     tuning_folds: int = 2
+    max_tuning_rows: int | None = None
+    """If set, the search uses random whole races with about this many rows. The final fit uses all."""
+    search_log: str | None = None
+    """A folder that keeps the loss of each fit as it ends, so that a stopped search resumes there."""
 
     calibration: str | None = None
     """``"sigmoid"``, ``"isotonic"`` or None."""
     calibration_folds: int = 3
 
+    odds_column: str = "starting_price"
+    """The decimal odds that stand for the market when validating and stacking."""
+    stacking: StackerSettings = StackerSettings()
+
     holdout_share: float = HOLDOUT_SHARE
     seed: int = 19
 
@@ -62,5 +74,15 @@ class Recipe:
         if min(self.tuning_folds, self.calibration_folds) < 2:
             raise ValueError("cross-validation needs at least two folds")
 
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """The model's features, and then the stacker's further ones."""
+        return (*self.features, *(name for name in self.stacking.extra_features if name not in self.features))
+
+    def describe(self) -> str:
+        """The same text in any session for recipes that train alike. Code counts only by its name."""
+        named = {"feature_set": self.feature_set.name, "learner": self.learner.describe(), "search_log": None}
+        return json.dumps(vars(self) | named, default=repr)
+
 
 PRODUCTION = Recipe(grid=PRODUCTION_GRID, calibration="sigmoid")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,26 +13,36 @@ from pyspark.sql import functions as F
 from formbook.concurrency import map_concurrently
 from formbook.features.sets import check_features
 from formbook.functions.probability import clip_probability, guarded_log
-from formbook.models.examples import FEATURES, LABEL, Examples, Layout
+from formbook.models.examples import FEATURES, LABEL, Layout, fits_at_once, lay_out, task_count
 from formbook.operators.groups import Groups
 from formbook.operators.joins import union_all
 from formbook.operators.metrics import forecast_metrics, top_flag_is_right
 from formbook.operators.normalize import shares
 from formbook.operators.quantiles import exact_medians
 from formbook.operators.splits import fold_of
+from formbook.sources.parts import Parts
 from formbook.sources.versions import latest_path, load_document, mark_complete, new_version_path, save_document
 
 STACKER_INPUTS = ("raw_prob", "model_rank", "log_raw_prob", "market_prob", "market_rank")
 STACKING_FOLDS = 2
 
-# Fifty shallow trees at a low rate: the stacker only has to bend two good forecasts.
-_TREES, _DEPTH, _RATE = 50, 3, 0.05
-_MIN_LEAF_ROWS = 50
-
 scale_stacked = shares({"stacked_probability": "meta_prob"})
 judge_stacked = top_flag_is_right("meta_prob", "stacked_flag_is_right")
 
 
+class StackerSettings(NamedTuple):
+    """By default fifty shallow trees at a low rate: the stacker only has to bend two good forecasts."""
+
+    extra_features: Sequence[str] = ()
+    """Numeric columns to blend in beside the model's score and the market's."""
+    trees: int = 50
+    max_depth: int = 3
+    learning_rate: float = 0.05
+    min_leaf_rows: int = 50
+    max_bins: int = 256
+    """Strong favourites are rare; with few bins they would share one with much weaker runners."""
+
+
 def with_stacker_inputs(rows: DataFrame, race: Groups) -> DataFrame:
     """A step that adds the log score and both descending ranks to ``raw_prob`` and ``market_prob``."""
     ranked = race.percentiles(rows, {"model_rank": F.negative("raw_prob"), "market_rank": F.negative("market_prob")})
@@ -49,10 +60,18 @@ class Stacker:
     extra_fills: Mapping[str, float] = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, rows: DataFrame, key: str, extra_features: Sequence[str] = (), seed: int = 19) -> Stacker:
-        """Regress the label on the stacker's inputs; ``key`` tells the rows apart."""
+    def fit(
+        cls,
+        rows: DataFrame,
+        key: str,
+        settings: StackerSettings = StackerSettings(),
+        seed: int = 19,
+        count: int | None = None,
+    ) -> Stacker:
+        """Regress the label on the stacker's inputs. ``key`` tells the rows apart; pass their ``count`` if known."""
+        extra_features = settings.extra_features
         check_features([*STACKER_INPUTS, *extra_features], rows.columns)
-        count, wins = rows.agg(F.count("*"), F.sum(LABEL)).first()
+        count = rows.count() if count is None else count
         if not count:
             return cls()
         medians = exact_medians(rows, extra_features) if extra_features else []
@@ -61,13 +80,14 @@ class Stacker:
             featuresCol=FEATURES,
             labelCol=LABEL,
             predictionCol="_blend",
-            maxIter=_TREES,
-            maxDepth=_DEPTH,
-            stepSize=_RATE,
-            minInstancesPerNode=_MIN_LEAF_ROWS,
+            maxIter=settings.trees,
+            maxDepth=settings.max_depth,
+            stepSize=settings.learning_rate,
+            minInstancesPerNode=settings.min_leaf_rows,
+            maxBins=settings.max_bins,
             seed=seed,
         )
-        return cls(regressor.fit(Examples.of(rows, _inputs(fills), key, count, wins).rows), fills)
+        return cls(regressor.fit(lay_out(rows, _inputs(fills), key, task_count(count))), fills)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``meta_prob``, null without a market. A regression can leave 0..1, so it is clipped."""
@@ -92,14 +112,23 @@ class Stacker:
         return cls(GBTRegressionModel.load(f"{path}/model") if manifest["has_model"] else None, manifest["extra_fills"])
 
 
-def cross_fit(rows: DataFrame, key: str, extra_features: Sequence[str] = (), seed: int = 19) -> DataFrame:
-    """Add ``meta_prob`` from a stacker that never saw the row's race, so that it can be assessed fairly."""
+def cross_fit(
+    rows: DataFrame, key: str, settings: StackerSettings = StackerSettings(), seed: int = 19, by: str | None = None
+) -> DataFrame:
+    """Add ``meta_prob`` from a stacker that never saw the row's race, so that it can be assessed fairly.
+
+    Every value of the column ``by`` gets stackers of its own. Each reads only its part of the rows.
+    """
     fold = fold_of("race_id", "stacking", STACKING_FOLDS, seed)
+    parts = Parts.of(rows, F.col(by) if by else F.lit(0), fold)
 
-    def blend(left_out: int) -> DataFrame:
-        return Stacker.fit(rows.where(fold != left_out), key, extra_features, seed).apply(rows.where(fold == left_out))
+    def blend(part: tuple) -> DataFrame:
+        others = [other for other in parts.sizes if other[0] == part[0] and other != part]
+        stacker = Stacker.fit(parts.read(*others), key, settings, seed, sum(parts.sizes[other] for other in others))
+        return stacker.apply(parts.read(part))
 
-    return union_all(map_concurrently(rows.sparkSession, blend, range(STACKING_FOLDS)))
+    at_once = fits_at_once(rows.sparkSession, max(parts.sizes.values(), default=0))
+    return union_all(map_concurrently(rows.sparkSession, blend, parts.sizes, at_once) or [Stacker().apply(rows)])
 
 
 def stacking_metrics(stacked: DataFrame, tie_break: str, by: Sequence[str] = ()) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
+from collections import defaultdict
+from collections.abc import Sequence
 from itertools import product
 from statistics import fmean
 from typing import NamedTuple
@@ -13,9 +16,10 @@ from pyspark.sql import functions as F
 from formbook.concurrency import map_concurrently
 from formbook.functions.probability import log_loss
 from formbook.models.examples import FEATURES, LABEL, fits_at_once, task_count
-from formbook.models.folds import TrainingRaces, TrainingSet
-from formbook.models.learners import Grid, Params
+from formbook.models.folds import INPUT_DIGEST, TrainingRaces, TrainingSet
+from formbook.models.learners import Grid, Learner, Params
 from formbook.models.recipe import Recipe
+from formbook.sources.versions import remembered
 from formbook.sources.workspace import checkpoint
 
 
@@ -26,53 +30,67 @@ class Trial(NamedTuple):
     cv_log_loss: float | None
 
 
-def draw_points(grid: Grid, draws: int, seed: int, size_parameter: str | None = None) -> list[list[Params]]:
-    """``draws`` distinct random points of the grid, or all of it; every point is equally likely.
+def draw_points(grid: Grid, draws: int, seed: int) -> list[Params]:
+    """``draws`` distinct points of the grid, or all of it. Every set of so many points is equally likely."""
+    points = list(product(*(dict.fromkeys(choices) for choices in grid.values())))
+    return [dict(zip(grid, point)) for point in random.Random(seed).sample(points, min(draws, len(points)))]
 
-    Points come in runs that differ only in ``size_parameter``, because one fit answers a whole run.
-    """
-    chance = random.Random(seed)
-    values = {name: list(dict.fromkeys(choices)) for name, choices in grid.items()}
-    sizes = [{size_parameter: size} for size in values.pop(size_parameter, ())] or [{}]
-    settings = [dict(zip(values, choice)) for choice in product(*values.values())]
-    chance.shuffle(settings)
-    return [
-        [{**size, **setting} for size in chance.sample(sizes, min(len(sizes), draws - drawn))]
-        for setting, drawn in zip(settings, range(0, draws, len(sizes)))
-    ]
+
+def shared_fits(learner: Learner, points: Sequence[Params]) -> list[list[int]]:
+    """The places of the points in groups that one fit answers, the longest fit first."""
+    groups: dict[str, list[int]] = defaultdict(list)
+    for place, point in enumerate(points):
+        groups[repr({**learner.complete(point), learner.size_parameter: None})].append(place)
+    return sorted(groups.values(), key=lambda group: -max(learner.passes(points[place]) for place in group))
 
 
 def search_grid(training: TrainingRaces, recipe: Recipe) -> list[Trial]:
-    """Evaluate the recipe's draws, in the order drawn. All of them share the same prepared folds."""
-    spark, learner = training.rows.sparkSession, recipe.learner
-    runs = draw_points(recipe.grid, recipe.draws, recipe.seed, learner.size_parameter)
-    total = training.rows.count()
-    folds = [fold for fold in training.folds(recipe, "tuning", recipe.tuning_folds) if fold.examples.count < total]
+    """Evaluate the recipe's draws, and return them in the order drawn. All share the same prepared folds."""
+    spark, learner, training = training.rows.sparkSession, recipe.learner, training.at_most(recipe.max_tuning_rows)
+    drawn = draw_points(recipe.grid, recipe.draws, recipe.seed)
+    points = [{**recipe.params, **point} for point in drawn]
+    folds = training.folds(recipe, "tuning", recipe.tuning_folds)
+    folds = [fold for fold in folds if fold.examples.count < training.count]
 
     def prepare_left_out(fold: TrainingSet) -> DataFrame:
         vector = learner.layout.vector(fold.preparation.slots())
-        tasks = task_count(spark, total - fold.examples.count)
+        tasks = task_count(training.count - fold.examples.count)
         return checkpoint(fold.left_out.select(vector.alias(FEATURES), LABEL).coalesce(tasks))
 
     validations = map_concurrently(spark, prepare_left_out, folds)
 
-    def evaluate(job: tuple[int, int]) -> list[float]:
-        run, fold = job
-        points, examples = [{**recipe.params, **point} for point in runs[run]], folds[fold].examples
+    def evaluate(group: list[int], fold: int) -> list[float]:
+        examples = folds[fold].examples
         if examples.has_both_labels:
-            return learner.validation_losses(examples, validations[fold], points, recipe.seed)
+            return learner.validation_losses(examples, validations[fold], [points[at] for at in group], recipe.seed)
         (constant_loss,) = validations[fold].agg(F.avg(log_loss(F.lit(examples.smoothed_win_rate), LABEL))).first()
-        return [constant_loss] * len(points)
+        return [constant_loss] * len(group)
+
+    log = recipe.search_log and f"{recipe.search_log}/{run_identity(training.rows, recipe)}"
+
+    def evaluate_once(job: tuple[list[int], int]) -> list[float]:
+        group, fold = job
+        if not log:
+            return evaluate(group, fold)
+        return remembered(spark, f"{log}/draw-{group[0] + 1}-fold-{fold + 1}", lambda: evaluate(group, fold))
 
-    jobs = list(product(range(len(runs)), range(len(folds))))
+    jobs = list(product(shared_fits(learner, points), range(len(folds))))
     largest_fold = max((fold.examples.count for fold in folds), default=0)
     at_once = max(1, fits_at_once(spark, largest_fold) // learner.effort)
-    losses = dict(zip(jobs, map_concurrently(spark, evaluate, jobs, at_once)))
-    return [
-        Trial(point, fmean(losses[run, fold][place] for fold in range(len(folds))) if folds else None)
-        for run, points in enumerate(runs)
-        for place, point in enumerate(points)
-    ]
+    losses: list[list[float]] = [[] for _ in points]
+    for (group, _), found in zip(jobs, map_concurrently(spark, evaluate_once, jobs, at_once)):
+        for place, loss in zip(group, found):
+            losses[place].append(loss)
+    return [Trial(point, fmean(per_fold) if per_fold else None) for point, per_fold in zip(drawn, losses)]
+
+
+def run_identity(rows: DataFrame, recipe: Recipe) -> str:
+    """A digest of the recipe and the rows, by which a resumed search recognises its own log.
+
+    Rows count by their input cells, as the last bits of a derived mean depend on the order of summing.
+    """
+    content = tuple(rows.agg(F.count("*"), F.bit_xor(INPUT_DIGEST)).first())
+    return hashlib.sha256(f"{recipe.describe()} {content}".encode()).hexdigest()[:16]
 
 
 def best_trial(trials: list[Trial]) -> Trial:
@@ -82,6 +100,6 @@ def best_trial(trials: list[Trial]) -> Trial:
 
 def choose_params(training: TrainingRaces, recipe: Recipe) -> Params:
     """The recipe's fixed parameters and its best grid point. A single point needs no search."""
-    points = [point for run in draw_points(recipe.grid, recipe.draws, recipe.seed) for point in run]
+    points = draw_points(recipe.grid, recipe.draws, recipe.seed)
     chosen = points[0] if len(points) == 1 else best_trial(search_grid(training, recipe)).params
     return {**recipe.params, **chosen}

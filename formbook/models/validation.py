@@ -17,8 +17,10 @@ from formbook.models.stacking import (
     stacking_metrics,
     with_stacker_inputs,
 )
-from formbook.models.win_model import ModelTable, scale_per_race
+from formbook.models.win_model import MARKET_ODDS, ModelTable
+from formbook.operators.groups import Groups, per_group
 from formbook.operators.metrics import forecast_metrics
+from formbook.operators.reshape import spread
 from formbook.racing.market import whole_race_market
 from formbook.schema import ROW_KEYS
 from formbook.sources.workspace import checkpoint
@@ -31,9 +33,9 @@ class Validation:
     rows: DataFrame
 
     @classmethod
-    def run(cls, table: ModelTable, classifier: Classifier, seed: int) -> Validation:
+    def run(cls, table: ModelTable, classifier: Classifier) -> Validation:
         compared = beside_market(table, classifier)
-        blended = cross_fit(compared.where("is_priced"), "row_id", seed=seed)
+        blended = cross_fit(compared.where("is_priced"), "row_id", table.recipe.stacking, table.recipe.seed)
         stacked = table.races.apply(blended, scale_stacked, judge_stacked)
         return cls(checkpoint(stacked.unionByName(compared.where("NOT is_priced"), allowMissingColumns=True)))
 
@@ -47,14 +49,30 @@ class Validation:
         return stacking_metrics(self.priced, "row_id").withColumn("unpriced_races", F.lit(unpriced).cast("bigint"))
 
 
+def scale_or_share_equally(rows: DataFrame, race: Groups) -> DataFrame:
+    """A step that adds ``predicted_probability``. A race that scores 0 throughout gets equal chances."""
+    totals = race.totals(rows, {"_scores": F.sum("raw_prob"), "_runners": F.count("*")})
+    share = F.coalesce(F.try_divide("raw_prob", "_scores"), 1 / F.col("_runners"))
+    return totals.withColumn("predicted_probability", share).drop("_scores", "_runners")
+
+
 def beside_market(table: ModelTable, classifier: Classifier) -> DataFrame:
     """The hold-out with the classifier's and the market's probabilities, and the stacker's other inputs."""
-    scored = classifier.score(table.holdout).select(*ROW_KEYS, LABEL, "starting_price", "raw_prob")
-    compared = table.races.apply(scored, scale_per_race, whole_race_market("starting_price"), with_stacker_inputs)
-    return checkpoint(compared.select(*ROW_KEYS, LABEL, "is_priced", "predicted_probability", *STACKER_INPUTS))
+    kept = (*ROW_KEYS, LABEL, *table.recipe.stacking.extra_features)
+    scored = classifier.score(table.holdout).select(*kept, MARKET_ODDS, "raw_prob")
+    compared = table.races.apply(scored, scale_or_share_equally, whole_race_market(MARKET_ODDS), with_stacker_inputs)
+    return checkpoint(compared.select(*kept, "is_priced", "predicted_probability", *STACKER_INPUTS))
 
 
 def holdout_metrics(table: ModelTable, classifier: Classifier) -> DataFrame:
     """One row of metrics over all held-out races, priced or not."""
-    predicted = table.predict(classifier, holdout_only=True)
+    scored = classifier.score(spread(table.holdout)).select(*ROW_KEYS, LABEL, "raw_prob")
+    predicted = table.races.apply(scored, scale_or_share_equally)
     return forecast_metrics(predicted, {"": "predicted_probability"}, tie_break="row_id")
+
+
+def best_first(rows: DataFrame, race_id: int | None, *scores: str) -> DataFrame:
+    """One race or all of them, with each runner's ``list_place`` by descending ``scores``."""
+    chosen = rows if race_id is None else rows.where(F.col("race_id") == race_id)
+    order = [*map(F.desc, scores), "row_id"]
+    return per_group(chosen, ["race_id"], lambda runners, race: race.numbered(runners, order, "list_place"))

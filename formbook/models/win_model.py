@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.features.going import GOING_FEATURES, GOING_INPUTS, fit_going_factors, with_going_adjustment
 from formbook.features.sets import FEATURE_SETS, FeatureSet, check_features
 from formbook.models.classifier import Classifier
 from formbook.models.examples import LABEL
-from formbook.models.folds import TrainingRaces
+from formbook.models.folds import INPUT_DIGEST, TrainingRaces
 from formbook.models.recipe import Recipe
 from formbook.operators.groups import Grouping
 from formbook.operators.normalize import shares
@@ -22,6 +22,7 @@ from formbook.operators.splits import is_holdout
 from formbook.racing.history import labelled
 from formbook.schema import OUTCOME_FIELDS, ROW_KEYS, require_columns
 from formbook.sources.small import broadcast_if_small
+from formbook.sources.tables import Data, read_runners
 from formbook.sources.versions import (
     latest_path,
     load_document,
@@ -33,12 +34,14 @@ from formbook.sources.versions import (
 )
 from formbook.sources.workspace import materialize
 
+MARKET_ODDS = "_market_odds"
+
 scale_per_race = shares({"predicted_probability": "raw_prob"})
 
 
 @dataclass(frozen=True)
 class ModelTable:
-    """The history's keys, label, price, ``is_holdout`` and features, computed once and stored."""
+    """The history's keys, label, odds, ``is_holdout`` and features, computed once and stored."""
 
     rows: DataFrame
     recipe: Recipe
@@ -46,18 +49,41 @@ class ModelTable:
     going_factors: DataFrame | None = None
 
     @classmethod
-    def build(cls, history: DataFrame, recipe: Recipe) -> ModelTable:
-        """Derive the recipe's features. Going factors are fitted on the training races only."""
-        held_out = is_holdout("race_id", recipe.seed, recipe.holdout_share)
-        runners = labelled(history, keep=["starting_price"])
-        factors = fit_going_factors(runners.where(~held_out)) if set(GOING_FEATURES) & set(recipe.features) else None
-        races = Grouping.of(history, "race_id")
-        featured = _adjusted(recipe.feature_set.limited_to(recipe.features).build(runners, races=races), factors)
-        check_features(recipe.features, featured.columns)
-        price = [name for name in runners.columns if name in OUTCOME_FIELDS]
-        kept = featured.select(*ROW_KEYS, LABEL, *price, held_out.alias("is_holdout"), *recipe.features)
+    def read(cls, spark: SparkSession, data: Data, recipe: Recipe, priced: bool = False) -> ModelTable:
+        """Build the table from ``race_results``, which must hold the recipe's odds if it is to be ``priced``."""
+        needed = ["finish_position", *([recipe.odds_column] if priced else [])]
+        return cls.build(read_runners(spark, data, "race_results", *needed), recipe)
+
+    @classmethod
+    def build(cls, history: DataFrame, recipe: Recipe, per_race: Mapping[str, Column] | None = None) -> ModelTable:
+        """Derive the recipe's inputs. Going factors are fitted on the training races only.
+
+        ``per_race`` names aggregates over a race's rows to keep as well.
+        """
+        races, held_out = Grouping.of(history, "race_id"), is_holdout("race_id", recipe.seed, recipe.holdout_share)
+        odds = F.col(recipe.odds_column) if recipe.odds_column in history.columns else F.lit(None)
+        added = {MARKET_ODDS: odds.cast("double"), INPUT_DIGEST: F.xxhash64("*"), "is_holdout": held_out}
+        runners = labelled(history.withColumns(added))
+
+        feature_set = recipe.feature_set.limited_to(recipe.inputs)
+        if per_race:
+            steps = (*feature_set.race_steps, lambda rows, race: race.totals(rows, per_race))
+            feature_set = replace(feature_set, race_steps=steps)
+        factors = fit_going_factors(runners.where(~held_out)) if set(GOING_FEATURES) & set(recipe.inputs) else None
+        featured = _adjusted(feature_set.build(runners, races=races), factors)
+        check_features(recipe.inputs, featured.columns)
+        going = GOING_INPUTS if factors is not None else ()
+        kept = featured.select(*dict.fromkeys((*ROW_KEYS, LABEL, *added, *recipe.inputs, *going, *(per_race or ()))))
         return cls(materialize(kept, "model-table"), recipe, races, factors)
 
+    def divided(self, training: Column, holdout: Column) -> ModelTable:
+        """The same features for other training and held-out races, with the going factors fitted anew."""
+        rows = self.rows.where(training | holdout).withColumn("is_holdout", holdout)
+        if self.going_factors is None:
+            return replace(self, rows=rows)
+        factors = fit_going_factors(rows.where(training))
+        return replace(self, rows=_adjusted(rows.drop(*GOING_FEATURES), factors), going_factors=factors)
+
     @cached_property
     def training(self) -> TrainingRaces:
         return TrainingRaces(self.rows.where(~F.col("is_holdout")), self.recipe)
@@ -66,9 +92,9 @@ class ModelTable:
     def holdout(self) -> DataFrame:
         return self.rows.where(F.col("is_holdout"))
 
-    def predict(self, classifier: Classifier, holdout_only: bool = False) -> DataFrame:
+    def predict(self, classifier: Classifier) -> DataFrame:
         """The rows with their members' scores, ``raw_prob`` and ``predicted_probability``."""
-        scored = classifier.score(spread(self.holdout if holdout_only else self.rows), keep_members=True)
+        scored = classifier.score(spread(self.rows), keep_members=True)
         return self.races.apply(scored.drop(*classifier.features), scale_per_race)
 
 
@@ -88,19 +114,21 @@ class WinModel:
     def features(self) -> Sequence[str]:
         return self.classifier.features
 
-    def card_features(self, cards: DataFrame, history: DataFrame | None, races: Grouping) -> DataFrame:
-        """The cards' keys and model inputs; ``history`` lets horses continue their careers."""
+    def card_features(
+        self, cards: DataFrame, history: DataFrame | None, races: Grouping, carry: Sequence[str] = ()
+    ) -> DataFrame:
+        """The cards' keys, model inputs and ``carry`` columns; ``history`` lets horses continue their careers."""
         derived = self.feature_set.limited_to(self.features).build(cards.drop(*OUTCOME_FIELDS), history, races)
         featured = _adjusted(derived, self.going_factors)
         require_columns(featured, [*ROW_KEYS, *self.features], "the table of cards")
-        return featured.select(*ROW_KEYS, *self.features)
+        return featured.select(*ROW_KEYS, *self.features, *carry)
 
-    def predict(self, cards: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    def predict(self, cards: DataFrame, history: DataFrame | None = None, keep_features: bool = False) -> DataFrame:
         """One row per card row, with ``raw_prob`` and its share of the race, ``predicted_probability``."""
         require_columns(cards, ROW_KEYS, "the table of cards")
         races = Grouping.of(cards, "race_id")
         scored = self.classifier.score(self.card_features(cards, history, races))
-        return races.apply(scored.select(*ROW_KEYS, "raw_prob"), scale_per_race)
+        return races.apply(scored if keep_features else scored.select(*ROW_KEYS, "raw_prob"), scale_per_race)
 
     def save(self, spark: SparkSession, folder: str) -> str:
         """Publish the model as the new version of ``folder``; it counts only once it is whole."""

@@ -14,6 +14,7 @@ from formbook.models.sharpness import fit_sharpness
 from formbook.models.stacking import (
     STACKER_INPUTS,
     Stacker,
+    StackerSettings,
     cross_fit,
     judge_stacked,
     scale_stacked,
@@ -27,18 +28,19 @@ from formbook.racing.forecasts import (
     RESULT_INPUTS,
     Forecasts,
     current_forecasts,
-    for_each_forecaster,
     read_forecasts_and_results,
     whole_race,
     with_results,
 )
 from formbook.racing.market import QUOTE_ORDER, remove_margin
 from formbook.schema import RUNNER_KEY
+from formbook.sources.parts import Parts
 from formbook.sources.small import small_table
 from formbook.sources.tables import Data, read_results, read_table
 from formbook.sources.versions import output_folder, publish
 from formbook.sources.workspace import materialize
 
+_CORNER = ("forecaster", "raw_prob", "calibrated_prob")
 _STACKED = ("market_prob", "meta_prob", "stacked_probability")
 
 
@@ -47,16 +49,16 @@ def calibrate_sigmoid(spark: SparkSession, data: Data, *, output: str | None = N
 
     A forecaster without any known result gets nulls. Writes ``sigmoids``.
     """
-    scores = materialize(_valid_scores(spark, data), "scores")
-    fitted = for_each_forecaster(scores.where(F.isnotnull("target")), lambda rows: Sigmoid.fit(rows, "raw_prob"))
+    scores = Parts.of(_valid_scores(spark, data), "forecaster")
+    fitted = scores.map(lambda _, rows: Sigmoid.fit(rows.where(F.isnotnull("target")), "raw_prob"))
     sigmoids = small_table(
         spark,
-        [(name, curve.slope, curve.intercept) for name, curve in fitted.items()],
+        [(name, curve.slope, curve.intercept) for (name,), curve in fitted.items() if curve],
         "forecaster string, slope double, intercept double",
     )
     publish(sigmoids, f"{output_folder(spark, output)}/sigmoids")
     calibrated = sigmoid(F.col("slope") * F.col("raw_prob") + F.col("intercept"))
-    return scores.join(F.broadcast(sigmoids), "forecaster", "left").select(
+    return scores.rows.join(F.broadcast(sigmoids), "forecaster", "left").select(
         *FORECAST_KEY, "slope", "intercept", calibrated.alias("calibrated_prob")
     )
 
@@ -67,19 +69,16 @@ def calibrate_isotonic(spark: SparkSession, data: Data, *, output: str | None =
     Returns its value at every distinct score. Writes ``isotonic_maps``, the corners of each map.
     """
     settled = _valid_scores(spark, data).where(F.isnotnull("target"))
-    tallies = materialize(tally_scores(settled, "forecaster", "raw_prob"), "tallies")
-    maps = for_each_forecaster(tallies, lambda rows: Isotonic.fit_tallies(rows, "raw_prob"))
-    corners = [(name, *corner) for name, fitted in maps.items() for corner in fitted.steps()]
-    publish(
-        small_table(spark, corners, "forecaster string, raw_prob double, calibrated_prob double"),
-        f"{output_folder(spark, output)}/isotonic_maps",
-    )
-    if not maps:
-        return tallies.withColumn("calibrated_prob", F.lit(None).cast("double"))
-    mapped = union_all(
-        fitted.apply(tallies.where(F.col("forecaster") == name), "raw_prob", "calibrated_prob")
-        for name, fitted in maps.items()
-    )
+    tallies = Parts.of(tally_scores(settled, "forecaster", "raw_prob"), "forecaster")
+
+    def fit(part: tuple, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        fitted = Isotonic.fit_tallies(rows, "raw_prob", tallies.sizes[part])
+        corners = fitted.corners(spark).select(F.lit(part[0]), "*").toDF(*_CORNER)
+        return fitted.apply(rows, "raw_prob", "calibrated_prob"), corners
+
+    unmapped = tallies.rows.withColumn("calibrated_prob", F.lit(None).cast("double"))
+    mapped, corners = map(union_all, zip(*tallies.map(fit).values() or [(unmapped, unmapped.select(*_CORNER))]))
+    publish(corners, f"{output_folder(spark, output)}/isotonic_maps")
     return mapped.withColumn("calibrated_prob", clip("calibrated_prob", 0.0, 1.0))
 
 
@@ -94,17 +93,16 @@ def stacker_features(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def stack_with_market(
-    spark: SparkSession, data: Data, *, extra_features: Sequence[str] = (), output: str | None = None
+    spark: SparkSession, data: Data, *, stacking: StackerSettings = StackerSettings(), output: str | None = None
 ) -> DataFrame:
     """Blend each forecaster's scores with the market, by a model that never saw the race in question.
 
-    ``extra_features`` names numeric pre-race columns of the history to blend in as well. Writes
+    ``stacking`` may name numeric pre-race columns of the history to blend in as well. Writes
     ``stacking_metrics``: each forecaster's losses before and after, beside the market's.
     """
-    forecasts, results = read_forecasts_and_results(spark, data, *extra_features)
-    rows = materialize(_stacker_rows(forecasts, results, extra_features), "stacker-rows")
-    parts = for_each_forecaster(rows, lambda own: cross_fit(own, "forecast_id", extra_features))
-    blended = union_all(parts.values()) if parts else Stacker().apply(rows)
+    forecasts, results = read_forecasts_and_results(spark, data, *stacking.extra_features)
+    rows = _stacker_rows(forecasts, results, stacking.extra_features)
+    blended = cross_fit(rows, "forecast_id", stacking, by="forecaster")
     stacked = materialize(forecasts.races.apply(blended, scale_stacked, judge_stacked), "stacked")
     metrics = stacking_metrics(stacked, "forecast_id", by=["forecaster"])
     publish(metrics, f"{output_folder(spark, output)}/stacking_metrics", "json")
@@ -118,14 +116,17 @@ def stack_new_races(spark: SparkSession, data: Data, *, output: str | None = Non
     ``race_coverage``, which counts the others per forecaster.
     """
     forecasts, results = read_forecasts_and_results(spark, data)
-    finished = materialize(_stacker_rows(forecasts, results), "stacker-rows")
-    stackers = for_each_forecaster(finished, lambda own: Stacker.fit(own, "forecast_id"))
-    new_races = _new_races(forecasts, results, read_table(spark, data, "price_quotes"))
-    publish(_coverage(new_races), f"{output_folder(spark, output)}/race_coverage", "json")
-
-    usable, forecaster = new_races.where("is_scored AND is_priced"), F.col("forecaster")
-    blended = [stacker.apply(usable.where(forecaster == name)) for name, stacker in stackers.items()]
-    blended.append(Stacker().apply(usable.where(~forecaster.isin(list(stackers)))))
+    finished = Parts.of(_stacker_rows(forecasts, results), "forecaster")
+    new_races = Parts.of(_new_races(forecasts, results, read_table(spark, data, "price_quotes")), "forecaster")
+    publish(_coverage(new_races.rows), f"{output_folder(spark, output)}/race_coverage", "json")
+
+    def blend(part: tuple, rows: DataFrame) -> DataFrame:
+        stacker = Stacker()
+        if part in finished.sizes:
+            stacker = Stacker.fit(finished.read(part), "forecast_id", count=finished.sizes[part])
+        return stacker.apply(rows.where("is_scored AND is_priced"))
+
+    blended = new_races.map(blend).values() or [Stacker().apply(new_races.rows)]
     return forecasts.races.apply(union_all(blended), scale_stacked).select(*FORECAST_KEY, *_STACKED)
 
 
@@ -152,7 +153,7 @@ def _new_races(forecasts: Forecasts, results: DataFrame, quotes: DataFrame) -> D
         remove_margin("odds"),
         with_stacker_inputs,
     )
-    return materialize(quoted.select(*FORECAST_KEY, "is_scored", "is_priced", *STACKER_INPUTS), "new-races")
+    return quoted.select(*FORECAST_KEY, "is_scored", "is_priced", *STACKER_INPUTS)
 
 
 def _coverage(new_races: DataFrame) -> DataFrame:

@@ -7,12 +7,13 @@ transform, the classifier, the grid, the calibration and the seed can all be cha
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formbook.concurrency import map_concurrently
+from formbook.concurrency import run_concurrently
 from formbook.features import sets
 from formbook.functions.numeric import percent_text
 from formbook.functions.probability import surprise
@@ -20,32 +21,35 @@ from formbook.models.classifier import Classifier
 from formbook.models.examples import LABEL
 from formbook.models.importance import linear_weights, permutation_losses
 from formbook.models.learners import Logistic, RandomForest
-from formbook.models.recipe import PRODUCTION, PRODUCTION_GRID, Recipe
+from formbook.models.recipe import BRIEF_GRID, PRODUCTION, PRODUCTION_GRID, Recipe
 from formbook.models.stacking import Stacker, scale_stacked, with_stacker_inputs
 from formbook.models.tuning import best_trial, search_grid
-from formbook.models.validation import Validation, beside_market
-from formbook.models.win_model import ModelTable, WinModel, scale_per_race
+from formbook.models.validation import Validation, beside_market, best_first
+from formbook.models.win_model import MARKET_ODDS, ModelTable, WinModel, scale_per_race
 from formbook.operators.groups import Grouping
 from formbook.operators.ordering import rank_report
+from formbook.operators.reshape import spread
 from formbook.racing.history import current_runners
 from formbook.racing.market import last_quotes_before_start, whole_race_market
 from formbook.schema import NUMERIC_INPUTS, ROW_KEYS, RUNNER_KEY, RUNNER_KEY_FIELDS
 from formbook.sources.predictions_csv import read_predictions, write_predictions
 from formbook.sources.run_records import METRIC_FIELDS, PARAMETER_PREFIX, read_records, write_records
 from formbook.sources.small import small_table
-from formbook.sources.tables import Data, read_cards, read_history, read_pre_race, read_table
-from formbook.sources.versions import output_folder, publish, save_table
+from formbook.sources.tables import Data, read_runners, read_table
+from formbook.sources.versions import load_table, output_folder, publish, save_table
 from formbook.sources.workspace import materialize
 
 BOOSTED = Recipe()
 CALIBRATED = Recipe(calibration="sigmoid")
 TUNED = Recipe(grid=PRODUCTION_GRID)
+BRIEF = replace(PRODUCTION, grid=BRIEF_GRID)
 EXPERIMENT = replace(PRODUCTION, seed=25)
 ON_ALL_RACES = Recipe(holdout_share=0.0)
 LOGISTIC_BASELINE = Recipe(NUMERIC_INPUTS, sets.RAW, learner=Logistic(), holdout_share=0.0)
 FOREST_BASELINE = Recipe((*NUMERIC_INPUTS, "going"), sets.RAW, learner=RandomForest(), seed=42)
 
 _PROBABILITIES = ("raw_prob", "predicted_probability")
+_VALIDATED = (LABEL, "is_holdout", *_PROBABILITIES, "market_prob", "stacked_probability")
 _PREDICTION_FIELDS = {"row_id": "bigint", **RUNNER_KEY_FIELDS, **dict.fromkeys(_PROBABILITIES, "double")}
 _RECORD_FIELDS = {
     "features_used": "array<string>",
@@ -53,6 +57,7 @@ _RECORD_FIELDS = {
     **METRIC_FIELDS,
     "stacked_log_loss": "double",
     "stacked_brier_score": "double",
+    "stacked_top_pick_accuracy": "string",
     "uniform_log_loss": "double",
     "seed": "bigint",
     "best_params": "string",
@@ -66,23 +71,40 @@ def train_and_score(
 
     This is the main job: tune, calibrate, validate, stack and predict. Writes ``predictions`` as
     CSV, ``model``, ``stacker``, ``holdout`` and ``holdout_metrics``. The stacker needs prices, so it
-    is not applied to the cards here; see :func:`score_cards_with_market`.
+    is not applied to the cards here; see :func:`score_cards_with_market`. A search that was stopped
+    resumes if given the same ``output``.
     """
     folder = output_folder(spark, output)
-    history, cards = read_history(spark, data, priced=True), read_cards(spark, data)
-    table = ModelTable.build(history, recipe)
-    model = WinModel.train(table, recipe)
+    _train_and_deliver(spark, data, _resumable(recipe, output), folder)
+    return read_predictions(spark, f"{folder}/predictions", _PREDICTION_FIELDS)
 
-    def check() -> None:
-        validation = _validate(table, model.classifier, recipe, folder)
-        Stacker.fit(validation.priced, "row_id", seed=recipe.seed).save(spark, f"{folder}/stacker")
 
-    def deliver() -> None:
-        model.save(spark, f"{folder}/model")
-        write_predictions(model.predict(cards, history), f"{folder}/predictions")
+def train_and_score_briefly(
+    spark: SparkSession, data: Data, *, recipe: Recipe = BRIEF, output: str | None = None
+) -> DataFrame:
+    """The main job with a search among a few small models, for a first look at new data or features."""
+    return train_and_score(spark, data, recipe=recipe, output=output)
 
-    map_concurrently(spark, lambda part: part(), [check, deliver])
-    return read_predictions(spark, f"{folder}/predictions", _PREDICTION_FIELDS)
+
+def train_with_settings(
+    spark: SparkSession, data: Data, *, recipe: Recipe = CALIBRATED, output: str | None = None
+) -> DataFrame:
+    """Run the whole job with given settings: train, calibrate, validate, stack, record and score the cards.
+
+    The files may carry columns of your own, which the recipe's transform and feature list can use, and may
+    lack those that the recipe does not need. Writes what :func:`train_and_score` writes, and ``run_record``.
+    Returns the rows of both tables with their features and probabilities.
+    """
+    folder = output_folder(spark, output)
+    table, model, validation, cards = _train_and_deliver(spark, data, _resumable(recipe, output), folder)
+    write_records(_run_record(recipe, model.classifier, validation.metrics()), f"{folder}/run_record")
+    scored = model.classifier.score(spread(table.rows))
+    scored = table.races.apply(scored, scale_per_race, whole_race_market(MARKET_ODDS))
+    past = scored.join(validation.rows.select("row_id", "stacked_probability"), "row_id", "left")
+    both = past.withColumn("source_table", F.lit("race_results")).unionByName(
+        cards.withColumn("source_table", F.lit("race_cards")), allowMissingColumns=True
+    )
+    return both.select("source_table", *ROW_KEYS, *recipe.features, *_VALIDATED)
 
 
 def validate_against_market(
@@ -92,27 +114,32 @@ def validate_against_market(
 
     Only held-out races get model probabilities. Writes ``holdout`` and ``holdout_metrics``.
     """
-    table = ModelTable.build(read_history(spark, data, priced=True), recipe)
-    validation = _validate(table, Classifier.fit(table.training, recipe), recipe, output_folder(spark, output))
-    held_out = validation.rows.select(
-        *ROW_KEYS, LABEL, F.lit(True).alias("is_holdout"), *_PROBABILITIES, "market_prob", "stacked_probability"
-    )
-    trained_on = table.races.apply(table.training.rows.drop(*recipe.features), whole_race_market("starting_price"))
-    return held_out.unionByName(
-        trained_on.select(*ROW_KEYS, LABEL, "is_holdout", "market_prob"), allowMissingColumns=True
-    )
+    table = ModelTable.read(spark, data, recipe, priced=True)
+    classifier = Classifier.fit(table.training, _resumable(recipe, output))
+    validation = _validate(table, classifier, output_folder(spark, output))
+    trained_on = table.races.apply(table.training.rows.drop(*recipe.inputs), whole_race_market(MARKET_ODDS))
+    both = validation.rows.withColumn("is_holdout", F.lit(True)).unionByName(trained_on, allowMissingColumns=True)
+    return both.select(*ROW_KEYS, *_VALIDATED)
 
 
 def compare_calibration_sources(
-    spark: SparkSession, data: Data, *, recipe: Recipe = CALIBRATED, race_id: int | None = None
+    spark: SparkSession,
+    data: Data,
+    *,
+    trained: str | None = None,
+    recipe: Recipe = CALIBRATED,
+    race_id: int | None = None,
 ) -> DataFrame:
-    """List each held-out race, or just ``race_id``, best first, with raw, stacked and market chances."""
-    table = ModelTable.build(read_history(spark, data, priced=True), recipe)
-    rows = Validation.run(table, Classifier.fit(table.training, recipe), recipe.seed).rows
-    if race_id is not None:
-        rows = rows.where(F.col("race_id") == race_id)
-    best_first = [F.desc("meta_prob"), F.desc("raw_prob"), "row_id"]
-    listed = table.races.apply(rows, lambda runners, race: race.numbered(runners, best_first, "list_place"))
+    """List each held-out race, or just ``race_id``, best first, with raw, stacked and market chances.
+
+    Uses the hold-out in ``trained``, an output folder of :func:`train_and_score`, or else trains by the recipe.
+    """
+    if trained:
+        rows = load_table(spark, f"{trained}/holdout")
+    else:
+        table = ModelTable.read(spark, data, recipe, priced=True)
+        rows = Validation.run(table, Classifier.fit(table.training, recipe)).rows
+    listed = best_first(rows, race_id, "meta_prob", "raw_prob")
     return listed.select(*ROW_KEYS, "list_place", *_PROBABILITIES, "stacked_probability", "market_prob", LABEL)
 
 
@@ -128,12 +155,12 @@ def score_cards_with_market(
         model = WinModel.load(spark, f"{trained}/model", recipe.feature_set)
         stacker = Stacker.load(spark, f"{trained}/stacker")
     else:
-        table = ModelTable.build(read_history(spark, data, priced=True), recipe)
+        table = ModelTable.read(spark, data, recipe, priced=True)
         model = WinModel.train(table, recipe)
-        stacker = Stacker.fit(beside_market(table, model.classifier).where("is_priced"), "row_id", seed=recipe.seed)
-    cards = read_cards(spark, data)
+        stacker = _fit_stacker(table, model.classifier)
+    cards = read_runners(spark, data, "race_cards")
     odds = last_quotes_before_start(cards, read_table(spark, data, "price_quotes")).select(*RUNNER_KEY, "odds")
-    scored = model.predict(materialize(current_runners(cards), "cards"), read_pre_race(spark, data))
+    scored = model.predict(materialize(current_runners(cards), "cards"), read_runners(spark, data, "race_results"))
     blended = Grouping.of(cards, "race_id").apply(
         scored.join(odds, list(RUNNER_KEY)),
         whole_race_market("odds"),
@@ -154,23 +181,14 @@ def record_experiment(
     read back, with one row per feature.
     """
     folder = f"{output_folder(spark, output)}/run_record"
-    table = ModelTable.build(read_history(spark, data, priced=True), recipe)
-    classifier = Classifier.fit(table.training, recipe)
-    metrics = Validation.run(table, classifier, recipe.seed).metrics()
-    rises = permutation_losses(classifier, table.holdout, recipe.seed).select("feature", F.round("rise", 6)).collect()
-    names, importances = zip(*sorted(rises, key=lambda pair: (-abs(pair[1]), pair[0])))
-    params = {PARAMETER_PREFIX + name: value for name, value in classifier.params.items()}
-    record = metrics.withColumns(
-        {
-            "features_used": F.lit(list(recipe.features)),
-            "feature_importances": F.map_from_arrays(F.lit(list(names)), F.lit(list(importances))),
-            "model_top_pick_accuracy": percent_text("top_pick_accuracy"),
-            "market_top": percent_text("market_top_pick_accuracy"),
-            "seed": F.lit(recipe.seed),
-            "best_params": F.parse_json(F.lit(json.dumps(params))),
-        }
+    table = ModelTable.read(spark, data, recipe, priced=True)
+    classifier = Classifier.fit(table.training, _resumable(recipe, output))
+    metrics, rises = run_concurrently(
+        spark,
+        lambda: Validation.run(table, classifier).metrics(),
+        lambda: permutation_losses(classifier, table.holdout, recipe.seed).select("feature", F.round("rise", 6)),
     )
-    write_records(record.select(*_RECORD_FIELDS), folder)
+    write_records(_run_record(recipe, classifier, metrics, dict(rises.collect())), folder)
 
     saved = read_records(spark, folder, _RECORD_FIELDS)
     per_feature = saved.select("*", F.explode("feature_importances").alias("feature", "importance"))
@@ -207,7 +225,7 @@ def train_logistic(
 
     Writes ``weights``. Without both winners and losers no finite fit exists, and the scores are null.
     """
-    table = ModelTable.build(read_history(spark, data), recipe)
+    table = ModelTable.read(spark, data, recipe)
     classifier = Classifier.fit(table.training, recipe)
     member = classifier.members[0]
     publish(linear_weights(spark, member), f"{output_folder(spark, output)}/weights")
@@ -222,7 +240,7 @@ def train_calibrated(
 
     Writes ``model``, holding each fold's trees and calibrator.
     """
-    table = ModelTable.build(read_history(spark, data), recipe)
+    table = ModelTable.read(spark, data, recipe)
     model = WinModel.train(table, recipe)
     model.save(spark, f"{output_folder(spark, output)}/model")
     scored = table.predict(model.classifier)
@@ -236,8 +254,8 @@ def tune_boosted_trees(
 
     Writes ``model``: the best setting, refitted on all training races.
     """
-    table = ModelTable.build(read_history(spark, data), recipe)
-    trials = search_grid(table.training, recipe)
+    table = ModelTable.read(spark, data, recipe)
+    trials = search_grid(table.training, _resumable(recipe, output))
     best = best_trial(trials)
     refitted = WinModel.train(table, replace(recipe, grid={}, params={**recipe.params, **best.params}))
     refitted.save(spark, f"{output_folder(spark, output)}/model")
@@ -258,7 +276,7 @@ def tune_boosted_trees(
 
 def train_model(spark: SparkSession, data: Data, *, output: str, recipe: Recipe = ON_ALL_RACES) -> WinModel:
     """Train on the whole history and write ``model``, for :func:`score_cards` to use later."""
-    model = WinModel.train(ModelTable.build(read_history(spark, data), recipe), recipe)
+    model = WinModel.train(ModelTable.read(spark, data, recipe), recipe)
     model.save(spark, f"{output}/model")
     return model
 
@@ -273,7 +291,8 @@ def score_cards(
 ) -> DataFrame:
     """Score the cards with the saved ``model``, fitting nothing. Writes ``predictions`` as CSV."""
     folder = f"{output_folder(spark, output)}/predictions"
-    predictions = WinModel.load(spark, model, feature_set).predict(read_cards(spark, data), read_pre_race(spark, data))
+    cards, history = (read_runners(spark, data, table) for table in ("race_cards", "race_results"))
+    predictions = WinModel.load(spark, model, feature_set).predict(cards, history)
     write_predictions(predictions, folder)
     return read_predictions(spark, folder, _PREDICTION_FIELDS)
 
@@ -287,11 +306,11 @@ def score_with_saved_model(
     ``predictions`` as CSV.
     """
     folder = output_folder(spark, output)
-    cards = read_cards(spark, data)
+    cards = read_runners(spark, data, "race_cards")
     original = train_model(spark, data, output=folder, recipe=recipe)
     loaded = WinModel.load(spark, f"{folder}/model", recipe.feature_set)
     races = Grouping.of(cards, "race_id")
-    scored = loaded.classifier.score(loaded.card_features(cards, read_pre_race(spark, data), races))
+    scored = loaded.classifier.score(loaded.card_features(cards, read_runners(spark, data, "race_results"), races))
     compared = original.classifier.score(scored, "raw_prob_before_saving").drop(*loaded.features)
     predictions = materialize(races.apply(compared, scale_per_race), "predictions")
     write_predictions(predictions.select(*_PREDICTION_FIELDS), f"{folder}/predictions")
@@ -299,12 +318,64 @@ def score_with_saved_model(
 
 
 def _score_history(spark: SparkSession, data: Data, recipe: Recipe) -> DataFrame:
-    table = ModelTable.build(read_history(spark, data), recipe)
+    table = ModelTable.read(spark, data, recipe)
     scored = table.predict(Classifier.fit(table.training, recipe))
     return scored.select("row_id", "race_id", LABEL, "is_holdout", *_PROBABILITIES)
 
 
-def _validate(table: ModelTable, classifier: Classifier, recipe: Recipe, folder: str) -> Validation:
-    validation = Validation(save_table(Validation.run(table, classifier, recipe.seed).rows, f"{folder}/holdout"))
+def _resumable(recipe: Recipe, output: str | None) -> Recipe:
+    return replace(recipe, search_log=recipe.search_log or output and f"{output}/search_log")
+
+
+def _train_and_deliver(
+    spark: SparkSession, data: Data, recipe: Recipe, folder: str
+) -> tuple[ModelTable, WinModel, Validation, DataFrame]:
+    """Train, and write the model, its validation, its stacker and the predictions. The scored cards come last."""
+    history = read_runners(spark, data, "race_results", "finish_position", recipe.odds_column)
+    cards = read_runners(spark, data, "race_cards", *recipe.feature_set.inputs)
+    table = ModelTable.build(history, recipe)
+    model = WinModel.train(table, recipe)
+
+    def deliver() -> DataFrame:
+        scored = materialize(model.predict(cards, history, keep_features=True), "scored-cards")
+        write_predictions(scored.select(*_PREDICTION_FIELDS), f"{folder}/predictions")
+        return scored
+
+    validation, scored, *_ = run_concurrently(
+        spark,
+        lambda: _validate(table, model.classifier, folder),
+        deliver,
+        lambda: _fit_stacker(table, model.classifier).save(spark, f"{folder}/stacker"),
+        lambda: model.save(spark, f"{folder}/model"),
+    )
+    return table, model, validation, scored
+
+
+def _validate(table: ModelTable, classifier: Classifier, folder: str) -> Validation:
+    validation = Validation(save_table(Validation.run(table, classifier).rows, f"{folder}/holdout"))
     publish(validation.metrics(), f"{folder}/holdout_metrics", "json", ignoreNullFields=False)
     return validation
+
+
+def _fit_stacker(table: ModelTable, classifier: Classifier) -> Stacker:
+    priced = beside_market(table, classifier).where("is_priced")
+    return Stacker.fit(priced, "row_id", table.recipe.stacking, table.recipe.seed)
+
+
+def _run_record(
+    recipe: Recipe, classifier: Classifier, metrics: DataFrame, importances: Mapping[str, float] | None = None
+) -> DataFrame:
+    ranked = dict(sorted((importances or {}).items(), key=lambda pair: (-abs(pair[1]), pair[0])))
+    chosen = classifier.params if recipe.grid else recipe.learner.complete(classifier.params)
+    record = metrics.withColumns(
+        {
+            "features_used": F.lit(list(recipe.features)),
+            "feature_importances": F.from_json(F.lit(json.dumps(ranked)), _RECORD_FIELDS["feature_importances"]),
+            "model_top_pick_accuracy": percent_text("top_pick_accuracy"),
+            "market_top": percent_text("market_top_pick_accuracy"),
+            "stacked_top_pick_accuracy": percent_text("stacked_top_pick_accuracy"),
+            "seed": F.lit(recipe.seed),
+            "best_params": F.parse_json(F.lit(json.dumps({PARAMETER_PREFIX + name: chosen[name] for name in chosen}))),
+        }
+    )
+    return record.select(*_RECORD_FIELDS)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.calendar import month_label, or_unknown, parse_race_time, year_label
-from formbook.functions.numeric import Value, product
+from formbook.functions.numeric import Value, ratio
 from formbook.functions.probability import implied_probability, usable_odds, win_label
 from formbook.operators.groups import Grouping, Groups, Step, per_group
 from formbook.operators.joins import latest_per_key, lookup
@@ -29,18 +29,20 @@ def is_fully_priced(odds: Value) -> Column:
 def remove_margin(odds: str) -> Step:
     """Add ``overround``, ``market_prob`` and ``fair_odds`` from the race's usable prices.
 
-    ``is_priced`` tells whether that was all of them.
+    ``is_priced`` tells whether that was all of them. Prices are taken relative to the race's shortest,
+    so that no reciprocal can overflow.
     """
 
     def step(runners: DataFrame, race: Groups) -> DataFrame:
-        book = F.col("_book")
-        totals = race.totals(runners, {"_book": F.sum(implied_probability(odds)), "is_priced": is_fully_priced(odds)})
+        weight = F.col("_shortest_odds") / usable_odds(odds)
+        totals = race.totals(runners, {"_shortest_odds": F.min(usable_odds(odds)), "is_priced": is_fully_priced(odds)})
         margin_free = {
-            "overround": book - 1,
-            "market_prob": implied_probability(odds) / book,
-            "fair_odds": product(usable_odds(odds), book),
+            "overround": ratio("_weights", "_shortest_odds") - 1,
+            "market_prob": weight / F.col("_weights"),
+            "fair_odds": ratio("_weights", weight),
         }
-        return totals.withColumns(margin_free).drop("_book")
+        weighed = race.totals(totals, {"_weights": F.sum(weight)})
+        return weighed.withColumns(margin_free).drop("_shortest_odds", "_weights")
 
     return step
 

@@ -9,7 +9,7 @@ from formbook.models.recipe import Recipe
 from formbook.models.win_model import ModelTable, WinModel
 from formbook.schema import NUMERIC_INPUTS, RUNNER_KEY, RUNNER_KEY_FIELDS, TABLE_FIELDS
 from formbook.sources.keyed_table import KeyedTable
-from formbook.sources.tables import Data, read_history, stream_table
+from formbook.sources.tables import Data, stream_table
 from formbook.sources.versions import complete_versions, output_folder
 from formbook.streaming.follow import FILES_PER_BATCH, follow
 
@@ -36,7 +36,7 @@ def stream_score_cards(
         raise ValueError("live scoring takes only feature sets that need no horse history")
     folder = output_folder(spark, output)
     if not complete_versions(spark, f"{folder}/model"):
-        table = ModelTable.build(read_history(spark, data), recipe)
+        table = ModelTable.read(spark, data, recipe)
         WinModel.train(table, recipe).save(spark, f"{folder}/model")
     model = WinModel.load(spark, f"{folder}/model", recipe.feature_set)
     fields = KeyedTable(spark, f"{folder}/current_cards", TABLE_FIELDS["race_cards"], RUNNER_KEY)

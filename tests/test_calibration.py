@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from formbook.models.stacking import Stacker, cross_fit
+from formbook.models.stacking import Stacker, StackerSettings, cross_fit
 from formbook.plans import calibration
 from formbook.plans.calibration_sql import STACKER_FEATURES
 from formbook.plans.shared_sql import MATCHED_FORECASTS
+from formbook.sources.parts import Parts
 from formbook.sources.versions import latest_path, load_table
 from tests.support import assert_same_rows, frame, mean_log_loss, run_sql, uniform_log_loss, write_tables
 
@@ -146,11 +147,34 @@ def test_a_race_is_blended_without_its_own_result(stacker_rows):
 
 def test_extra_features_are_used_in_fitting_and_after_reloading(spark, stacker_rows, tmp_path):
     tipped = stacker_rows.withColumn("tip", F.when(F.col("key") % 7 != 0, F.col("target")))
-    Stacker.fit(tipped, "key", ["tip"]).save(spark, str(tmp_path))
+    Stacker.fit(tipped, "key", StackerSettings(["tip"])).save(spark, str(tmp_path))
     blended = frame(Stacker.load(spark, str(tmp_path)).apply(tipped))
     assert blended.meta_prob[blended.tip == 1].min() > 0.9 > blended.meta_prob[blended.tip != 1].max()
 
 
+def test_rare_strong_favourites_get_bins_of_their_own(spark):
+    rows = spark.range(30_000).selectExpr("id", "IF(id < 300, 0.8, 0.02) + id / 150000 AS market_prob")
+    rows = rows.withColumns(dict.fromkeys(("raw_prob", "model_rank", "log_raw_prob", "market_rank"), F.lit(0.0)))
+    rows = rows.withColumn("target", F.expr("INT(PMOD(HASH(id), 1000) < 1000 * market_prob)"))
+
+    def favourites(settings):
+        return Stacker.fit(rows, "id", settings).apply(rows.where("id < 300")).agg(F.avg("meta_prob")).first()[0]
+
+    fine, coarse = favourites(StackerSettings(trees=5)), favourites(StackerSettings(trees=5, max_bins=32))
+    assert fine == pytest.approx(0.8, abs=0.1) and coarse < fine - 0.2
+
+
+def test_each_of_fifty_forecasters_reads_only_its_own_folder(spark):
+    names = F.expr("CASE id % 50 WHEN 0 THEN '' WHEN 1 THEN NULL ELSE CONCAT('a/b=', id % 50) END")
+    parts = Parts.of(spark.range(1_000).withColumn("forecaster", names), "forecaster")
+    assert len(parts.sizes) == 50 and set(parts.sizes.values()) == {20}
+    for name in ("", None, "a/b=7"):
+        own = parts.read((name,))
+        assert [row.forecaster for row in own.collect()] == [name] * 20
+        scan = own._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert "PartitionFilters: []" not in scan.toString() and scan.metrics().apply("numFiles").value() == 1
+
+
 def test_new_races_need_scores_and_odds_for_every_runner(spark, tmp_path):
     def quote(race_id, horse, odds, hour):
         return {"race_id": race_id, "horse": horse, "odds": odds, "quoted_at": datetime(2025, 1, 1, hour)}

@@ -7,15 +7,19 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from formbook.features import sets
 from formbook.models.classifier import Classifier
+from formbook.models.examples import Examples, lay_out, task_count
 from formbook.models.folds import TrainingRaces
-from formbook.models.learners import CustomClassifier
+from formbook.models.learners import BoostedTrees, CustomClassifier, RandomForest
 from formbook.models.recipe import PRODUCTION, PRODUCTION_GRID, WIDE_GRID, Recipe
-from formbook.models.tuning import draw_points
+from formbook.models.stacking import Stacker, StackerSettings
+from formbook.models.tuning import draw_points, search_grid, shared_fits
 from formbook.models.win_model import ModelTable, WinModel
 from formbook.operators.groups import HOT_GROUP_SETTING
 from formbook.operators.splits import fold_of
@@ -121,7 +125,7 @@ def test_calibrated_scores_match_the_win_rate(spark, medium_data, tmp_path, meth
 
 def test_draws_are_distinct_repeatable_points_of_the_grid():
     def drawn(grid, draws, seed):
-        return [tuple(sorted(point.items())) for run in draw_points(grid, draws, seed, "trees") for point in run]
+        return [tuple(sorted(point.items())) for point in draw_points(grid, draws, seed)]
 
     assert len(set(drawn(PRODUCTION_GRID, 30, 1))) == 30
     assert len(set(drawn(PRODUCTION_GRID, 10, 1))) == 10
@@ -131,6 +135,104 @@ def test_draws_are_distinct_repeatable_points_of_the_grid():
     assert len({point for seed in range(200) for point in drawn(PRODUCTION_GRID, 30, seed)}) == 3**5
 
 
+def test_points_are_drawn_one_by_one_and_only_then_share_fits():
+    learner = BoostedTrees()
+    drawn = [draw_points(PRODUCTION_GRID, 30, seed) for seed in range(100)]
+    # Thirty free points of the 243 touch 26.6 of the 81 settings on average; blocks of three would touch 10.
+    assert fmean(len(shared_fits(learner, points)) for points in drawn) == pytest.approx(26.6, abs=0.5)
+    groups = shared_fits(learner, drawn[0])
+    assert sorted(place for group in groups for place in group) == list(range(30))
+    lengths = [max(learner.passes(drawn[0][place]) for place in group) for group in groups]
+    assert lengths == sorted(lengths, reverse=True)
+    assert shared_fits(RandomForest(), [{"max_depth": 30}, {"max_depth": None, "trees": 3}]) == [[0, 1]]
+
+
+def test_a_search_on_a_bounded_sample_resumes_from_its_log(spark, small_data, tmp_path, monkeypatch):
+    recipe = Recipe(grid=SMALL_GRID, max_tuning_rows=600, search_log=str(tmp_path))
+    races = ModelTable.read(spark, small_data, recipe).training
+    sizes, sampled = (dict(part.rows.groupBy("race_id").count().collect()) for part in (races, races.at_most(600)))
+    assert sampled.items() < sizes.items() and sum(sampled.values()) == pytest.approx(600, abs=150)
+
+    trials, refitted = search_grid(races, recipe), []
+    # As if one fit had not ended.
+    next(tmp_path.glob("*/draw-1-fold-2/*/_SUCCESS")).unlink()
+    fit = BoostedTrees.fit
+    monkeypatch.setattr(BoostedTrees, "fit", lambda *arguments: refitted.append(1) or fit(*arguments))
+    assert search_grid(races, recipe) == trials and len(refitted) == 1
+
+
+def test_the_smallest_split_shapes_a_tree_on_many_rows(spark):
+    rows = spark.range(120_000).selectExpr("id", "INT(HASH(id) % 9 = 0) AS target")
+    vector = array_to_vector(F.array(*(F.hash("id", F.lit(n)).cast("double") for n in range(4))))
+    examples = Examples(lay_out(rows, vector, "id", task_count(120_000)), 120_000, 1)
+    trees = ({"trees": 1, "max_depth": 12, "min_split_rows": fewest} for fewest in (2, 10))
+    fine, coarse = (RandomForest().fit(examples, params, seed=0) for params in trees)
+    assert fine.totalNumNodes > coarse.totalNumNodes
+
+
+def test_the_forest_does_not_depend_on_the_number_of_cores(spark, medium_data, monkeypatch):
+    def scores(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with settings(spark, {"spark.sql.shuffle.partitions": cores}):
+            recipe = replace(training.FOREST_BASELINE, params={"trees": 5})
+            return training.train_forest(spark, medium_data, recipe=recipe).toArrow()
+
+    assert_same_rows(scores(1), scores(4))
+
+
+@pytest.mark.parametrize("winning_age", [9, None])
+def test_a_race_that_no_tree_backs_has_no_probabilities(spark, tmp_path, winning_age):
+    ages = [(race_id, 9 if race_id and n == 0 else 2) for race_id in range(60) for n in range(3)]
+    rows = [
+        {"race_id": race, "horse": "A", "age": age, "finish_position": 2 - (age == winning_age)} for race, age in ages
+    ]
+    recipe = replace(training.FOREST_BASELINE, features=["age"], params={"trees": 5})
+    scored = training.train_forest(spark, write_tables(tmp_path, race_results=rows), recipe=recipe)
+    assert [tuple(row[-2:]) for row in scored.where("race_id = 0").collect()] == [(0, None)] * 3
+
+
+def test_the_whole_job_with_its_default_settings(spark, medium_data, tmp_path):
+    rows = frame(training.train_with_settings(spark, medium_data, output=tmp_path))
+    past, cards = (rows[rows.source_table == name] for name in ("race_results", "race_cards"))
+    assert [len(past), len(cards)] == [len(read_frame(medium_data, name)) for name in ("race_results", "race_cards")]
+    assert cards[["target", "is_holdout", "market_prob", "stacked_probability"]].isna().all(axis=None)
+    assert_sums_to_one(cards)
+    assert_sums_to_one(past, "stacked_probability")
+    assert_beats_equal_chances(past.astype({"is_holdout": bool}))
+    (run,) = run_leaderboard(spark, {}, records_folder=f"{tmp_path}/run_record").collect()
+    assert (run.feature_count, run.max_depth) == (18, 3)
+    assert run.log_loss == pytest.approx(read_report(spark, tmp_path / "holdout_metrics").log_loss)
+
+    race_id = int(past.dropna(subset="stacked_probability").race_id.iloc[0])
+    listed = training.compare_calibration_sources(spark, {}, trained=str(tmp_path), race_id=race_id)
+    assert listed.count() == (past.race_id == race_id).sum()
+
+
+def test_csv_files_with_own_columns_own_odds_and_few_declared_ones(spark, tmp_path):
+    chance, lines = np.random.default_rng(0), ["race_id,horse,weight,headgear,finish_position,morning_odds"]
+    for race_id in range(300):
+        weights = chance.permutation(4) + 50
+        lines += [f"{race_id},H{n},{weights[n]},{'ab'[n % 2]},{weights[n] - 49},{2 + n}" for n in range(4)]
+    (tmp_path / "history.csv").write_text("\n".join(lines))
+    (tmp_path / "cards.csv").write_text("race_id,horse,headgear,weight\n1,A,a,53\n1,B,new,50\n1,C,,NA\n")
+    data = {"race_results": tmp_path / "history.csv", "race_cards": tmp_path / "cards.csv"}
+    recipe = Recipe(
+        ["pounds", "headgear"],
+        sets.FeatureSet("own", lambda rows: rows.withColumn("pounds", F.col("weight") * 2.2)),
+        params=FEW_TREES,
+        odds_column="morning_odds",
+        stacking=StackerSettings(extra_features=["weight"], trees=3),
+    )
+    rows = frame(training.train_with_settings(spark, data, recipe=recipe, output=tmp_path / "out"))
+    assert rows.set_index("horse").predicted_probability["B"] > 0.8
+    np.testing.assert_allclose(rows.market_prob[rows.horse == "H0"], 30 / 77)
+    assert Stacker.load(spark, f"{tmp_path}/out/stacker").extra_fills == {"weight": 51.5}
+    with pytest.raises(SchemaError, match="starting_price"):
+        training.train_with_settings(spark, data, recipe=replace(recipe, odds_column="starting_price"))
+    with pytest.raises(ValueError, match="unknown feature.*age"):
+        training.train_with_settings(spark, data, recipe=replace(recipe, features=["age"]))
+
+
 def test_a_shared_fit_gives_the_loss_of_a_separate_one(spark, medium_data, tmp_path):
     recipe = Recipe(grid=SMALL_GRID)
     draws = frame(training.tune_boosted_trees(spark, medium_data, recipe=recipe, output=tmp_path))
