@@ -1,4 +1,4 @@
-"""Jobs that derive feature tables. Each keeps one row per input row, repeats included."""
+"""Jobs that derive feature tables. Most keep one row per input row, repeats included."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from formbook.features.runner import (
     with_calendar_features,
     with_runner_features,
 )
+from formbook.features.streaks import STREAK_INPUTS, recent_results
 from formbook.operators.groups import Grouping, Step, per_group
 from formbook.operators.joins import matching
 from formbook.racing.history import labelled
@@ -160,3 +161,9 @@ def _form_rows(spark: SparkSession, data: Data) -> DataFrame:
 
 def _per_horse(runners: DataFrame, step: Step) -> DataFrame:
     return per_group(form.with_form_keys(runners).drop("race_time", "distance_yards"), ["horse"], step)
+
+
+def recent_form_and_streaks(spark: SparkSession, data: Data, *, runs: int = 3) -> DataFrame:
+    """Give every past and entered runner its horse's last few results and its jockey's current streak."""
+    results = read_results(spark, data, *STREAK_INPUTS, "finish_position", "nmfp")
+    return recent_results(results, read_cards(spark, data, *STREAK_INPUTS), runs)

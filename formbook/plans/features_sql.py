@@ -1,7 +1,7 @@
 """What the feature jobs return, as DuckDB SQL."""
 
 from formbook.features.sets import EXPLORATORY_FEATURES, PRODUCTION_FEATURES
-from formbook.plans.shared_sql import CARDS, RESULTS, mean_of_two, over, percentile
+from formbook.plans.shared_sql import CARDS, RESULTS, RUNNERS, last_per_runner, mean_of_two, over, percentile
 
 _SPEED = mean_of_two("speed_previous_run", "speed_2nd_previous_run")
 _MOMENTUM = "(speed_previous_run - speed_2nd_previous_run)"
@@ -178,3 +178,28 @@ SELECT c.row_id, count(r.row_id) AS past_runs,
        avg(r.nmfplto) FILTER (r.course = c.course) AS past_form_course,
        avg(r.nmfplto) FILTER (r.band = c.band AND r.going = c.going) AS past_form_condition
 FROM {CARDS} c LEFT JOIN {RESULTS} r USING (horse) GROUP BY c.row_id, c.jockey"""
+
+RECENT_FORM_AND_STREAKS = f"""
+WITH runners AS (
+    SELECT *, min(race_time_parsed) OVER (PARTITION BY source_table, race_id) AS start
+    FROM (SELECT 'race_results' AS source_table, * FROM {RUNNERS}
+          UNION ALL BY NAME SELECT 'race_cards' AS source_table, * FROM {last_per_runner(CARDS, "row_id DESC")})
+), past AS (
+    SELECT * FROM runners WHERE source_table = 'race_results'
+), forms AS (
+    SELECT r.source_table, r.race_id, r.horse,
+           list(p.target ORDER BY p.start DESC, p.race_id DESC, p.row_id DESC)[:3] AS wins,
+           list_filter(list(p.nmfp ORDER BY p.start DESC, p.race_id DESC, p.row_id DESC)[:3],
+                       lambda figure: figure IS NOT NULL) AS figures
+    FROM runners r LEFT JOIN past p ON p.horse = r.horse AND p.start < r.start GROUP BY ALL
+), rides AS (
+    SELECT r.source_table, r.race_id, r.horse, CASE WHEN r.jockey IS NOT NULL THEN
+           coalesce(string_agg(p.target, '' ORDER BY p.start, p.race_id, p.row_id), '') END AS record
+    FROM runners r LEFT JOIN past p ON p.jockey = r.jockey AND p.start < r.start GROUP BY 1, 2, 3, r.jockey
+)
+SELECT source_table, race_id, horse, list_count(wins)::INT AS recent_runs,
+       coalesce(list_sum(wins), 0)::INT AS recent_wins, list_avg(figures) AS recent_form,
+       CASE WHEN len(figures) > 1 THEN figures[1] - figures[-1] END AS form_change,
+       length(record) - length(rtrim(record, '1')) AS jockey_win_streak,
+       length(record) - length(rtrim(record, '0')) AS jockey_losing_streak
+FROM forms JOIN rides USING (source_table, race_id, horse)"""

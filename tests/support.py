@@ -62,8 +62,8 @@ def sql_statements() -> dict[str, str]:
 
 def run_sql(data: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLE_FIELDS:
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data}/{table}.parquet'")
+        for path in Path(data).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return pa.table(connection.sql(statement))
 
 

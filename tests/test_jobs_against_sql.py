@@ -28,6 +28,7 @@ SPLITTING_JOBS = [
     "forecast_accuracy",
     "stacker_features",
     "stream_fair_odds",
+    "recent_form_and_streaks",
 ]
 
 
