@@ -5,7 +5,7 @@ from __future__ import annotations
 import ctypes
 import sys
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +28,6 @@ _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enable
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SPLIT_BYTES = 4 * 2**20
 _SMALLEST_TASK_BYTES = 2**18
-_ROWS_PER_SALT = 1_000
-_MOST_HOT_KEYS = 1_000
-_HOT_KEY_SAMPLE = 0.02
 
 
 def annotate(rows: DataFrame, work: Work, added: str, block_bytes: int = BLOCK_BYTES, **inputs: Column) -> DataFrame:
@@ -114,28 +111,6 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         conf.set(_RELEASE_SHUFFLE_FILES, before)
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column) -> DataFrame:
-    """Left-join ``table``, which has one row per key, dealing the rows of frequent keys over many tasks.
-
-    ``spread_by`` should vary among the rows of a key. A sample finds the frequent keys; it shapes only
-    the plan, and at most ``_MOST_HOT_KEYS`` of them are broadcast. ``rows`` is read twice.
-    """
-    salts, salt = unused_name(), unused_name()
-    needed = F.ceil(F.count("*") / (_HOT_KEY_SAMPLE * _ROWS_PER_SALT))
-    counted = rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*keys).agg(needed.alias(salts))
-    hot = broadcast_if_small(counted.where(F.col(salts) > 1).orderBy(F.desc(salts), *keys).limit(_MOST_HOT_KEYS))
-    ways = F.least(F.coalesce(salts, F.lit(1)), F.lit(shuffle_partitions(rows)))
-    dealt = rows.join(hot, list(keys), "left").withColumn(salt, F.pmod(F.xxhash64(spread_by), ways))
-    copied = table.join(hot, list(keys), "left").withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
-    added = [name for name in table.columns if name not in keys]
-    joined = dealt.drop(salts).join(copied.drop(salts), [*keys, salt], "left")
-    return joined.select(*map(quoted, [*rows.columns, *added]))
-
-
-def quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """``doc``, ``tag`` and ``text`` of the rows that have an id. The tag tells different texts with one id apart."""
     doc, tag = _document_key(id_column, text_column)

@@ -65,7 +65,8 @@ def fit_calibration(inputs: np.ndarray, labels: np.ndarray, prior: np.ndarray) -
 
     def loss(weights: np.ndarray) -> float:
         logits = inputs @ weights
-        return np.sum(np.logaddexp(0, logits) - targets * logits) + _PRIOR_PRECISION * np.sum((weights - prior) ** 2) / 2
+        penalty = _PRIOR_PRECISION * np.sum((weights - prior) ** 2) / 2
+        return np.sum(np.logaddexp(0, logits) - targets * logits) + penalty
 
     def newton_step(weights: np.ndarray) -> np.ndarray:
         chances = sigmoid(inputs @ weights)

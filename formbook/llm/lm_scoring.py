@@ -30,9 +30,10 @@ from formbook.llm.context_mixing import (
     table_entries,
 )
 from formbook.llm.exchange import ROUTE, buffered, exchange, gather, partition_count
-from formbook.llm.frames import Columns, annotate, map_blocks, numbers, salted_lookup, store, utf8
+from formbook.llm.frames import Columns, annotate, map_blocks, numbers, store, utf8
 from formbook.llm.hashing import rolling_hashes
 from formbook.llm.texts import Texts
+from formbook.operators.joins import salted_lookup
 
 SMOOTHING = 0.1
 
@@ -65,7 +66,8 @@ def train_language_model(docs: DataFrame, max_table_bits: int = 22, text_column:
 
     grams = store(_total(map_blocks(texts, _count_grams, "gram long, count long", _BLOCK_BYTES)), "gram-counts")
     distinct_grams = grams.count()
-    table = _predictor_table(grams, distinct_grams, min(max_table_bits, (_SLOTS_PER_GRAM * distinct_grams).bit_length()))
+    table_bits = min(max_table_bits, (_SLOTS_PER_GRAM * distinct_grams).bit_length())
+    table = _predictor_table(grams, distinct_grams, table_bits)
     return LanguageModel(_learn_mixer(grams, distinct_grams, table), words, tokens or 0, distinct_tokens)
 
 
@@ -120,8 +122,9 @@ def score_documents(
     partial = annotate(texts, work, added, _BLOCK_BYTES, text=F.col("text")).drop("text")
     partial = store(partial.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}), "scores")
 
+    rare_tokens = partial.select("row", F.explode("rare").alias("token"))
     rare = (
-        salted_lookup(partial.select("row", F.explode("rare").alias("token")), model.word_counts, ["token"], F.col("row"))
+        salted_lookup(rare_tokens, model.word_counts, ["token"], F.col("row"))
         .groupBy("row")
         .agg(F.count("count").alias("rare_known"), F.sum(F.log10(F.zeroifnull("count") + SMOOTHING)).alias("rare_logs"))
     )

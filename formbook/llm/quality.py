@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from formbook.llm.arrays import covered, owners, runs, sum_by_item, to_binary, to_lists
 from formbook.llm.frames import Columns, annotate, map_blocks, numbers, utf8
-from formbook.llm.hashing import mix, rolling_hashes, window_hashes
+from formbook.llm.hashing import rolling_hashes, window_hashes
 from formbook.llm.learning import calibrated, fit_calibration, labelled_sample
 from formbook.llm.texts import Spans, Texts, is_space, starts_character
 
@@ -184,7 +184,8 @@ def _repeated_lines(texts: Texts, words: Spans) -> np.ndarray:
 def _words_in_repeated_windows(words: Spans) -> np.ndarray:
     codes = _codes(words.to_arrow())
     firsts, per_text = words.windows(_REPEAT_WINDOW)
-    windows = np.column_stack([owners(per_text).astype(np.int32), *(codes[firsts + at] for at in range(_REPEAT_WINDOW))])
+    in_window = (codes[firsts + place] for place in range(_REPEAT_WINDOW))
+    windows = np.column_stack([owners(per_text).astype(np.int32), *in_window])
     window_codes = _codes(to_binary(windows.ravel(), np.arange(len(windows) + 1) * 4 * (_REPEAT_WINDOW + 1)))
     repeated = firsts[np.bincount(window_codes)[window_codes] > 1]
     return sum_by_item(covered(len(codes), repeated, repeated + _REPEAT_WINDOW), words.offsets)

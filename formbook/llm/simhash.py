@@ -32,7 +32,6 @@ from formbook.llm.frames import (
     keyed_texts,
     map_blocks,
     numbers,
-    salted_lookup,
     store,
     unused_name,
     utf8,
@@ -40,6 +39,7 @@ from formbook.llm.frames import (
 from formbook.llm.golay import INDEX_BITS, MOST_KEYS, NO_KEY, GolayCode
 from formbook.llm.hashing import xxh64
 from formbook.llm.texts import Texts
+from formbook.operators.joins import salted_lookup
 from formbook.sources.small import broadcast_if_small
 
 MAX_DISTANCE = 4
@@ -118,7 +118,7 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, tile
     distinct = prints.where("doc IS NOT NULL").groupBy("fingerprint").agg(F.min("doc").alias("node"))
     distinct = store(distinct, "distinct-fingerprints")
     roots = connected_components(_close_links(distinct, max_distance, tile_rows))
-    groups = distinct.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
+    groups = distinct.join(roots, "node", "left").selectExpr("fingerprint", "COALESCE(root, node) AS component_id")
     return salted_lookup(prints, groups, ["fingerprint"], F.col("doc"))
 
 
@@ -175,7 +175,8 @@ def _close_links(distinct: DataFrame, max_distance: int, tile_rows: int) -> Data
         .join(broadcast_if_small(crowded), "key", "left")
         .select(F.explode(F.coalesce(tiles, F.array("key"))).alias("key"), "fingerprint", "node")
     )
-    return map_blocks(entries.repartition(partitions, "key").sortWithinPartitions("key"), verify, "left long, right long")
+    by_key = entries.repartition(partitions, "key").sortWithinPartitions("key")
+    return map_blocks(by_key, verify, "left long, right long")
 
 
 def fuzzy_keys(prints: np.ndarray, code: GolayCode) -> Iterator[tuple[np.ndarray, np.ndarray]]:

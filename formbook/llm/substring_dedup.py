@@ -35,13 +35,13 @@ from formbook.llm.frames import (
     keyed_texts,
     map_blocks,
     numbers,
-    salted_lookup,
     store,
     unused_name,
     utf8,
 )
 from formbook.llm.hashing import mix, window_hashes
 from formbook.llm.texts import Spans, Texts
+from formbook.operators.joins import salted_lookup
 
 KEY_BITS = 40
 """The hash bits that an edge carries, beside those that chose its partition."""
@@ -201,9 +201,10 @@ def _unitig_visits(walks: DataFrame) -> DataFrame:
     """
     first, last = F.col("position") + F.col("shift"), F.col("position") + F.col("shift") + F.col("edges") - 1
     stretch_start = F.col("stretch") * _LONGEST_UNITIG
-    pieces = walks.withColumn(
-        "stretch", F.explode(F.sequence(F.floor(first / _LONGEST_UNITIG), F.floor(last / _LONGEST_UNITIG)))
-    ).withColumns({"enter": F.greatest(first, stretch_start), "leave": F.least(last + 1, stretch_start + _LONGEST_UNITIG)})
+    stretches = F.sequence(F.floor(first / _LONGEST_UNITIG), F.floor(last / _LONGEST_UNITIG))
+    pieces = walks.withColumn("stretch", F.explode(stretches)).withColumns(
+        {"enter": F.greatest(first, stretch_start), "leave": F.least(last + 1, stretch_start + _LONGEST_UNITIG)}
+    )
     junctions = store(
         pieces.select(*_SOURCE_STRETCH, F.explode(F.array("enter", "leave")).alias("node"))
         .groupBy(*_SOURCE_STRETCH)

@@ -65,7 +65,8 @@ class _Shard(NamedTuple):
         """Runs of windows in the coordinates of their documents."""
         text = np.searchsorted(self.texts.offsets, firsts, "right") - 1
         positions = firsts - self.texts.offsets[text] + self.origin[text]
-        return {**{name: self.keys[name].take(text) for name in DOCUMENT_KEY}, "position": positions, "windows": windows}
+        keys = {name: self.keys[name].take(text) for name in DOCUMENT_KEY}
+        return {**keys, "position": positions, "windows": windows}
 
 
 class _Pieces(NamedTuple):
@@ -77,6 +78,18 @@ class _Pieces(NamedTuple):
     hashes: np.ndarray
 
 
+class _HashSet(NamedTuple):
+    """A bitmap over the high bits of hashes, as its non-empty words and their numbers: a million at most."""
+
+    numbers: np.ndarray
+    words: np.ndarray
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        number, bit = np.divmod((hashes >> 64 - _CROWDED_SLOT_BITS).astype(np.int64), 64)
+        at = np.searchsorted(self.numbers, number)
+        return (self.numbers[at] == number) & (self.words[at] >> bit & 1 == 1)
+
+
 def remove_repeated_bytes(
     docs: DataFrame, min_bytes: int = 200, crowd: int = 4_096, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -176,11 +189,8 @@ def _cut_into_pieces(texts: Texts, width: int) -> _Pieces:
     return _Pieces(places[starts], windows, anchors, mix(hashes[anchors]))
 
 
-def _crowded_anchors(texts: DataFrame, width: int, crowd: int) -> tuple[np.ndarray, np.ndarray]:
-    """A sparse bitmap, as word numbers and words, of the anchor hashes that a sample shows to be crowded.
-
-    It has at most a million words. An anchor that it holds by accident is only handled less cheaply.
-    """
+def _crowded_anchors(texts: DataFrame, width: int, crowd: int) -> _HashSet:
+    """The anchors that a sample shows to be crowded. One included by accident is only handled less cheaply."""
 
     def work(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard in _shards(blocks, width):
@@ -199,10 +209,10 @@ def _crowded_anchors(texts: DataFrame, width: int, crowd: int) -> tuple[np.ndarr
         .agg(F.expr("BIT_OR(SHIFTLEFT(1L, INT(slot % 64))) AS bits"))
     )
     words, bits = numbers(bitmap.toArrow().sort_by("word"), "word", "bits")
-    return np.append(words, 1 << _CROWDED_SLOT_BITS), np.append(bits, 0)
+    return _HashSet(np.append(words, 1 << _CROWDED_SLOT_BITS), np.append(bits, 0))
 
 
-def _outgoing(shard: _Shard, width: int, crowded: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[np.ndarray, Columns]]:
+def _outgoing(shard: _Shard, width: int, crowded: _HashSet) -> Iterator[tuple[np.ndarray, Columns]]:
     """A shard's records, in three sorted runs, with the hashes that route them."""
     data = shard.texts.data
     order, repeated, later = _repeats_within(shard.texts, width)
@@ -217,10 +227,7 @@ def _outgoing(shard: _Shard, width: int, crowded: tuple[np.ndarray, np.ndarray])
     blanks = pa.repeat(pa.scalar(bytes(_ANCHOR_BYTES), pa.large_binary()), len(local.starts))
     yield mix(local.starts), records(local.starts, local.ends - local.starts, blanks, leads=_PASSING, known=True)
 
-    (words, bits), slots = crowded, (pieces.hashes >> 64 - _CROWDED_SLOT_BITS).astype(np.int64)
-    at = np.searchsorted(words, slots // 64)
-    is_crowded = (words[at] == slots // 64) & (bits[at] >> slots % 64 & 1 == 1) & (width > _ANCHOR_BYTES)
-
+    is_crowded = crowded.may_hold(pieces.hashes) & (width > _ANCHOR_BYTES)
     copies_before = offsets_of(later)
     has_first_copy = copies_before[pieces.firsts + pieces.windows] - copies_before[pieces.firsts] < pieces.windows
     is_sent = np.zeros(len(data), bool)

@@ -129,7 +129,9 @@ def train_toxicity_model(
     return _calibrate(model, sample.where("calibrates"))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, text_column: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = 0.7, text_column: str = "text"
+) -> DataFrame:
     """Add ``score``, the chance from 0 to 1 that the text is toxic, and ``predicted``, 1 from ``threshold`` on.
 
     Every sentence is read. Case, and whatever is not a letter or digit within a word, are ignored, and
@@ -168,7 +170,8 @@ def _choose_landmarks(sample: DataFrame, count: int, kernel: SubsequenceKernel)
     """Words and word beginnings that are typical of toxic texts, and the clean words most like them."""
     stems = map_blocks(sample, _count_stems, "stem string, toxic long, clean long", MEMO_BLOCK_BYTES)
     stems = store(stems.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "stems")
-    typical = stems.where("toxic > clean").orderBy(F.expr("SQRT(toxic) * LOG((toxic + 1) / (clean + 1))").desc(), -F.length("stem"), "stem")
+    suspicion = F.expr("SQRT(toxic) * LOG((toxic + 1) / (clean + 1))")
+    typical = stems.where("toxic > clean").orderBy(-suspicion, -F.length("stem"), "stem")
     suspects: list[str] = []
     for (stem,) in typical.select("stem").limit(_STEMS_PER_LANDMARK * count).collect():
         if len(suspects) < count and not stem.startswith(tuple(suspects)):

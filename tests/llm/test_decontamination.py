@@ -60,14 +60,17 @@ def benchmark(spark, rows):
 
 
 @pytest.mark.parametrize(
-    ("tolerance", "hits_at_once"), [(Tolerance(), 2**19), (Tolerance(), 40), (Tolerance(30, 6, 7, 12), 500), (Tolerance(40, 0), 500)]
+    ("tolerance", "hits_at_once"),
+    [(Tolerance(), 2**19), (Tolerance(), 40), (Tolerance(30, 6, 7, 12), 500), (Tolerance(40, 0), 500)],
 )
 def test_the_filter_loses_no_match_that_full_alignment_finds(monkeypatch, tolerance, hits_at_once):
     monkeypatch.setattr(qgram_index, "_HITS_AT_ONCE", hits_at_once)
     chance = random.Random(hits_at_once)
     passages = [prose(seed, words) for seed, words in enumerate([2, 6, 8, 11, 15])] + ["ab " * 25]
     quotes = [with_typos(chance.choice(passages), chance.randint(0, 9), chance) for _ in range(90)]
-    texts = [prose(chance.random(), chance.choice([0, 6])) + quote + prose(0.5, chance.choice([0, 3])) for quote in quotes]
+    texts = [
+        prose(chance.random(), chance.choice([0, 6])) + quote + prose(0.5, chance.choice([0, 3])) for quote in quotes
+    ]
     texts += [passages[3][:35], passages[3][35:], ""]
 
     found = {}

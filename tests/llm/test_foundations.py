@@ -14,7 +14,6 @@ from formbook.llm import exchange as exchange_module
 from formbook.llm.arrays import covered
 from formbook.llm.components import connected_components
 from formbook.llm.exchange import ROUTE, exchange
-from formbook.llm.frames import salted_lookup
 from formbook.llm.hashing import xxh64
 from formbook.llm.learning import calibrated, fit_calibration
 from formbook.llm.memo import Memo
@@ -74,18 +73,6 @@ def test_exchange_delivers_every_record_in_one_hop_or_several(spark, monkeypatch
     assert sorted(map(tuple, rows)) == [((id - 500) << 54, b"x" * (id % 5), id % 11) for id in range(1000)]
 
 
-def test_salted_lookup_spreads_a_hot_key_and_loses_no_row(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    rows = session.range(60_000).withColumn("key", F.expr("IF(id % 2 = 0, 0, NULLIF(id, 1))"))
-    table = session.range(30_000).select(F.col("id").alias("key"), (F.col("id") + 1).alias("value"))
-    joined = salted_lookup(rows, table, ["key"], F.col("id"))
-    sizes = [row[1] for row in joined.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
-    assert sum(sizes) == 60_000 and max(sizes) < 20_000
-    assert joined.where("NOT value <=> IF(key < 30000, key + 1, NULL)").isEmpty()
-
-
 def test_components_of_a_long_shuffled_chain_a_star_and_loops(spark):
     chain = random.Random(1).sample(range(100, 160), 60)
     links = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(-5, 20)), (7, 50), (300, 300)]

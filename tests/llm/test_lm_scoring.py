@@ -66,7 +66,8 @@ def test_the_chances_of_all_bytes_sum_to_one(model):
 
 def test_online_learning_shortens_unseen_prose_and_noise_stays_costly(model):
     text = prose(200, 5_000)
-    learned, untrained = (mixer.code_lengths(plain_grams(text)).mean() for mixer in (model.mixer, ContextMixer.untrained(model.mixer.table)))
+    mixers = model.mixer, ContextMixer.untrained(model.mixer.table)
+    learned, untrained = (mixer.code_lengths(plain_grams(text)).mean() for mixer in mixers)
     assert learned < untrained
     assert model.mixer.code_lengths(plain_grams(text[::-1])).mean() > 2 * learned
 

@@ -32,7 +32,9 @@ def tables(spark):
 
 
 @pytest.mark.parametrize(
-    ("job", "sql"), [(jobs.url_verdicts, jobs_sql.URL_VERDICTS), (jobs.repeated_passages, jobs_sql.REPEATED_PASSAGES)], ids=["urls", "passages"]
+    ("job", "sql"),
+    [(jobs.url_verdicts, jobs_sql.URL_VERDICTS), (jobs.repeated_passages, jobs_sql.REPEATED_PASSAGES)],
+    ids=["urls", "passages"],
 )
 def test_jobs_equal_their_sql(spark, medium_data, job, sql):
     with duckdb.connect() as database:

@@ -61,7 +61,8 @@ def test_held_out_documents_are_classified_and_calibrated(spark, medium_data, mo
 def test_filtering_keeps_repeated_rows_and_all_columns(spark, medium_data, model):
     texts, labels = sample_texts(medium_data), sample_labels(medium_data, "quality")
     good = next(texts[doc] for doc, label in labels.items() if label and len(texts[doc]) > 2_000)
-    docs = with_clashing_columns(documents(spark, [(1, good), (1, good), (None, good), (2, None), (3, good.replace(" ", " | "))]))
+    rows = [(1, good), (1, good), (None, good), (2, None), (3, good.replace(" ", " | "))]
+    docs = with_clashing_columns(documents(spark, rows))
     kept = drop_low_quality(docs, model)
     assert kept.columns == docs.columns and [row.text for row in kept.collect()] == [good] * 3
     assert_clashing_columns_survive(kept)
@@ -73,4 +74,5 @@ def test_filtering_keeps_repeated_rows_and_all_columns(spark, medium_data, model
 def test_without_usable_labels_only_the_rules_reject(spark, labels):
     docs = documents(spark, [prose(0, 100), prose(1, 100), None])
     model = train_quality_model(docs, small_table(spark, labels, "doc_id long, quality int"))
-    assert by_id(judge_quality(docs, model), "kept", "quality_probability") == {0: (True, 0.5), 1: (True, 0.5), 2: (False, 0.5)}
+    found = by_id(judge_quality(docs, model), "kept", "quality_probability")
+    assert found == {0: (True, 0.5), 1: (True, 0.5), 2: (False, 0.5)}

@@ -76,7 +76,8 @@ def test_dense_clouds_and_chains_equal_brute_force(spark, max_distance, tile_row
         values.append(values[-1] ^ sum(1 << bit for bit in chance.sample(range(64), chance.choice([2, 4, 4, 5]))))
     values += [centre ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(0, 6))) for _ in range(500)]
     prints = dict(zip(chance.sample(range(-300, 900), len(values)), (value - 2**63 for value in values)))
-    found = group_fingerprints(small_table(spark, prints.items(), "doc long, fingerprint long"), max_distance, tile_rows)
+    table = small_table(spark, prints.items(), "doc long, fingerprint long")
+    found = group_fingerprints(table, max_distance, tile_rows)
     assert {row.doc: row.component_id for row in found.collect()} == plain_components(prints, max_distance)
 
 
@@ -85,7 +86,8 @@ def test_sample_odd_and_long_texts_equal_brute_force(spark, small_data):
     prints = {doc: plain_fingerprint(text) for doc, text in texts.items()}
     components = plain_components(prints)
     found = jobs.simhash_groups(spark, {"documents": documents(spark, texts.items())})
-    assert by_id(found, "fingerprint", "component_id") == {doc: (f"{prints[doc]:016x}", components[doc]) for doc in texts}
+    expected = {doc: (f"{prints[doc]:016x}", components[doc]) for doc in texts}
+    assert by_id(found, "fingerprint", "component_id") == expected
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):

@@ -92,7 +92,8 @@ def test_odd_long_and_repeated_rows_with_clashing_columns(spark):
 
 
 def test_the_job_on_the_sample_documents(spark, small_data):
-    expected = [(*row[:4], hashlib.sha256(row[4]).hexdigest()) for row in brute_force(sample_texts(small_data).items(), 200)]
+    rows = brute_force(sample_texts(small_data).items(), 200)
+    expected = [(*counts, hashlib.sha256(kept).hexdigest()) for *counts, kept in rows]
     assert as_bag(jobs.repeated_bytes(spark, small_data).collect()) == as_bag(expected)
 
 

@@ -115,7 +115,7 @@ def test_the_token_files_job_equals_the_library(spark, small_data):
     found = sorted(jobs.token_files(spark, {"documents": documents(spark, texts)}).collect())
     ids = [[*document, 2] for document in library_ids(TOKENIZER_FILE, texts)]
     starts = np.cumsum([0, *map(len, ids)])
-    assert list(map(tuple, found)) == [(doc, starts[doc], len(own), zlib.crc32(packed(own))) for doc, own in enumerate(ids)]
+    assert found == [(doc, starts[doc], len(own), zlib.crc32(packed(own))) for doc, own in enumerate(ids)]
 
 
 def test_a_tokenizer_that_needs_whole_texts(spark):

@@ -82,7 +82,8 @@ def test_odd_long_and_repeated_rows_with_clashing_columns(spark, model):
     assert_clashing_columns_survive(scored, "score")
     found = scored.select("doc_id", "score", "predicted").collect()
     assert len(found) == len(rows)
-    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) == (row.doc_id in (50, None)) for row in found)
+    for row in found:
+        assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) == (row.doc_id in (50, None))
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
