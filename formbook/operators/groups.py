@@ -29,7 +29,7 @@ from formbook.operators import ordering
 from formbook.operators.joins import lookup
 from formbook.operators.ordering import Measures, by_context
 from formbook.operators.reshape import typed_array, unstack
-from formbook.sources.small import broadcast_if_small
+from formbook.sources.small import broadcast_if_small, sized
 from formbook.sources.workspace import checkpoint, materialize
 
 HOT_GROUP_SETTING = "spark.formbook.hotGroupRows"
@@ -253,8 +253,7 @@ def _run(steps: Sequence[Step], rows: DataFrame, groups: Groups) -> DataFrame:
 
 def _attach(rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """Look up each table by its keys, and store the result if one was too large to broadcast."""
-    sized = map_concurrently(rows.sparkSession, broadcast_if_small, [table for table, _ in tables])
-    for table, (_, keys) in zip(sized, tables):
-        rows = lookup(rows, table, keys)
-    shuffled = any(table is original for table, (original, _) in zip(sized, tables))
-    return materialize(rows, "hot-groups") if shuffled else rows
+    measured = map_concurrently(rows.sparkSession, sized, [table for table, _ in tables])
+    for table, (_, keys) in zip(measured, tables):
+        rows = lookup(rows, table.rows, keys)
+    return rows if all(table.is_small for table in measured) else materialize(rows, "hot-groups")

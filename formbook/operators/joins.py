@@ -9,8 +9,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.sources.small import broadcast_if_small
-
 _ROWS_PER_SALT = 1_000
 _MOST_HOT_KEYS = 1_000
 _HOT_KEY_SAMPLE = 0.02
@@ -36,9 +34,10 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread
     salts, salt = (f"_{name}_{uuid.uuid4().hex}" for name in ("salts", "salt"))
     needed = F.ceil(F.count("*") / (_HOT_KEY_SAMPLE * _ROWS_PER_SALT))
     counted = rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(*keys).agg(needed.alias(salts))
-    hot = broadcast_if_small(counted.where(F.col(salts) > 1).orderBy(F.desc(salts), *keys).limit(_MOST_HOT_KEYS))
-    if hot.isEmpty():
+    found = counted.where(F.col(salts) > 1).orderBy(F.desc(salts), *keys).limit(_MOST_HOT_KEYS).toArrow()
+    if not len(found):
         return lookup(rows, table, keys)
+    hot = F.broadcast(rows.sparkSession.createDataFrame(found, counted.schema))
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ways = F.least(F.coalesce(salts, F.lit(1)), F.lit(tasks))
     dealt = lookup(rows, hot, keys).withColumn(salt, F.pmod(F.xxhash64(spread_by), ways))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from formbook.operators.joins import latest_per_key, matching, not_matching, salted_lookup
 from formbook.schema import Fields, ddl
 from formbook.sources.key_ranges import KeyRange, measure_ranges, touched_ranges, write_ranges
-from formbook.sources.small import MAX_BROADCAST_ROWS, broadcast_if_small, small_table
+from formbook.sources.small import MAX_BROADCAST_ROWS, sized, small_table
 from formbook.sources.versions import (
     FULL,
     Version,
@@ -110,11 +110,11 @@ class KeyedTable:
         """Part of a key, such as a race, may be shared by very many rows, so that join is broadcast or salted."""
         if only is None:
             return lambda rows: rows
-        wanted = only.distinct()
         if set(only.columns) == set(self.keys):
+            return lambda rows: matching(rows, only.distinct())
+        wanted, is_small = sized(only.distinct())
+        if is_small:
             return lambda rows: matching(rows, wanted)
-        if (few := broadcast_if_small(wanted)) is not wanted:
-            return lambda rows: matching(rows, few)
         marked, whole_key = wanted.withColumn("_wanted", F.lit(True)), F.struct(*self.keys)
         return lambda rows: salted_lookup(rows, marked, only.columns, whole_key).where("_wanted").drop("_wanted")
 

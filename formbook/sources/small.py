@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+
+from formbook.sources.workspace import checkpoint
 
 MAX_BROADCAST_ROWS = 20_000
 MAX_BROADCAST_BYTES = 8 * 2**20
@@ -29,13 +32,35 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return found
 
 
+class Sized(NamedTuple):
+    """A computed table, marked for broadcast if it ``is_small``."""
+
+    rows: DataFrame
+    is_small: bool
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute ``table`` and mark it for broadcast if it is small; otherwise return it unchanged.
+    return sized(table).rows
+
+
+def sized(table: DataFrame) -> Sized:
+    """Compute and store ``table`` once, and measure it before gathering any of its rows.
 
     Left alone, Spark learns the size of an aggregate only after it has begun to shuffle the large
     side of the join.
     """
-    head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return table
-    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+    stored = table if table.isLocal() else checkpoint(table)
+    row_bytes = sum((_cell_bytes(field) for field in stored.schema), F.lit(0).cast("bigint"))
+    sizes = stored.select(row_bytes).limit(MAX_BROADCAST_ROWS + 1).toArrow().column(0).to_numpy()
+    if len(sizes) > MAX_BROADCAST_ROWS or sizes.sum() > MAX_BROADCAST_BYTES:
+        return Sized(stored, False)
+    return Sized(F.broadcast(table.sparkSession.createDataFrame(stored.toArrow(), table.schema)), True)
+
+
+def _cell_bytes(field: StructField) -> Column:
+    cell = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, StringType | BinaryType):
+        return F.zeroifnull(F.octet_length(cell)) + 8
+    if isinstance(field.dataType, ArrayType | MapType | StructType):
+        return 4 * F.zeroifnull(F.octet_length(cell.cast("string")))
+    return F.lit(8)

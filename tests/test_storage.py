@@ -13,7 +13,7 @@ from formbook.plans import features, history, history_sql
 from formbook.racing.result_store import ResultStore
 from formbook.schema import OUTCOME_FIELDS, SchemaError, conform
 from formbook.sources.keyed_table import KeyedTable
-from formbook.sources.small import MAX_BROADCAST_ROWS, broadcast_if_small, collect_at_most, small_table
+from formbook.sources.small import MAX_BROADCAST_ROWS, collect_at_most, sized, small_table
 from formbook.sources.versions import FULL, complete_versions, latest_path, load_table, publish
 from formbook.sources.workspace import SHARED_FOLDER_SETTING, checkpoint, materialize, shared_folder, short_lived_tables
 from tests.support import assert_same_rows, run_sql, settings
@@ -180,8 +180,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_only_small_tables_are_gathered(spark):
-    large = spark.range(MAX_BROADCAST_ROWS + 1)
-    assert broadcast_if_small(large) is large
-    assert broadcast_if_small(spark.range(3)).count() == 3
+    long, wide = spark.range(MAX_BROADCAST_ROWS + 1), spark.range(3).selectExpr("ARRAY(REPEAT('x', 3000000)) AS cell")
+    found = [(rows.count(), is_small) for rows, is_small in map(sized, (long, wide, spark.range(3)))]
+    assert found == [(MAX_BROADCAST_ROWS + 1, False), (3, False), (3, True)]
     with pytest.raises(ValueError, match="more than 3 rows"):
         collect_at_most(spark.range(4), 3, "rows")
