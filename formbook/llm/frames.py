@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from formbook.llm.texts import BLOCK_BYTES, block_slices
-from formbook.sources.small import broadcast_if_small
+from formbook.sources.small import sized
 from formbook.sources.workspace import materialize
 
 Columns = Mapping[str, np.ndarray | pa.Array]
@@ -128,9 +128,9 @@ def attach_by_document(
     fields = [column for column in items.columns if column not in DOCUMENT_KEY]
     gathered = items.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct(*fields))).toDF(*keys, name)
     same_document = [own == F.col(key) for own, key in zip(_document_key(id_column, text_column), keys)]
+    gathered, is_small = sized(gathered) if may_be_few else (gathered, False)
     # Hashing the narrow side spares a sort of the texts.
-    gathered = gathered.hint("shuffle_hash")
-    return docs.join(broadcast_if_small(gathered) if may_be_few else gathered, same_document, "left").drop(*keys)
+    return docs.join(gathered if is_small else gathered.hint("shuffle_hash"), same_document, "left").drop(*keys)
 
 
 def _document_key(id_column: str, text_column: str) -> tuple[Column, Column]:
