@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from formbook.llm.arrays import covered, owners, runs, sum_by_item, to_binary, to_lists
 from formbook.llm.frames import Columns, annotate, map_blocks, numbers, utf8
-from formbook.llm.hashing import rolling_hashes, window_hashes
+from formbook.llm.hashing import mix, rolling_hashes, window_hashes
 from formbook.llm.learning import calibrated, fit_calibration, labelled_sample
 from formbook.llm.texts import Spans, Texts, is_space, starts_character
 
@@ -25,7 +25,7 @@ SYMBOLS = b"#*$%&|<>"
 
 _COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 _REPEAT_WINDOW = 3
-_TRAINING_ROWS_PER_TASK = 750
+_TRAINING_ROWS_PER_TASK = 1_200
 _UNCALIBRATED = np.array([1.0, 0.0])
 
 
@@ -36,10 +36,15 @@ class Thresholds(NamedTuple):
 
 
 class HashedNgrams(NamedTuple):
-    """Which n-grams of words and of characters are counted, in ``2 ** bits`` slots. Case matters."""
+    """Which n-grams of words and of characters are counted, in ``2 ** bits`` slots. Case matters.
+
+    ``echoes`` are word n-grams reduced to whether they end with the word that they begin with. Through them
+    a model learns that stuttering is bad without having seen every word stuttered.
+    """
 
     words: tuple[int, ...] = (1, 2)
     characters: tuple[int, ...] = (2, 4)
+    echoes: tuple[int, ...] = (2,)
     bits: int = 17
 
     def extract(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -48,8 +53,10 @@ class HashedNgrams(NamedTuple):
         firsts = np.flatnonzero(starts_character(texts.data))
         # The first and last byte of its UTF-8 form stand for a character.
         characters = texts.data[firsts] + 256 * texts.data[np.append(firsts, len(texts.data))[1:] - 1].astype(np.uint16)
+        hashes = words.hashes()
         kinds = [
-            (words.hashes(), words.offsets, self.words, window_hashes),
+            (hashes, words.offsets, self.words, window_hashes),
+            (hashes, words.offsets, self.echoes, _echo_hashes),
             (characters, np.searchsorted(firsts, texts.offsets), self.characters, rolling_hashes),
         ]
         cells, cell_type = [], np.min_scalar_type((texts.count + 1) << self.bits)
@@ -149,6 +156,11 @@ def drop_low_quality(
     return judge_quality(wrapped, model, thresholds, f"row.{text_column}").where("kept").select("row.*")
 
 
+def _echo_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    last = words[width - 1 :]
+    return mix(2 * width + (last == words[: len(last)]))
+
+
 def _vectors(sample: DataFrame, features: HashedNgrams) -> DataFrame:
     sparse_vector = to_arrow_type(VectorUDT.sqlType())
 
