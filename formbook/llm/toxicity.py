@@ -70,6 +70,8 @@ class ToxicityModel(NamedTuple):
     """What a word adds to its sentence's margin, per unit of similarity with each landmark."""
     bias: float
     calibration: np.ndarray = _PRIOR_CALIBRATION
+    most_sentences: float = math.inf
+    """The longest text that it was calibrated on. What length says about toxicity is not extrapolated."""
 
     def word_scores(self, words: pa.Array) -> pa.Array:
         parts = self.landmarks.similarities(_spellings(words))
@@ -85,7 +87,8 @@ class ToxicityModel(NamedTuple):
 
     def evidence(self, sentences: Sentences, margins: np.ndarray) -> np.ndarray:
         """What a text's score is calibrated on. A sentence that it lacks counts as one without words."""
-        counts, ranked = np.diff(sentences.by_text), np.append(margins[sentences.ranked(margins)], self.bias)
+        counts = np.minimum(np.diff(sentences.by_text), self.most_sentences)
+        ranked = np.append(margins[sentences.ranked(margins)], self.bias)
         highest = [ranked[np.where(counts > place, sentences.by_text[:-1] + place, -1)] for place in range(3)]
         return np.column_stack([*np.minimum(highest, _SURE_MARGIN), np.log1p(counts)])
 
@@ -253,4 +256,5 @@ def _calibrate(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
 
     unseen = annotate(sample, work, ", ".join(f"{name} double" for name in _EVIDENCE), text=F.col("text"))
     *evidence, outcomes = numbers(unseen.select(*_EVIDENCE, "label").toArrow(), *_EVIDENCE, "label")
-    return model._replace(calibration=fit_calibration(np.column_stack(evidence), outcomes, _PRIOR_CALIBRATION))
+    calibration = fit_calibration(np.column_stack(evidence), outcomes, _PRIOR_CALIBRATION)
+    return model._replace(calibration=calibration, most_sentences=max(1, round(np.expm1(evidence[-1].max(initial=0)))))
