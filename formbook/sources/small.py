@@ -52,9 +52,8 @@ def sized(table: DataFrame) -> Sized:
     stored = table if table.isLocal() else checkpoint(table)
     row_bytes = sum((_cell_bytes(field) for field in stored.schema), F.lit(0).cast("bigint"))
     sizes = stored.select(row_bytes).limit(MAX_BROADCAST_ROWS + 1).toArrow().column(0).to_numpy()
-    if len(sizes) > MAX_BROADCAST_ROWS or sizes.sum() > MAX_BROADCAST_BYTES:
-        return Sized(stored, False)
-    return Sized(F.broadcast(table.sparkSession.createDataFrame(stored.toArrow(), table.schema)), True)
+    is_small = bool(len(sizes) <= MAX_BROADCAST_ROWS and sizes.sum() <= MAX_BROADCAST_BYTES)
+    return Sized(F.broadcast(stored) if is_small else stored, is_small)
 
 
 def _cell_bytes(field: StructField) -> Column:
