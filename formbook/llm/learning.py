@@ -12,7 +12,6 @@ from formbook.llm.frames import store, valid_text
 
 _CALIBRATION_SHARE = 4
 _MOST_NEWTON_STEPS = 100
-_PRIOR_PRECISION = 0.1
 
 
 def labelled_sample(
@@ -51,10 +50,10 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
-def fit_calibration(inputs: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> np.ndarray:
+def fit_calibration(inputs: np.ndarray, labels: np.ndarray, prior: np.ndarray, precision: float = 0.1) -> np.ndarray:
     """Platt scaling: logistic weights for the columns of ``inputs``, then an intercept.
 
-    Smoothed targets and a pull towards ``prior`` keep it sensible with few or separable rows, or none.
+    Smoothed targets and a Gaussian ``prior`` of that ``precision`` keep it sensible with few or separable rows.
     The inputs are centred for the fit, so that one which never varies keeps its prior weight.
     """
     centre = inputs.sum(axis=0) / max(1, len(labels))
@@ -65,13 +64,13 @@ def fit_calibration(inputs: np.ndarray, labels: np.ndarray, prior: np.ndarray) -
 
     def loss(weights: np.ndarray) -> float:
         logits = inputs @ weights
-        penalty = _PRIOR_PRECISION * np.sum((weights - prior) ** 2) / 2
+        penalty = precision * np.sum((weights - prior) ** 2) / 2
         return np.sum(np.logaddexp(0, logits) - targets * logits) + penalty
 
     def newton_step(weights: np.ndarray) -> np.ndarray:
         chances = sigmoid(inputs @ weights)
-        curvature = (inputs.T * chances * (1 - chances)) @ inputs + _PRIOR_PRECISION * np.eye(len(weights))
-        return np.linalg.solve(curvature, inputs.T @ (chances - targets) + _PRIOR_PRECISION * (weights - prior))
+        curvature = (inputs.T * chances * (1 - chances)) @ inputs + precision * np.eye(len(weights))
+        return np.linalg.solve(curvature, inputs.T @ (chances - targets) + precision * (weights - prior))
 
     weights = minimize(loss, newton_step, prior)
     return np.append(weights[:-1], weights[-1] - weights[:-1] @ centre)

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.llm.arrays import offsets_of, owners, ranges, run_heads, runs, sum_by_item, to_lists
+from formbook.llm.arrays import offsets_of, owners, ranges, runs, sum_by_item, to_lists
 from formbook.llm.frames import Columns, annotate, map_blocks, numbers, store, valid_text
 from formbook.llm.learning import calibrated, fit_calibration, labelled_sample, minimize
 from formbook.llm.memo import MEMO_BLOCK_BYTES, Memo
@@ -34,11 +34,13 @@ _LONGEST_SENTENCE = 16
 _FEWEST_SPACED_LETTERS = 4
 _STEM_LENGTHS = (5, 6, 7, 8, 9, 40)
 _STEMS_PER_LANDMARK = 16
+_SHORT_TEXT_WORDS = 100
 _RELABELLINGS = 3
 _SURE_MARGIN = 1.5
 # What a text's score rests on: its three highest margins and the log of its number of sentences.
 _EVIDENCE = ("highest", "second", "third", "size")
-_PRIOR_CALIBRATION = np.array([3.0, 0.0, 0.0, 0.0, 0.0])
+# Their weights and an intercept before any calibration: margins of -1 give 2%, and one margin of 1 gives 98%.
+_PRIOR_CALIBRATION = np.array([4.0, 2.0, 1.0, 0.0, 3.0])
 
 
 class Sentences(NamedTuple):
@@ -118,7 +120,7 @@ def train_toxicity_model(
         return ToxicityModel(Landmarks([], kernel), np.zeros(0), 0.0, constant)
 
     # With few toxic texts, further suspects would only be words that these share by chance.
-    suspects, lookalikes = _choose_landmarks(fitting, min(landmarks // 2, 2 * toxic), kernel)
+    suspects, lookalikes = _choose_landmarks(fitting, min(landmarks // 2, toxic), kernel)
     chosen = Landmarks(suspects + lookalikes, kernel)
     whitening = chosen.whitening()
     # The first guess scores the suspect landmarks 1 and their harmless lookalikes 0.
@@ -171,9 +173,9 @@ def _spellings(words: pa.Array) -> list[str]:
 
 def _choose_landmarks(sample: DataFrame, count: int, kernel: SubsequenceKernel) -> tuple[list[str], list[str]]:
     """Words and word beginnings that are typical of toxic texts, and the clean words most like them."""
-    stems = map_blocks(sample, _count_stems, "stem string, toxic long, clean long", MEMO_BLOCK_BYTES)
-    stems = store(stems.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "stems")
-    suspicion = F.expr("SQRT(toxic) * LOG((toxic + 1) / (clean + 1))")
+    stems = map_blocks(sample, _count_stems, "stem string, toxic long, clean long, prominence long", MEMO_BLOCK_BYTES)
+    stems = store(stems.groupBy("stem").agg(*(F.sum(name).alias(name) for name in stems.columns[1:])), "stems")
+    suspicion = F.expr("SQRT(prominence) * LOG((toxic + 1) / (clean + 1))")
     typical = stems.where("toxic > clean").orderBy(-suspicion, -F.length("stem"), "stem")
     suspects: list[str] = []
     for (stem,) in typical.select("stem").limit(_STEMS_PER_LANDMARK * count).collect():
@@ -193,20 +195,26 @@ def _choose_landmarks(sample: DataFrame, count: int, kernel: SubsequenceKernel)
 
 
 def _count_stems(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """In how many toxic and clean texts each word, and each beginning of a word, occurs."""
+    """In how many toxic and clean texts each word, and each beginning of a word, occurs.
+
+    Its ``prominence`` adds up to 100 per toxic text, and less where a long one mentions it only in passing.
+    """
     for block in blocks:
         words = _join_spaced_letters(Texts.of(block["text"]).words())
-        coded, is_toxic = words.to_arrow().dictionary_encode(), block["label"].to_numpy()
+        coded, is_toxic = words.to_arrow().dictionary_encode(), block["label"].to_numpy() == 1
         spellings = pa.array(_spellings(coded.dictionary), pa.string())
         word, text = coded.indices.to_numpy(), words.text_numbers
         lengths = pc.utf8_length(spellings).to_numpy()[word]
         for shorter, length in zip((0, *_STEM_LENGTHS), _STEM_LENGTHS):
             stems = pc.utf8_slice_codeunits(spellings, 0, length).dictionary_encode()
             pairs = np.sort((stems.indices.to_numpy()[word].astype(np.int64) << 32 | text)[lengths > shorter])
-            stem, holder = np.divmod(pairs[run_heads(pairs)], 1 << 32)
+            firsts, mentions = runs(pairs)
+            stem, holder = np.divmod(pairs[firsts], 1 << 32)
+            weight = np.minimum(100, 100 * _SHORT_TEXT_WORDS * mentions // words.per_text[holder])
+            counted = {"toxic": is_toxic[holder], "clean": ~is_toxic[holder], "prominence": weight * is_toxic[holder]}
             starts, holders = runs(stem)
-            toxic = sum_by_item(is_toxic[holder] == 1, offsets_of(holders))
-            yield {"stem": stems.dictionary.take(stem[starts]), "toxic": toxic, "clean": holders - toxic}
+            sums = {name: sum_by_item(values, offsets_of(holders)) for name, values in counted.items()}
+            yield {"stem": stems.dictionary.take(stem[starts]), **sums}
 
 
 def _most_suspect_sentences(
@@ -256,5 +264,5 @@ def _calibrate(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
 
     unseen = annotate(sample, work, ", ".join(f"{name} double" for name in _EVIDENCE), text=F.col("text"))
     *evidence, outcomes = numbers(unseen.select(*_EVIDENCE, "label").toArrow(), *_EVIDENCE, "label")
-    calibration = fit_calibration(np.column_stack(evidence), outcomes, _PRIOR_CALIBRATION)
+    calibration = fit_calibration(np.column_stack(evidence), outcomes, _PRIOR_CALIBRATION, precision=1.0)
     return model._replace(calibration=calibration, most_sentences=max(1, round(np.expm1(evidence[-1].max(initial=0)))))
