@@ -13,12 +13,13 @@ and two unrelated fingerprints share a key about once in ten million times.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import permutations, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.llm.arrays import offsets_of, owners, ranges, runs, sum_by_item
@@ -44,6 +45,7 @@ from formbook.sources.small import broadcast_if_small
 
 MAX_DISTANCE = 4
 
+_ENTRY = "key long, fingerprint long, node long"
 _SEGMENTS = ((0, 22), (22, 21), (43, 21))
 _FINGERPRINTS_PER_PARTITION = 20_000
 _SAMPLED_PER_TILE = 32
@@ -111,14 +113,23 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, tile
     """Add ``component_id`` to a stored table of ``doc`` and ``fingerprint``.
 
     Equal fingerprints collapse before the search. A key shared by many more than ``tile_rows`` distinct
-    ones is split into parts of that size, and each pair of parts is searched separately.
+    ones is first searched in separate parts of that size, which links nearly all of a group of near copies.
+    Only the members left outside the key's largest component are then compared with every part.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the keys find every pair only for a max_distance from 0 to {MAX_DISTANCE}")
     distinct = prints.where("doc IS NOT NULL").groupBy("fingerprint").agg(F.min("doc").alias("node"))
     distinct = store(distinct, "distinct-fingerprints")
-    roots = connected_components(_close_links(distinct, max_distance, tile_rows))
-    groups = distinct.join(roots, "node", "left").selectExpr("fingerprint", "COALESCE(root, node) AS component_id")
+    partitions = partition_count(distinct, distinct.count(), _FINGERPRINTS_PER_PARTITION)
+    search = _Search(max_distance, partitions, GolayCode())
+    crowded = broadcast_if_small(search.crowded_keys(distinct, tile_rows))
+
+    entries = search.entries(distinct).join(crowded, "key", "left")
+    roots = connected_components(search.links(entries.withColumn("key", F.xxhash64("key", _own_part("parts")))))
+    if not crowded.isEmpty():
+        members = store(search.entries(_contracted(distinct, roots)).join(crowded, "key"), "crowded-keys")
+        roots = connected_components(search.links(_outsider_tiles(members, tile_rows)).union(roots))
+    groups = _contracted(distinct, roots).withColumnRenamed("node", "component_id")
     return salted_lookup(prints, groups, ["fingerprint"], F.col("doc"))
 
 
@@ -141,42 +152,68 @@ def _count_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return votes
 
 
-def _close_links(distinct: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
-    """Links that connect exactly the nodes that chains of close fingerprints connect."""
-    code = GolayCode()
+class _Search(NamedTuple):
+    """The self-join of a table of ``fingerprint`` and ``node`` on its Golay keys."""
+
+    max_distance: int
+    partitions: int
+    code: GolayCode
+
+    def entries(self, prints: DataFrame) -> DataFrame:
+        code = self.code
 
-    def with_keys(rows: DataFrame) -> DataFrame:
         def work(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for block in blocks:
-                prints, nodes = numbers(block, "fingerprint", "node")
-                for row, key in fuzzy_keys(prints, code):
-                    yield {"key": key, "fingerprint": prints[row], "node": nodes[row]}
-
-        return map_blocks(rows, work, "key long, fingerprint long, node long")
-
-    def verify(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        left = right = np.zeros(0, np.int64)
-        for buckets in _whole_buckets(blocks):
-            keys, prints, nodes = numbers(buckets, "key", "fingerprint", "node")
-            one, other = _links_within_buckets(keys, prints.view(np.uint64), max_distance)
-            left, right = star_links(np.append(left, nodes[one]), np.append(right, nodes[other]))
-        yield {"left": left, "right": right}
-
-    sampled = distinct.where(F.pmod(F.xxhash64("node"), F.lit(max(1, tile_rows // _SAMPLED_PER_TILE))) == 0)
-    parts = F.floor(F.count("*") / min(tile_rows, _SAMPLED_PER_TILE))
-    crowded = with_keys(sampled).groupBy("key").agg(parts.alias("parts")).where("parts > 2")
-
-    own_part = F.pmod(F.xxhash64("fingerprint"), F.col("parts"))
-    partners = F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), own_part)
-    tiles = F.transform(partners, lambda part: F.xxhash64("key", F.least(own_part, part), F.greatest(own_part, part)))
-    partitions = partition_count(distinct, distinct.count(), _FINGERPRINTS_PER_PARTITION)
-    entries = (
-        with_keys(distinct.repartition(partitions, "node"))
-        .join(broadcast_if_small(crowded), "key", "left")
-        .select(F.explode(F.coalesce(tiles, F.array("key"))).alias("key"), "fingerprint", "node")
-    )
-    by_key = entries.repartition(partitions, "key").sortWithinPartitions("key")
-    return map_blocks(by_key, verify, "left long, right long")
+                values, nodes = numbers(block, "fingerprint", "node")
+                for row, key in fuzzy_keys(values, code):
+                    yield {"key": key, "fingerprint": values[row], "node": nodes[row]}
+
+        return map_blocks(prints.repartition(self.partitions, "fingerprint"), work, _ENTRY)
+
+    def crowded_keys(self, prints: DataFrame, tile_rows: int) -> DataFrame:
+        """The keys that a sample shows to be crowded, and the number of ``parts`` that each needs."""
+        sampled = prints.where(F.pmod(F.xxhash64("node"), F.lit(max(1, tile_rows // _SAMPLED_PER_TILE))) == 0)
+        parts = F.floor(F.count("*") / min(tile_rows, _SAMPLED_PER_TILE))
+        return self.entries(sampled).groupBy("key").agg(parts.alias("parts")).where("parts > 2")
+
+    def links(self, entries: DataFrame) -> DataFrame:
+        """Not all close pairs that share a key, but few verified links that connect the same nodes."""
+        max_distance = self.max_distance
+
+        def work(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            left = right = np.zeros(0, np.int64)
+            for buckets in _whole_buckets(blocks):
+                keys, values, nodes = numbers(buckets, "key", "fingerprint", "node")
+                one, other = _links_within_buckets(keys, values.view(np.uint64), max_distance)
+                left, right = star_links(np.append(left, nodes[one]), np.append(right, nodes[other]))
+            yield {"left": left, "right": right}
+
+        by_key = entries.select("key", "fingerprint", "node").repartition(self.partitions, "key")
+        return map_blocks(by_key.sortWithinPartitions("key"), work, "left long, right long")
+
+
+def _own_part(parts: str) -> Column:
+    return F.pmod(F.xxhash64("key", "fingerprint"), F.col(parts))
+
+
+def _contracted(prints: DataFrame, roots: DataFrame) -> DataFrame:
+    return prints.join(roots, "node", "left").selectExpr("fingerprint", "COALESCE(root, node) AS node")
+
+
+def _outsider_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
+    """Key the members of crowded keys anew, so that each outsider meets every member in some tile."""
+    components = members.groupBy("key", "node").count()
+    outer_parts = F.ceil((F.sum("count") - F.max("count")) / tile_rows).alias("outer_parts")
+    largest = components.groupBy("key").agg(F.max(F.struct("count", "node"))["node"].alias("largest"), outer_parts)
+
+    def tiles(parts: str, place: Callable[[Column], tuple[Column, Column]]) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col(parts) - 1), lambda part: F.xxhash64("key", *place(part)))
+
+    as_member = tiles("outer_parts", lambda part: (_own_part("parts"), part))
+    as_outsider = tiles("parts", lambda part: (part, _own_part("outer_parts")))
+    keys = F.when(F.col("node") == F.col("largest"), as_member).otherwise(F.array_union(as_member, as_outsider))
+    unsettled = members.join(broadcast_if_small(largest.where("outer_parts > 0")), "key")
+    return unsettled.select(F.explode(keys).alias("key"), "fingerprint", "node")
 
 
 def fuzzy_keys(prints: np.ndarray, code: GolayCode) -> Iterator[tuple[np.ndarray, np.ndarray]]:
