@@ -117,6 +117,14 @@ def keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.where(doc.isNotNull()).select(doc.alias("doc"), tag.alias("tag"), utf8(text_column).alias("text"))
 
 
+def in_fixed_order(texts: DataFrame) -> DataFrame:
+    """Sort keyed texts within their partitions, for tasks whose records depend on which texts share a block.
+
+    When a lost executor's task is run again, some readers have used its first output, so the two must agree.
+    """
+    return texts.sortWithinPartitions(*DOCUMENT_KEY)
+
+
 def attach_by_document(
     docs: DataFrame, items: DataFrame, name: str, id_column: str, text_column: str, may_be_few: bool = False
 ) -> DataFrame:

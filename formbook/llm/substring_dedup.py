@@ -32,6 +32,7 @@ from formbook.llm.frames import (
     Columns,
     annotate,
     attach_by_document,
+    in_fixed_order,
     keyed_texts,
     map_blocks,
     numbers,
@@ -119,7 +120,7 @@ def _walks(texts: DataFrame, width: int) -> DataFrame:
         steps = _steps_to_sources(edges)
         yield {ROUTE: mix(steps["doc"]) % partitions, **steps}
 
-    steps = exchange(texts, send_edges, _EDGE, partitions).forward(send_steps, _STEP)
+    steps = exchange(in_fixed_order(texts), send_edges, _EDGE, partitions).forward(send_steps, _STEP)
     return steps.map(_chain_steps, f"{_STEP}, edges int")
 
 

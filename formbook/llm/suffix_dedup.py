@@ -32,6 +32,7 @@ from formbook.llm.frames import (
     Columns,
     annotate,
     attach_by_document,
+    in_fixed_order,
     keyed_texts,
     map_blocks,
     numbers,
@@ -143,7 +144,7 @@ def find_repeated_bytes(
     def merge(pieces: pa.RecordBatch) -> pa.RecordBatch:
         return pieces.take(merge_sorted_runs(_anchor_bytes(pieces, min_bytes)))
 
-    shuffled = exchange(texts, send, _PIECE, partitions, merge)
+    shuffled = exchange(in_fixed_order(texts), send, _PIECE, partitions, merge)
     return shuffled.map(lambda packs: _repeats_across_shards(packs, min_bytes), _SPAN)
 
 
