@@ -35,7 +35,7 @@ from formbook.sources.workspace import checkpoint, materialize
 HOT_GROUP_SETTING = "spark.formbook.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000
 
-# The largest groups are split first, so one that misses this list holds under 0.01% of the rows.
+# Beyond this many, hot groups are not listed: every group is then treated as hot.
 _MAX_HOT_GROUPS = 10_000
 _PROBED_ROWS_PER_HOT_GROUP = 100
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -210,6 +210,7 @@ class Grouping:
 
     keys: tuple[str, ...]
     hot: tuple[int, ...] = ()
+    all_hot: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> Grouping:
@@ -222,14 +223,16 @@ class Grouping:
         limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
         share = min(1.0, _PROBED_ROWS_PER_HOT_GROUP / limit)
         sizes = rows.select(*keys).sample(share, seed=0).groupBy(F.xxhash64(*keys).alias("fingerprint")).count()
-        largest = sizes.where(F.col("count") > limit * share).orderBy(F.desc("count")).limit(_MAX_HOT_GROUPS)
-        return cls(keys, tuple(row.fingerprint for row in largest.collect()))
+        hot = [row.fingerprint for row in sizes.where(F.col("count") > limit * share).take(_MAX_HOT_GROUPS + 1)]
+        return cls(keys, all_hot=True) if len(hot) > _MAX_HOT_GROUPS else cls(keys, tuple(hot))
 
     def apply(self, rows: DataFrame, *steps: Step, costly: bool = False) -> DataFrame:
         """Run the steps, in order, over every group of ``rows``.
 
         With hot groups ``rows`` is read twice; say that it is ``costly`` to have it stored first.
         """
+        if self.all_hot:
+            return _run(steps, materialize(rows, "hot-groups"), SplitGroups(self.keys))
         if not self.hot:
             return _run(steps, rows.repartition(*self.keys), WholeGroups(self.keys))
         if costly:

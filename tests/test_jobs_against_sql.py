@@ -3,6 +3,7 @@
 import pytest
 
 from formbook.catalog import jobs
+from formbook.operators import groups
 from formbook.operators.groups import HOT_GROUP_SETTING
 from tests.support import assert_same_rows, run_sql, settings, sql_statements
 
@@ -43,3 +44,11 @@ def test_job_matches_its_statement(spark, request, tables, name):
 def test_splitting_hot_groups_changes_nothing(spark, awkward_data, name):
     with settings(spark, AS_IF_HUGE):
         assert_same_rows(JOBS[name](spark, awkward_data), run_sql(awkward_data, STATEMENTS[name]))
+
+
+def test_too_many_hot_groups_to_list_are_all_split(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(groups, "_MAX_HOT_GROUPS", 0)
+    monkeypatch.delattr(groups, "WholeGroups")
+    with settings(spark, AS_IF_HUGE):
+        name = "recent_form_and_streaks"
+        assert_same_rows(JOBS[name](spark, awkward_data), run_sql(awkward_data, STATEMENTS[name]))
