@@ -50,6 +50,13 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(columns[0]))
 
 
+def rows_with_equals(keys: np.ndarray) -> np.ndarray:
+    """The rows whose key occurs more than once, in ascending order."""
+    order = np.argsort(keys)
+    heads = run_heads(keys[order])
+    return np.sort(order[~(heads & np.roll(heads, -1))])
+
+
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A mask of the positions inside any of the half-open intervals, which may overlap."""
     if not len(starts):

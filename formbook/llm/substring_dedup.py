@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.llm.arrays import covered, from_lists, owners, ranges, run_heads, runs, sum_by_item
+from formbook.llm.arrays import covered, from_lists, owners, ranges, rows_with_equals, run_heads, runs, sum_by_item
 from formbook.llm.exchange import ROUTE, buffered, exchange, gather, partition_count
 from formbook.llm.frames import (
     DOCUMENT_KEY,
@@ -144,7 +144,7 @@ def _pre_aggregate(hashes: np.ndarray, docs: np.ndarray, tags: np.ndarray) -> tu
     A document sends each of its edges once. Of a buffer's documents, only the earliest with an edge sends
     it under its own hash. The others meet that document under a hash salted with its id.
     """
-    shared = _rows_with_equals(hashes)
+    shared = rows_with_equals(hashes)
     shared = shared[np.lexsort((tags[shared], docs[shared], hashes[shared]))]
     once_each = shared[run_heads(hashes[shared], docs[shared], tags[shared])]
     starts, sizes = runs(hashes[once_each])
@@ -159,17 +159,10 @@ def _pre_aggregate(hashes: np.ndarray, docs: np.ndarray, tags: np.ndarray) -> tu
     return np.append(np.flatnonzero(plain), salted[in_order]), np.append(hashes[plain], salted_hashes[in_order])
 
 
-def _rows_with_equals(keys: np.ndarray) -> np.ndarray:
-    """The rows whose key occurs more than once, in ascending order."""
-    order = np.argsort(keys)
-    heads = run_heads(keys[order])
-    return np.sort(order[~(heads & np.append(heads[1:], True)[: len(heads)])])
-
-
 def _steps_to_sources(packs: Iterator[pa.RecordBatch]) -> Columns:
     """Point every later occurrence of an edge at its first."""
     columns = gather(packs, "key", "doc", "tag", "position")
-    shared = _rows_with_equals(columns[0])
+    shared = rows_with_equals(columns[0])
     keys, docs, tags, positions = (column[shared] for column in columns)
     order = np.lexsort((positions, tags, docs, keys))
     starts, sizes = runs(keys[order])

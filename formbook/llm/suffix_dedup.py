@@ -25,7 +25,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.llm.arrays import covered, from_lists, offsets_of, ranges, runs, slices_of_size, sum_by_item, to_binary
+from formbook.llm.arrays import (
+    covered,
+    from_lists,
+    offsets_of,
+    ranges,
+    rows_with_equals,
+    runs,
+    slices_of_size,
+    sum_by_item,
+    to_binary,
+)
 from formbook.llm.exchange import ROUTE, buffered, exchange, partition_count
 from formbook.llm.frames import (
     DOCUMENT_KEY,
@@ -233,7 +243,8 @@ def _outgoing(shard: _Shard, width: int, crowded: _HashSet) -> Iterator[tuple[np
     has_first_copy = copies_before[pieces.firsts + pieces.windows] - copies_before[pieces.firsts] < pieces.windows
     is_sent = np.zeros(len(data), bool)
     is_sent[pieces.anchors[has_first_copy & ~is_crowded]] = True
-    sent = _Pieces(*(column[np.searchsorted(pieces.anchors, order[is_sent[order]])] for column in pieces))
+    in_suffix_order = np.searchsorted(pieces.anchors, order[is_sent[order]])
+    sent = _Pieces(*(column[in_suffix_order] for column in pieces))
     lengths = sent.windows + width - 1
     rows = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(2 * width, np.uint8)), 2 * width)
     bodies = to_binary(rows[sent.firsts][np.arange(2 * width) < lengths[:, None]], offsets_of(lengths))
@@ -274,7 +285,7 @@ def _repeats_across_shards(packs: Iterator[pa.RecordBatch], width: int) -> Itera
         pieces = pieces.set_column(pieces.schema.get_field_index("repeated"), "repeated", pa.array(repeated))
         distinct = [pieces.take(order[is_kept[order]])]
     for pieces in distinct:
-        yield from _repeats_in_unequal_pieces(pieces, width)
+        yield from _repeats_in_unequal_pieces(pieces.filter(_shares_a_side(pieces, width)), width)
 
 
 def _merge_anchors(pieces: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -284,6 +295,20 @@ def _merge_anchors(pieces: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.n
     return order, runs(anchors[order])[1]
 
 
+def _shares_a_side(pieces: pa.RecordBatch, width: int) -> np.ndarray:
+    """Half of the rest of a window lies on one side of its anchor, so a piece with a repeat shares that much."""
+    bodies, anchor_bytes = Texts.of(pieces["body"]), min(_ANCHOR_BYTES, width)
+    anchors, half = bodies.offsets[:-1] + pieces["lead"].to_numpy(), (width - anchor_bytes) // 2
+    _, sizes = runs(_anchor_bytes(pieces, width))
+    shares = np.zeros(len(pieces), bool)
+    for starts in (anchors - half, anchors):
+        ends = starts + anchor_bytes + half
+        has_side = (starts >= bodies.offsets[:-1]) & (ends <= bodies.offsets[1:])
+        some = np.flatnonzero(has_side & np.repeat(sizes > 1, sizes))
+        shares[some[rows_with_equals(xxh64(bodies.data, starts[some], ends[some]))]] = True
+    return shares
+
+
 def _repeats_in_unequal_pieces(pieces: pa.RecordBatch, width: int) -> Iterator[Columns]:
     starts, sizes = runs(_anchor_bytes(pieces, width))
     is_open = (sizes > 1) & (sum_by_item(pieces["repeated"].to_numpy(), offsets_of(sizes)) < sizes)
