@@ -40,16 +40,23 @@ class Memo:
         return values.take(slots[coded.indices.to_numpy()])
 
 
-def encode_by_chunk(texts: Texts, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
-    """Each text's token ids, from those of its chunks: a word with the white space before it.
+def chunk_borders(data: np.ndarray) -> np.ndarray:
+    """A mask of the places, from 0 to ``len(data)``, where white space follows something else.
 
-    This is exact for a split pattern that never looks behind, and never matches across a point where
-    white space follows something else.
+    Text can be cut there, or joined there, without changing its tokens, if the split pattern never looks
+    behind and never matches across such a place.
     """
-    cuts = np.flatnonzero(is_space(texts.data[2:]) & (texts.data[1:-1] > SPACE)) + 2
-    after_wide_space = (texts.data[cuts - 1] >= 0x80) & np.isin(texts.data[cuts - 2], _BEFORE_END_OF_WIDE_SPACE)
-    is_cut = np.zeros(len(texts.data) + 1, bool)
-    is_cut[cuts[~after_wide_space]] = is_cut[texts.offsets] = True
+    cuts = np.flatnonzero(is_space(data[2:]) & (data[1:-1] > SPACE)) + 2
+    after_wide_space = (data[cuts - 1] >= 0x80) & np.isin(data[cuts - 2], _BEFORE_END_OF_WIDE_SPACE)
+    is_border = np.zeros(len(data) + 1, bool)
+    is_border[cuts[~after_wide_space]] = True
+    return is_border
+
+
+def encode_by_chunk(texts: Texts, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Each text's token ids, from those of its chunks: a word with the white space before it."""
+    is_cut = chunk_borders(texts.data)
+    is_cut[texts.offsets] = True
     cuts = np.flatnonzero(is_cut)
     ids = encode(to_binary(texts.data, cuts))
     return to_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)])

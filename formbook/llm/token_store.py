@@ -8,6 +8,7 @@ and row groups by their id ranges and Bloom filters.
 from __future__ import annotations
 
 import json
+import os
 import zlib
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -19,9 +20,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from formbook.llm.arrays import from_lists, offsets_of, to_lists
+from formbook.llm.arrays import from_lists, offsets_of, to_binary, to_lists
 from formbook.llm.frames import Columns, annotate, store, utf8, valid_text
-from formbook.llm.memo import MEMO_BLOCK_BYTES, Memo, encode_by_chunk
+from formbook.llm.memo import MEMO_BLOCK_BYTES, Memo, chunk_borders, encode_by_chunk
 from formbook.llm.texts import Texts
 from formbook.operators.ordering import running_sums
 
@@ -127,6 +128,8 @@ def _splits_before_spaces(settings: dict) -> bool:
 
 
 def _encoder(definition: str, by_chunk: bool) -> Callable[[pa.Array], pa.Array]:
+    # A task has one core, so the library's own threads would only compete with other tasks.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
@@ -144,13 +147,15 @@ def _encoder(definition: str, by_chunk: bool) -> Callable[[pa.Array], pa.Array]:
     token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
     token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def encode_chunks(chunks: pa.Array) -> pa.Array:
-        strings, ids = chunks.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist(), []
-        for first in range(0, len(strings), _CHUNKS_PER_CALL):
-            some = strings[first : first + _CHUNKS_PER_CALL]
-            ids += tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False).ids
-        ids = np.array(ids, np.int32)
-        return to_lists(ids, np.searchsorted(offsets_of(token_bytes[ids]), Texts.of(chunks).offsets))
+    def encode_chunks(strings: pa.Array) -> pa.Array:
+        """The library is quickest on running text, so the chunks are joined again wherever that is safe."""
+        chunks, ids = Texts.of(strings), []
+        is_apart = ~chunk_borders(chunks.data)[chunks.offsets]
+        is_apart[::_CHUNKS_PER_CALL] = True
+        for text in to_binary(chunks.data, chunks.offsets[is_apart]).cast(pa.large_string()).to_pylist():
+            ids.append(np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32))
+        ids = np.concatenate([np.zeros(0, np.int32), *ids])
+        return to_lists(ids, np.searchsorted(offsets_of(token_bytes[ids]), chunks.offsets))
 
     remembered = Memo(encode_chunks)
     return lambda texts: encode_by_chunk(Texts.of(texts), remembered)
