@@ -198,7 +198,9 @@ def _by_context(grams: DataFrame, partitions: int) -> DataFrame:
 
 
 def _predictor_table(grams: DataFrame, distinct_grams: int, table_bits: int) -> np.ndarray:
+    """Sum the bit counts of every context. Each partition fills one column of the table, whose size is fixed."""
     partitions, names = partition_count(grams, distinct_grams, _GRAMS_PER_PARTITION), ("key", "zeros", "ones")
+    rows = math.ceil(2**table_bits / partitions)
 
     def send(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in blocks:
@@ -209,13 +211,17 @@ def _predictor_table(grams: DataFrame, distinct_grams: int, table_bits: int) ->
             yield {ROUTE: (sums[0] >> CHECK_BITS) % partitions, **dict(zip(names, sums))}
 
     def receive(packs: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        yield dict(zip(("slot", "entry"), table_entries(*_sum_by_key(*gather(packs, *names)))))
-
-    entries = exchange(grams, send, "key long, zeros long, ones long", partitions).map(receive, "slot int, entry int")
-    table = np.zeros(1 << table_bits, np.int32)
-    for part in entries.toArrow().to_batches():
-        table[part["slot"].to_numpy()] = part["entry"].to_numpy()
-    return table
+        slots, entries = table_entries(*_sum_by_key(*gather(packs, *names)))
+        if len(slots):
+            stripe = np.zeros(rows, np.int32)
+            stripe[slots // partitions] = entries
+            yield {"column": slots[:1] % partitions, "entries": pa.array([stripe.tobytes()])}
+
+    counts = exchange(grams, send, "key long, zeros long, ones long", partitions)
+    table = np.zeros((rows, partitions), np.int32)
+    for column, entries in counts.map(receive, "column int, entries binary").collect():
+        table[:, column] = np.frombuffer(entries, np.int32)
+    return table.ravel()[: 1 << table_bits]
 
 
 def _learn_mixer(grams: DataFrame, distinct_grams: int, table: np.ndarray) -> ContextMixer:
