@@ -43,7 +43,7 @@ class Member:
         if self.model is None:
             scored = rows.withColumn(name, F.lit(self.base_rate))
         else:
-            vector = self.layout.vector(self.preparation.slots() if slots is None else slots)
+            vector = self.preparation.vector(self.layout) if slots is None else self.layout.vector(slots)
             scored = win_probability(self.model, rows.withColumn(FEATURES, vector), name).drop(FEATURES)
         if self.calibrator is None:
             return scored if self.may_be_certain else scored.withColumn(name, clip(name, LOSS_FLOOR, 1 - LOSS_FLOOR))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import dataclass
 from enum import StrEnum
 
@@ -10,7 +11,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formbook.functions.numeric import clip
 from formbook.sources.workspace import checkpoint
 
 FEATURES = "_features"
@@ -32,10 +32,14 @@ class Layout(StrEnum):
     WITH_CONSTANT = "with_constant"
     """Ends in a 1, whose weight is the intercept."""
 
+    @property
+    def largest(self) -> float:
+        """The largest finite slot. Standardised training values, and so all splits of a tree, lie far below it."""
+        return _LARGEST_FLOAT if self is Layout.SINGLE_PRECISION else sys.float_info.max
+
     def vector(self, slots: Column) -> Column:
         if self is Layout.SINGLE_PRECISION:
-            # Standardised training values, and so all splits, lie far inside this range.
-            slots = F.transform(slots, lambda slot: clip(slot, -_LARGEST_FLOAT, _LARGEST_FLOAT).cast("float"))
+            slots = slots.cast("array<float>")
         elif self is Layout.WITH_CONSTANT:
             slots = F.array_append(slots, 1.0)
         return array_to_vector(slots)

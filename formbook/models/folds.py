@@ -5,12 +5,12 @@ from __future__ import annotations
 import threading
 from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from formbook.concurrency import map_concurrently
+from formbook.concurrency import map_concurrently, run_concurrently
 from formbook.functions.draws import random_share
 from formbook.models.examples import LABEL, Examples, lay_out, task_count
 from formbook.models.preparation import Preparation
@@ -72,7 +72,7 @@ class TrainingRaces:
 
         def build(place: int) -> TrainingSet:
             preparation, learner = preparations[place].limited_to(recipe.features), recipe.learner
-            vector = learner.layout.vector(preparation.slots())
+            vector = preparation.vector(learner.layout)
             count, wins = sizes[place]
             laid_out = lay_out(self.rows.where(subsets[place]), vector, "row_id", task_count(count, learner.effort))
             return TrainingSet(preparation, Examples(laid_out, count, wins), self.rows.where(~subsets[place]))
@@ -86,4 +86,5 @@ class TrainingRaces:
         numeric = [name for name in recipe.features if name not in as_categories]
         categorical = [name for name in recipe.features if name in as_categories]
         sizes = self.rows.agg(*(F.array(F.count_if(subset), F.count_if(subset & won)) for subset in subsets))
-        return Preparation.fit_each(self.rows, subsets, numeric, categorical, recipe.fill_text), sizes.first()
+        prepare = partial(Preparation.fit_each, self.rows, subsets, numeric, categorical, recipe.fill_text)
+        return tuple(run_concurrently(self.rows.sparkSession, prepare, sizes.first))

@@ -8,7 +8,6 @@ scaler divides by the sample deviation.
 from __future__ import annotations
 
 import math
-import sys
 from bisect import bisect
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -19,7 +18,9 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formbook.concurrency import run_concurrently
 from formbook.functions.numeric import clip
+from formbook.models.examples import Layout
 from formbook.operators.profile import commonest_values
 from formbook.operators.quantiles import exact_medians, quantiles_by_index
 from formbook.operators.reshape import typed_array, unstack
@@ -73,8 +74,11 @@ class Preparation:
     ) -> list[Preparation]:
         """One preparation per subset of the rows, such as each fold's, all in the same scans."""
         marked = rows.withColumn("_subsets", F.array(*subsets))
-        numbers = _number_rules(_per_subset(marked, numeric, "double")) if numeric else {}
-        categories = _category_rules(_per_subset(marked, categorical, "string"), fill_text) if categorical else {}
+        numbers, categories = run_concurrently(
+            rows.sparkSession,
+            lambda: _number_rules(_per_subset(marked, numeric, "double")) if numeric else {},
+            lambda: _category_rules(_per_subset(marked, categorical, "string"), fill_text) if categorical else {},
+        )
         never_seen = CategoryRule([], None)
         return [
             cls(
@@ -105,11 +109,14 @@ class Preparation:
     def standardized(self) -> dict[str, Column]:
         return {name: _standardize(name, rule) for name, rule in self.numbers.items()}
 
-    def slots(self) -> Column:
+    def vector(self, layout: Layout) -> Column:
+        return layout.vector(self.slots(layout))
+
+    def slots(self, layout: Layout = Layout.PLAIN) -> Column:
         """The prepared values as an array of doubles, in the order of :attr:`slot_names`."""
         standardized = F.array(*self.standardized().values()).cast("array<double>")
-        # Only an infinite result changes here. The lambda also has the effect of built_apart.
-        numbers = F.transform(standardized, lambda value: clip(value, -sys.float_info.max, sys.float_info.max))
+        # Only a value that would be infinite in the layout changes here. The lambda also has the effect of built_apart.
+        numbers = F.transform(standardized, lambda value: clip(value, -layout.largest, layout.largest))
         return F.concat(numbers, *(_indicators(name, rule) for name, rule in self.categories.items()))
 
     def to_document(self) -> dict[str, Any]:
@@ -144,7 +151,6 @@ def _per_subset(marked: DataFrame, columns: Sequence[str], kind: str) -> DataFra
 
 
 def _number_rules(cells: DataFrame) -> dict[int, NumberRule]:
-    medians = quantiles_by_index(cells.where(F.isnotnull("value")), [0.5])
     in_units = (F.col("value") * (1 / unit) for unit in _UNITS)
     summaries = cells.groupBy("index").agg(
         F.count("value") / F.count("*"),
@@ -152,6 +158,9 @@ def _number_rules(cells: DataFrame) -> dict[int, NumberRule]:
         F.max("value"),
         F.array(*(F.array(F.avg(value), F.var_pop(value)) for value in in_units)),
     )
+    medians, summaries = run_concurrently(
+        cells.sparkSession, lambda: quantiles_by_index(cells.where(F.isnotnull("value")), [0.5]), summaries.collect
+    )
 
     def rule(median: float, known_share: float, low: float, high: float, moments: list[list[float]]) -> NumberRule:
         """The filled column is a mixture of the known values and copies of their median."""
@@ -163,7 +172,7 @@ def _number_rules(cells: DataFrame) -> dict[int, NumberRule]:
         deviation = math.sqrt(known_share * (variance + shift * (median / unit - mean)))
         return NumberRule(median, (mean + shift) * unit, deviation * unit or 1.0)
 
-    return {index: rule(*medians[index], *found) for index, *found in summaries.collect() if index in medians}
+    return {index: rule(*medians[index], *found) for index, *found in summaries if index in medians}
 
 
 def _category_rules(cells: DataFrame, fill_text: bool) -> dict[int, CategoryRule]:

@@ -53,7 +53,7 @@ def search_grid(training: TrainingRaces, recipe: Recipe) -> list[Trial]:
     folds = [fold for fold in folds if fold.examples.count < training.count]
 
     def prepare_left_out(fold: TrainingSet) -> DataFrame:
-        vector = learner.layout.vector(fold.preparation.slots())
+        vector = fold.preparation.vector(learner.layout)
         tasks = task_count(training.count - fold.examples.count)
         return checkpoint(fold.left_out.select(vector.alias(FEATURES), LABEL).coalesce(tasks))
 

@@ -62,7 +62,7 @@ class ModelTable:
         """
         races, held_out = Grouping.of(history, "race_id"), is_holdout("race_id", recipe.seed, recipe.holdout_share)
         odds = F.col(recipe.odds_column) if recipe.odds_column in history.columns else F.lit(None)
-        added = {MARKET_ODDS: odds.cast("double"), INPUT_DIGEST: F.xxhash64("*"), "is_holdout": held_out}
+        added = {MARKET_ODDS: odds.cast("double"), INPUT_DIGEST: _input_digest(history, recipe), "is_holdout": held_out}
         runners = labelled(history.withColumns(added))
 
         feature_set = recipe.feature_set.limited_to(recipe.inputs)
@@ -82,7 +82,7 @@ class ModelTable:
         if self.going_factors is None:
             return replace(self, rows=rows)
         factors = fit_going_factors(rows.where(training))
-        return replace(self, rows=_adjusted(rows.drop(*GOING_FEATURES), factors), going_factors=factors)
+        return replace(self, rows=_adjusted(rows, factors), going_factors=factors)
 
     @cached_property
     def training(self) -> TrainingRaces:
@@ -158,8 +158,16 @@ class WinModel:
         return cls(feature_set, factors, Classifier.load(path, manifest["classifier"]))
 
 
+def _input_digest(history: DataFrame, recipe: Recipe) -> Column:
+    """A hash of the cells that the recipe reads anyway. A user's transform might read any."""
+    read = {*ROW_KEYS, "finish_position", recipe.odds_column, *recipe.inputs, *recipe.feature_set.inputs}
+    is_built_in = recipe.feature_set in FEATURE_SETS.values()
+    hashable = (name for name, kind in sorted(history.dtypes) if "map<" not in kind and "variant" not in kind)
+    return F.xxhash64(*(f"`{name}`" for name in hashable if name in read or not is_built_in))
+
+
 def _adjusted(featured: DataFrame, factors: DataFrame | None) -> DataFrame:
     if factors is None:
         return featured
     require_columns(featured, GOING_INPUTS, "the input of the going adjustment")
-    return with_going_adjustment(featured, factors)
+    return with_going_adjustment(featured.drop(*GOING_FEATURES), factors)

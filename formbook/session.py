@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every stage allocates a whole block to broadcast its tasks, and a boosted model takes hundreds of stages.
+    "spark.broadcast.blockSize": "512k",
     "spark.ui.enabled": "false",
 }
 

@@ -115,7 +115,9 @@ def read_runner_csv(spark: SparkSession, location: str) -> DataFrame:
     lines = without_byte_order_marks(read_lines(spark, location)).where(F.col("line_text") != "")
     names = _headers(lines, LEGACY_HEADERS).select(F.explode("names")).distinct()
     present = {name for (name,) in collect_at_most(names, _MAX_COLUMNS, "columns")}
-    further = sorted(present - {*RUNNER_FIELDS, "row_id", ""})
+    # Spark would confuse names that differ only in case.
+    spellings = {name.lower(): name for name in sorted(present)}
+    further = [name for lower, name in spellings.items() if lower not in {*RUNNER_FIELDS, "row_id", ""}]
     parsed = materialize(parse_lines(lines, LEGACY_HEADERS, point_zero=True, further=further), "runner-csv")
     fault = rejected_lines(parsed).first()
     if fault:

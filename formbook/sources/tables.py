@@ -7,16 +7,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formbook.schema import (
-    OUTCOME_FIELDS,
-    RUNNER_KEY,
-    TABLE_FIELDS,
-    Fields,
-    conform,
-    ddl,
-    numeric_columns,
-    require_columns,
-)
+from formbook.schema import OUTCOME_FIELDS, RUNNER_KEY, TABLE_FIELDS, Fields, conform, ddl, require_columns
 from formbook.sources.deliveries import LOAD, Deliveries
 from formbook.sources.runner_csv import accepted_rows, read_runner_csv
 from formbook.sources.text_files import file_stream
@@ -71,7 +62,7 @@ def read_runners(spark: SparkSession, data: Data, table: str, *needed: str) -> D
     source, declared = locate(data, table), TABLE_FIELDS[table]
     rows = source if isinstance(source, DataFrame) else _open(spark, source)
     require_columns(rows, [next(iter(declared)), *RUNNER_KEY, *needed], table)
-    found = dict(rows.dtypes) | dict.fromkeys(numeric_columns(rows), "double")
+    found = {name: "double" if kind == "float" else kind for name, kind in rows.dtypes}
     return conform(rows, {name: declared.get(name, kind) for name, kind in found.items()}, table)
 
 

@@ -16,6 +16,7 @@ from formbook.sources.workspace import checkpoint
 
 BYTE_ORDER_MARK = "\ufeff"
 
+_COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)\z"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
@@ -46,8 +47,9 @@ def number_lines(blocks: DataFrame) -> DataFrame:
     numbered = number_rows(as_read, [], ["file_name", "block_start", "place"], "line_id")
     marked = (
         numbered.groupBy("file_name")
-        .agg(F.min("line_id").alias("line_id"), (F.sum("line_bytes") < F.max("file_size")).alias("has_mark"))
-        .where("has_mark")
+        .agg(F.min("line_id").alias("line_id"), (F.max("file_size") - F.sum("line_bytes")).alias("missing"))
+        # The mark has three bytes, and the last line may lack its line end.
+        .where(F.col("missing").isin(2, 3) & ~F.col("file_name").rlike(_COMPRESSED))
         .select("line_id", F.lit(BYTE_ORDER_MARK).alias("mark"))
     )
     restored = lookup(numbered, broadcast_if_small(marked), ["line_id"])
