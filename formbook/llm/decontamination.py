@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from formbook.llm.frames import (
     DOCUMENT_KEY,
@@ -74,7 +75,7 @@ def _mark(
     keyed = docs.withColumn(key, F.xxhash64(id_column, text_column))
     texts = keyed_texts(keyed, key, text_column).withColumn("text", valid_text("text"))
 
-    items = benchmark.select(F.col("item_id").cast("long"), valid_text("text").alias("text")).distinct()
+    items = benchmark.select("item_id", valid_text("text").alias("text")).distinct()
     scans = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // index_characters
     in_scan = F.pmod(F.xxhash64("item_id", "text"), F.lit(scans))
     matches = union_all(
@@ -93,4 +94,5 @@ def _search(texts: DataFrame, items: pa.Table, tolerance: Tolerance) -> DataFram
             keys = {name: block[name].take(rows) for name in DOCUMENT_KEY}
             yield {**keys, "item_id": item_ids.take(passages), "edits": edits}
 
-    return map_blocks(texts, work, "doc long, tag int, item_id long, edits int")
+    id_type = from_arrow_type(item_ids.type).simpleString()
+    return map_blocks(texts, work, f"doc long, tag int, item_id {id_type}, edits int")

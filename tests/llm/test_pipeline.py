@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import runpy
+import sys
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +12,7 @@ from formbook.llm import bpe, jobs, jobs_sql
 from formbook.llm.frames import store
 from formbook.llm.inputs import RANKS_FILE, TABLES, read_corpus_table, tokenizer_path
 from formbook.sources.small import small_table
+from formbook.sources.versions import load_table
 from tests.llm.corpus import (
     ODD_TEXTS,
     as_bag,
@@ -85,3 +89,9 @@ def test_the_sample_corpus_keeps_most_good_documents_and_no_junk(spark, medium_d
 
 def test_an_empty_corpus(spark, tables):
     assert corpus_pipeline.run(spark, tables).isEmpty()
+
+
+def test_the_command_line_runs_a_job(spark, small_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(sys, "argv", ["formbook.llm", "url_verdicts", "--data", small_data, "--output", str(tmp_path)])
+    runpy.run_module("formbook.llm", run_name="__main__")
+    assert load_table(spark, f"{tmp_path}/result").count() == read_corpus_table(spark, small_data, "pages").count()

@@ -76,3 +76,10 @@ def test_without_usable_labels_only_the_rules_reject(spark, labels):
     model = train_quality_model(docs, small_table(spark, labels, "doc_id long, quality int"))
     found = by_id(judge_quality(docs, model), "kept", "quality_probability")
     assert found == {0: (True, 0.5), 1: (True, 0.5), 2: (False, 0.5)}
+
+
+def test_one_example_of_each_label_is_enough_to_train(spark):
+    docs = documents(spark, ["plain words here", "### ### ###", None])
+    model = train_quality_model(docs.union(docs), small_table(spark, enumerate([1, 0, 0]), "doc_id long, quality int"))
+    chances = by_id(judge_quality(docs, model), "quality_probability")
+    assert 0 < chances[1] <= chances[0] < 1

@@ -110,7 +110,8 @@ def test_without_usable_labels_every_text_gets_even_odds(spark):
     assert by_id(score_toxicity(docs, model), "score", "predicted") == {0: (0.5, 0), 1: (0.5, 0)}
 
 
-def test_labelled_texts_without_words(spark):
-    docs = documents(spark, [" " * length for length in range(20)])
+@pytest.mark.parametrize("words", ["", "same words"])
+def test_labels_that_no_word_explains_give_every_text_one_score(spark, words):
+    docs = documents(spark, [words + " " * length for length in range(20)])
     model = train_toxicity_model(docs, docs.selectExpr("doc_id", "doc_id % 2 AS toxic"))
     assert len(set(by_id(score_toxicity(docs, model), "score").values())) == 1
