@@ -89,12 +89,7 @@ def score_documents(
     ``frequent_words`` words are looked up without a join; this changes no result.
     """
     mixer = model.mixer
-    frequent = (
-        model.word_counts.where(F.length("token") <= _LONGEST_FREQUENT_WORD)
-        .orderBy(F.desc("count"), "token")
-        .limit(frequent_words)
-        .toArrow()
-    )
+    frequent = _most_frequent(model.word_counts, frequent_words)
     frequent_tokens, frequent_counts = frequent["token"].combine_chunks().cast(pa.large_binary()), frequent["count"]
     log_counts = np.log10(frequent_counts.to_numpy() + SMOOTHING)
     (ends,) = model.word_counts.where(F.col("token") == _END_TOKEN).agg(F.zeroifnull(F.sum("count"))).first()
@@ -163,6 +158,14 @@ class _CostCache:
         return (rolling_hashes(grams, 1) >> 64 - _COST_CACHE_BITS).view(np.int64)
 
 
+def _most_frequent(word_counts: DataFrame, limit: int) -> pa.Table:
+    """At most ``limit`` short words. A histogram sets the cut-off, so no task has to merge every partition's best."""
+    short = word_counts.where(F.length("token") <= _LONGEST_FREQUENT_WORD)
+    level = F.floor(16 * F.log2("count")).alias("level")
+    levels, words = numbers(short.groupBy(level).count().toArrow().sort_by([("level", "descending")]), "level", "count")
+    return short.where(level > int(levels[np.cumsum(words) > limit].max(initial=-1))).toArrow()
+
+
 def _total(counts: DataFrame) -> DataFrame:
     return counts.groupBy(counts.columns[0]).agg(F.sum("count").alias("count"))
 
