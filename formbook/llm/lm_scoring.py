@@ -39,7 +39,6 @@ SMOOTHING = 0.1
 
 _END_TOKEN = bytes([END])
 _LONGEST_FREQUENT_WORD = 64
-_BLOCK_BYTES = 2 * 2**20
 _GRAMS_PER_LEARNER = 100_000
 _GRAMS_PER_PARTITION = 100_000
 _SLOTS_PER_GRAM = 8
@@ -61,10 +60,10 @@ def train_language_model(docs: DataFrame, max_table_bits: int = 22, text_column:
     the same chance. The model does not depend on how the input is partitioned.
     """
     texts = docs.select(utf8(text_column).alias("text"))
-    words = store(_total(map_blocks(texts, _count_words, "token binary, count long", _BLOCK_BYTES)), "word-counts")
+    words = store(_total(map_blocks(texts, _count_words, "token binary, count long")), "word-counts")
     tokens, distinct_tokens = words.agg(F.sum("count"), F.count("*")).first()
 
-    grams = store(_total(map_blocks(texts, _count_grams, "gram long, count long", _BLOCK_BYTES)), "gram-counts")
+    grams = store(_total(map_blocks(texts, _count_grams, "gram long, count long")), "gram-counts")
     distinct_grams = grams.count()
     table_bits = min(max_table_bits, (_SLOTS_PER_GRAM * distinct_grams).bit_length())
     table = _predictor_table(grams, distinct_grams, table_bits)
@@ -114,7 +113,7 @@ def score_documents(
 
     texts = docs.select(F.col(id_column).alias("doc"), utf8(text_column).alias("text"))
     added = "bits double, n_bytes long, n_tokens long, log_counts double, rare array<binary>"
-    partial = annotate(texts, work, added, _BLOCK_BYTES, text=F.col("text")).drop("text")
+    partial = annotate(texts, work, added, text=F.col("text")).drop("text")
     partial = store(partial.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}), "scores")
 
     rare_tokens = partial.select("row", F.explode("rare").alias("token"))
