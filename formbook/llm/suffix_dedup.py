@@ -163,8 +163,7 @@ def _shards(blocks: Iterator[pa.RecordBatch], width: int) -> Iterator[_Shard]:
     for block in blocks:
         texts = Texts.of(block["text"])
         for start in range(0, len(texts.data) - width + 1, BLOCK_BYTES):
-            part = texts.data[start : start + BLOCK_BYTES + width - 1]
-            yield _Shard(block, Texts(part, np.clip(texts.offsets - start, 0, len(part))), np.full(texts.count, start))
+            yield _Shard(block, texts.between(start, start + BLOCK_BYTES + width - 1), np.full(texts.count, start))
 
 
 def _repeats_within(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -46,6 +46,26 @@ class Texts(NamedTuple):
         """The texts less the bytes marked in ``dropped``."""
         return Texts(self.data[~dropped], self.offsets - offsets_of(sum_by_item(dropped, self.offsets)))
 
+    def between(self, start: int, end: int) -> Texts:
+        """What each text has of the bytes from ``start`` to ``end``."""
+        part = self.data[start:end]
+        return Texts(part, np.clip(self.offsets - start, 0, len(part)))
+
+    def stretches(self, width: int, of_characters: bool = False) -> Iterator[Stretch]:
+        """Parts of about a block's size, so that a very long text needs no larger arrays than a block does.
+
+        They overlap such that every window of ``width`` words, or characters, lies in exactly one of them.
+        """
+        starts_unit, start, size = starts_character if of_characters else _starts_word, 0, BLOCK_BYTES
+        while start + size < len(self.data):
+            cuts = start + 1 + np.flatnonzero(starts_unit(self.data[start : start + size])[1:])
+            if len(cuts) < 2 * width:
+                size *= 2
+            else:
+                yield Stretch(self.between(start, cuts[-1]), cuts[-width] - start)
+                start, size = cuts[-width], BLOCK_BYTES
+        yield Stretch(self.between(start, len(self.data)), len(self.data) - start)
+
     def words(self) -> Spans:
         """The maximal runs of bytes other than space and the controls from tab to carriage return."""
         return self.split(is_space(self.data))
@@ -60,6 +80,13 @@ class Texts(NamedTuple):
         return Spans(self.data, starts, ends, np.searchsorted(starts, self.offsets))
 
 
+class Stretch(NamedTuple):
+    """A part of every text of a block. The next part starts after the first ``own_bytes`` of this one."""
+
+    texts: Texts
+    own_bytes: int
+
+
 class Spans(NamedTuple):
     """Disjoint ascending ranges of ``data``, such as words. Text ``i`` has those from ``offsets[i]`` on."""
 
@@ -130,3 +157,8 @@ def folded_characters(strings: Iterable[str]) -> tuple[np.ndarray, np.ndarray, n
 def block_slices(strings: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
     """Whole texts in groups of about ``size`` bytes, which bounds the arrays that a task derives from them."""
     return slices_of_size(from_binary(strings)[1], size)
+
+
+def _starts_word(data: np.ndarray) -> np.ndarray:
+    spaces = is_space(data)
+    return np.append(True, spaces[:-1]) & ~spaces

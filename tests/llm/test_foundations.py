@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,20 @@ def test_words_never_cross_texts(strings):
     assert words.joined().to_arrow().to_pylist() == [" ".join(words_of(text)).encode() for text in strings]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("  \nab漢", max_size=60), max_size=4), st.integers(1, 4), st.integers(1, 30), st.booleans())
+def test_every_window_lies_in_exactly_one_stretch(strings, width, block_bytes, of_characters):
+    def windows(text):
+        units = text if of_characters else words_of(text)
+        return [units[at : at + width] for at in range(len(units) - width + 1)]
+
+    with patch("formbook.llm.texts.BLOCK_BYTES", block_bytes):
+        stretches = list(Texts.of(pa.array(strings, pa.string())).stretches(width, of_characters))
+    assert b"".join(part.data[:own].tobytes() for part, own in stretches) == "".join(strings).encode()
+    for text, *parts in zip(strings, *(part.to_arrow().to_pylist() for part, _ in stretches), strict=True):
+        assert [window for part in parts for window in windows(part.decode())] == windows(text)
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 20), st.integers(0, 6))))
 def test_covered_marks_the_union_of_intervals(intervals):
