@@ -134,13 +134,18 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, tile
 
 
 def _fingerprints(texts: Texts, shingle_words: int) -> np.ndarray:
-    words = texts.lower_ascii().words().spaced()
-    shingles = np.maximum(words.per_text - shingle_words + 1, words.per_text > 0)
-    first, text = ranges(words.offsets[:-1], shingles), owners(shingles)
-    last = np.minimum(first + shingle_words, words.offsets[1:][text]) - 1
-    hashes = xxh64(words.data, words.starts[first], words.ends[last])
-    votes = _count_bits(hashes, offsets_of(shingles))
-    return np.packbits(2 * votes > shingles[:, None], axis=1, bitorder="little").view("<i8").ravel()
+    votes, shingles = np.zeros((texts.count, 64), np.int64), np.zeros(texts.count, np.int64)
+    for stretch in texts.stretches(shingle_words):
+        words = stretch.texts.lower_ascii().words().spaced()
+        first, per_text = words.windows(shingle_words)
+        hashes = xxh64(words.data, words.starts[first], words.ends[first + shingle_words - 1])
+        votes += _count_bits(hashes, offsets_of(per_text))
+        shingles += per_text
+    prints = np.packbits(2 * votes > shingles[:, None], axis=1, bitorder="little").view("<u8").ravel()
+
+    short = Texts.of(texts.to_arrow().filter(shingles == 0)).lower_ascii().words().joined()
+    prints[shingles == 0] = xxh64(short.data, short.offsets[:-1], short.offsets[1:]) * (short.lengths > 0)
+    return prints.view(np.int64)
 
 
 def _count_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:

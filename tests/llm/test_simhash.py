@@ -9,7 +9,13 @@ import xxhash
 
 from formbook.llm import jobs
 from formbook.llm.golay import NO_KEY, GolayCode
-from formbook.llm.simhash import drop_near_duplicates, fuzzy_keys, group_fingerprints, near_duplicate_groups
+from formbook.llm.simhash import (
+    drop_near_duplicates,
+    fingerprint,
+    fuzzy_keys,
+    group_fingerprints,
+    near_duplicate_groups,
+)
 from formbook.sources.small import small_table
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -105,3 +111,11 @@ def test_an_empty_table_and_a_distance_beyond_the_keys(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="max_distance"):
         group_fingerprints(small_table(spark, [], "doc long, fingerprint long"), max_distance=5)
+
+
+def test_every_shingle_of_a_text_of_several_blocks_votes_once(spark):
+    # Two shingles alternate, so one vote too many or too few changes the fingerprint.
+    tied = f"{'a' * 99} {'b' * 99} " * 12_000 + "a" * 99
+    texts = [tied, f"{tied} {'b' * 99}", f"few{' ' * 3_000_000}Words"]
+    found = by_id(fingerprint(documents(spark, texts)), "fingerprint")
+    assert [found[doc] % 2**64 for doc in range(len(texts))] == [plain_fingerprint(text) for text in texts]
