@@ -49,6 +49,7 @@ KEY_BITS = 40
 
 _TEXT_BYTES_PER_PARTITION = 10 * 2**20
 _LONGEST_UNITIG = 256
+_STEPS_CHAINED_TOGETHER = 2**16
 _EDGE = "key long, doc long, tag int, position int"
 _STEP = "doc long, tag int, position int, source long, source_tag int, shift int"
 _SOURCE_STRETCH = ("source", "source_tag", "stretch")
@@ -93,7 +94,7 @@ def find_repeated_passages(
 ) -> DataFrame:
     """The verified repeats: ``edges`` windows from word ``position`` of ``doc`` are also in the earlier ``first_doc``.
 
-    A window that a document has several times is listed at its first position only.
+    A window that a document has several times need not be listed at all its positions.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
@@ -111,38 +112,43 @@ def _walks(texts: DataFrame, width: int) -> DataFrame:
     partitions, key_bits = partition_count(texts, text_bytes or 0, _TEXT_BYTES_PER_PARTITION), KEY_BITS
 
     def send_edges(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for edges in buffered(_edges(block, width) for block in blocks):
+        for edges in buffered(part for block in blocks for part in _edges(block, width)):
             rows, hashes = _pre_aggregate(*numbers(edges, "hash", "doc", "tag"))
             coordinates = {name: edges[name].take(rows) for name in (*DOCUMENT_KEY, "position")}
             yield {ROUTE: mix(hashes) % partitions, "key": hashes >> 64 - key_bits, **coordinates}
 
     def send_steps(edges: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         steps = _steps_to_sources(edges)
-        yield {ROUTE: mix(steps["doc"]) % partitions, **steps}
+        # A very long text, or an id that many texts share, is chained in many tasks.
+        section = mix(steps["doc"]) + mix(steps["tag"] + steps["position"] // _STEPS_CHAINED_TOGETHER)
+        yield {ROUTE: section % partitions, **steps}
 
     steps = exchange(in_fixed_order(texts), send_edges, _EDGE, partitions).forward(send_steps, _STEP)
     return steps.map(_chain_steps, f"{_STEP}, edges int")
 
 
-def _edges(block: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    words = Texts.of(block["text"]).words()
-    first_words, per_text = words.windows(width)
-    text = owners(per_text)
-    return pa.record_batch(
-        {
-            "hash": window_hashes(words.hashes(), width)[first_words],
-            "doc": block["doc"].take(text),
-            "tag": block["tag"].take(text),
-            "position": (first_words - words.offsets[text]).astype(np.int32),
-        }
-    )
+def _edges(block: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
+    earlier = np.zeros(len(block), np.int64)
+    for stretch in Texts.of(block["text"]).stretches(width):
+        words = stretch.texts.words()
+        first_words, per_text = words.windows(width)
+        text = owners(per_text)
+        yield pa.record_batch(
+            {
+                "hash": window_hashes(words.hashes(), width)[first_words],
+                "doc": block["doc"].take(text),
+                "tag": block["tag"].take(text),
+                "position": ranges(earlier, per_text).astype(np.int32),
+            }
+        )
+        earlier += per_text
 
 
 def _pre_aggregate(hashes: np.ndarray, docs: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows to send and the hash to send each under, such that no hash is frequent across tasks.
 
-    A document sends each of its edges once. Of a buffer's documents, only the earliest with an edge sends
-    it under its own hash. The others meet that document under a hash salted with its id.
+    A document sends each of its edges once per buffer. Of a buffer's documents, only the earliest with an edge
+    sends it under its own hash. The others meet that document under a hash salted with its id.
     """
     shared = rows_with_equals(hashes)
     shared = shared[np.lexsort((tags[shared], docs[shared], hashes[shared]))]
