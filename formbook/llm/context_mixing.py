@@ -19,7 +19,7 @@ import numpy as np
 from formbook.llm.arrays import eight_byte_view, runs
 from formbook.llm.hashing import mix
 from formbook.llm.learning import sigmoid
-from formbook.llm.texts import Texts
+from formbook.llm.texts import BLOCK_BYTES, Texts
 
 ORDERS = 6
 END = ord("\n")
@@ -33,20 +33,27 @@ _CONFIDENCE_STEPS = (2, 4, 16, 128)
 _GATES = (ORDERS + 1) * (len(_CONFIDENCE_STEPS) + 1) * 8
 _MAP_REACH = 12
 _MAP_KNOTS = 2 * _MAP_REACH + 2
+_GRAMS_AT_ONCE = 2 * BLOCK_BYTES
 _GRAMS_PER_STEP = 1_024
 _PRIOR_CURVATURE = 30.0
 _LARGEST_STEP = 0.25
 _BIT_PLACES = np.arange(8)
 
 
-def grams_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The grams and offsets of the texts as modelled: lower-cased words, single spaces and an end mark."""
+def grams_of(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The grams and offsets of the texts as modelled: lower-cased words, single spaces and an end mark.
+
+    A very long text comes in several parts.
+    """
     plain = texts.lower_ascii().words().joined()
     data, offsets = np.insert(plain.data, plain.offsets[1:], END), plain.offsets + np.arange(texts.count + 1)
-    grams = eight_byte_view(np.append(np.zeros(ORDERS - 1, np.uint8), data), ">")[: len(data)] >> 64 - 8 * ORDERS
-    for place in range(ORDERS - 1):
-        grams[offsets[:-1][np.diff(offsets) > place] + place] &= 256 ** (place + 1) - 1
-    return grams.view(np.int64), offsets
+    lanes = eight_byte_view(np.append(np.zeros(ORDERS - 1, np.uint8), data), ">")[: len(data)]
+    for start in range(0, len(data), _GRAMS_AT_ONCE):
+        grams = lanes[start : start + _GRAMS_AT_ONCE] >> 64 - 8 * ORDERS
+        for place in range(ORDERS - 1):
+            early = offsets[:-1][np.diff(offsets) > place] + place - start
+            grams[early[(early >= 0) & (early < len(grams))]] &= 256 ** (place + 1) - 1
+        yield grams.view(np.int64), np.clip(offsets - start, 0, len(grams))
 
 
 def context_keys(grams: np.ndarray, table_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

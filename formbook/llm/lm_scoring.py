@@ -97,15 +97,18 @@ def score_documents(
         costs = _CostCache(mixer)
         for block in blocks:
             texts = Texts.of(block["text"])
-            grams, offsets = grams_of(texts)
+            bits, n_bytes = np.zeros(texts.count), np.zeros(texts.count, np.int64)
+            for grams, offsets in grams_of(texts):
+                bits += sum_by_item(costs.of(grams), offsets, float)
+                n_bytes += np.diff(offsets)
             words = texts.lower_ascii().words()
             tokens = words.to_arrow()
             places = pc.index_in(tokens, frequent_tokens)
             is_rare = places.is_null().to_numpy(zero_copy_only=False)
             rare_offsets = offsets_of(is_rare)[words.offsets]
             yield {
-                "bits": sum_by_item(costs.of(grams), offsets, float),
-                "n_bytes": np.diff(offsets),
+                "bits": bits,
+                "n_bytes": n_bytes,
                 "n_tokens": words.per_text + 1,
                 "log_counts": sum_by_item(log_counts[places.drop_null()], words.offsets - rare_offsets, float),
                 "rare": to_lists(tokens.filter(is_rare), rare_offsets),
@@ -181,7 +184,8 @@ def _count_words(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _count_grams(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    counted = (np.unique(grams_of(Texts.of(block["text"]))[0], return_counts=True) for block in blocks)
+    parts = (grams for block in blocks for grams, _ in grams_of(Texts.of(block["text"])))
+    counted = (np.unique(grams, return_counts=True) for grams in parts)
     for counts in buffered((pa.record_batch(list(pair), ["gram", "count"]) for pair in counted), 32 * 2**20):
         yield dict(zip(counts.schema.names, _sum_by_key(*numbers(counts, "gram", "count"))))
 

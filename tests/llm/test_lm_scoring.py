@@ -5,11 +5,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from formbook.llm import jobs
-from formbook.llm.context_mixing import ContextMixer
+from formbook.llm.context_mixing import ContextMixer, grams_of
 from formbook.llm.lm_scoring import score_documents, train_language_model
+from formbook.llm.texts import Texts
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_words, prose, sample_texts, with_clashing_columns
 
 TRAINING = [prose(seed, 400) for seed in range(60)]
@@ -59,6 +61,13 @@ def test_odd_and_long_texts_equal_a_direct_evaluation(spark, model, frequent_wor
     assert by_id(result, "score", "bits_per_byte") == expected
 
 
+@pytest.mark.parametrize("at_once", [1, 7])
+def test_grams_do_not_depend_on_where_a_long_text_is_cut(monkeypatch, at_once):
+    monkeypatch.setattr("formbook.llm.context_mixing._GRAMS_AT_ONCE", at_once)
+    parts = [np.split(grams, offsets[1:-1]) for grams, offsets in grams_of(Texts.of(pa.array(ODD_TEXTS)))]
+    np.testing.assert_equal([np.concatenate(own) for own in zip(*parts)], [plain_grams(text) for text in ODD_TEXTS])
+
+
 def test_the_chances_of_all_bytes_sum_to_one(model):
     for gram in [0, *plain_grams(TRAINING[0])[:20], *plain_grams("qqq 漢")]:
         assert np.exp2(-model.mixer.code_lengths(gram & ~0xFF | np.arange(256))).sum() == pytest.approx(1)
