@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from formbook.llm.arrays import covered, owners, runs, sum_by_item, to_binary, to_lists
+from formbook.llm.arrays import covered, owners, rows_with_equals, sum_by_item, to_binary, to_lists
 from formbook.llm.frames import Columns, annotate, map_blocks, numbers, utf8
 from formbook.llm.hashing import mix, rolling_hashes, window_hashes
 from formbook.llm.learning import calibrated, fit_calibration, labelled_sample
@@ -49,29 +49,41 @@ class HashedNgrams(NamedTuple):
 
     def extract(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sparse rows as slots, values and offsets. A value is the root of a slot's share, so rows have length 1."""
-        words = texts.words()
-        firsts = np.flatnonzero(starts_character(texts.data))
-        # The first and last byte of its UTF-8 form stand for a character.
-        characters = texts.data[firsts] + 256 * texts.data[np.append(firsts, len(texts.data))[1:] - 1].astype(np.uint16)
-        hashes = words.hashes()
-        kinds = [
-            (hashes, words.offsets, self.words, window_hashes),
-            (hashes, words.offsets, self.echoes, _echo_hashes),
-            (characters, np.searchsorted(firsts, texts.offsets), self.characters, rolling_hashes),
-        ]
-        cells, cell_type = [], np.min_scalar_type((texts.count + 1) << self.bits)
-        for symbols, offsets, widths, hash_windows in kinds:
-            for width in widths:
-                per_text = np.maximum(np.diff(offsets) - width + 1, 0)
-                slots = (hash_windows(symbols, width) >> 64 - self.bits).astype(cell_type)
-                rows = np.repeat(np.arange(texts.count, dtype=cell_type) << self.bits, per_text)
-                cells.append(rows | slots[covered(len(symbols), offsets[:-1], offsets[:-1] + per_text)[: len(slots)]])
-        cells = np.sort(np.concatenate(cells))
-        starts, counts = runs(cells)
-        rows, slots = np.divmod(cells[starts], 1 << self.bits)
+        if texts.count == 1:
+            # Only a text that has a block to itself can be very long, so its n-grams are not all held at once.
+            totals = sum(np.bincount(part, minlength=1 << self.bits) for part in self._cells(texts))
+            cells, counts = np.flatnonzero(totals), totals[totals > 0]
+        else:
+            cells, counts = np.unique(np.concatenate(list(self._cells(texts))), return_counts=True)
+        rows, slots = np.divmod(cells, 1 << self.bits)
         offsets = np.searchsorted(rows, np.arange(texts.count + 1))
         return slots.astype(np.int32), np.sqrt(counts / sum_by_item(counts, offsets)[rows]), offsets
 
+    def _cells(self, texts: Texts) -> Iterator[np.ndarray]:
+        """The row and slot of every n-gram, as one number."""
+        for part, own_bytes in texts.stretches(max((1, *self.words, *self.echoes))):
+            words = part.words()
+            sequences = words.hashes(), words.offsets, np.searchsorted(words.starts, own_bytes)
+            yield from (self._hashed(*sequences, width, window_hashes) for width in self.words)
+            yield from (self._hashed(*sequences, width, _echo_hashes) for width in self.echoes)
+        for part, own_bytes in texts.stretches(max((1, *self.characters)), of_characters=True):
+            firsts = np.flatnonzero(starts_character(part.data))
+            # The first and last byte of its UTF-8 form stand for a character.
+            last_bytes = part.data[np.append(firsts, len(part.data))[1:] - 1]
+            characters = part.data[firsts] + 256 * last_bytes.astype(np.uint16)
+            sequences = characters, np.searchsorted(firsts, part.offsets), np.searchsorted(firsts, own_bytes)
+            yield from (self._hashed(*sequences, width, rolling_hashes) for width in self.characters)
+
+    def _hashed(
+        self, symbols: np.ndarray, offsets: np.ndarray, own: int, width: int, hash_windows: Callable[..., np.ndarray]
+    ) -> np.ndarray:
+        """The cells of the n-grams that start among the first ``own`` symbols."""
+        starts, cell_type = offsets[:-1], np.min_scalar_type(len(offsets) << self.bits)
+        per_text = np.maximum(np.minimum(offsets[1:] - width + 1, own) - starts, 0)
+        slots = (hash_windows(symbols, width) >> 64 - self.bits).astype(cell_type)
+        rows = np.repeat(np.arange(len(starts), dtype=cell_type) << self.bits, per_text)
+        return rows | slots[covered(len(symbols), starts, starts + per_text)[: len(slots)]]
+
 
 class QualityModel(NamedTuple):
     features: HashedNgrams
@@ -196,8 +208,11 @@ def _repeated_lines(texts: Texts, words: Spans) -> np.ndarray:
 def _words_in_repeated_windows(words: Spans) -> np.ndarray:
     codes = _codes(words.to_arrow())
     firsts, per_text = words.windows(_REPEAT_WINDOW)
-    in_window = (codes[firsts + place] for place in range(_REPEAT_WINDOW))
-    windows = np.column_stack([owners(per_text).astype(np.int32), *in_window])
+    text = owners(per_text).astype(np.int32)
+    # Hashes rule out most windows cheaply. The others are compared word by word.
+    alike = rows_with_equals(window_hashes(mix(codes), _REPEAT_WINDOW)[firsts] + mix(text))
+    firsts = firsts[alike]
+    windows = np.column_stack([text[alike], *(codes[firsts + place] for place in range(_REPEAT_WINDOW))])
     window_codes = _codes(to_binary(windows.ravel(), np.arange(len(windows) + 1) * 4 * (_REPEAT_WINDOW + 1)))
     repeated = firsts[np.bincount(window_codes)[window_codes] > 1]
     return sum_by_item(covered(len(codes), repeated, repeated + _REPEAT_WINDOW), words.offsets)

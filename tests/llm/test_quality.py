@@ -3,10 +3,12 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from formbook.llm.inputs import read_corpus_table
-from formbook.llm.quality import drop_low_quality, judge_quality, train_quality_model
+from formbook.llm.quality import HashedNgrams, drop_low_quality, judge_quality, train_quality_model
+from formbook.llm.texts import Texts
 from formbook.sources.small import small_table
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -49,6 +51,14 @@ def test_counts_equal_plain_python(spark, small_data, model):
     assert result.where("kept AND base_failed OR NOT quality_probability BETWEEN 0 AND 1").isEmpty()
 
 
+@pytest.mark.parametrize("strings", [[f"{prose(1, 300)} so so {'漢字' * 200}"], [*ODD_TEXTS, prose(2, 99)]])
+def test_features_do_not_depend_on_where_a_long_text_is_cut(monkeypatch, strings):
+    features = HashedNgrams(words=(1, 3))
+    slots, values, offsets = features.extract(Texts.of(pa.array([*strings, ""])))
+    monkeypatch.setattr("formbook.llm.texts.BLOCK_BYTES", 50)
+    np.testing.assert_equal(features.extract(Texts.of(pa.array(strings))), (slots, values, offsets[:-1]))
+
+
 def test_held_out_documents_are_classified_and_calibrated(spark, medium_data, model):
     labels = {doc: label for doc, label in sample_labels(medium_data, "quality").items() if doc % 3 == 0}
     found = by_id(judge_quality(read_corpus_table(spark, medium_data, "documents"), model), "quality_probability")
