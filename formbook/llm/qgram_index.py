@@ -8,15 +8,18 @@ aligned within its band.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 
-from formbook.llm.arrays import offsets_of, owners, ranges, runs, slices_of_size, sum_by_item
+from formbook.llm.arrays import offsets_of, owners, ranges, run_heads, runs, slices_of_size, sum_by_item
 from formbook.llm.hashing import rolling_hashes
 from formbook.llm.texts import SPACE, folded_characters
 
+_CHARACTERS_AT_ONCE = 2**20
 _HITS_AT_ONCE = 2**19
 _BAND_BITS = 32
 
@@ -82,20 +85,30 @@ class PassageIndex:
         self._checks = (hashes[order] >> 24).astype(np.uint16)
 
     def search(self, strings: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The string, passage and edit distance of every verified match of a segment; some are listed twice."""
+        """Each string and passage with a verified match of a segment, and the least edit distance among those."""
+        reach = self._tolerance.segment + self._tolerance.edits
+        cut = [list(_overlapping_parts(string, reach)) for string in strings]
+        parts, holders = list(chain.from_iterable(cut)), owners(np.fromiter(map(len, cut), np.int64))
+        closest = np.zeros((3, 0), np.int64)
+        for some in slices_of_size(offsets_of(np.fromiter(map(len, parts), np.int64)), _CHARACTERS_AT_ONCE):
+            for part, passages, edits in self._matches(parts[some]):
+                found = np.append(closest, [holders[some][part], passages, edits], axis=1)
+                found = found[:, np.lexsort(found[::-1])]
+                closest = found[:, run_heads(*found[:2])]
+        return tuple(closest)
+
+    def _matches(self, strings: Sequence[str]) -> Iterator[np.ndarray]:
         codes, offsets = normalize(strings)
         # Zeros match nothing. So many of them around each string keep an alignment from joining two.
         gap = 8 * self._step
         text = np.insert(codes, np.repeat(offsets, gap), 0)
         borders = offsets + gap * np.arange(len(offsets)) + gap // 2
 
-        found = [np.zeros((3, 0), np.int64)]
         for segments, diagonals in self._candidates(text):
             distances = self._align(text, segments, diagonals)
             middles = diagonals + self._step + self._starts[segments] + self._lengths[segments] // 2
             matches = np.stack([np.searchsorted(borders, middles) - 1, self._passage[segments], distances])
-            found.append(matches[:, distances <= self._budgets[segments]])
-        return tuple(np.concatenate(found, axis=1))
+            yield matches[:, distances <= self._budgets[segments]]
 
     def _candidates(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The segments and lowest diagonals of the bands that hold enough shared q-grams."""
@@ -149,3 +162,14 @@ class PassageIndex:
             goes_on = ~is_done & (least <= self._budgets[segments[alive]])
             alive, costs = alive[goes_on], costs[:, goes_on]
         return distances
+
+
+def _overlapping_parts(string: str, reach: int) -> Iterator[str]:
+    """Cut a very long string such that any ``reach`` characters of its normal form are together in some part."""
+    start = 0
+    while len(string) - start > _CHARACTERS_AT_ONCE:
+        more_letters = re.compile(rf"([\W_]*+)(?:[^\W_][\W_]*+){{0,{reach + 1}}}")
+        overlap = more_letters.match(string, start + _CHARACTERS_AT_ONCE)
+        yield string[start : overlap.end()]
+        start = overlap.end(1)
+    yield string[start:]

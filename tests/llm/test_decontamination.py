@@ -112,3 +112,15 @@ def test_odd_long_and_repeated_rows_in_one_scan_or_several(spark, index_characte
 def test_empty_tables(spark):
     assert by_id(flag_contamination(documents(spark, [prose(1, 40)]), benchmark(spark, [])), "matches") == {0: []}
     assert flag_contamination(documents(spark, []), benchmark(spark, [(1, prose(1, 40))])).isEmpty()
+
+
+@pytest.mark.parametrize("at_once", [7, 50])
+def test_matches_do_not_depend_on_where_a_long_text_is_cut(monkeypatch, at_once):
+    chance, passages = random.Random(at_once), [prose(seed, words) for seed, words in enumerate([6, 9, 15])]
+    quotes = [with_typos(chance.choice(passages), chance.randint(0, 7), chance) for _ in range(12)]
+    texts = [f"{prose(chance.random(), 9)} {quote}".replace(" ", chance.choice([" ", " -- _ "])) for quote in quotes]
+    index = PassageIndex(passages, Tolerance())
+    whole = index.search(["", *texts])
+    monkeypatch.setattr(qgram_index, "_CHARACTERS_AT_ONCE", at_once)
+    assert len(whole[0]) > 5
+    np.testing.assert_equal(index.search(["", *texts]), whole)
