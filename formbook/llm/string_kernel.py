@@ -9,6 +9,7 @@ semi-definite and its cost linear in the length of a word.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import combinations
 from typing import NamedTuple
 
@@ -34,23 +35,27 @@ class SubsequenceKernel(NamedTuple):
         for rest in combinations(range(1, self.length + self.most_skipped), self.length - 1):
             yield (0, *rest), self.decay ** (rest[-1] + 1 - self.length)
 
-    def occurrences(self, strings: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def occurrences(self, strings: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The hash and weight of a subsequence for each shape and character, and each character's string.
 
         A subsequence that runs past its string has weight 0. Each string's squared weights add up to 1.
+        The characters come a few thousand at a time, however long a string is.
         """
         lengths = np.fromiter(map(len, strings), np.int64, len(strings))
-        padding = "\0" * (self.length + self.most_skipped)
-        codes = np.frombuffer("".join([*strings, padding]).encode("utf-32-le"), np.uint32)
-        by_role = [mix(codes + (role << 24)).astype(np.uint32) for role in range(self.length)]
-        string = owners(lengths)
-        room = offsets_of(lengths)[1:][string] - np.arange(len(string))
+        padding = self.length + self.most_skipped
+        joined, offsets = "".join([*strings, "\0" * padding]), offsets_of(lengths)
 
         shapes, weights = zip(*self.shapes())
         reach, weights = np.array(shapes)[:, -1:], np.array(weights, np.float32)[:, None]
         norms = np.sqrt((np.maximum(lengths - reach, 0) * weights**2).sum(axis=0)).astype(np.float32)
-        hashes = [sum(by_role[role][at : at + len(string)] for role, at in enumerate(shape)) for shape in shapes]
-        return np.array(hashes), (room > reach) * weights / np.maximum(norms, 1)[string], string
+        for start in range(0, max(1, offsets[-1]), _CHARACTERS_AT_ONCE):
+            end = start + _CHARACTERS_AT_ONCE
+            codes = np.frombuffer(joined[start : end + padding].encode("utf-32-le"), np.uint32)
+            by_role = [mix(codes + (role << 24)).astype(np.uint32) for role in range(self.length)]
+            string = owners(np.diff(np.clip(offsets, start, end)))
+            room = offsets[1:][string] - start - np.arange(len(string))
+            hashes = [sum(by_role[role][at : at + len(string)] for role, at in enumerate(shape)) for shape in shapes]
+            yield np.array(hashes), (room > reach) * weights / np.maximum(norms, 1)[string], string
 
 
 class Landmarks:
@@ -58,7 +63,7 @@ class Landmarks:
 
     def __init__(self, strings: Sequence[str], kernel: SubsequenceKernel):
         self.strings, self._kernel = list(strings), kernel
-        hashes, weights, string = kernel.occurrences(self.strings)
+        hashes, weights, string = map(np.hstack, zip(*kernel.occurrences(self.strings)))
         real = weights > 0
         pairs, which = np.unique((hashes.astype(np.int64) << 24 | string)[real], return_inverse=True)
         self._hashes, self._landmarks = (pairs >> 24).astype(np.uint32), pairs & (1 << 24) - 1
@@ -71,21 +76,25 @@ class Landmarks:
         lengths = np.fromiter(map(len, strings), np.int64, len(strings))
         yield np.zeros((0, len(self.strings)))
         for some in slices_of_size(offsets_of(lengths), _CHARACTERS_AT_ONCE):
-            hashes, weights, string = self._kernel.occurrences(strings[some])
-            hashes, weights = hashes.ravel(), weights.ravel()
-            hits = np.flatnonzero(self._occupied[hashes >> 32 - _SLOT_BITS] & (weights > 0))
-            slots = hashes[hits] >> 32 - _SLOT_BITS
-            counts = self._slot_starts[slots + 1] - self._slot_starts[slots]
-            postings = ranges(self._slot_starts[slots], counts)
-            products = np.repeat(weights[hits], counts) * self._weights[postings]
-            products *= np.repeat(hashes[hits], counts) == self._hashes[postings]
-
-            shape = (some.stop - some.start, len(self.strings))
-            cells = np.repeat(string[hits % len(string)] * shape[1], counts) + self._landmarks[postings]
-            yield np.bincount(cells, products, shape[0] * shape[1]).reshape(shape) ** self._kernel.degree
+            parts = self._kernel.occurrences(strings[some])
+            products = (self._inner_products(*part, some.stop - some.start) for part in parts)
+            yield reduce(np.add, products) ** self._kernel.degree
 
     def whitening(self) -> np.ndarray:
         """The Nyström map: similarities times this are features whose inner products approximate the kernel."""
         values, vectors = np.linalg.eigh(np.concatenate(list(self.similarities(self.strings))))
         sound = values > 1e-6
         return vectors[:, sound] / np.sqrt(values[sound])
+
+    def _inner_products(self, hashes: np.ndarray, weights: np.ndarray, string: np.ndarray, rows: int) -> np.ndarray:
+        hashes, weights = hashes.ravel(), weights.ravel()
+        hits = np.flatnonzero(self._occupied[hashes >> 32 - _SLOT_BITS] & (weights > 0))
+        slots = hashes[hits] >> 32 - _SLOT_BITS
+        counts = self._slot_starts[slots + 1] - self._slot_starts[slots]
+        postings = ranges(self._slot_starts[slots], counts)
+        products = np.repeat(weights[hits], counts) * self._weights[postings]
+        products *= np.repeat(hashes[hits], counts) == self._hashes[postings]
+
+        columns = len(self.strings)
+        cells = np.repeat(string[hits % len(string)] * columns, counts) + self._landmarks[postings]
+        return np.bincount(cells, products, rows * columns).reshape(rows, columns)

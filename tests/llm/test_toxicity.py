@@ -57,7 +57,9 @@ def model(spark):
 
 
 @pytest.mark.parametrize("kernel", [SubsequenceKernel(), SubsequenceKernel(2, 3, 0.5, 1)])
-def test_the_kernel_equals_enumeration_and_the_nystrom_map_reproduces_it(kernel):
+@pytest.mark.parametrize("at_once", [8_192, 3])
+def test_the_kernel_equals_enumeration_and_the_nystrom_map_reproduces_it(monkeypatch, kernel, at_once):
+    monkeypatch.setattr("formbook.llm.string_kernel._CHARACTERS_AT_ONCE", at_once)
     chosen, words = ["blockhead", "block", "bananana", "hé漢字ad"], ["blocxkhead", "head", "", "ab", "nanana", "hé漢字"]
     landmarks = Landmarks(chosen, kernel)
     found = np.concatenate(list(landmarks.similarities(words + chosen)))
