@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,9 @@ MEMO_BLOCK_BYTES = 4 * 2**20
 
 # The last byte but one of the white-space characters beyond ASCII, from U+0085 to U+3000.
 _BEFORE_END_OF_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
+# An ASCII letter or digit before a visible ASCII character of another kind. No match goes on past it.
+_END_OF_MATCH = re.compile(rb"[A-Za-z](?=[!-@\[-`{-~])|[0-9](?=[!-/:-~])")
+_LONG_CHUNK_BYTES = 4_096
 
 
 class Memo:
@@ -57,6 +61,17 @@ def encode_by_chunk(texts: Texts, encode: Callable[[pa.Array], pa.Array]) -> pa.
     """Each text's token ids, from those of its chunks: a word with the white space before it."""
     is_cut = chunk_borders(texts.data)
     is_cut[texts.offsets] = True
+    is_cut[list(_cuts_in_long_chunks(texts.data, np.flatnonzero(is_cut)))] = True
     cuts = np.flatnonzero(is_cut)
     ids = encode(to_binary(texts.data, cuts))
     return to_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)])
+
+
+def _cuts_in_long_chunks(data: np.ndarray, cuts: np.ndarray) -> Iterator[int]:
+    """Minified code and encoded files run for megabytes without a space, which is too much to encode at once."""
+    view = memoryview(data)
+    for chunk in np.flatnonzero(np.diff(cuts) > _LONG_CHUNK_BYTES):
+        start, end = cuts[chunk : chunk + 2]
+        while found := _END_OF_MATCH.search(view, start + _LONG_CHUNK_BYTES, end):
+            start = found.end()
+            yield start

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import zlib
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ from tests.llm.corpus import (
 )
 
 LONG_TEXTS = ["a" * 30_001, " " * 5_000 + "x", "".join(random.Random(0).choices("etaoin", k=40_000)), prose(1, 50_000)]
+LONG_TEXTS += [base64.b85encode(random.Random(0).randbytes(40_000)).decode()]
 
 
 def library_encoding(name=RANKS_FILE, pattern=bpe.SPLIT_PATTERN):
@@ -67,6 +69,14 @@ def test_chunked_merging_equals_the_library(vocabulary, encoding, texts):
     assert found.to_pylist() == [encoding.encode_ordinary(text) for text in texts]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text(" 'stlreAZz09/:@[`{~é²", max_size=40), max_size=10))
+def test_cutting_a_long_chunk_changes_no_token(vocabulary, encoding, texts):
+    with patch("formbook.llm.memo._LONG_CHUNK_BYTES", 0):
+        found = encode_by_chunk(Texts.of(pa.array(texts, pa.string())), vocabulary.encode)
+    assert found.to_pylist() == [encoding.encode_ordinary(text) for text in texts]
+
+
 def test_the_leftmost_of_equal_pairs_merges_first():
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"aa": 256, b"ab": 257, b"aaaa": 258}
     texts = pa.array([f"{'a' * length}b" for length in range(3, 40)])
