@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.llm.frames import unused_name
-from formbook.sources.small import broadcast_if_small, collect_at_most
+from formbook.operators.joins import lookup, salted_lookup
+from formbook.sources.small import Sized, collect_at_most, sized
 
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _MOST_RULE_SHAPES = 10_000
+_MOST_JOINS_IN_PLACE = 12
 
 
 def url_host(url: str | Column) -> Column:
@@ -42,6 +46,9 @@ def filter_urls(
     equi-join on the first ``prefix_bytes`` of their SHA-256, and the full digests confirm each hit. The
     work per URL thus depends on how many shapes the rules have, not on how many rules there are.
 
+    A short list of rules with few shapes is broadcast, and no page is shuffled. Otherwise the expressions are
+    joined as rows, the frequent ones salted, and the winning rules are joined back. The results are the same.
+
     A null or malformed URL has an empty host and path. Where no rule fits, ``rule`` is null and the
     verdict is ``default``. Rules without a host or verdict are ignored, and a null path fits every path.
     Ids only spread the work: they may be null or repeated.
@@ -51,45 +58,80 @@ def filter_urls(
     listed = rules.where((F.col("host") != "") & F.col("verdict").isNotNull()).select(
         _lower_ascii(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict"
     )
-    shapes = listed.select(F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("characters"))
-    shapes = sorted(collect_at_most(shapes.distinct(), _MOST_RULE_SHAPES, "shapes of rule"))
-
-    rule = F.concat("host", "path")
-    precedence = F.struct(F.length(rule), F.length("host"), F.col("verdict") == BLOCK, "verdict", rule.alias("rule"))
-    hashed_rules = listed.select(_digest(rule).alias("rule_digest"), precedence.alias("precedence"))
-    hashed_rules = hashed_rules.withColumn("prefix", F.substring("rule_digest", 1, prefix_bytes))
-
-    address = {"spread": F.xxhash64(id_column), "host": url_host(url_column), "path": url_path(url_column)}
-    keys, winner = [unused_name() for _ in address], unused_name()
-    decided = (
-        pages.select(*(value.alias(name) for name, value in address.items()))
-        .withColumn("labels", F.split("host", r"\."))
-        .select(*address, F.explode(_expression_digests(shapes)).alias("digest"))
-        .withColumn("prefix", F.substring("digest", 1, prefix_bytes))
-        .join(broadcast_if_small(hashed_rules), "prefix")
-        .groupBy(*address)
-        .agg(F.max(F.when(F.col("digest") == F.col("rule_digest"), F.col("precedence"))))
-        .toDF(*keys, winner)
-    )
+    index, host, path, winner = _RuleIndex.of(listed, prefix_bytes), unused_name(), unused_name(), unused_name()
+    addressed = pages.withColumns({host: url_host(url_column), path: url_path(url_column)})
+    if index.buckets.is_small and len(index.shapes) <= _MOST_JOINS_IN_PLACE:
+        decided = index.decide_in_place(addressed, host, path, winner)
+    else:
+        decided = index.decide_by_shuffle(addressed, host, path, winner, id_column)
     added = {
-        "host": address["host"],
-        "path": address["path"],
+        "host": F.col(host),
+        "path": F.col(path),
         "rule": F.col(winner)["rule"],
         "verdict": F.coalesce(F.col(winner)["verdict"], F.lit(default)),
     }
-    same_address = [own == F.col(key) for own, key in zip(address.values(), keys)]
-    return pages.join(decided, same_address, "left").withColumns(added).drop(*keys, winner)
-
-
-def _expression_digests(shapes: list[tuple[int, int]]) -> Column:
-    """The digest of the host's last labels and the path's first characters, for each shape that the URL can fill."""
-    listed = F.from_json(F.lit(str([list(shape) for shape in shapes])), "array<array<int>>")
-    fitting = F.filter(listed, lambda shape: (shape[0] <= F.size("labels")) & (shape[1] <= F.length("path")))
-
-    def expression(shape: Column) -> Column:
-        return F.concat(F.array_join(F.slice("labels", -shape[0], shape[0]), "."), F.left("path", shape[1]))
-
-    return F.transform(fitting, lambda shape: _digest(expression(shape)))
+    return decided.withColumns(added).drop(host, path, winner)
+
+
+class _RuleIndex(NamedTuple):
+    buckets: Sized
+    """For each ``prefix``, the ``bucket`` that maps the rules' full digests to their precedence."""
+    shapes: list[list[int]]
+    """The numbers of host labels and of path characters that some rule has."""
+    prefix_bytes: int
+
+    @classmethod
+    def of(cls, rules: DataFrame, prefix_bytes: int) -> _RuleIndex:
+        shapes = rules.select(F.size(F.split("host", r"\.")), F.length("path")).distinct()
+        shapes = sorted(map(list, collect_at_most(shapes, _MOST_RULE_SHAPES, "shapes of rule")))
+        rule, blocks = F.concat("host", "path"), F.col("verdict") == BLOCK
+        precedence = F.struct(F.length(rule), F.length("host"), blocks, "verdict", rule.alias("rule"))
+        buckets = (
+            rules.groupBy(_digest(rule).alias("digest"))
+            .agg(F.max(precedence).alias("precedence"))
+            .groupBy(F.substring("digest", 1, prefix_bytes).alias("prefix"))
+            .agg(F.map_from_entries(F.collect_list(F.struct("digest", "precedence"))).alias("bucket"))
+        )
+        return cls(sized(buckets), shapes or [[1, 0]], prefix_bytes)
+
+    def decide_in_place(self, pages: DataFrame, host: str, path: str, winner: str) -> DataFrame:
+        """Add the ``winner`` by one broadcast join per shape."""
+        digest, prefix, bucket = unused_name(), unused_name(), unused_name()
+        same_prefix = F.substring(digest, 1, self.prefix_bytes) == F.col(prefix)
+        pages = pages.withColumn(winner, F.lit(None))
+        for labels, characters in self.shapes:
+            pages = (
+                pages.withColumn(digest, _expression_digest(host, path, F.lit(labels), F.lit(characters)))
+                .join(self.buckets.rows.toDF(prefix, bucket), same_prefix, "left")
+                .withColumn(winner, F.greatest(winner, F.try_element_at(bucket, F.col(digest))))
+                .drop(digest, prefix, bucket)
+            )
+        return pages
+
+    def decide_by_shuffle(self, pages: DataFrame, host: str, path: str, winner: str, id_column: str) -> DataFrame:
+        """Add the ``winner`` by one join of all expressions."""
+        spread = unused_name()
+        pages, address = pages.withColumn(spread, F.xxhash64(id_column)), [spread, host, path]
+        shapes = F.from_json(F.lit(str(self.shapes)), "array<array<int>>")
+        digests = F.transform(shapes, lambda shape: _expression_digest(host, path, shape[0], shape[1]))
+        expressions = pages.select(*address, F.explode(F.array_compact(digests)).alias("digest"))
+        expressions = expressions.withColumn("prefix", F.substring("digest", 1, self.prefix_bytes))
+        if self.buckets.is_small:
+            met = lookup(expressions, self.buckets.rows, ["prefix"])
+        else:
+            met = salted_lookup(expressions, self.buckets.rows, ["prefix"], F.col(spread))
+        confirmed = met.withColumn(winner, F.try_element_at("bucket", F.col("digest"))).where(F.isnotnull(winner))
+        return lookup(pages, confirmed.groupBy(*address).agg(F.max(winner).alias(winner)), address).drop(spread)
+
+
+def _expression_digest(host: str, path: str, labels: Column, characters: Column) -> Column:
+    """The digest of the host's last labels and the path's first characters; null if the URL has too few."""
+
+    def suffix(count: Column) -> Column:
+        return F.call_function("substring_index", F.col(host), F.lit("."), -count)
+
+    fills = (suffix(labels - 1) != F.col(host)) & (characters <= F.length(path))
+    return F.when(fills, _digest(F.concat(suffix(labels), F.left(path, characters))))
 
 
 def _digest(text: Column) -> Column:

@@ -2,8 +2,9 @@ from __future__ import annotations
 
 import pytest
 
-from formbook.llm import jobs
+from formbook.llm import jobs, url_filter
 from formbook.llm.url_filter import filter_urls
+from formbook.sources import small
 from formbook.sources.small import small_table
 from tests.llm.corpus import as_bag, assert_clashing_columns_survive, with_clashing_columns
 
@@ -14,7 +15,15 @@ def pages(spark, urls):
     return small_table(spark, list(enumerate(urls)), "page_id long, url string")
 
 
-def test_hand_worked_urls(spark):
+@pytest.fixture(params=["few rules", "many shapes", "many rules"])
+def every_plan(request, monkeypatch):
+    if request.param == "many shapes":
+        monkeypatch.setattr(url_filter, "_MOST_JOINS_IN_PLACE", 0)
+    elif request.param == "many rules":
+        monkeypatch.setattr(small, "MAX_BROADCAST_ROWS", 0)
+
+
+def test_hand_worked_urls(spark, every_plan):
     cases = {
         "https://WWW.Example.com/en/a?b#c": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
         "http://x.www.example.com/en/": ("x.www.example.com", "/en/", "www.example.com/en/", "allow"),
@@ -34,13 +43,13 @@ def test_hand_worked_urls(spark):
     assert [tuple(row[1:]) for row in rows] == list(cases.values())
 
 
-def test_full_digests_reject_colliding_prefixes(spark):
+def test_full_digests_reject_colliding_prefixes(spark, every_plan):
     rules = small_table(spark, [(f"h{number}.org", "/", "block") for number in range(0, 2_000, 2)], RULES)
     judged = filter_urls(pages(spark, [f"http://h{number}.org/x" for number in range(400)]), rules, prefix_bytes=1)
     assert {row.page_id for row in judged.where("verdict = 'block'").collect()} == set(range(0, 400, 2))
 
 
-def test_ties_and_odd_rules(spark):
+def test_ties_and_odd_rules(spark, every_plan):
     rules = [
         ("a.b", "/", "allow"),
         ("b", "/xy", "block"),
@@ -62,7 +71,7 @@ def test_ties_and_odd_rules(spark):
     ]
 
 
-def test_repeated_rows_null_ids_and_clashing_columns(spark):
+def test_repeated_rows_null_ids_and_clashing_columns(spark, every_plan):
     rows = [(1, "s://a.net/es/"), (1, "s://a.net/es/"), (1, "s://a.com/"), (None, "s://b.net/fr/")]
     table = with_clashing_columns(small_table(spark, rows, "page_id long, url string").selectExpr("*", "0 AS host"))
     judged = filter_urls(table, small_table(spark, jobs.URL_RULES, RULES))
@@ -73,6 +82,19 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
 
 
 @pytest.mark.parametrize(("urls", "rules"), [([], jobs.URL_RULES), (["s://a.net/es/"], [])])
-def test_empty_tables(spark, urls, rules):
+def test_empty_tables(spark, every_plan, urls, rules):
     judged = filter_urls(pages(spark, urls), small_table(spark, rules, RULES))
     assert [row.verdict for row in judged.collect()] == ["allow"] * len(urls)
+
+
+def test_a_few_rules_shuffle_no_page(spark, small_data):
+    plan = jobs.url_verdicts(spark, small_data)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_a_long_block_list_meets_a_host_with_a_third_of_the_pages(spark):
+    rules = spark.range(0, 50_000, 2).selectExpr("CONCAT('h', id, '.org') AS host", "'/' AS path", "'block' AS verdict")
+    table = spark.range(30_000).selectExpr("id AS page_id", "CONCAT('s://a.h', IF(id % 3 = 0, 0, id), '.org/') AS url")
+    verdicts = filter_urls(table, rules).selectExpr("page_id % 2 = 0 OR page_id % 3 = 0 AS listed", "verdict")
+    counts = verdicts.groupBy("listed", "verdict").count().collect()
+    assert as_bag(counts) == [(False, "allow", 10_000), (True, "block", 20_000)]
