@@ -6,9 +6,9 @@ Every function handles all its columns in the same scans and returns one small t
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.numeric import Value
@@ -24,6 +24,9 @@ _SKETCH_BITS = 14
 # 0.4% of a curve's peak, for up to 10^12 values.
 _CELLS_PER_BANDWIDTH = 64
 _KERNEL_REACH = 9
+_SQUARABLE = 1e100
+# A power of two, so that changing to this unit or its reciprocal is exact.
+_HUGE_UNIT = 2.0**600
 
 
 def numeric_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -39,8 +42,8 @@ def numeric_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     moments = cells.groupBy("index").agg(
         F.count("value").alias("value_count"),
         F.count_if(F.isnull("value")).alias("null_count"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_dev"),
+        _in_safe_unit(lambda value, unit: F.avg(value) * unit).alias("mean_value"),
+        _in_safe_unit(lambda value, unit: F.stddev_samp(value) * unit).alias("std_dev"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )
@@ -141,11 +144,13 @@ def equal_width_histograms(rows: DataFrame, columns: Sequence[str], bins: int =
     """Counts in ``bins`` equal bins between each column's extremes, empty bins included."""
     numbers = long_numbers(rows, columns)
     margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
-    extremes = numbers.groupBy("index").agg(F.min("value") - margin, F.max("value") + margin)
-    ranges = _fixed(extremes, "index int, low double, high double")
-    low, width, number = F.col("low"), F.col("high") - F.col("low"), F.col("bin_number")
+    extremes = numbers.groupBy("index").agg(F.min("value") - margin, F.max("value") + margin, _safe_unit())
+    ranges = _fixed(extremes, "index int, low double, high double, unit double")
+    unit, number = F.col("unit"), F.col("bin_number")
+    value, low, high = (F.col(name) / unit for name in ("value", "low", "high"))
+    width = high - low
     # The small addend sends a value on an edge up, even if the division falls just short.
-    bin_of_value = F.least(F.floor(F.try_divide(bins * (F.col("value") - low), width) + 1e-9), F.lit(bins - 1))
+    bin_of_value = F.least(F.floor(F.try_divide(bins * (value - low), width) + 1e-9), F.lit(bins - 1))
     counts = (
         numbers.join(F.broadcast(ranges), "index")
         .groupBy("index", bin_of_value.cast("int").alias("bin_number"))
@@ -155,8 +160,8 @@ def equal_width_histograms(rows: DataFrame, columns: Sequence[str], bins: int =
     return all_bins.join(F.broadcast(counts), ["index", "bin_number"], "left").select(
         name_at(columns).alias("column_name"),
         number,
-        (low + number * width / bins).alias("bin_low"),
-        (low + (number + 1) * width / bins).alias("bin_high"),
+        ((low + number * width / bins) * unit).alias("bin_low"),
+        (F.least(low + (number + 1) * width / bins, high) * unit).alias("bin_high"),
         F.zeroifnull("value_count").alias("value_count"),
     )
 
@@ -171,15 +176,18 @@ def kernel_densities(rows: DataFrame, columns: Sequence[str], points: int = 200)
     count, low, high, bandwidth = F.col("count"), F.col("low"), F.col("high"), F.col("bandwidth")
     shapes = numbers.groupBy("index").agg(
         F.count("*").alias("count"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-        (F.stddev_samp("value") * F.pow(F.count("*"), -0.2)).alias("bandwidth"),
-    )
-    shapes = _fixed(shapes.where(low < high), "index int, count bigint, low double, high double, bandwidth double")
+        (F.min("value") / _safe_unit()).alias("low"),
+        (F.max("value") / _safe_unit()).alias("high"),
+        _in_safe_unit(lambda value, _: F.stddev_samp(value)) * F.pow(F.count("*"), -0.2),
+        _safe_unit(),
+    )
+    schema = "index int, count bigint, low double, high double, bandwidth double, unit double"
+    shapes, unit = _fixed(shapes.where(low < high), schema), F.col("unit")
+    above_low = F.col("value") / unit - low
     cells = (
         numbers.join(F.broadcast(shapes), "index")
-        .groupBy("index", F.floor((F.col("value") - low) / bandwidth * _CELLS_PER_BANDWIDTH))
-        .agg(F.count("*").alias("weight"), F.avg(F.col("value") - low).alias("offset"))
+        .groupBy("index", F.floor(above_low / bandwidth * _CELLS_PER_BANDWIDTH))
+        .agg(F.count("*").alias("weight"), F.avg(above_low).alias("offset"))
     )
 
     step, offset, point = (high - low) / (points - 1), F.col("offset"), F.col("point_number")
@@ -197,11 +205,22 @@ def kernel_densities(rows: DataFrame, columns: Sequence[str], points: int = 200)
     return grid.join(F.broadcast(densities), ["index", "point_number"], "left").select(
         name_at(columns).alias("column_name"),
         point,
-        F.when(point == points - 1, high).otherwise(low + point * step).alias("grid_value"),
-        F.zeroifnull("density").alias("density"),
+        (F.when(point == points - 1, high).otherwise(low + point * step) * unit).alias("grid_value"),
+        (F.zeroifnull("density") / unit).alias("density"),
     )
 
 
+def _in_safe_unit(aggregate: Callable[[Column, float], Column]) -> Column:
+    """``aggregate`` of a unit and ``value`` in that unit, chosen so that no sum or square overflows or vanishes."""
+    huge, plain, tiny = (aggregate(F.col("value") * (1 / unit), unit) for unit in (_HUGE_UNIT, 1.0, 1 / _HUGE_UNIT))
+    largest = F.greatest(-F.min("value"), F.max("value"))
+    return F.when(largest > _SQUARABLE, huge).when(largest < 1 / _SQUARABLE, tiny).otherwise(plain)
+
+
+def _safe_unit() -> Column:
+    return _in_safe_unit(lambda _, unit: F.lit(unit))
+
+
 def _column_list(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return small_table(rows.sparkSession, enumerate(columns), "index int, column_name string")
 

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from formbook.operators.profile import equal_width_histograms, kernel_densities, numeric_profile
 from formbook.operators.quantiles import exact_medians, exact_quantiles
 from formbook.plans import exploration
 from formbook.plans.features_sql import CALENDAR_FEATURES
@@ -118,3 +119,20 @@ def test_the_report_stores_and_lists_every_section(spark, small_data, tmp_path):
     history = read_frame(small_data, "race_results")
     assert numbers["cleaning_summary", "all_rows", "row_count"] == len(history)
     assert numbers["profile_numeric_columns", "prize", "q50"] == history.prize.median()
+
+
+def test_profiles_scale_with_values_whose_sums_overflow_or_whose_squares_vanish(spark):
+    values, scales = [-1.5, 0.25, 1.0, 1.5, 1.5], {"plain": 1.0, "huge": 1e308, "tiny": 1e-300}
+    cells = [[value * scale for scale in scales.values()] for value in values]
+    rows = small_table(spark, cells, "plain double, huge double, tiny double")
+    profiles, histograms, curves = (
+        frame(describe(rows, list(scales)).orderBy(2)).set_index("column_name")
+        for describe in (numeric_profile, equal_width_histograms, kernel_densities)
+    )
+    for name, scale in scales.items():
+        profile, bins, curve = profiles.loc[name], histograms.loc[name], curves.loc[name]
+        assert (profile.mean_value / scale, profile.std_dev / scale) == pytest.approx((0.55, np.std(values, ddof=1)))
+        assert np.repeat(bins.bin_number, bins.value_count).tolist() == [0, 17, 25, 29, 29]
+        assert (bins.bin_high / scale).tolist() == pytest.approx(np.linspace(-1.4, 1.5, 30))
+        assert (curve.grid_value / scale).tolist() == pytest.approx(np.linspace(-1.5, 1.5, 200))
+        assert (curve.density * scale).tolist() == pytest.approx(curves.loc["plain"].density.tolist())
