@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.numeric import Value
-from formbook.operators.quantiles import exact_quantiles
+from formbook.operators.quantiles import exact_quantiles, order_statistics
 from formbook.operators.reshape import long_cells, long_numbers, long_texts, name_at
 from formbook.sources.small import small_table
 
@@ -210,6 +210,40 @@ def kernel_densities(rows: DataFrame, columns: Sequence[str], points: int = 200)
     )
 
 
+def population_stability(past: DataFrame, new: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
+    """Per column: the share of missing values in either table, and the population stability index between them.
+
+    The bins end at exact quantiles of ``past``, and missing values have one more. Every bin that either table
+    uses gets half a row extra from both, which keeps the index finite. It is null if either table is empty.
+    """
+    if bins < 2:
+        raise ValueError("comparing distributions needs at least two bins")
+    borders = order_statistics(
+        long_numbers(past, columns), lambda count: [F.floor((count - 1) * step / bins) for step in range(1, bins)]
+    )
+
+    def bin_of(index: int, name: str) -> Column:
+        ends = borders[index].values if index in borders else []
+        return F.when(F.isnotnull(name), sum(((F.col(name) > end).cast("int") for end in ends), F.lit(0)))
+
+    both = past.select(*columns, F.lit(False).alias("_is_new")).union(new.select(*columns, F.lit(True)))
+    counts = (
+        long_cells(both, [bin_of(index, name) for index, name in enumerate(columns)], "int", "_is_new")
+        .groupBy("index", "value")
+        .agg(F.count_if(~F.col("_is_new")).alias("past"), F.count_if("_is_new").alias("new"))
+    )
+    sides = ("past", "new")
+    shares = {
+        f"{side}_share": F.expr(f"({side} + 0.5D) / SUM({side} + 0.5D) OVER (PARTITION BY index)") for side in sides
+    }
+    divergence = F.expr("SUM((new_share - past_share) * LN(new_share / past_share))")
+    compared = counts.withColumns(shares).groupBy("index").agg(
+        *(F.expr(f"TRY_DIVIDE(SUM(IF(value IS NULL, {side}, 0)), SUM({side})) AS {side}_missing") for side in sides),
+        F.when((F.sum("past") > 0) & (F.sum("new") > 0), divergence).alias("stability_index"),
+    )
+    return _per_column(_column_list(past, columns), compared).drop("index")
+
+
 def _in_safe_unit(aggregate: Callable[[Column, float], Column]) -> Column:
     """``aggregate`` of a unit and ``value`` in that unit, chosen so that no sum or square overflows or vanishes."""
     huge, plain, tiny = (aggregate(F.col("value") * (1 / unit), unit) for unit in (_HUGE_UNIT, 1.0, 1 / _HUGE_UNIT))

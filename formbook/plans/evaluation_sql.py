@@ -31,6 +31,17 @@ SELECT forecaster, coalesce(m.races, 0) AS races, all_races - coalesce(m.races,
 FROM (SELECT forecaster, count(DISTINCT race_id) AS all_races FROM forecasts GROUP BY 1)
 LEFT JOIN {_AGAINST_MARKET} m USING (forecaster)"""
 
+MARKET_GAP_INTERVALS = f"""
+WITH per_race AS (
+    SELECT forecaster, count(*) AS n, sum({log_loss("predicted_probability")}) - sum({log_loss("market_prob")}) AS gap
+    FROM {COMPARABLE_FORECASTS} GROUP BY forecaster, race_id),
+means AS (SELECT forecaster, sum(gap) / sum(n) AS loss_gap FROM per_race GROUP BY 1)
+SELECT forecaster, count(*) AS races, loss_gap,
+       sqrt(races / nullif(races - 1, 0) * sum(pow(gap - loss_gap * n, 2))) / sum(n) AS standard_error,
+       loss_gap - 1.959963984540054 * standard_error AS gap_low,
+       loss_gap + 1.959963984540054 * standard_error AS gap_high
+FROM per_race JOIN means USING (forecaster) GROUP BY forecaster, loss_gap"""
+
 WRITE_RUN_RECORDS = f"""
 SELECT forecaster, log_loss, brier_score, market_log_loss, market_brier_score,
        {_percent("picks_won", "races")} AS model_top_pick_accuracy, {_percent("favourites_won", "races")} AS market_top

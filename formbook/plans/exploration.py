@@ -18,7 +18,7 @@ from formbook.plans.history import clean_labelled_rows
 from formbook.plans.selection import forest_importance
 from formbook.racing.history import labelled
 from formbook.schema import ID_COLUMNS, NUMERIC_INPUTS, numeric_columns, text_columns
-from formbook.sources.tables import Data, read_results
+from formbook.sources.tables import Data, read_cards, read_results
 from formbook.sources.versions import output_folder, save_table
 from formbook.sources.workspace import checkpoint
 
@@ -67,6 +67,15 @@ def density_curves(spark: SparkSession, data: Data, *, points: int = 200) -> Dat
     return profile.kernel_densities(read_results(spark, data, *NUMERIC_INPUTS), NUMERIC_INPUTS, points)
 
 
+def input_drift(spark: SparkSession, data: Data, *, bins: int = 10) -> DataFrame:
+    """Check before scoring whether the cards' numeric inputs still look like the history's.
+
+    By the usual rule of thumb, a ``stability_index`` under 0.1 is no change, and one over 0.25 calls for a look.
+    """
+    history, cards = read_results(spark, data, *NUMERIC_INPUTS), read_cards(spark, data, *NUMERIC_INPUTS)
+    return profile.population_stability(history, cards, NUMERIC_INPUTS, bins)
+
+
 def mutual_information(spark: SparkSession, data: Data) -> DataFrame:
     """Rank the raw pre-race columns of the complete rows by how much they tell about winning."""
     rows = clean_labelled_rows(spark, data)

@@ -5,7 +5,7 @@ from itertools import combinations_with_replacement
 from formbook.features.sets import NUMERIC_EXPLORATORY_FEATURES
 from formbook.plans.features_sql import exploratory_features
 from formbook.plans.history_sql import COMPLETE_ROWS
-from formbook.plans.shared_sql import RESULTS, stacked
+from formbook.plans.shared_sql import CARDS, RESULTS, stacked
 from formbook.schema import NUMERIC_INPUTS, OUTCOME_FIELDS, RUNNER_FIELDS, TEXT_INPUTS
 
 
@@ -43,6 +43,25 @@ PROFILE_TEXT_COLUMNS = stacked(
     TEXT_INPUTS,
 )
 
+INPUT_DRIFT = f"""
+WITH runners AS (SELECT *, false AS is_new FROM {RESULTS} UNION ALL BY NAME SELECT *, true AS is_new FROM {CARDS}),
+cells AS ({stacked("SELECT '{0}' AS column_name, {0}::DOUBLE AS x, is_new FROM runners", NUMERIC_INPUTS)}),
+deciles AS (
+    SELECT column_name, [xs[1 + (len(xs) - 1) * step // 10] FOR step IN range(1, 10)] AS ends
+    FROM (SELECT column_name, list(x ORDER BY x) AS xs FROM cells WHERE NOT is_new AND x IS NOT NULL GROUP BY 1)),
+counts AS (
+    SELECT column_name, CASE WHEN x IS NOT NULL THEN coalesce(len([e FOR e IN ends IF x > e]), 0) END AS bin,
+           count(*) FILTER (NOT is_new) AS in_past, count(*) FILTER (is_new) AS in_new
+    FROM cells LEFT JOIN deciles USING (column_name) GROUP BY 1, 2),
+shares AS (
+    SELECT *, (2 * in_past + 1) / sum(2 * in_past + 1) OVER own AS p,
+           (2 * in_new + 1) / sum(2 * in_new + 1) OVER own AS q
+    FROM counts WINDOW own AS (PARTITION BY column_name))
+SELECT column_name, sum(in_past * (bin IS NULL)::INT) / nullif(sum(in_past), 0) AS past_missing,
+       sum(in_new * (bin IS NULL)::INT) / nullif(sum(in_new), 0) AS new_missing,
+       CASE WHEN sum(in_past) > 0 AND sum(in_new) > 0 THEN sum((q - p) * ln(q / p)) END AS stability_index
+FROM ({stacked("SELECT '{0}' AS column_name", NUMERIC_INPUTS)}) LEFT JOIN shares USING (column_name) GROUP BY 1"""
+
 HISTOGRAMS = f"""
 WITH history AS {RESULTS},
 numbers AS (

@@ -59,6 +59,21 @@ def test_model_vs_market(spark, three_races):
     assert_rows(JOBS["model_vs_market"](spark, three_races), ("f", 2, 1, *losses, 5 / 32, 13 / 32, 1.0, 0.5, 0.25))
 
 
+def test_market_gap_intervals(spark, three_races):
+    gap, error = -log(3) / 2, log(4 / 3) / 2
+    interval = gap - 1.959964 * error, gap + 1.959964 * error
+    assert_rows(JOBS["market_gap_intervals"](spark, three_races), ("f", 2, gap, error, *interval))
+
+
+def test_input_drift(spark, tmp_path):
+    """Ages up to 3, above 3 and missing number 3, 1 and 0 in the history, and 1, 2 and 1 on the cards."""
+    history, cards = ([(1, "A", age) for age in ages] for ages in ([2, 3, 3, 9], [3, 4, 4, None]))
+    tables = {"race_results": table("race_id horse age", *history), "race_cards": table("race_id horse age", *cards)}
+    drift = JOBS["input_drift"](spark, write_tables(tmp_path, **tables), bins=2)
+    index = (4 * log(7 / 3) + 2 * log(5 / 3) + 2 * log(3)) / 11
+    assert_rows(drift.where("column_name IN ('age', 'prize')"), ("age", 0.0, 0.25, index), ("prize", 1.0, 1.0, 0.0))
+
+
 def test_reliability_table(spark, three_races):
     assert_rows(
         JOBS["reliability_table"](spark, three_races),
