@@ -1,7 +1,7 @@
-"""A model that predicts text bit by bit, by logistic mixing of hashed contexts (Mahoney, 2005).
+"""A model that predicts text bit by bit, by logistic mixing of contexts (Mahoney, 2005).
 
 - Six predictors count the zeros and ones that followed the last 0 to 5 bytes and the bits of the current
-  byte so far. They share one hash table.
+  byte so far. Every context of the training text keeps its exact counts.
 - A mixer adds up their log odds with weights that a gate selects: by the longest context that was seen,
   how often it was seen, and the place of the bit in its byte.
 - An adaptive probability map refines the mixed log odds, given the bits of the byte so far.
@@ -12,29 +12,26 @@ before it, as one big-endian number; the model's prediction for a byte depends o
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Iterator
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
-from formbook.llm.arrays import eight_byte_view, runs
-from formbook.llm.hashing import mix
+from formbook.llm.arrays import eight_byte_view, offsets_of
 from formbook.llm.learning import sigmoid
 from formbook.llm.texts import BLOCK_BYTES, Texts
 
 ORDERS = 6
 END = ord("\n")
-CHECK_BITS = 10
 
-_COUNT_BITS = 11
-# What the codes of a counter stand for: small counts exactly, and larger ones in steps of 1.5%.
-_COUNTS = np.append(np.arange(66), 66 * 1.015 ** np.arange(2**_COUNT_BITS - 66)).astype(np.float32)
-_PSEUDO_COUNT = np.float32(0.2)
+_PSEUDO_COUNT = 0.2
 _CONFIDENCE_STEPS = (2, 4, 16, 128)
 _GATES = (ORDERS + 1) * (len(_CONFIDENCE_STEPS) + 1) * 8
 _MAP_REACH = 12
 _MAP_KNOTS = 2 * _MAP_REACH + 2
 _GRAMS_AT_ONCE = 2 * BLOCK_BYTES
 _GRAMS_PER_STEP = 1_024
+_GRAMS_PER_LOOKUP = 16 * _GRAMS_PER_STEP
 _PRIOR_CURVATURE = 30.0
 _LARGEST_STEP = 0.25
 _BIT_PLACES = np.arange(8)
@@ -56,23 +53,39 @@ def grams_of(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield grams.view(np.int64), np.clip(offsets - start, 0, len(grams))
 
 
-def context_keys(grams: np.ndarray, table_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every bit of every gram's last byte: each order's slot and check, the byte's bits so far, and the bit."""
-    with_marker = (grams & 0xFF | 0x100)[:, None]
-    so_far, bits = with_marker >> 8 - _BIT_PLACES, with_marker >> 7 - _BIT_PLACES & 1
-    orders = np.arange(ORDERS)[:, None]
-    contexts = mix(grams >> 8 & 256**orders - 1 | orders + 1 << 56)
-    keys = (contexts | 1)[:, :, None] * (mix(so_far) | 1) >> 64 - table_bits - CHECK_BITS
-    return keys.view(np.int64).reshape(ORDERS, -1), so_far.ravel(), bits.ravel()
+def suffix_keys(grams: np.ndarray, order: int) -> np.ndarray:
+    """Each gram's last ``order + 1`` bytes, below a bit that marks their number. All but the last are the context."""
+    marker = 256 ** (order + 1)
+    return grams & marker - 1 | marker
 
 
-def table_entries(keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Slots and their packed entries, from distinct keys. The most frequent context gets a contested slot."""
-    order = np.lexsort((keys, -(zeros + ones), keys >> CHECK_BITS))
-    winners = order[runs(keys[order] >> CHECK_BITS)[0]]
-    zeros, ones = (np.searchsorted(_COUNTS, counts[winners], "right") - 1 for counts in (zeros, ones))
-    entries = keys[winners] << 2 * _COUNT_BITS | zeros << _COUNT_BITS | ones
-    return keys[winners] >> CHECK_BITS, entries.astype(np.int32)
+class CountTable(Protocol):
+    def bit_counts(self, grams: np.ndarray) -> np.ndarray:
+        """The zeros and the ones that were counted: each by order, gram and bit of the gram's last byte."""
+
+
+class SuffixCounts:
+    """Counts in memory. The bytes that start with the same bits are neighbours, so a bit's count is a range's sum."""
+
+    def __init__(self, suffixes: np.ndarray, counts: np.ndarray):
+        order = np.argsort(suffixes)
+        self._suffixes, self._before = suffixes[order], offsets_of(counts[order])
+
+    def bit_counts(self, grams: np.ndarray) -> np.ndarray:
+        counts = np.empty((2, ORDERS, len(grams), 8))
+        for order in range(ORDERS):
+            keys, which = np.unique(suffix_keys(grams, order), return_inverse=True)
+            low, high, found = self._below(keys & ~0xFF), self._below((keys | 0xFF) + 1), np.empty((2, len(keys), 8))
+            for place in range(8):
+                bit = 0x80 >> place
+                middle, is_one = self._below(keys & -bit | bit), keys & bit > 0
+                found[0, :, place], found[1, :, place] = middle - low, high - middle
+                low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+            counts[:, order] = found.take(which, axis=1)
+        return counts
+
+    def _below(self, keys: np.ndarray) -> np.ndarray:
+        return self._before[np.searchsorted(self._suffixes, keys)]
 
 
 class Evidence(NamedTuple):
@@ -85,12 +98,12 @@ class Evidence(NamedTuple):
 
 
 class ContextMixer(NamedTuple):
-    table: np.ndarray
+    table: CountTable
     weights: np.ndarray
     refinements: np.ndarray
 
     @classmethod
-    def untrained(cls, table: np.ndarray) -> ContextMixer:
+    def untrained(cls, table: CountTable) -> ContextMixer:
         """Every gate starts by trusting the longest context seen, and the next shorter one a little."""
         longest = np.arange(_GATES)[:, None] // (_GATES // (ORDERS + 1)) - 1
         weights = 0.7 * (np.arange(ORDERS) == longest) + 0.3 * (np.arange(ORDERS) == longest - 1)
@@ -99,19 +112,28 @@ class ContextMixer(NamedTuple):
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits that each gram's last byte costs. Over all 256 bytes, the probabilities sum to 1."""
         costs = np.empty(len(grams))
-        for first in range(0, len(grams), _GRAMS_PER_STEP):
-            evidence = self.consult(grams[first : first + _GRAMS_PER_STEP])
+        for some, evidence in self.consult(grams):
             refined = self.refine(self.mix(evidence), evidence)[0]
             nats = np.logaddexp(0, refined * (1 - 2 * evidence.bits))
-            costs[first : first + _GRAMS_PER_STEP] = nats.reshape(-1, 8).sum(axis=1) / np.log(2)
+            costs[some] = nats.reshape(-1, 8).sum(axis=1) / np.log(2)
         return costs
 
-    def consult(self, grams: np.ndarray, counted: bool = False) -> Evidence:
-        """With ``counted``, each bit's own occurrence is taken out of the counts, as if it were yet to be seen."""
-        keys, so_far, bits = context_keys(grams, len(self.table).bit_length() - 1)
-        entries = self.table[keys >> CHECK_BITS]
-        entries *= (entries ^ keys.astype(np.int32) << 2 * _COUNT_BITS) >> 2 * _COUNT_BITS == 0
-        zeros, ones = (_COUNTS.take(entries >> shift & len(_COUNTS) - 1) for shift in (_COUNT_BITS, 0))
+    def consult(self, grams: np.ndarray, counted: bool = False) -> Iterator[tuple[slice, Evidence]]:
+        """The evidence on a few grams at a time.
+
+        With ``counted``, each bit's own occurrence is taken out of the counts, as if it were yet to be seen.
+        """
+        for start in range(0, len(grams), _GRAMS_PER_LOOKUP):
+            counts = self.table.bit_counts(grams[start : start + _GRAMS_PER_LOOKUP])
+            for first in range(0, counts.shape[2], _GRAMS_PER_STEP):
+                some = slice(start + first, start + first + _GRAMS_PER_STEP)
+                zeros, ones = counts[:, :, first : first + _GRAMS_PER_STEP].reshape(2, ORDERS, -1)
+                yield some, self._evidence(grams[some], zeros, ones, counted)
+
+    @staticmethod
+    def _evidence(grams: np.ndarray, zeros: np.ndarray, ones: np.ndarray, counted: bool) -> Evidence:
+        with_marker = (grams & 0xFF | 0x100)[:, None]
+        so_far, bits = (with_marker >> 8 - _BIT_PLACES).ravel(), (with_marker >> 7 - _BIT_PLACES & 1).ravel()
         if counted:
             zeros, ones = np.maximum(zeros - (bits == 0), 0), np.maximum(ones - (bits == 1), 0)
         seen = zeros + ones
@@ -135,17 +157,15 @@ class ContextMixer(NamedTuple):
 class OnlineLearner:
     """Trains a mixer by online Newton steps, which shrink as the curvature of the loss so far adds up."""
 
-    def __init__(self, table: np.ndarray):
+    def __init__(self, table: CountTable):
         self.model = ContextMixer.untrained(table)
         self.gate_curvature = np.tile(_PRIOR_CURVATURE * np.eye(ORDERS), (_GATES, 1, 1))
         self.map_curvature = np.full(len(self.model.refinements), _PRIOR_CURVATURE)
 
     def learn(self, grams: np.ndarray, counts: np.ndarray) -> None:
         """Learn from grams of the training text, each standing for ``counts`` occurrences."""
-        for first in range(0, len(grams), _GRAMS_PER_STEP):
-            some = slice(first, first + _GRAMS_PER_STEP)
-            evidence, repeats = self.model.consult(grams[some], counted=True), np.repeat(counts[some], 8)
-            mixed = self.model.mix(evidence)
+        for some, evidence in self.model.consult(grams, counted=True):
+            mixed, repeats = self.model.mix(evidence), np.repeat(counts[some], 8)
             self._adjust_map(evidence, mixed, repeats)
             self._adjust_weights(evidence, sigmoid(mixed), repeats)
 

@@ -1,60 +1,80 @@
 """Scoring how predictable each document is, by a context-mixing model and a unigram baseline.
 
 Both learn from all of their training documents. The mixer's prediction depends only on a six-byte gram,
-so training counts the grams and then works through the distinct ones, and scoring computes each gram's
-cost once per task. The unigram vocabulary stays a table: only its most frequent words are sent to the
-tasks, and the others are joined.
+so training counts the grams and then works through the distinct ones, and scoring computes each distinct
+gram's cost once. The counts of contexts and of words stay tables, which grow with the corpus: only the most
+frequent grams and words are sent to the tasks, and the others are joined.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.llm.arrays import offsets_of, runs, sum_by_item, to_lists
-from formbook.llm.context_mixing import (
-    CHECK_BITS,
-    END,
-    ORDERS,
-    ContextMixer,
-    OnlineLearner,
-    context_keys,
-    grams_of,
-    table_entries,
-)
-from formbook.llm.exchange import ROUTE, buffered, exchange, gather, partition_count
+from formbook.llm.arrays import from_lists, offsets_of, runs, sum_by_item, to_lists
+from formbook.llm.context_mixing import END, ORDERS, ContextMixer, OnlineLearner, SuffixCounts, grams_of, suffix_keys
+from formbook.llm.exchange import buffered
 from formbook.llm.frames import Columns, annotate, map_blocks, numbers, store, utf8
-from formbook.llm.hashing import rolling_hashes
+from formbook.llm.hashing import mix, rolling_hashes
 from formbook.llm.texts import Texts
-from formbook.operators.joins import salted_lookup
+from formbook.operators.joins import salted_lookup, union_all
 
 SMOOTHING = 0.1
 
 _END_TOKEN = bytes([END])
 _LONGEST_FREQUENT_WORD = 64
-_GRAMS_PER_LEARNER = 100_000
-_GRAMS_PER_PARTITION = 100_000
-_SLOTS_PER_GRAM = 8
+_GRAMS_PER_SHARE = 100_000
 _COST_CACHE_BITS = 21
 
 
+class ContextTable(NamedTuple):
+    """The counts of every context. A task is handed the rows that its grams need, and never the whole table."""
+
+    rows: DataFrame
+    """``context`` and its ``followers``: for each byte seen after it, 256 times the count plus the byte."""
+
+    def bit_counts(self, grams: np.ndarray) -> np.ndarray:
+        """Fetch the counts for a few grams. A table of grams goes through :meth:`map_shares`."""
+        contexts = np.unique([suffix_keys(grams, order) >> 8 for order in range(ORDERS)])
+        wanted = F.broadcast(self.rows.sparkSession.createDataFrame(pa.table({"context": contexts})))
+        return _in_memory(self.rows.join(wanted, "context", "left_semi").toArrow()).bit_counts(grams)
+
+    def map_shares(self, grams: DataFrame, work: Callable[[pa.Table, SuffixCounts], Columns], result: str) -> DataFrame:
+        """Run ``work`` on each share of the stored, distinct ``grams``, with the counts of all of their contexts."""
+        shares = 1 + grams.count() // _GRAMS_PER_SHARE
+        # Grams that differ only in their first and last byte, 65,536 at most, need mostly the same rows.
+        dealt = grams.withColumn("share", F.pmod(F.xxhash64(_context(ORDERS - 2)), F.lit(shares)).cast("int"))
+        needed = dealt.select("share", F.explode(F.array(*map(_context, range(ORDERS)))).alias("context")).distinct()
+        both = dealt.unionByName(needed.join(self.rows.hint("merge"), "context"), allowMissingColumns=True)
+
+        def on_share(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            if batches := list(blocks):
+                share = pa.Table.from_batches(batches)
+                is_gram = share["gram"].is_valid()
+                yield work(share.filter(is_gram), _in_memory(share.filter(pc.invert(is_gram))))
+
+        return map_blocks(both.repartitionById(shares, "share").drop("share"), on_share, result)
+
+
 class LanguageModel(NamedTuple):
     mixer: ContextMixer
+    """Its ``table`` is a :class:`ContextTable`."""
+    gram_counts: DataFrame
     word_counts: DataFrame
     """``token`` and ``count``, with a line feed as the token that ends every text."""
     tokens: int
     distinct_tokens: int
 
 
-def train_language_model(docs: DataFrame, max_table_bits: int = 22, text_column: str = "text") -> LanguageModel:
-    """Learn from every text. The predictors' table has at most ``2 ** max_table_bits`` slots of 4 bytes.
+def train_language_model(docs: DataFrame, text_column: str = "text") -> LanguageModel:
+    """Learn from every text. Every context and every word keeps its exact counts, however many there are.
 
     A null text is empty, and repeated rows count each time. Without any rows, the mixer gives every byte
     the same chance. The model does not depend on how the input is partitioned.
@@ -64,10 +84,7 @@ def train_language_model(docs: DataFrame, max_table_bits: int = 22, text_column:
     tokens, distinct_tokens = words.agg(F.sum("count"), F.count("*")).first()
 
     grams = store(_total(map_blocks(texts, _count_grams, "gram long, count long")), "gram-counts")
-    distinct_grams = grams.count()
-    table_bits = min(max_table_bits, (_SLOTS_PER_GRAM * distinct_grams).bit_length())
-    table = _predictor_table(grams, distinct_grams, table_bits)
-    return LanguageModel(_learn_mixer(grams, distinct_grams, table), words, tokens or 0, distinct_tokens)
+    return LanguageModel(_learn_mixer(grams, _count_contexts(grams)), grams, words, tokens or 0, distinct_tokens)
 
 
 def score_documents(
@@ -76,6 +93,7 @@ def score_documents(
     frequent_words: int = 200_000,
     id_column: str = "doc_id",
     text_column: str = "text",
+    frequent_grams: int = 2_000_000,
 ) -> DataFrame:
     """The id of every row and these scores, and no other column.
 
@@ -85,22 +103,21 @@ def score_documents(
       smoothed counts among the ``train_tokens``. ``n_known`` of them were seen in training.
 
     Null and empty texts are just the end. Every row is scored on its own, whatever its id. At most
-    ``frequent_words`` words are looked up without a join; this changes no result.
+    ``frequent_words`` words and ``frequent_grams`` grams are looked up without a join; this changes no result.
     """
-    mixer = model.mixer
-    frequent = _most_frequent(model.word_counts, frequent_words)
+    common = store(_most_frequent(model.gram_counts, frequent_grams).select("gram"), "frequent-grams")
+    common_grams, common_costs = numbers(_gram_costs(common, model.mixer).toArrow().sort_by("gram"), "gram", "cost")
+    short_words = model.word_counts.where(F.length("token") <= _LONGEST_FREQUENT_WORD)
+    frequent = _most_frequent(short_words, frequent_words).toArrow()
     frequent_tokens, frequent_counts = frequent["token"].combine_chunks().cast(pa.large_binary()), frequent["count"]
     log_counts = np.log10(frequent_counts.to_numpy() + SMOOTHING)
     (ends,) = model.word_counts.where(F.col("token") == _END_TOKEN).agg(F.zeroifnull(F.sum("count"))).first()
 
     def work(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        costs = _CostCache(mixer)
+        costs = _CostCache(common_grams, common_costs)
         for block in blocks:
             texts = Texts.of(block["text"])
-            bits, n_bytes = np.zeros(texts.count), np.zeros(texts.count, np.int64)
-            for grams, offsets in grams_of(texts):
-                bits += sum_by_item(costs.of(grams), offsets, float)
-                n_bytes += np.diff(offsets)
+            bits, n_bytes, rare_grams = _read_grams(texts, costs)
             words = texts.lower_ascii().words()
             tokens = words.to_arrow()
             places = pc.index_in(tokens, frequent_tokens)
@@ -109,13 +126,14 @@ def score_documents(
             yield {
                 "bits": bits,
                 "n_bytes": n_bytes,
+                "rare_grams": rare_grams,
                 "n_tokens": words.per_text + 1,
                 "log_counts": sum_by_item(log_counts[places.drop_null()], words.offsets - rare_offsets, float),
                 "rare": to_lists(tokens.filter(is_rare), rare_offsets),
             }
 
     texts = docs.select(F.col(id_column).alias("doc"), utf8(text_column).alias("text"))
-    added = "bits double, n_bytes long, n_tokens long, log_counts double, rare array<binary>"
+    added = "bits double, n_bytes long, rare_grams array<long>, n_tokens long, log_counts double, rare array<binary>"
     partial = annotate(texts, work, added, text=F.col("text")).drop("text")
     partial = store(partial.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}), "scores")
 
@@ -125,47 +143,83 @@ def score_documents(
         .groupBy("row")
         .agg(F.count("count").alias("rare_known"), F.sum(F.log10(F.zeroifnull("count") + SMOOTHING)).alias("rare_logs"))
     )
+    occurrences = partial.select("row", F.explode("rare_grams").alias("gram"))
+    rare_costs = _gram_costs(store(occurrences.select("gram").distinct(), "rare-grams"), model.mixer)
+    priced = salted_lookup(occurrences, store(rare_costs, "gram-costs"), ["gram"], F.col("row"))
+    rare_bits = store(priced.groupBy("row").agg(F.sum("cost").alias("rare_bits")), "rare-bits")
+    all_bits = F.col("bits") + F.zeroifnull("rare_bits")
     log_total = math.log10(model.tokens + SMOOTHING * (model.distinct_tokens + 1))
     all_logs = F.col("log_counts") + F.zeroifnull("rare_logs") + math.log10(ends + SMOOTHING)
-    return partial.join(rare, "row", "left").select(
+    joined = partial.join(rare, "row", "left").join(rare_bits, "row", "left")
+    return joined.select(
         F.col("doc").alias(id_column),
         "n_tokens",
         (F.col("n_tokens") - F.col("n_rare") + F.zeroifnull("rare_known") - int(ends == 0)).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         (all_logs - F.col("n_tokens") * log_total).alias("base_score"),
-        (-F.col("bits") * math.log10(2)).alias("score"),
-        (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
+        (-all_bits * math.log10(2)).alias("score"),
+        (all_bits / F.col("n_bytes")).alias("bits_per_byte"),
     )
 
 
 class _CostCache:
-    """The code lengths of recently seen grams, in a direct-mapped table."""
+    """The code lengths of some sorted grams, and NaN for any other. Recent ones are in a direct-mapped table."""
 
-    def __init__(self, mixer: ContextMixer):
-        self._mixer = mixer
+    def __init__(self, grams: np.ndarray, costs: np.ndarray):
+        self._listed_grams, self._listed_costs = grams, costs
         self._grams, self._costs = np.full(1 << _COST_CACHE_BITS, -1), np.zeros(1 << _COST_CACHE_BITS)
 
     def of(self, grams: np.ndarray) -> np.ndarray:
         slots = self._slots(grams)
         costs, missed = self._costs[slots], np.flatnonzero(self._grams[slots] != grams)
         unknown, which = np.unique(grams[missed], return_inverse=True)
-        computed = self._mixer.code_lengths(unknown)
+        computed = self._search(unknown)
         costs[missed] = computed[which]
         slots, winners = np.unique(self._slots(unknown), return_index=True)
         self._grams[slots], self._costs[slots] = unknown[winners], computed[winners]
         return costs
 
+    def _search(self, grams: np.ndarray) -> np.ndarray:
+        if not len(self._listed_grams):
+            return np.full(len(grams), np.nan)
+        places = np.searchsorted(self._listed_grams[:-1], grams)
+        return np.where(self._listed_grams[places] == grams, self._listed_costs[places], np.nan)
+
     @staticmethod
     def _slots(grams: np.ndarray) -> np.ndarray:
         return (rolling_hashes(grams, 1) >> 64 - _COST_CACHE_BITS).view(np.int64)
 
 
-def _most_frequent(word_counts: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` short words. A histogram sets the cut-off, so no task has to merge every partition's best."""
-    short = word_counts.where(F.length("token") <= _LONGEST_FREQUENT_WORD)
+def _read_grams(texts: Texts, costs: _CostCache) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """For each text: the bits of its frequent grams, its number of grams, and the grams that remain to be joined."""
+    bits, n_bytes = np.zeros(texts.count), np.zeros(texts.count, np.int64)
+    rare, rare_offsets = [], np.zeros(texts.count + 1, np.int64)
+    for grams, offsets in grams_of(texts):
+        found = costs.of(grams)
+        missing = np.flatnonzero(np.isnan(found))
+        found[missing] = 0
+        bits += sum_by_item(found, offsets, float)
+        n_bytes += np.diff(offsets)
+        rare.append(grams[missing])
+        rare_offsets += np.searchsorted(missing, offsets)
+    return bits, n_bytes, to_lists(np.concatenate(rare), rare_offsets)
+
+
+def _gram_costs(grams: DataFrame, mixer: ContextMixer) -> DataFrame:
+    table, weights, refinements = mixer
+
+    def price(share: pa.Table, counts: SuffixCounts) -> Columns:
+        own = np.sort(share["gram"].to_numpy())
+        return {"gram": own, "cost": ContextMixer(counts, weights, refinements).code_lengths(own)}
+
+    return table.map_shares(grams, price, "gram long, cost double")
+
+
+def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows. A histogram sets the cut-off, so no task has to merge every partition's best."""
     level = F.floor(16 * F.log2("count")).alias("level")
-    levels, words = numbers(short.groupBy(level).count().toArrow().sort_by([("level", "descending")]), "level", "count")
-    return short.where(level > int(levels[np.cumsum(words) > limit].max(initial=-1))).toArrow()
+    levels, rows = numbers(counts.groupBy(level).count().toArrow().sort_by([("level", "descending")]), "level", "count")
+    return counts.where(level > int(levels[np.cumsum(rows) > limit].max(initial=-1)))
 
 
 def _total(counts: DataFrame) -> DataFrame:
@@ -196,53 +250,47 @@ def _sum_by_key(keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     return [keys[order[starts]], *(sum_by_item(column[order], offsets_of(sizes)) for column in columns)]
 
 
-def _by_context(grams: DataFrame, partitions: int) -> DataFrame:
-    """Grams in a fixed random order, but those that differ only in their last byte together."""
-    context = F.xxhash64(F.shiftright("gram", 8))
-    dealt = grams.repartitionById(partitions, F.pmod(context, F.lit(partitions)).cast("int"))
-    return dealt.sortWithinPartitions(context, "gram")
+def _suffix(column: str, order: int) -> Column:
+    """As :func:`suffix_keys`, of a gram or of a longer suffix."""
+    marker = 256 ** (order + 1)
+    return F.col(column).bitwiseAND(marker - 1).bitwiseOR(marker)
 
 
-def _predictor_table(grams: DataFrame, distinct_grams: int, table_bits: int) -> np.ndarray:
-    """Sum the bit counts of every context. Each partition fills one column of the table, whose size is fixed."""
-    partitions, names = partition_count(grams, distinct_grams, _GRAMS_PER_PARTITION), ("key", "zeros", "ones")
-    rows = math.ceil(2**table_bits / partitions)
+def _context(order: int) -> Column:
+    return F.shiftright(_suffix("gram", order), 8)
 
-    def send(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for block in blocks:
-            values, counts = numbers(block, "gram", "count")
-            keys, _, bits = context_keys(values, table_bits)
-            counts, bits = np.tile(np.repeat(counts, 8), ORDERS), np.tile(bits, ORDERS)
-            sums = _sum_by_key(keys.ravel(), counts * (1 - bits), counts * bits)
-            yield {ROUTE: (sums[0] >> CHECK_BITS) % partitions, **dict(zip(names, sums))}
-
-    def receive(packs: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        slots, entries = table_entries(*_sum_by_key(*gather(packs, *names)))
-        if len(slots):
-            stripe = np.zeros(rows, np.int32)
-            stripe[slots // partitions] = entries
-            yield {"column": slots[:1] % partitions, "entries": pa.array([stripe.tobytes()])}
-
-    counts = exchange(grams, send, "key long, zeros long, ones long", partitions)
-    table = np.zeros((rows, partitions), np.int32)
-    for column, entries in counts.map(receive, "column int, entries binary").collect():
-        table[:, column] = np.frombuffer(entries, np.int32)
-    return table.ravel()[: 1 << table_bits]
-
-
-def _learn_mixer(grams: DataFrame, distinct_grams: int, table: np.ndarray) -> ContextMixer:
+
+def _count_contexts(grams: DataFrame) -> ContextTable:
+    """How often each byte follows each context. Every order is summed from the next longer one."""
+    orders = [grams.select(_suffix("gram", ORDERS - 1).alias("suffix"), "count")]
+    for order in reversed(range(ORDERS - 1)):
+        orders.append(_total(orders[-1].select(_suffix("suffix", order).alias("suffix"), "count")))
+    followers = F.collect_list(256 * F.col("count") + F.col("suffix") % 256).alias("followers")
+    rows = union_all(orders).groupBy(F.shiftright("suffix", 8).alias("context")).agg(followers)
+    return ContextTable(store(rows, "context-counts"))
+
+
+def _in_memory(rows: pa.Table) -> SuffixCounts:
+    followers, per_context = from_lists(rows["followers"].combine_chunks())
+    packed = followers.to_numpy()
+    return SuffixCounts(np.repeat(rows["context"].to_numpy(), per_context) << 8 | packed & 0xFF, packed >> 8)
+
+
+def _learn_mixer(grams: DataFrame, table: ContextTable) -> ContextMixer:
     """Each task learns online from its share of the grams; the results are averaged by how much each saw."""
 
-    def learn(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        learner = OnlineLearner(table)
-        learner.learn(*gather(blocks, "gram", "count"))
+    def learn(share: pa.Table, counts: SuffixCounts) -> Columns:
+        own, repeats = numbers(share, "gram", "count")
+        # A fixed random order, but grams that differ only in their last byte together.
+        order = np.lexsort((own, mix(own >> 8)))
+        learner = OnlineLearner(counts)
+        learner.learn(own[order], repeats[order])
         per_gate = np.repeat(np.trace(learner.gate_curvature, axis1=1, axis2=2), ORDERS)
         values = np.append(learner.model.weights, learner.model.refinements)
-        yield {"place": np.arange(len(values)), "value": values, "trust": np.append(per_gate, learner.map_curvature)}
+        return {"place": np.arange(len(values)), "value": values, "trust": np.append(per_gate, learner.map_curvature)}
 
-    shares = _by_context(grams, 1 + distinct_grams // _GRAMS_PER_LEARNER)
     averaged = (
-        map_blocks(shares, learn, "place int, value double, trust double")
+        table.map_shares(grams, learn, "place int, value double, trust double")
         .groupBy("place")
         .agg(F.expr("SUM(value * trust) / SUM(trust) AS value"))
     )

@@ -86,3 +86,29 @@ def test_repeated_rows_null_ids_and_no_training_rows(spark):
     rows = score_documents(documents(spark, [(1, "a b"), (1, "a b"), (None, "a b")]), blank).collect()
     assert [tuple(row[1:]) for row in rows] == [pytest.approx((3, 0, 0, 0, -32 * math.log10(2), 8))] * 3
     assert score_documents(documents(spark, []), blank).isEmpty()
+
+
+def test_every_context_keeps_its_exact_counts(model):
+    def bit_contexts(gram, order):
+        digits = f"{gram:048b}"
+        return [(order, digits[40 - 8 * order : at], digits[at]) for at in range(40, 48)]
+
+    grams, counts = Counter(np.concatenate([plain_grams(text) for text in TRAINING]).tolist()), Counter()
+    for gram, count in grams.items():
+        counts.update({key: count for order in range(6) for key in bit_contexts(gram, order)})
+    asked = [*grams, *plain_grams(f"{prose(300, 50)} qqq \0 漢").tolist()]
+    found = model.mixer.table.bit_counts(np.array(asked))
+    for order in range(6):
+        before = [key[1] for gram in asked for key in bit_contexts(gram, order)]
+        expected = [[counts[order, digits, bit] for digits in before] for bit in "01"]
+        np.testing.assert_array_equal(found[:, order].reshape(2, -1), expected)
+
+
+@pytest.mark.parametrize("frequent_grams", [0, 500])
+def test_joined_grams_cost_the_same_as_those_sent_to_the_tasks(spark, model, monkeypatch, frequent_grams):
+    monkeypatch.setattr("formbook.llm.lm_scoring._GRAMS_PER_SHARE", 700)
+    texts = [*ODD_TEXTS, TRAINING[0], prose(102, 300)]
+    result = score_documents(documents(spark, texts), model, frequent_grams=frequent_grams)
+    grams = [plain_grams(text) for text in texts]
+    bits = np.split(model.mixer.code_lengths(np.concatenate(grams)), np.cumsum([len(own) for own in grams[:-1]]))
+    assert by_id(result, "bits_per_byte") == pytest.approx({doc: own.mean() for doc, own in enumerate(bits)}, rel=1e-9)
