@@ -20,21 +20,23 @@ from formbook.llm.hashing import rolling_hashes
 from formbook.llm.texts import SPACE, folded_characters
 
 _CHARACTERS_AT_ONCE = 2**20
-_HITS_AT_ONCE = 2**19
+# A hit counts for every segment that holds it, which is about fifty.
+_HITS_AT_ONCE = 2**16
 _BAND_BITS = 32
 
 
 class Tolerance(NamedTuple):
     """What counts as a copy: ``segment`` characters of a passage, with at most ``edits`` edits.
 
-    Segments start every ``stride`` characters, and the last one ends with the passage. A shorter passage
-    is one segment with a proportionally smaller budget, and one under ``min_length`` is too short to be
-    evidence. Lengths are counted as :func:`normalize` leaves them. ``q`` affects only the speed.
+    A segment starts at every character, unless the caller asks for a wider ``stride``; the last one ends
+    with the passage. A shorter passage is one segment with a proportionally smaller budget, and one under
+    ``min_length`` is too short to be evidence. Lengths are counted as :func:`normalize` leaves them.
+    ``q`` affects only the speed.
     """
 
     segment: int = 60
     edits: int = 5
-    stride: int = 10
+    stride: int = 1
     min_length: int = 30
     q: int = 9
 
@@ -74,6 +76,10 @@ class PassageIndex:
         self._lengths = np.minimum(lengths, tolerance.segment)[self._passage]
         self._budgets = tolerance.budgets(self._lengths)
         self._needed = self._lengths + 1 - self._q * (self._budgets + 1)
+        # There is about one segment per character, and every task gets a copy.
+        self._passage, self._starts = self._passage.astype(np.int32), self._starts.astype(np.int32)
+        small = np.min_scalar_type(tolerance.segment)
+        self._lengths, self._budgets, self._needed = np.array([self._lengths, self._budgets, self._needed], small)
 
         places = ranges(offsets[:-1], np.maximum(lengths - self._q + 1, 0))
         hashes = rolling_hashes(self._codes, self._q)[places]
@@ -130,9 +136,8 @@ class PassageIndex:
         strips = (positions - places + origin) // self._step
         # First count by passage, which is cheaper and can only overstate each of its segments.
         first_segments = np.searchsorted(self._starts + self._lengths, places + self._q)
-        cells, cell_of, counts = np.unique(
-            self._passage[first_segments] << _BAND_BITS | strips, return_inverse=True, return_counts=True
-        )
+        cells = self._passage[first_segments].astype(np.int64) << _BAND_BITS | strips
+        cells, cell_of, counts = np.unique(cells, return_inverse=True, return_counts=True)
         below, above = (np.roll(counts, side) * (np.roll(cells, side) == cells - side) for side in (1, -1))
         promising = (counts + np.maximum(below, above) >= self._needed.min())[cell_of]
         places, strips, first_segments = places[promising], strips[promising], first_segments[promising]

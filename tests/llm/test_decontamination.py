@@ -85,6 +85,22 @@ def test_the_filter_loses_no_match_that_full_alignment_finds(monkeypatch, tolera
     assert found == expected and max(found.values()) == tolerance.edits
 
 
+def test_a_quote_with_typos_is_found_wherever_it_starts_in_the_item():
+    item = plain(prose(4, 20))
+    # Deliberately corrupted quotes, made up for the test: five of their 60 characters are replaced.
+    quotes = [re.sub(r"(.{6}).(.{5})", r"\g<1>7\2", item[start : start + 60]) for start in range(len(item) - 59)]
+    rows, _, edits = PassageIndex([item], Tolerance()).search(quotes)
+    expected = {row: brute_force(item, quote, Tolerance(stride=1)) for row, quote in enumerate(quotes)}
+    assert dict(zip(rows, edits)) == {row: least for row, least in expected.items() if least is not None}
+    assert len(rows) > len(quotes) / 2
+
+
+def test_a_short_item_is_searched_once_the_least_length_allows_it():
+    item = "how many legs has a centipede"
+    assert not len(PassageIndex([item], Tolerance()).search([f"Say {item}?"])[0])
+    np.testing.assert_equal(PassageIndex([item], Tolerance(min_length=1)).search([f"Say {item}?"]), ([0], [0], [0]))
+
+
 def test_the_job_flags_exactly_the_sample_documents_that_quote_an_item(spark, medium_data):
     items = [plain(row.text) for row in read_corpus_table(spark, medium_data, "benchmark").collect()]
     texts = {doc: plain(text) for doc, text in sample_texts(medium_data).items()}
