@@ -4,6 +4,9 @@ The machine classifies sentences. The kernel of two sentences is the sum of the
 their pairs of words, approximated through Nyström landmarks. A sentence's margin is thus a sum over its
 words, and each distinct word is evaluated once per task.
 
+A space may hide an insult, so the kernel is also evaluated on every word joined with the next. A sentence is
+read with the join that raises its margin most, if any does, in training as in scoring.
+
 A label may cover one sentence or a whole document. Every sentence of a clean text is clean, and a toxic
 text has at least one toxic sentence. Training therefore alternates between labelling each text's most
 suspect sentence and refitting (Andrews et al., 2002).
@@ -61,6 +64,21 @@ class Sentences(NamedTuple):
         offsets = np.flatnonzero((places - np.maximum.accumulate(places * begins)) % _LONGEST_SENTENCE == 0)
         return cls(words.to_arrow(), offsets, np.searchsorted(offsets, words.offsets))
 
+    def with_next_words(self) -> pa.Array:
+        """Each word joined with the next one of its text, also across sentences. A text's last word stays alone."""
+        following, nothing = np.arange(1, len(self.words) + 1), pa.scalar(b"", self.words.type)
+        next_words = self.words.take(pa.array(following, mask=np.isin(following, self.offsets[self.by_text])))
+        return pc.binary_join_element_wise(self.words, next_words.fill_null(nothing), nothing)
+
+    def joined_at(self, places: np.ndarray, pairs: pa.Array) -> Sentences:
+        """With the ``pairs`` at ``places``, one per sentence at most, instead of their words in that sentence."""
+        picked, keep = np.arange(len(self.words)), np.ones(len(self.words) + 1, bool)
+        picked[places] = len(self.words) + np.arange(len(places))
+        keep[places + 1] = False
+        keep[self.offsets] = True
+        words = pa.concat_arrays([self.words, pairs.take(places)]).take(picked[keep[:-1]])
+        return Sentences(words, offsets_of(keep)[self.offsets], self.by_text)
+
     def ranked(self, margins: np.ndarray) -> np.ndarray:
         """Each text's sentences, highest margin first."""
         return np.lexsort((-margins, owners(np.diff(self.by_text))))
@@ -80,12 +98,14 @@ class ToxicityModel(NamedTuple):
         return pa.array(np.concatenate([np.einsum("ij,j->i", part, self.weights) for part in parts]))
 
     def read(self, blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Sentences, np.ndarray]]:
-        """Each block with its sentences and their margins."""
-        word_scores = Memo(self.word_scores)
+        """Each block with its sentences, in their most suspect reading, and their margins."""
+        word_scores, pair_scores = Memo(self.word_scores), Memo(self.word_scores)
         for block in blocks:
             sentences = Sentences.of(Texts.of(block["text"]))
-            scores = word_scores(sentences.words).to_numpy()
-            yield block, sentences, sum_by_item(scores, sentences.offsets, float) + self.bias
+            scores, pairs = word_scores(sentences.words).to_numpy(), sentences.with_next_words()
+            places, gains = _best_joins(scores, pair_scores(pairs).to_numpy(), sentences.offsets)
+            margins = sum_by_item(scores, sentences.offsets, float) + gains + self.bias
+            yield block, sentences.joined_at(places, pairs), margins
 
     def evidence(self, sentences: Sentences, margins: np.ndarray) -> np.ndarray:
         """What a text's score is calibrated on. A sentence that it lacks counts as one without words."""
@@ -140,8 +160,8 @@ def score_toxicity(
     """Add ``score``, the chance from 0 to 1 that the text is toxic, and ``predicted``, 1 from ``threshold`` on.
 
     Every sentence is read. Case, and whatever is not a letter or digit within a word, are ignored, and
-    letters spaced out one by one are read as a word. A null or empty text scores like a sentence without
-    words. Every row is scored on its own, without a shuffle.
+    letters spaced out one by one are read as a word, as are two neighbours that are more suspect together.
+    A null or empty text scores like a sentence without words. Every row is scored on its own, without a shuffle.
     """
 
     def work(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -152,6 +172,16 @@ def score_toxicity(
     return annotate(docs, work, "score double, predicted int", MEMO_BLOCK_BYTES, text=valid_text(text_column))
 
 
+def _best_joins(scores: np.ndarray, pair_scores: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words to join with their successors, and what each sentence's margin gains by that."""
+    absorbed = np.append(scores, 0)
+    absorbed[offsets] = 0
+    gains, sentence = pair_scores - scores - absorbed[1:], owners(np.diff(offsets))
+    best = np.maximum(np.maximum.reduceat(gains, offsets[:-1]), 0)
+    places = np.flatnonzero((gains > 0) & (gains == best[sentence]))
+    return places[runs(sentence[places])[0]], best
+
+
 def _join_spaced_letters(words: Spans) -> Spans:
     lengths = words.ends - words.starts
     is_letter = (lengths == 1) | (lengths == 2) & ~starts_character(words.data[words.ends - 1])

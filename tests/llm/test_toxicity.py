@@ -76,6 +76,15 @@ def test_unseen_disguises_are_caught_and_clean_sentences_pass(spark, model):
     assert [doc for doc in sorted(found) if found[doc]] == list(range(len(disguises)))
 
 
+def test_an_insult_split_by_a_space_is_caught_but_not_one_split_over_two_texts(spark, model):
+    # These split insults are made up for the test.
+    split = [f"{insult[:at]} {insult[at:]}" for insult in INSULTS for at in range(1, len(insult))]
+    toxic = [sentence(2_000 + at, words) for at, words in enumerate([*split, "bloc\nkhead"])]
+    clean = [f"{sentence(3_000)} bloc", f"khead {sentence(3_001)}"]
+    found = by_id(score_toxicity(documents(spark, toxic + clean).coalesce(1), model), "predicted")
+    assert [doc for doc in sorted(found) if found[doc]] == list(range(len(toxic)))
+
+
 def test_odd_long_and_repeated_rows_with_clashing_columns(spark, model):
     long = prose(1, 200_000)
     clean = [*ODD_TEXTS, long, "z" * 100_000, "a " * 50_000]
