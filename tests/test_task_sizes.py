@@ -7,7 +7,7 @@ from formbook.models.folds import TrainingRaces
 from formbook.models.learners import RandomForest
 from formbook.models.preparation import Preparation
 from formbook.models.recipe import Recipe
-from formbook.plans import training
+from formbook.plans import selection, training
 
 
 @pytest.fixture
@@ -28,6 +28,7 @@ def rows_per_task(spark, monkeypatch):
     ("recipe", "most"),
     [
         (training.FOREST_BASELINE, 100_000),
+        (selection.FOREST_RANKING, 100_000),
     ],
 )
 def test_tasks_do_not_grow_with_the_history(rows_per_task, recipe, most, rows):
