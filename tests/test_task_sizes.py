@@ -30,6 +30,7 @@ def rows_per_task(spark, monkeypatch):
         (training.FOREST_BASELINE, 100_000),
         (selection.FOREST_RANKING, 100_000),
         (training.ON_ALL_RACES, 300_000),
+        (selection.GAIN_RANKING, 300_000),
     ],
 )
 def test_tasks_do_not_grow_with_the_history(rows_per_task, recipe, most, rows):
