@@ -15,11 +15,29 @@ from typing import NamedTuple
 
 import numpy as np
 
-from formbook.llm.arrays import offsets_of, owners, ranges, slices_of_size
+from formbook.llm.arrays import offsets_of, owners, runs, slices_of_size
 from formbook.llm.hashing import mix
 
-_SLOT_BITS = 20
-_CHARACTERS_AT_ONCE = 8_192
+_SLOT_BITS = 17
+_CHARACTERS_AT_ONCE = 16_384
+
+
+class Strings(NamedTuple):
+    """Code points laid end to end. String ``i`` has those from ``offsets[i]`` on."""
+
+    codes: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, strings: Strings | Sequence[str]) -> Strings:
+        if isinstance(strings, cls):
+            return strings
+        lengths = np.fromiter(map(len, strings), np.int64, len(strings))
+        return cls(np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32), offsets_of(lengths))
+
+    def part(self, some: slice) -> Strings:
+        offsets = self.offsets[some.start : some.stop + 1]
+        return Strings(self.codes[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
 class SubsequenceKernel(NamedTuple):
@@ -35,50 +53,72 @@ class SubsequenceKernel(NamedTuple):
         for rest in combinations(range(1, self.length + self.most_skipped), self.length - 1):
             yield (0, *rest), self.decay ** (rest[-1] + 1 - self.length)
 
-    def occurrences(self, strings: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The hash and weight of a subsequence for each shape and character, and each character's string.
+    def occurrences(
+        self, strings: Strings, wanted: np.ndarray | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The hash, weight and string of each subsequence, or of those whose hash falls in a ``wanted`` slot.
 
-        A subsequence that runs past its string has weight 0. Each string's squared weights add up to 1.
-        The characters come a few thousand at a time, however long a string is.
+        Each string's squared weights, wanted or not, add up to 1. The characters come a few thousand at a time,
+        however long a string is.
         """
-        lengths = np.fromiter(map(len, strings), np.int64, len(strings))
-        padding = self.length + self.most_skipped
-        joined, offsets = "".join([*strings, "\0" * padding]), offsets_of(lengths)
-
+        offsets, padding = strings.offsets, np.zeros(self.length + self.most_skipped, np.uint32)
         shapes, weights = zip(*self.shapes())
-        reach, weights = np.array(shapes)[:, -1:], np.array(weights, np.float32)[:, None]
-        norms = np.sqrt((np.maximum(lengths - reach, 0) * weights**2).sum(axis=0)).astype(np.float32)
+        reach, weights = np.array(shapes)[:, -1:], np.array(weights, np.float32)
+        squares = (np.maximum(np.diff(offsets) - reach, 0) * weights[:, None] ** 2).sum(axis=0)
+        norms = np.maximum(np.sqrt(squares).astype(np.float32), 1)
         for start in range(0, max(1, offsets[-1]), _CHARACTERS_AT_ONCE):
             end = start + _CHARACTERS_AT_ONCE
-            codes = np.frombuffer(joined[start : end + padding].encode("utf-32-le"), np.uint32)
+            codes = np.append(strings.codes[start : end + len(padding)], padding)
             by_role = [mix(codes + (role << 24)).astype(np.uint32) for role in range(self.length)]
             string = owners(np.diff(np.clip(offsets, start, end)))
-            room = offsets[1:][string] - start - np.arange(len(string))
-            hashes = [sum(by_role[role][at : at + len(string)] for role, at in enumerate(shape)) for shape in shapes]
-            yield np.array(hashes), (room > reach) * weights / np.maximum(norms, 1)[string], string
+            room = _pick(offsets[1:], string) - np.arange(start, start + len(string))
+            fits, found = {last: room > last for last in range(len(padding))}, []
+            for shape, weight in zip(shapes, weights):
+                hashes = reduce(np.add, (by_role[role][at : at + len(string)] for role, at in enumerate(shape)))
+                keep = fits[shape[-1]]
+                places = np.flatnonzero(keep if wanted is None else keep & _pick(wanted, hashes >> 32 - _SLOT_BITS))
+                owner = _pick(string, places)
+                found.append((_pick(hashes, places), _pick(weight / norms, owner), owner))
+            yield tuple(map(np.concatenate, zip(*found)))
 
 
 class Landmarks:
-    """An inverted index from subsequences to the landmark strings that have them."""
+    """An inverted index from subsequences to the landmark strings that have them.
+
+    Subsequences that about equally many landmarks have form a group, numbered from 1. A group's landmarks and
+    weights are rectangles with a column per subsequence, padded with weights of 0, so a lookup is one gather.
+    """
 
     def __init__(self, strings: Sequence[str], kernel: SubsequenceKernel):
         self.strings, self._kernel = list(strings), kernel
-        hashes, weights, string = map(np.hstack, zip(*kernel.occurrences(self.strings)))
-        real = weights > 0
-        pairs, which = np.unique((hashes.astype(np.int64) << 24 | string)[real], return_inverse=True)
-        self._hashes, self._landmarks = (pairs >> 24).astype(np.uint32), pairs & (1 << 24) - 1
-        self._weights = np.bincount(which, weights[real])
+        hashes, weights, string = map(np.hstack, zip(*kernel.occurrences(Strings.of(self.strings))))
+        pairs, which = np.unique(hashes.astype(np.int64) << 24 | string, return_inverse=True)
+        landmarks, weights = pairs & (1 << 24) - 1, np.bincount(which, weights)
+        starts, counts = runs(pairs >> 24)
+        self._hashes = (pairs[starts] >> 24).astype(np.uint32)
+        sizes, groups = np.unique(np.ceil(3 * np.log2(counts)), return_inverse=True)
+        self._groups, self._places, self._postings = groups.astype(np.uint8) + 1, np.zeros_like(starts), []
+        for group in range(len(sizes)):
+            members = np.flatnonzero(groups == group)
+            self._places[members] = np.arange(len(members))
+            ranks = np.arange(counts[members].max())[:, None]
+            is_real = ranks < counts[members]
+            postings = starts[members] + ranks * is_real
+            self._postings.append((landmarks[postings], weights[postings] * is_real))
         slots = np.bincount(self._hashes >> 32 - _SLOT_BITS, minlength=1 << _SLOT_BITS)
         self._occupied, self._slot_starts = slots > 0, offsets_of(slots).astype(np.int32)
 
-    def similarities(self, strings: Sequence[str]) -> Iterator[np.ndarray]:
-        """The kernel's values, a row per string and a column per landmark, a few hundred rows at a time."""
-        lengths = np.fromiter(map(len, strings), np.int64, len(strings))
+    def similarities(self, strings: Strings | Sequence[str]) -> Iterator[np.ndarray]:
+        """The kernel's values, a row per string and a column per landmark, about a thousand rows at a time."""
+        strings = Strings.of(strings)
         yield np.zeros((0, len(self.strings)))
-        for some in slices_of_size(offsets_of(lengths), _CHARACTERS_AT_ONCE):
-            parts = self._kernel.occurrences(strings[some])
-            products = (self._inner_products(*part, some.stop - some.start) for part in parts)
-            yield reduce(np.add, products) ** self._kernel.degree
+        for some in slices_of_size(strings.offsets, _CHARACTERS_AT_ONCE):
+            # A landmark's cells lie side by side, so those of the much-matched ones stay in the CPU's cache.
+            products = np.zeros((len(self.strings), some.stop - some.start))
+            for part in self._kernel.occurrences(strings.part(some), self._occupied):
+                self._add_products(products, *part)
+            products **= self._kernel.degree
+            yield products.T
 
     def whitening(self) -> np.ndarray:
         """The Nyström map: similarities times this are features whose inner products approximate the kernel."""
@@ -86,15 +126,24 @@ class Landmarks:
         sound = values > 1e-6
         return vectors[:, sound] / np.sqrt(values[sound])
 
-    def _inner_products(self, hashes: np.ndarray, weights: np.ndarray, string: np.ndarray, rows: int) -> np.ndarray:
-        hashes, weights = hashes.ravel(), weights.ravel()
-        hits = np.flatnonzero(self._occupied[hashes >> 32 - _SLOT_BITS] & (weights > 0))
-        slots = hashes[hits] >> 32 - _SLOT_BITS
-        counts = self._slot_starts[slots + 1] - self._slot_starts[slots]
-        postings = ranges(self._slot_starts[slots], counts)
-        products = np.repeat(weights[hits], counts) * self._weights[postings]
-        products *= np.repeat(hashes[hits], counts) == self._hashes[postings]
-
-        columns = len(self.strings)
-        cells = np.repeat(string[hits % len(string)] * columns, counts) + self._landmarks[postings]
-        return np.bincount(cells, products, rows * columns).reshape(rows, columns)
+    def _add_products(self, sums: np.ndarray, hashes: np.ndarray, weights: np.ndarray, string: np.ndarray) -> None:
+        """Add the products of the weights of shared subsequences to ``sums``, which has a row per landmark."""
+        entry = _pick(self._slot_starts, hashes >> 32 - _SLOT_BITS).astype(np.intp)
+        others = np.flatnonzero(_pick(self._hashes, entry) < hashes)
+        entry[others] = np.searchsorted(self._hashes[:-1], hashes[others])
+        group = _pick(self._groups, entry) * (_pick(self._hashes, entry) == hashes)
+        order = np.argsort(group, kind="stable")
+        ends = np.searchsorted(_pick(group, order), np.arange(len(self._postings) + 1, dtype=np.uint8), "right")
+        places, string = _pick(self._places, _pick(entry, order)), _pick(string, order)
+        weights = _pick(weights, order).astype(float)
+        for (landmarks, their_weights), some in zip(self._postings, map(slice, ends, ends[1:])):
+            cells, products = _pick(landmarks * sums.shape[1], places[some]), _pick(their_weights, places[some])
+            cells += string[some]
+            products *= weights[some]
+            # An unpickled array has its own copy of its dtype, with which add.at takes a far slower path.
+            np.add.at(sums.ravel(), cells.ravel().view(np.int64), products.ravel().view(np.float64))
+
+
+def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[..., places]`` for places known to be valid, by NumPy's quickest way."""
+    return values.take(places, axis=-1, mode="wrap")

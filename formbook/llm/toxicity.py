@@ -24,11 +24,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.llm.arrays import offsets_of, owners, ranges, runs, sum_by_item, to_lists
+from formbook.llm.arrays import from_binary, offsets_of, owners, ranges, runs, sum_by_item, to_lists
 from formbook.llm.frames import Columns, annotate, map_blocks, numbers, store, valid_text
 from formbook.llm.learning import calibrated, fit_calibration, labelled_sample, minimize
 from formbook.llm.memo import MEMO_BLOCK_BYTES, Memo
-from formbook.llm.string_kernel import Landmarks, SubsequenceKernel
+from formbook.llm.string_kernel import Landmarks, Strings, SubsequenceKernel
 from formbook.llm.texts import Spans, Texts, folded_characters, starts_character
 
 _WORD_START, _WORD_END = "<", ">"
@@ -94,7 +94,7 @@ class ToxicityModel(NamedTuple):
     """The longest text that it was calibrated on. What length says about toxicity is not extrapolated."""
 
     def word_scores(self, words: pa.Array) -> pa.Array:
-        parts = self.landmarks.similarities(_spellings(words))
+        parts = self.landmarks.similarities(_spelled(words))
         return pa.array(np.concatenate([np.einsum("ij,j->i", part, self.weights) for part in parts]))
 
     def read(self, blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Sentences, np.ndarray]]:
@@ -193,12 +193,21 @@ def _join_spaced_letters(words: Spans) -> Spans:
     return words._replace(ends=ends).where(keep)
 
 
-def _spellings(words: pa.Array) -> list[str]:
+def _spelled(words: pa.Array) -> Strings:
     """The case-folded letters and digits of each word, between marks for its start and end."""
-    codes, offsets, is_kept = folded_characters(words.cast(pa.large_string()).to_numpy(zero_copy_only=False))
-    between = [ord(character) for character in f"{_WORD_END} {_WORD_START}"]
-    marked = np.insert(codes[is_kept], np.repeat(offsets_of(is_kept)[offsets], 3), np.tile(between, len(offsets)))
-    return marked.tobytes().decode("utf-32-le").split(" ")[1:-1]
+    data, offsets = from_binary(words)
+    # All words are folded as one string, in which bytes 0 and 1 stand only for the marks.
+    marked = np.insert(np.maximum(data, 2), np.repeat(offsets, 2), np.tile(np.uint8([1, 0]), len(offsets)))[1:-1]
+    codes, _, is_kept = folded_characters([marked.tobytes().decode()])
+    codes = codes[is_kept | (codes < 2)]
+    offsets = np.append(np.flatnonzero(codes == 0), len(codes))
+    codes[offsets[:-1]], codes[offsets[1:] - 1] = ord(_WORD_START), ord(_WORD_END)
+    return Strings(codes, offsets)
+
+
+def _spellings(words: pa.Array) -> list[str]:
+    codes, offsets = _spelled(words)
+    return np.insert(codes, offsets[1:], ord(" ")).tobytes().decode("utf-32-le").split(" ")[:-1]
 
 
 def _choose_landmarks(sample: DataFrame, count: int, kernel: SubsequenceKernel) -> tuple[list[str], list[str]]:
@@ -258,7 +267,7 @@ def _most_suspect_sentences(
             firsts = sentences.by_text[:-1]
             best = np.append(sentences.ranked(margins), 0)[firsts]
             sizes = np.append(np.diff(sentences.offsets), 0)[best] * has_words
-            words = _spellings(sentences.words.take(ranges(sentences.offsets[best], sizes)))
+            words = _spelled(sentences.words.take(ranges(sentences.offsets[best], sizes)))
             similarities = np.concatenate([part.astype(np.float32) for part in model.landmarks.similarities(words)])
             features = (sum_by_item(similarities, offsets_of(sizes), float) @ whitening).astype(np.float32)
             offsets = np.arange(len(features) + 1) * whitening.shape[1]

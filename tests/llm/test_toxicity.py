@@ -1,17 +1,19 @@
 from __future__ import annotations
 
 import random
+import sys
 import zlib
 from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from formbook.llm import jobs
 from formbook.llm.inputs import read_corpus_table
 from formbook.llm.string_kernel import Landmarks, SubsequenceKernel
-from formbook.llm.toxicity import score_toxicity, train_toxicity_model
+from formbook.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from formbook.sources.small import small_table
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -69,6 +71,28 @@ def test_the_kernel_equals_enumeration_and_the_nystrom_map_reproduces_it(monkeyp
     assert features @ features[len(words) :].T == pytest.approx(expected, abs=1e-5)
 
 
+def test_word_scores_equal_enumeration_however_many_landmarks_share_a_subsequence():
+    kernel, chance = SubsequenceKernel(), random.Random(1)
+    chosen = [f"<{''.join(chance.choices('abs', k=6))}>" for _ in range(30)]
+    weights = np.linspace(-1, 2, len(chosen))
+    # These garbled words are made up for the test.
+    spelled = {"ABsab!": "absab", "": "", "a\0b\1sa": "absa", "<aßb>": "assb", "--": "", "sab漢as": "sab漢as"}
+    found = ToxicityModel(Landmarks(chosen, kernel), weights, 0.0).word_scores(pa.array(list(spelled)))
+    expected = [[plain_kernel(f"<{word}>", mark, kernel) for mark in chosen] @ weights for word in spelled.values()]
+    assert found.to_pylist() == pytest.approx(expected, abs=1e-4)
+
+
+def test_words_are_scored_without_a_python_call_for_each():
+    model = ToxicityModel(Landmarks([f"<{word}>" for word in INSULTS], SubsequenceKernel()), np.ones(3), 0.0)
+    words, events = pa.array([f"block{number}" for number in range(20_000)]), []
+    sys.setprofile(lambda frame, event, callee: events.append(isinstance(getattr(callee, "__self__", None), str)))
+    try:
+        scores = model.word_scores(words)
+    finally:
+        sys.setprofile(None)
+    assert len(scores) == len(words) and sum(events) < len(words) / 10
+
+
 def test_unseen_disguises_are_caught_and_clean_sentences_pass(spark, model):
     disguises = ["BLOCKHEAD!", "blocckhead", "nincomzpoop", "dun-der*wit", "n.i.n.c.o.m.p.o.o.p", "b l o c k h e a d"]
     texts = [sentence(1_000 + at, word) for at, word in enumerate(disguises + [""] * 100)]
