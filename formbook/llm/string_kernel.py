@@ -20,6 +20,7 @@ from formbook.llm.hashing import mix
 
 _SLOT_BITS = 17
 _CHARACTERS_AT_ONCE = 16_384
+_ROOM_FOR_ROUNDING = 1.0001
 
 
 class Strings(NamedTuple):
@@ -61,25 +62,43 @@ class SubsequenceKernel(NamedTuple):
         Each string's squared weights, wanted or not, add up to 1. The characters come a few thousand at a time,
         however long a string is.
         """
-        offsets, padding = strings.offsets, np.zeros(self.length + self.most_skipped, np.uint32)
+        norms = self._norms(strings)
+        for string, by_shape in self._hashes(strings):
+            found = []
+            for hashes, weight, fits in by_shape:
+                places = np.flatnonzero(fits if wanted is None else fits & _pick(wanted, hashes >> 32 - _SLOT_BITS))
+                owner = _pick(string, places)
+                found.append((_pick(hashes, places), _pick(weight / norms, owner), owner))
+            yield tuple(map(np.concatenate, zip(*found)))
+
+    def weighted_sums(self, strings: Strings, by_slot: np.ndarray) -> np.ndarray:
+        """For each string, the sum over its subsequences of their weight times the value of their hash's slot."""
+        sums = np.zeros(len(strings.offsets) - 1)
+        for string, by_shape in self._hashes(strings):
+            terms = (_pick(by_slot, hashes >> 32 - _SLOT_BITS) * fits * weight for hashes, weight, fits in by_shape)
+            sums += np.bincount(string, reduce(np.add, terms), len(sums))
+        return sums / self._norms(strings)
+
+    def _norms(self, strings: Strings) -> np.ndarray:
         shapes, weights = zip(*self.shapes())
         reach, weights = np.array(shapes)[:, -1:], np.array(weights, np.float32)
-        squares = (np.maximum(np.diff(offsets) - reach, 0) * weights[:, None] ** 2).sum(axis=0)
-        norms = np.maximum(np.sqrt(squares).astype(np.float32), 1)
+        squares = (np.maximum(np.diff(strings.offsets) - reach, 0) * weights[:, None] ** 2).sum(axis=0)
+        return np.maximum(np.sqrt(squares).astype(np.float32), 1)
+
+    def _hashes(self, strings: Strings) -> Iterator[tuple[np.ndarray, list[tuple[np.ndarray, float, np.ndarray]]]]:
+        """Some characters' strings, and per shape: the hashes from there on, their weight, and which of them fit."""
+        offsets, padding = strings.offsets, np.zeros(self.length + self.most_skipped, np.uint32)
         for start in range(0, max(1, offsets[-1]), _CHARACTERS_AT_ONCE):
             end = start + _CHARACTERS_AT_ONCE
             codes = np.append(strings.codes[start : end + len(padding)], padding)
             by_role = [mix(codes + (role << 24)).astype(np.uint32) for role in range(self.length)]
             string = owners(np.diff(np.clip(offsets, start, end)))
             room = _pick(offsets[1:], string) - np.arange(start, start + len(string))
-            fits, found = {last: room > last for last in range(len(padding))}, []
-            for shape, weight in zip(shapes, weights):
+            fits, by_shape = {last: room > last for last in range(self.length - 1, len(padding))}, []
+            for shape, weight in self.shapes():
                 hashes = reduce(np.add, (by_role[role][at : at + len(string)] for role, at in enumerate(shape)))
-                keep = fits[shape[-1]]
-                places = np.flatnonzero(keep if wanted is None else keep & _pick(wanted, hashes >> 32 - _SLOT_BITS))
-                owner = _pick(string, places)
-                found.append((_pick(hashes, places), _pick(weight / norms, owner), owner))
-            yield tuple(map(np.concatenate, zip(*found)))
+                by_shape.append((hashes, np.float32(weight), fits[shape[-1]]))
+            yield string, by_shape
 
 
 class Landmarks:
@@ -120,6 +139,23 @@ class Landmarks:
             products **= self._kernel.degree
             yield products.T
 
+    def ceilings(self, strings: Strings, weights: np.ndarray) -> np.ndarray:
+        """Upper bounds on the similarities times the landmarks' ``weights``, at one lookup per subsequence.
+
+        Without the negative weights, that sum is a power of a norm of the string's products with the landmarks.
+        By Minkowski's inequality, the norms of what each subsequence contributes add up to at least that norm.
+        """
+        powers, by_slot = np.zeros(len(self._hashes)), np.zeros(1 << _SLOT_BITS, np.float32)
+        degree, positive = self._kernel.degree, np.maximum(weights, 0)
+        for group, (landmarks, their_weights) in enumerate(self._postings, 1):
+            powers[self._groups == group] = (positive[landmarks] * their_weights**degree).sum(axis=0)
+        norms = (powers ** (1 / degree) * _ROOM_FOR_ROUNDING).astype(np.float32)
+        np.maximum.at(by_slot, self._hashes >> 32 - _SLOT_BITS, norms)
+        sums = np.zeros(len(strings.offsets) - 1)
+        for some in slices_of_size(strings.offsets, _CHARACTERS_AT_ONCE):
+            sums[some] = self._kernel.weighted_sums(strings.part(some), by_slot)
+        return sums**degree
+
     def whitening(self) -> np.ndarray:
         """The Nyström map: similarities times this are features whose inner products approximate the kernel."""
         values, vectors = np.linalg.eigh(np.concatenate(list(self.similarities(self.strings))))

@@ -5,7 +5,8 @@ their pairs of words, approximated through Nyström landmarks. A sentence's marg
 words, and each distinct word is evaluated once per task.
 
 A space may hide an insult, so the kernel is also evaluated on every word joined with the next. A sentence is
-read with the join that raises its margin most, if any does, in training as in scoring.
+read with the join that raises its margin most, if any does, in training as in scoring. Both use only a text's
+three leading sentences, so a join is not evaluated where an upper bound proves that its sentence stays behind them.
 
 A label may cover one sentence or a whole document. Every sentence of a clean text is clean, and a toxic
 text has at least one toxic sentence. Training therefore alternates between labelling each text's most
@@ -15,7 +16,7 @@ suspect sentence and refitting (Andrews et al., 2002).
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.llm.arrays import from_binary, offsets_of, owners, ranges, runs, sum_by_item, to_lists
+from formbook.llm.arrays import from_binary, offsets_of, owners, ranges, runs, sum_by_item, to_binary, to_lists
 from formbook.llm.frames import Columns, annotate, map_blocks, numbers, store, valid_text
 from formbook.llm.learning import calibrated, fit_calibration, labelled_sample, minimize
 from formbook.llm.memo import MEMO_BLOCK_BYTES, Memo
@@ -39,9 +40,11 @@ _STEM_LENGTHS = (5, 6, 7, 8, 9, 40)
 _STEMS_PER_LANDMARK = 16
 _SHORT_TEXT_WORDS = 100
 _RELABELLINGS = 3
+_PAIRS_AT_ONCE = 16_384
 _SURE_MARGIN = 1.5
 # What a text's score rests on: its three highest margins and the log of its number of sentences.
 _EVIDENCE = ("highest", "second", "third", "size")
+_LEADING = 3
 # Their weights and an intercept before any calibration: margins of -1 give 2%, and one margin of 1 gives 98%.
 _PRIOR_CALIBRATION = np.array([4.0, 2.0, 1.0, 0.0, 3.0])
 
@@ -64,25 +67,32 @@ class Sentences(NamedTuple):
         offsets = np.flatnonzero((places - np.maximum.accumulate(places * begins)) % _LONGEST_SENTENCE == 0)
         return cls(words.to_arrow(), offsets, np.searchsorted(offsets, words.offsets))
 
-    def with_next_words(self) -> pa.Array:
-        """Each word joined with the next one of its text, also across sentences. A text's last word stays alone."""
-        following, nothing = np.arange(1, len(self.words) + 1), pa.scalar(b"", self.words.type)
-        next_words = self.words.take(pa.array(following, mask=np.isin(following, self.offsets[self.by_text])))
-        return pc.binary_join_element_wise(self.words, next_words.fill_null(nothing), nothing)
+    def followed(self) -> np.ndarray:
+        """The places of the words that have a next one in their text, also across sentences."""
+        begins_text = np.zeros(len(self.words) + 1, bool)
+        begins_text[self.offsets[self.by_text]] = True
+        return np.flatnonzero(~begins_text[1:])
 
-    def joined_at(self, places: np.ndarray, pairs: pa.Array) -> Sentences:
-        """With the ``pairs`` at ``places``, one per sentence at most, instead of their words in that sentence."""
+    def joined_at(self, places: np.ndarray) -> Sentences:
+        """With the words at ``places``, one per sentence at most, joined with the next in that sentence's reading."""
+        nothing = pa.scalar(b"", self.words.type)
+        pairs = pc.binary_join_element_wise(self.words.take(places), self.words.take(places + 1), nothing)
         picked, keep = np.arange(len(self.words)), np.ones(len(self.words) + 1, bool)
         picked[places] = len(self.words) + np.arange(len(places))
         keep[places + 1] = False
         keep[self.offsets] = True
-        words = pa.concat_arrays([self.words, pairs.take(places)]).take(picked[keep[:-1]])
+        words = pa.concat_arrays([self.words, pairs]).take(picked[keep[:-1]])
         return Sentences(words, offsets_of(keep)[self.offsets], self.by_text)
 
     def ranked(self, margins: np.ndarray) -> np.ndarray:
         """Each text's sentences, highest margin first."""
         return np.lexsort((-margins, owners(np.diff(self.by_text))))
 
+    def needed_to_lead(self, margins: np.ndarray) -> np.ndarray:
+        """For each sentence, the third highest margin in its text, or minus infinity if there are fewer."""
+        counts, ranked = np.diff(self.by_text), np.append(margins[self.ranked(margins)], -np.inf)
+        return np.repeat(ranked[np.where(counts >= _LEADING, self.by_text[:-1] + _LEADING - 1, -1)], counts)
+
 
 class ToxicityModel(NamedTuple):
     landmarks: Landmarks
@@ -94,24 +104,63 @@ class ToxicityModel(NamedTuple):
     """The longest text that it was calibrated on. What length says about toxicity is not extrapolated."""
 
     def word_scores(self, words: pa.Array) -> pa.Array:
-        parts = self.landmarks.similarities(_spelled(words))
-        return pa.array(np.concatenate([np.einsum("ij,j->i", part, self.weights) for part in parts]))
+        return pa.array(self._scores(_spelled(words)))
+
+    def pair_scores(
+        self, words: pa.Array, firsts: np.ndarray, seconds: np.ndarray, matters: Callable[[np.ndarray], np.ndarray]
+    ) -> np.ndarray:
+        """The scores of the ``words`` at ``firsts`` joined with those at ``seconds``, once per pair of spellings.
+
+        ``matters`` is given an upper bound on each score, and tells which are needed. The others are minus infinity.
+        """
+        codes, offsets = _spelled(words)
+        coded = to_binary(codes.view(np.uint8), offsets * codes.itemsize).dictionary_encode()
+        spelling, (data, offsets) = coded.indices.to_numpy().astype(np.int64), from_binary(coded.dictionary)
+        spellings = Strings(data.view(codes.dtype), offsets // codes.itemsize)
+        pairs, which = np.unique(spelling[firsts] << 32 | spelling[seconds], return_inverse=True)
+        ceilings = np.concatenate([self.landmarks.ceilings(part, self.weights) for part in _joined(spellings, pairs)])
+        needed, scores = matters(ceilings[which]), np.zeros(len(pairs))
+        chosen = np.flatnonzero(np.bincount(which[needed]))
+        scores[chosen] = np.concatenate([self._scores(part) for part in _joined(spellings, pairs[chosen])])
+        return np.where(needed, scores[which], -np.inf)
+
+    def _scores(self, spellings: Strings) -> np.ndarray:
+        parts = self.landmarks.similarities(spellings)
+        return np.concatenate([np.einsum("ij,j->i", part, self.weights) for part in parts])
 
     def read(self, blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Sentences, np.ndarray]]:
-        """Each block with its sentences, in their most suspect reading, and their margins."""
-        word_scores, pair_scores = Memo(self.word_scores), Memo(self.word_scores)
+        """Each block with its sentences and their margins. A text's leading ones are in their most suspect reading."""
+        # Only words are remembered between blocks. Too few pairs return to repay looking them all up.
+        word_scores = Memo(self.word_scores)
         for block in blocks:
             sentences = Sentences.of(Texts.of(block["text"]))
-            scores, pairs = word_scores(sentences.words).to_numpy(), sentences.with_next_words()
-            places, gains = _best_joins(scores, pair_scores(pairs).to_numpy(), sentences.offsets)
+            coded = sentences.words.dictionary_encode()
+            scores = word_scores(coded.dictionary).take(coded.indices).to_numpy()
+            places, gains = _best_joins(self._join_gains(sentences, coded, scores), sentences.offsets)
             margins = sum_by_item(scores, sentences.offsets, float) + gains + self.bias
-            yield block, sentences.joined_at(places, pairs), margins
+            yield block, sentences.joined_at(places), margins
+
+    def _join_gains(self, sentences: Sentences, coded: pa.DictionaryArray, scores: np.ndarray) -> np.ndarray:
+        """What joining each word with the next adds to its sentence's margin, wherever that sentence could lead."""
+        word, firsts = coded.indices.to_numpy(), sentences.followed()
+        absorbed, sums = np.append(scores, 0), sum_by_item(scores, sentences.offsets, float)
+        absorbed[sentences.offsets] = 0
+        own, absorbed, sentence = scores[firsts], absorbed[firsts + 1], owners(np.diff(sentences.offsets))[firsts]
+        to_lead = sentences.needed_to_lead(sums + self.bias)
+
+        def matters(ceilings: np.ndarray) -> np.ndarray:
+            at_most = ceilings - own - absorbed
+            return (at_most > 0) & (sums[sentence] + at_most + self.bias >= to_lead[sentence])
+
+        gains = np.zeros(len(scores))
+        gains[firsts] = self.pair_scores(coded.dictionary, word[firsts], word[firsts + 1], matters) - own - absorbed
+        return gains
 
     def evidence(self, sentences: Sentences, margins: np.ndarray) -> np.ndarray:
         """What a text's score is calibrated on. A sentence that it lacks counts as one without words."""
         counts = np.minimum(np.diff(sentences.by_text), self.most_sentences)
         ranked = np.append(margins[sentences.ranked(margins)], self.bias)
-        highest = [ranked[np.where(counts > place, sentences.by_text[:-1] + place, -1)] for place in range(3)]
+        highest = [ranked[np.where(counts > place, sentences.by_text[:-1] + place, -1)] for place in range(_LEADING)]
         return np.column_stack([*np.minimum(highest, _SURE_MARGIN), np.log1p(counts)])
 
 
@@ -172,11 +221,9 @@ def score_toxicity(
     return annotate(docs, work, "score double, predicted int", MEMO_BLOCK_BYTES, text=valid_text(text_column))
 
 
-def _best_joins(scores: np.ndarray, pair_scores: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _best_joins(gains: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The words to join with their successors, and what each sentence's margin gains by that."""
-    absorbed = np.append(scores, 0)
-    absorbed[offsets] = 0
-    gains, sentence = pair_scores - scores - absorbed[1:], owners(np.diff(offsets))
+    sentence = owners(np.diff(offsets))
     best = np.maximum(np.maximum.reduceat(gains, offsets[:-1]), 0)
     places = np.flatnonzero((gains > 0) & (gains == best[sentence]))
     return places[runs(sentence[places])[0]], best
@@ -205,6 +252,16 @@ def _spelled(words: pa.Array) -> Strings:
     return Strings(codes, offsets)
 
 
+def _joined(spellings: Strings, pairs: np.ndarray) -> Iterator[Strings]:
+    """In parts, the two spellings that the halves of each of ``pairs`` number, without the marks between them."""
+    codes, offsets = spellings
+    for part in np.array_split(pairs, 1 + len(pairs) // _PAIRS_AT_ONCE):
+        firsts, seconds = part >> 32, part & (1 << 32) - 1
+        starts = np.column_stack([offsets[firsts], offsets[seconds] + 1]).ravel()
+        ends = np.column_stack([offsets[firsts + 1] - 1, offsets[seconds + 1]]).ravel()
+        yield Strings(codes.take(ranges(starts, ends - starts)), offsets_of(ends - starts)[::2])
+
+
 def _spellings(words: pa.Array) -> list[str]:
     codes, offsets = _spelled(words)
     return np.insert(codes, offsets[1:], ord(" ")).tobytes().decode("utf-32-le").split(" ")[:-1]

@@ -93,6 +93,37 @@ def test_words_are_scored_without_a_python_call_for_each():
     assert len(scores) == len(words) and sum(events) < len(words) / 10
 
 
+@pytest.mark.parametrize("kernel", [SubsequenceKernel(), SubsequenceKernel(2, 3, 0.5, 1), SubsequenceKernel(degree=3)])
+def test_the_highest_margins_equal_those_from_trying_every_join(kernel):
+    # These garbled words are made up for the test.
+    chance = random.Random(2)
+    chosen = [f"<{''.join(chance.choices('abs', k=6))}>" for _ in range(30)]
+    model = ToxicityModel(Landmarks(chosen, kernel), np.linspace(-1, 2, len(chosen)), -1.0)
+    texts = [["".join(chance.choices("abS", k=chance.randint(2, 6))) for _ in range(3 * size)] for size in range(25)]
+    written = ["".join(f"{word}{'.' * (at % 3 == 2)} " for at, word in enumerate(words)) for words in texts]
+    ((_, sentences, margins),) = model.read([pa.record_batch({"text": written})])
+    for words, found in zip(texts, np.split(margins, sentences.by_text[1:-1]), strict=True):
+        joined = [first + second for first, second in zip(words, [*words[1:], ""])]
+        alone, together = model.word_scores(pa.array(words + joined, pa.string())).to_numpy().reshape(2, len(found), 3)
+        gains = together - alone - np.pad(alone[:, 1:], ((0, 0), (0, 1)))
+        expected = alone.sum(axis=1) + gains.max(axis=1, initial=0) + model.bias
+        assert sorted(found)[-3:] == pytest.approx(sorted(expected)[-3:], abs=1e-12)
+
+
+def test_joins_that_cannot_change_a_score_are_not_compared_with_the_landmarks(monkeypatch):
+    model = ToxicityModel(Landmarks([f"<{word}>" for word in INSULTS], SubsequenceKernel()), np.ones(3), -1.0)
+    compared, compare, words = [], Landmarks.similarities, [f"word{number}" for number in range(50)]
+
+    def counting(landmarks, strings):
+        compared.append(len(strings.offsets) - 1)
+        return compare(landmarks, strings)
+
+    monkeypatch.setattr(Landmarks, "similarities", counting)
+    text = " ".join([*random.Random(3).choices(words, k=5_000), "bloc", "khead"])
+    ((_, _, margins),) = model.read([pa.record_batch({"text": [text]})])
+    assert margins[-1] == pytest.approx(0, abs=0.01) and sum(compared) < len(words) ** 2 / 4
+
+
 def test_unseen_disguises_are_caught_and_clean_sentences_pass(spark, model):
     disguises = ["BLOCKHEAD!", "blocckhead", "nincomzpoop", "dun-der*wit", "n.i.n.c.o.m.p.o.o.p", "b l o c k h e a d"]
     texts = [sentence(1_000 + at, word) for at, word in enumerate(disguises + [""] * 100)]
