@@ -8,7 +8,9 @@ from formbook.features import sets
 from formbook.models import classifier
 from formbook.models.recipe import Recipe
 from formbook.models.stacking import StackerSettings
-from formbook.plans import training
+from formbook.models.validation import holdout_metrics
+from formbook.models.win_model import ModelTable
+from formbook.plans import selection, training
 
 QUICK = Recipe(["age", "speed_previous_run"], sets.RAW, params={"trees": 2, "max_depth": 2}, calibration_folds=2)
 
@@ -25,3 +27,14 @@ def test_the_main_job_scores_the_holdout_once_and_the_cards_once(spark, small_da
     recipe = replace(QUICK, stacking=StackerSettings(trees=1))
     training.train_and_score_briefly(spark, small_data, recipe=recipe, output=tmp_path)
     assert len(scorings) == 2
+
+
+def test_calibrators_are_compared_on_one_scoring_of_each_fold_and_of_the_holdout(spark, small_data, scorings):
+    compared = selection.compare_calibrators(spark, small_data, recipe=QUICK)
+    losses = dict(compared.select("calibration", "log_loss").collect())
+    assert len(scorings) == 2 * QUICK.calibration_folds
+
+    table = ModelTable.read(spark, small_data, QUICK)
+    for method in ("sigmoid", "isotonic"):
+        alone = classifier.Classifier.fit(table.training, replace(QUICK, calibration=method))
+        assert losses[method] == pytest.approx(holdout_metrics(table, alone).first().log_loss, abs=1e-12)
